@@ -13,11 +13,19 @@ from priceloom.sources.publishing import Draft, replace
 from priceloom.sources.tables import read_for_parsing, read_table, store_table
 
 
-def numbered_export(spark: SparkSession, export_path: str, export_no: int) -> DataFrame:
-    """The clean rows of an export that must have every listing field, marked with its number."""
+def checked_export(spark: SparkSession, export_path: str) -> DataFrame:
+    """The clean rows of an export that must have every listing field.
+
+    Cleaning alone would read an absent field as blank, and so spoil a table that has it.
+    """
     read_table(spark, export_path, required=["row_id", *LISTING_FIELDS])
     games = clean_export(read_for_parsing(spark, export_path, EXPORT_SCHEMA, "row_id"))
-    return games.select(F.lit(export_no).alias("export_no"), "row_id", *CLEAN_COLUMNS)
+    return games.select("row_id", *CLEAN_COLUMNS)
+
+
+def numbered_export(spark: SparkSession, export_path: str, export_no: int) -> DataFrame:
+    """A :func:`checked_export` whose rows tell which export their ``row_id`` refers to."""
+    return checked_export(spark, export_path).select(F.lit(export_no).alias("export_no"), "*")
 
 
 def append_unseen(games: DataFrame, table_path: str) -> DataFrame:
@@ -26,6 +34,8 @@ def append_unseen(games: DataFrame, table_path: str) -> DataFrame:
     No stored file is rewritten. Merging again, also after a failure, only adds what is missing.
     """
     spark = games.sparkSession
+    if not Location(spark, table_path).exists():
+        return store_table(games, table_path)
     stored = read_table(spark, table_path, required=games.columns)
     unseen = games.join(stored.select("Name"), "Name", "left_anti")
     unseen.select(*games.columns).write.mode("append").parquet(table_path)

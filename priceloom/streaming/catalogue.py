@@ -29,16 +29,16 @@ class ExportIngestion(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.games = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", _first_to_arrive)
+        self.table = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", _first_to_arrive)
         self.file_report = BatchedTable(spark, f"{output_dir}/{FILE_REPORT}")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         intake = Intake(CsvTexts(batch))
         self.file_report.add(batch_no, intake.verdicts)
-        self.games.add(batch_no, intake.games())
+        self.table.add(batch_no, intake.games())
 
     def result(self) -> DataFrame:
-        return self.games.read().drop("received_at")
+        return self.table.read().drop("received_at")
 
 
 def _first_to_arrive(games: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ class PricingMart(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.games = BatchedTable(spark, f"{output_dir}/kept_games", _first_in_export)
+        self.table = BatchedTable(spark, f"{output_dir}/kept_games", _first_in_export)
         self.price_counts = BatchedTable(spark, f"{output_dir}/price_counts", _add_up_counts)
         self.mart_path = f"{output_dir}/{PRICING_BY_MONTH.name}"
 
@@ -65,7 +65,7 @@ class PricingMart(StreamJob):
         return cleaned.select("Name", "row_id", "Price", "ReleaseMonth")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        advance(self.games, "Name", batch_no, batch, self._count)
+        advance(self.table, "Name", batch_no, batch, self._count)
         publish_csv(self._mart(), self.mart_path)
 
     def result(self) -> DataFrame:

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a folder of Parquet files in, numbered batches out."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.operators.tables import in_batches
+from priceloom.sources.batches import BatchedTable
 
 BYTES_PER_BATCH = 16 * 1024**3
 
@@ -20,14 +20,16 @@ STATE_SETTINGS = {
 }
 
 
-class StreamJob(ABC):
+class StreamJob:
     """Follows the files that land in a folder, and keeps its outputs in ``output_dir``.
 
     After a failure Spark repeats the unfinished batch with the same number and the same files.
-    :meth:`store` must be safe to repeat, which makes every job exactly-once.
+    :meth:`store` must be safe to repeat, which makes every job exactly-once. ``table`` is the last
+    table that it adds the batch to.
     """
 
     schema: str
+    table: BatchedTable
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
@@ -38,13 +40,13 @@ class StreamJob(ABC):
         """The streaming part of the job, including any state that it keeps."""
         return arrivals
 
-    @abstractmethod
     def store(self, batch: DataFrame, batch_no: int) -> None:
         """Write one batch of what :meth:`prepare` gives."""
+        self.table.add(batch_no, batch)
 
-    @abstractmethod
     def result(self) -> DataFrame:
         """The job's main output as it is stored now."""
+        return self.table.read()
 
     def start(
         self, source_dir: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
@@ -68,9 +70,14 @@ class StreamJob(ABC):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
-        # State is only committed if the batch is computed in full, even when it is stored already.
-        with cached(batch) as rows:
-            self.store(rows, batch_no)
+        if self.table.has(batch_no):
+            # Its rows are not needed again, but state is only committed by computing them.
+            _compute(batch)
+        self.store(batch, batch_no)
+
+
+def _compute(rows: DataFrame) -> None:
+    rows.write.format("noop").mode("append").save()
 
 
 @contextmanager
@@ -78,7 +85,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a batch. Spark then also knows their size in a join."""
     rows.persist()
     try:
-        rows.write.format("noop").mode("append").save()
+        _compute(rows)
         yield rows
     finally:
         rows.unpersist()

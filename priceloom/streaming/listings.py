@@ -17,7 +17,7 @@ from priceloom.plans.history.feed import (
 from priceloom.schema import UPDATES_SCHEMA
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import publish_csv, read_csv
-from priceloom.streaming.job import StreamJob
+from priceloom.streaming.job import StreamJob, cached
 from priceloom.streaming.winners import advance
 
 
@@ -28,31 +28,23 @@ class CleanUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.accepted = BatchedTable(spark, f"{output_dir}/accepted_updates")
+        self.table = BatchedTable(spark, f"{output_dir}/accepted_updates")
         self.quarantine = BatchedTable(spark, f"{output_dir}/rejected_updates")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.dropDuplicates(["update_id"]).withColumn("reason", rejection_reason())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        typed = clean_updates(batch.filter("reason IS NULL")).select(
-            "update_id",
-            "app_id",
-            "observed_at",
-            "delisted",
-            is_late().alias("late"),
-            "Name",
-            "Price",
-            "Genres",
-            "Publisher",
-            "TotalReviews",
-            "ReviewRatio",
-        )
-        self.quarantine.add(batch_no, batch.filter("reason IS NOT NULL"))
-        self.accepted.add(batch_no, typed)
+        with cached(batch) as updates:
+            self.quarantine.add(batch_no, updates.filter("reason IS NOT NULL"))
+            self.table.add(batch_no, _typed(updates.filter("reason IS NULL")))
 
-    def result(self) -> DataFrame:
-        return self.accepted.read()
+
+def _typed(updates: DataFrame) -> DataFrame:
+    values = ("Name", "Price", "Genres", "Publisher", "TotalReviews", "ReviewRatio")
+    return clean_updates(updates).select(
+        "update_id", "app_id", "observed_at", "delisted", is_late().alias("late"), *values
+    )
 
 
 class LatestListings(StreamJob):
@@ -66,7 +58,7 @@ class LatestListings(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.listings = BatchedTable(spark, f"{output_dir}/latest_listings", _newest_version)
+        self.table = BatchedTable(spark, f"{output_dir}/latest_listings", _newest_version)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         reading = [*UPDATE_ORDER, "delisted", "Name", "Price", "TotalReviews"]
@@ -88,12 +80,6 @@ class LatestListings(StreamJob):
             "lowest_paid_price",
         )
 
-    def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.listings.add(batch_no, batch)
-
-    def result(self) -> DataFrame:
-        return self.listings.read()
-
 
 def _newest_version(listings: DataFrame) -> DataFrame:
     """Of two versions of a listing, the newer one has seen more updates."""
@@ -111,7 +97,7 @@ class GenreFreeShare(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.listings = BatchedTable(spark, f"{output_dir}/counted_listings", latest_per_listing)
+        self.table = BatchedTable(spark, f"{output_dir}/counted_listings", latest_per_listing)
         self.totals = GenreTotals(spark, f"{output_dir}/genre_totals")
         self.mart_path = f"{output_dir}/genre_free_share"
 
@@ -119,7 +105,7 @@ class GenreFreeShare(StreamJob):
         return clean_updates(placeable(arrivals)).select("app_id", *UPDATE_ORDER, "Price", "Genres")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        advance(self.listings, "app_id", batch_no, batch, self.totals.apply)
+        advance(self.table, "app_id", batch_no, batch, self.totals.apply)
         publish_csv(self.totals.read(), self.mart_path)
 
     def result(self) -> DataFrame:

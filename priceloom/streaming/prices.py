@@ -12,7 +12,7 @@ from priceloom.plans.history.feed import is_late, placeable
 from priceloom.schema import UPDATES_SCHEMA
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.workspace import materialize
-from priceloom.streaming.job import StreamJob
+from priceloom.streaming.job import StreamJob, cached
 
 _DAY_AND_BAND = ["observed_day", "PriceBand"]
 
@@ -41,7 +41,7 @@ class DailyPriceStats(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.totals = BatchedTable(spark, f"{output_dir}/daily_price_stats", _add_up_days)
+        self.table = BatchedTable(spark, f"{output_dir}/daily_price_stats", _add_up_days)
         self.set_aside = BatchedTable(spark, f"{output_dir}/late_readings")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -54,20 +54,12 @@ class DailyPriceStats(StreamJob):
         return readings.dropDuplicates(["update_id"]).unionByName(sightings, True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        totals = aggregate(
-            batch.filter("NOT late"),
-            _DAY_AND_BAND,
-            "count(price) AS readings",
-            "count_if(price IS NULL) AS listings",
-            "sum(price) AS dollars",
-            "min(price) AS min_price",
-            "max(price) AS max_price",
-        )
-        self.set_aside.add(batch_no, batch.filter("late").drop("late"))
-        self.totals.add(batch_no, totals)
+        with cached(batch) as readings:
+            self.set_aside.add(batch_no, readings.filter("late").drop("late"))
+            self.table.add(batch_no, _daily_totals(readings.filter("NOT late")))
 
     def result(self) -> DataFrame:
-        return self.totals.read().selectExpr(
+        return self.table.read().selectExpr(
             *_DAY_AND_BAND,
             "readings",
             "listings",
@@ -77,6 +69,18 @@ class DailyPriceStats(StreamJob):
         )
 
 
+def _daily_totals(readings: DataFrame) -> DataFrame:
+    return aggregate(
+        readings,
+        _DAY_AND_BAND,
+        "count(price) AS readings",
+        "count_if(price IS NULL) AS listings",
+        "sum(price) AS dollars",
+        "min(price) AS min_price",
+        "max(price) AS max_price",
+    )
+
+
 def _add_up_days(totals: DataFrame) -> DataFrame:
     return aggregate(
         totals,
@@ -99,7 +103,7 @@ class PriceDropAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, catalogue: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self.alerts = BatchedTable(spark, f"{output_dir}/price_drop_alerts", _amend_alerts)
+        self.table = BatchedTable(spark, f"{output_dir}/price_drop_alerts", _amend_alerts)
         paid = catalogue.filter(is_paid()).selectExpr("app_id", "Name", "Price AS catalog_price")
         self._catalogue = materialize(paid)
         self._small_catalogue = fits_broadcast(self._catalogue)
@@ -109,16 +113,16 @@ class PriceDropAlerts(StreamJob):
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if self._small_catalogue:
-            compared = batch.join(F.broadcast(self._catalogue), "app_id")
+            self._alert(batch.join(F.broadcast(self._catalogue), "app_id"), batch_no)
         else:
-            compared = salted_join(batch, self._catalogue, ["app_id"])
+            with cached(batch) as readings:
+                self._alert(salted_join(readings, self._catalogue, ["app_id"]), batch_no)
+
+    def _alert(self, compared: DataFrame, batch_no: int) -> None:
         drops = compared.filter("price <= catalog_price / 2").selectExpr(
             "*", "observed_at AS first_seen_at", "price AS lowest_price", "1 AS readings"
         )
-        self.alerts.add(batch_no, _amend_alerts(drops))
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        self.table.add(batch_no, _amend_alerts(drops))
 
 
 def _amend_alerts(alerts: DataFrame) -> DataFrame:

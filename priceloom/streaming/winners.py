@@ -28,6 +28,6 @@ def advance(
             current = winners.merge(candidates.unionByName(earlier))
         else:
             earlier, current = candidates.limit(0), candidates
-        added, withdrawn = current.selectExpr("*", "1 AS sign"), earlier.selectExpr("*", "-1 AS sign")
-        count(batch_no, added.unionByName(withdrawn))
+        withdrawn = earlier.selectExpr("*", "-1 AS sign")
+        count(batch_no, current.selectExpr("*", "1 AS sign").unionByName(withdrawn))
         winners.add(batch_no, candidates)
