@@ -56,15 +56,11 @@ def build_clean_table(
 def export_csv(games: DataFrame, path: str) -> None:
     """Replace the CSV hand-off at ``path``: the 14 clean columns in file order.
 
-    Values are spelled as its consumers know them: ``True`` and ``False``, and ``2008.0``.
+    Years and months are spelled as its consumers know them, like ``2008.0``.
     """
-    spellings = {
-        "IsFree": "IF(IsFree, 'True', 'False')",
-        "ReleaseYear": "double(ReleaseYear)",
-        "ReleaseMonth": "double(ReleaseMonth)",
-    }
-    rows = games.orderBy(*row_order(games)).selectExpr(
-        *(f"{spellings.get(column, column)} AS {column}" for column in CLEAN_COLUMNS)
+    ordered = games.orderBy(*row_order(games)).select(*CLEAN_COLUMNS)
+    rows = ordered.withColumns(
+        {column: F.col(column).cast("double") for column in ("ReleaseYear", "ReleaseMonth")}
     )
     with draft_csv(rows, path) as draft:
         draft.publish()

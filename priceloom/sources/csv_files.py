@@ -169,9 +169,10 @@ def _with_header(files: DataFrame, header: Column, first_record: Column) -> Data
             "_first_width": F.array_size(split_fields(first_record)),
         }
     )
+    # Neither number may be nullable, or Spark infers a null check that splits each file again.
     return counted.selectExpr(
         "* EXCEPT (_first_width)",
-        "array_size(header) AS width",
+        "coalesce(array_size(header), 0) AS width",
         "greatest(_first_width - array_size(header), 0) AS surplus",
     )
 

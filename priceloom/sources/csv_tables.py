@@ -23,8 +23,14 @@ def draft_csv(rows: DataFrame, path: str) -> Draft:
     """Write ``rows`` as the next version of the CSV table at ``path``, without publishing it.
 
     Sorted rows stay sorted through the part files, taken in name order. Each part has the header.
+    Flags are spelled ``True`` and ``False``.
     """
-    writer = rows.write.options(**_DIALECT, emptyValue="")
+    flags = {
+        name: F.expr(f"CASE `{name}` WHEN true THEN 'True' WHEN false THEN 'False' END")
+        for name, data_type in rows.dtypes
+        if data_type == "boolean"
+    }
+    writer = rows.withColumns(flags).write.options(**_DIALECT, emptyValue="")
     return Draft(Location(rows.sparkSession, path), writer.csv)
 
 

@@ -2,8 +2,9 @@
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -125,3 +126,28 @@ def _close(got: object, wanted: object, slack: float) -> bool:
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def defined_rows(name: str, data_dir: str, *arguments: str) -> list[dict]:
+    """The rows of a SQL definition, by column name."""
+    with duck(data_dir) as connection:
+        relation = connection.sql(sql_definition(name, *arguments))
+        return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
+
+
+def csv_lines(folder: Path) -> list[str]:
+    """The lines of a published CSV table, with the header only once."""
+    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+    return parts[0][:1] + [line for part in parts for line in part[1:]]
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """When each file below a folder was written, to tell whether any was touched."""
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
