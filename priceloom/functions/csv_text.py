@@ -2,7 +2,7 @@
 
 Spark's CSV reader needs one schema for all its files, but deliveries differ from file to file.
 A field that starts with a double quote may hold commas, line breaks and doubled quotes; any other
-quote, and the backslash, is an ordinary character. Every repeat in the patterns is possessive, so
+quote, and the backslash, is an ordinary character. The patterns never backtrack, so
 matching takes linear time and no stack, however long a field is.
 """
 
@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from priceloom.functions.text import SPACE
 
 _BYTE_ORDER_MARK = r"\x{FEFF}"
-_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_IN_QUOTES = r'(?>[^"]*)(?:""(?>[^"]*))*+'
+_OPENING = rf'(?:"{_IN_QUOTES}"|(?!"))'
+_FIELD = rf"{_OPENING}[^,]*"
+_FIELDS = rf'{_OPENING}(?:(?>[^"\r\n]+)|\r(?!\n)|(?<=,)"{_IN_QUOTES}"|(?<!,)")*+'
+_RECORD = rf"\G(?:\A{_BYTE_ORDER_MARK})?+({_FIELDS})(?:\r?\n|\z)"
 
 
 def split_records(text: Column) -> Column:
@@ -43,4 +45,4 @@ def unquote(field: Column) -> Column:
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is still open at the end of one physical line."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return text.rlike(rf'\A(?:{_FIELD},)*+"{_IN_QUOTES}\z')
+    return ~text.rlike(rf"\A{_FIELDS}\z")

@@ -12,23 +12,17 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # A release year lies from 1678 to 2261, which also bounds every table keyed by year, month or day.
 _YEAR = r"(?:167[89]|16[89]\d|1[7-9]\d\d|2[01]\d\d|22[0-5]\d|226[01])"
-_SHORT_MONTH = "[A-Za-z]{3}"
-_LONG_MONTH = "[A-Za-z]{4,9}"
+_MONTH = "[A-Za-z]{3,9}"
 
-# The accepted forms, commonest first: the shape of the text and the pattern that reads it.
+# The accepted forms, commonest first: the shape of the text, and the pattern that reads it.
 DATE_FORMS = (
-    (rf"{_SHORT_MONTH} \d\d?, {_YEAR}", "MMM d, yyyy"),
-    (rf"{_YEAR}-\d\d?-\d\d?", "yyyy-M-d"),
-    (rf"{_LONG_MONTH} \d\d?, {_YEAR}", "MMMM d, yyyy"),
-    (rf"\d\d? {_SHORT_MONTH},? {_YEAR}", "d MMM[,] yyyy"),
-    (rf"\d\d? {_LONG_MONTH},? {_YEAR}", "d MMMM[,] yyyy"),
-    (rf"{_SHORT_MONTH} {_YEAR}", "MMM yyyy"),
-    (rf"{_LONG_MONTH} {_YEAR}", "MMMM yyyy"),
+    (rf"[A-Za-z]{{3}} \d\d?, {_YEAR}", "MMM d, yyyy"),
+    (rf"{_YEAR}(?:-\d\d?-\d\d?|/\d\d?/\d\d?)?", "yyyy[-M-d][/M/d]"),
+    (rf"{_MONTH} (?:\d\d?, )?{_YEAR}", "[MMMM d, ][MMM ][MMMM ]yyyy"),
+    (rf"\d\d? {_MONTH},? {_YEAR}", "d [MMM[,] ][MMMM[,] ]yyyy"),
     (rf"(?:0?\d|1[0-2])/\d\d?/{_YEAR}", "M/d/yyyy"),
     (rf"\d\d/\d\d?/{_YEAR}", "d/M/yyyy"),
-    (rf"{_YEAR}/\d\d?/\d\d?", "yyyy/M/d"),
     (rf"{_YEAR}-\d\d-\d\dT\d\d:\d\d:\d\d", "yyyy-MM-dd'T'HH:mm:ss"),
-    (_YEAR, "yyyy"),
 )
 
 
@@ -46,7 +40,7 @@ def parse_date(text: Column) -> Column:
 
 def _label(labels: tuple[str, ...], index: Column) -> Column:
     """The label at a zero-based index, or null outside the list."""
-    return F.get(F.split(F.lit(",".join(labels)), ","), index)
+    return F.get(F.expr(f"array{labels}"), index)
 
 
 def season_of(month: Column) -> Column:
@@ -56,7 +50,7 @@ def season_of(month: Column) -> Column:
 
 def season_rank(season: Column) -> Column:
     """A sort key that runs from Winter to Fall and puts any other label last."""
-    position = F.array_position(F.lit(list(SEASONS)), season)
+    position = F.array_position(F.expr(f"array{SEASONS}"), season)
     return F.when(position > 0, position).otherwise(len(SEASONS) + 1)
 
 

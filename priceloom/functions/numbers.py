@@ -13,10 +13,10 @@ _NUMBER = rf"\A{SPACE}*+([+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?){SPACE}*+
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells, else null."""
-    # Working on an array of at most one match mentions the text only once, so that the optimizer
-    # cannot multiply the work when it copies this expression into a filter.
-    numbers = F.regexp_extract_all(text, F.lit(_NUMBER), 1).cast("array<double>")
-    return F.get(F.array_remove(F.array_remove(numbers, math.inf), -math.inf), 0)
+    # The text is mentioned only once, so the optimizer cannot multiply the work when it copies
+    # this expression into a filter. The remainder keeps a finite number and turns others to NaN.
+    number = F.get(F.regexp_extract_all(text, F.lit(_NUMBER), 1), 0).cast("double")
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def parse_count(text: Column) -> Column:

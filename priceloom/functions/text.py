@@ -27,7 +27,10 @@ def trim(text: Column) -> Column:
 
 def normalize(text: Column) -> Column:
     """Trim, and turn each inner run of white space into one space. Never null."""
-    return F.trim(F.regexp_replace(or_empty(text), f"{SPACE}+", " "))
+    # Most text is printable ASCII with single spaces, and testing for that beats rebuilding it.
+    is_tidy = text.rlike(r"\A[ -~]*\z") & ~text.contains("  ")
+    collapsed = F.regexp_replace(text, f"{SPACE}+", " ")
+    return or_empty(F.trim(F.when(is_tidy, text).otherwise(collapsed)))
 
 
 def fold(text: Column) -> Column:

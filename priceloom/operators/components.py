@@ -16,7 +16,7 @@ from priceloom.operators.tables import aggregate
 from priceloom.sources.workspace import materialize
 
 # How many edges a task holds in memory at once to shortcut the paths among them.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
@@ -26,7 +26,8 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        links = materialize(_shortcut(links.filter("node != root").distinct(), edges_per_chunk))
+        links = materialize(links.filter("node != root").distinct())
+        links = materialize(_shortcut(links, edges_per_chunk))
         if _is_all_stars(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -55,7 +56,7 @@ def _is_all_stars(links: DataFrame) -> bool:
 
 
 def _shortcut(links: DataFrame, edges_per_chunk: int) -> DataFrame:
-    """Turn the edges that happen to share a task into stars, which saves passes at no shuffle."""
+    """Turn the edges that share a chunk into stars, which saves passes without a shuffle."""
 
     # Nested functions are sent to executors by value, so these need not have the package.
     def stars(chunk: pa.Table) -> pa.RecordBatch:
@@ -78,4 +79,5 @@ def _shortcut(links: DataFrame, edges_per_chunk: int) -> DataFrame:
         if size:
             yield stars(pa.Table.from_batches(held))
 
-    return links.mapInArrow(by_chunk, "node bigint, root bigint")
+    full_chunks = links.coalesce(links.count() // edges_per_chunk + 1)
+    return full_chunks.mapInArrow(by_chunk, "node bigint, root bigint")

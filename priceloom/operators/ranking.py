@@ -59,6 +59,11 @@ def numbered_first_rows(
     return first_rows(rows, order, limit).withColumn(name, place)
 
 
+def in_calendar_order(periods: DataFrame, order: Column | str) -> DataFrame:
+    """Sort one row per month or season. So few rows need no sampled range partitioning."""
+    return periods.repartition(1).sortWithinPartitions(order)
+
+
 def largest_first(label: str) -> list[Column]:
     """The order of ranked groups: by ``games_count`` descending, then by their label."""
     return [F.desc("games_count"), F.asc(label)]

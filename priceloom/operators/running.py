@@ -24,17 +24,19 @@ ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """``rows`` cut into slices. ``order`` is ascending, and unique within a group."""
+    """``rows`` cut into ``slices``. ``order`` is ascending, and unique within a group."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    slices: int
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Slice ``rows``. The cuts come from a sample, so a checkpoint pins them down."""
-        sliced = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-        return cls(materialize(sliced), keys, order)
+        ranges = rows.repartitionByRange(*keys, *order)
+        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+        return cls(sliced, keys, order, max(sliced.rdd.getNumPartitions(), 1))
 
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
         """Go on with a filtered or extended version of the rows, in the same slices."""
@@ -54,15 +56,19 @@ class OrderedGroups:
         """
         sum_before, last_before, total = sum_before or {}, last_before or {}, total or {}
         piece = [*self.keys, "_slice"]
-        local = self.rows.selectExpr(
+        local = self.rows.repartitionById(self.slices, "_slice").selectExpr(
             "*",
             f"struct({', '.join(piece)}) AS _piece",
             f"{_windows(piece, self.order, sum_before, last_before, total)} AS _local",
         )
-        # Each cut between two slices splits at most one group, so there are fewer than two
-        # carries per slice, whatever the size of the table.
-        carries = F.broadcast(self._carries(sum_before, last_before, total))
-        return local.join(carries, "_piece", "left").selectExpr(
+        if self.slices == 1:
+            carried = local.selectExpr("*", "IF(false, _local, NULL) AS _carry")
+        else:
+            # Each cut between two slices splits at most one group, so there are fewer than two
+            # carries per slice, whatever the size of the table.
+            carries = F.broadcast(self._carries(sum_before, last_before, total))
+            carried = local.join(carries, "_piece", "left")
+        return carried.selectExpr(
             *self.rows.columns,
             *(f"coalesce(_carry.{n}, 0) + coalesce(_local.{n}, 0) AS {n}" for n in sum_before),
             *(f"coalesce(_local.{n}, _carry.{n}) AS {n}" for n in last_before),

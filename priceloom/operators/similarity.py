@@ -1,12 +1,11 @@
-"""Pairs of texts whose sets of shingles are alike, without comparing all pairs of a group.
+"""Pairs of texts whose sets of trigrams are alike, without comparing all pairs of a group.
 
 MinHash banding proposes buckets of likely partners, and every proposed pair is checked exactly.
-A crowded bucket is not cut short. It is split by its members' rarest shingles, which loses no
+A crowded bucket is not cut short. It is split by its members' rarest trigrams, which loses no
 similar pair, and whatever is still large after that is tiled over many tasks.
 """
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -24,56 +23,54 @@ MISS_RATE = 0.003
 CROWDED_BUCKET = 64
 TILE_SIZE = 1000
 
-Shingles = Callable[[Column], Column]
+# Three code points from every position, except from the middle of a surrogate pair.
+_TRIGRAM = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(...))"
+
+
+def trigrams(text: str) -> Column:
+    """The different runs of three code points in the whole of a text column, lower-cased."""
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_TRIGRAM), 1))
 
 
 def similar_pairs(
     rows: DataFrame,
     group: str,
     text: str,
-    shingles: Shingles,
     threshold: float,
     crowded: int = CROWDED_BUCKET,
     tile_size: int = TILE_SIZE,
 ) -> DataFrame:
-    """``text_a`` before ``text_b``, their ``group`` and their Jaccard ``similarity``.
+    """``text_a`` before ``text_b``, their ``group``, and the Jaccard ``similarity`` of trigrams.
 
-    Only texts of one group are compared. ``shingles`` gives a text's set as a non-empty array.
+    Only texts of one group are compared, and a text without trigrams matches nothing.
     """
-    if not 0.5 <= threshold <= 1:
-        raise ValueError("The similarity threshold must lie from 0.5 to 1")
-    sets = rows.selectExpr(f"{group} AS scope", f"{text} AS text").withColumn(
-        "shingles", F.transform(shingles(F.col("text")), lambda shingle: F.hash(shingle))
-    )
+    if not 0.7 <= threshold <= 1:
+        raise ValueError("The similarity threshold must lie from 0.7 to 1")
+    texts = rows.selectExpr(f"{group} AS scope", f"{text} AS text")
     items = materialize(
-        sets.select(
-            F.monotonically_increasing_id().alias("item"),
-            "scope",
-            "text",
-            F.size("shingles").alias("length"),
-            _band_hashes(F.col("shingles"), _bands(threshold)).alias("bands"),
+        texts.filter("length(lower(text)) >= 3").withColumns(
+            {
+                "item": F.monotonically_increasing_id(),
+                "bands": _band_hashes(F.lower("text"), _bands(threshold)),
+            }
         )
     )
-    banded = items.selectExpr("item", "scope", "explode(bands) AS band")
-    shared = _shared_buckets(banded.selectExpr("item", "xxhash64(scope, band) AS bucket"))
-    members = materialize(shared.join(items.drop("bands"), "item"))
+    banded = items.selectExpr("item", "xxhash64(scope) AS scope", "explode(bands) AS band")
+    shared = _shared_buckets(banded.selectExpr("item", "scope ^ band AS bucket"))
+    described = shared.join(items.drop("bands"), "item")
+    members = materialize(described.withColumn("length", F.size(trigrams("text"))))
 
     in_crowds = members.filter(f"members > {crowded}")
     if not in_crowds.isEmpty():
-        split = _shared_buckets(_split_by_rare_shingles(in_crowds, shingles, threshold))
+        split = _shared_buckets(_split_by_rare_trigrams(in_crowds, threshold))
         members = members.filter(f"members <= {crowded}").unionByName(split)
 
-    a, b = shingles(F.col("text_a")), shingles(F.col("text_b"))
     # Going through a generator keeps the filter above the removal of repeated candidates.
-    common = F.explode(F.array(F.size(F.array_intersect(a, b))))
-    return (
-        _candidates(members, threshold, tile_size)
-        .withColumn("common", common)
-        .selectExpr(
-            "text_a", "text_b", f"scope AS {group}", "common / (lengths - common) AS similarity"
-        )
-        .filter(f"similarity >= {threshold}D")
-    )
+    common = F.size(F.array_intersect(trigrams("text_a"), trigrams("text_b")))
+    checked = _candidates(members, threshold, tile_size).withColumn("n", F.explode(F.array(common)))
+    return checked.selectExpr(
+        "text_a", "text_b", f"scope AS {group}", "n / (lengths - n) AS similarity"
+    ).filter(f"similarity >= {threshold}D")
 
 
 def _bands(threshold: float) -> int:
@@ -81,25 +78,32 @@ def _bands(threshold: float) -> int:
     return math.ceil(math.log(MISS_RATE, band_misses)) if band_misses else 1
 
 
-def _band_hashes(shingles: Column, bands: int) -> Column:
-    """One hash per band. Two sets agree on it with the eighth power of their similarity."""
+def _band_hashes(text: Column, bands: int) -> Column:
+    """One hash per band. Two texts agree on it with the eighth power of their similarity."""
     random = np.random.default_rng(0)
     shape = (bands, HASHES_PER_BAND)
     orderings = random.integers(2**32, size=shape, dtype=np.uint32) | 1
     mixers = random.integers(2**64, size=shape, dtype=np.uint64) | 1
 
     @F.arrow_udf("array<bigint>")
-    def band_hashes(sets: pa.Array) -> pa.Array:
-        values = sets.flatten().to_numpy().view(np.uint32)
-        offsets = sets.offsets.to_numpy()
-        starts = offsets[:-1] - offsets[0]
-        hashes = np.zeros((len(sets), bands), dtype=np.uint64)
+    def band_hashes(batch: pa.Array) -> pa.Array:
+        texts = batch.to_pylist()
+        points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
+        ends = np.cumsum([len(text) for text in texts])
+        grams = points << 42 | np.roll(points, -1) << 21 | np.roll(points, -2)
+        grams = np.delete(grams, np.concatenate([ends - 2, ends - 1]))
+        starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(texts))
+        for mixer in mixers[0, :3]:
+            grams = (grams ^ grams >> 31) * mixer
+        values = (grams >> 32).astype(np.uint32)
+
+        hashes = np.zeros((bands, len(texts)), dtype=np.uint64)
         for at in np.ndindex(shape):
-            hashes[:, at[0]] += np.minimum.reduceat(values * orderings[at], starts) * mixers[at]
-        ends = np.arange(len(sets) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(ends, hashes.view(np.int64).ravel())
+            hashes[at[0]] += np.minimum.reduceat(values * orderings[at], starts) * mixers[at]
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
 
-    return band_hashes(shingles)
+    return band_hashes(text)
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
@@ -108,14 +112,14 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, sizes, ["bucket"], matches="members")
 
 
-def _split_by_rare_shingles(members: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
-    """Move each member into one smaller bucket for each of its rarest shingles.
+def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
+    """Move each member into one smaller bucket for each of its rarest trigrams.
 
-    A similar set lacks at most ``1 - threshold`` of a member's shingles. So two similar members
+    A similar text lacks at most ``1 - threshold`` of a member's trigrams. So two similar members
     always share one of their first few, in any order that the whole bucket agrees on.
     """
-    entries = members.withColumn("shingle", F.explode(shingles(F.col("text")))).selectExpr(
-        "item", "bucket", "xxhash64(bucket, shingle) AS part"
+    entries = members.withColumn("trigram", F.explode(trigrams("text"))).selectExpr(
+        "item", "bucket", "xxhash64(bucket, trigram) AS part"
     )
     counts = aggregate(entries, ["part"], "count(*) AS uses")
     ranked = aggregate(

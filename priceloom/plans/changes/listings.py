@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from priceloom.operators.ranking import keep_first
 from priceloom.plans.history.feed import UPDATE_ORDER, clean_updates, rejection_reason
 from priceloom.schema import CLEAN_COLUMNS
-from priceloom.sources.batches import COMPACT_EVERY, BatchedTable
+from priceloom.sources.batches import COMPACT_AFTER, BatchedTable
 
 
 def latest_per_listing(versions: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ class ListingCatalogue:
     update which arrives later cannot bring it back.
     """
 
-    def __init__(self, spark: SparkSession, path: str, compact_every: int = COMPACT_EVERY) -> None:
-        self.table = BatchedTable(spark, path, latest_per_listing, compact_every)
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER) -> None:
+        self.table = BatchedTable(spark, path, latest_per_listing, compact_after)
 
     def load(self, listings: DataFrame) -> None:
         """Start from a full export that was cleaned by listing id."""

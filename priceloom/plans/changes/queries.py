@@ -70,7 +70,7 @@ def incremental_genre_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     old, new = _both_exports(spark, data_dir)
     old = materialize(old.select("Name", "Price", "Genres"))
-    totals = GenreTotals(spark, f"{new_work_folder(spark, 'totals')}/genre_totals", compact_every=2)
+    totals = GenreTotals(spark, f"{new_work_folder(spark, 'totals')}/genre_totals", compact_after=2)
     totals.apply(0, old.withColumn("sign", F.lit(1)))
     before = totals.read().selectExpr("Genre", "games_count AS games_before")
     changes = comparison.signed_changes(old, new, "Price", "Genres")

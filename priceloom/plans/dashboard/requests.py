@@ -18,7 +18,7 @@ from priceloom.functions.predicates import (
 )
 from priceloom.functions.text import trim
 from priceloom.operators.genres import by_genre_token
-from priceloom.operators.ranking import Limit, first_rows, largest_first
+from priceloom.operators.ranking import Limit, first_rows, in_calendar_order, largest_first
 from priceloom.operators.statistics import Measure, rounded_stats
 from priceloom.plans.catalogue.storage import row_order
 from priceloom.plans.marts.pricing import PRICE, price_stats
@@ -70,7 +70,7 @@ def pricing_by_month(games: DataFrame) -> DataFrame:
     """Price statistics of all priced games by release month, in month order."""
     used = ["Price", "ReleaseMonth"]
     releases = require_columns(games, used).dropna(subset=used)
-    return price_stats(releases, "ReleaseMonth", "games_count").orderBy("ReleaseMonth")
+    return in_calendar_order(price_stats(releases, "ReleaseMonth", "games_count"), "ReleaseMonth")
 
 
 def pricing_by_season(games: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def pricing_by_season(games: DataFrame) -> DataFrame:
     season = F.col("ReleaseSeason")
     priced = require_columns(games, ["Price", "ReleaseSeason"]).dropna(subset="Price")
     releases = priced.withColumn("ReleaseSeason", trim(season)).filter(has_known_season())
-    return price_stats(releases, "ReleaseSeason", "games_count").orderBy(season_rank(season))
+    stats = price_stats(releases, "ReleaseSeason", "games_count")
+    return in_calendar_order(stats, season_rank(season))
 
 
 def scatter_points(games: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.dates import month_name, season_rank
 from priceloom.functions.predicates import has_valid_price, is_paid
+from priceloom.operators.ranking import in_calendar_order
 from priceloom.operators.statistics import Measure, rounded_stats
 from priceloom.schema import require_columns
 
@@ -28,7 +29,7 @@ def by_season(games: DataFrame, paid_only: bool = True) -> DataFrame:
     require_columns(games, ["Price", "ReleaseMonth", "ReleaseSeason"])
     releases = games.filter(is_priced_release(paid_only)).dropna(subset="ReleaseSeason")
     stats = price_stats(releases, "ReleaseSeason", "releases_count")
-    return stats.orderBy(season_rank(F.col("ReleaseSeason")), "ReleaseSeason")
+    return in_calendar_order(stats, season_rank(F.col("ReleaseSeason")))
 
 
 def by_month(games: DataFrame, paid_only: bool = True, weight: str = "1") -> DataFrame:
@@ -36,4 +37,5 @@ def by_month(games: DataFrame, paid_only: bool = True, weight: str = "1") -> Dat
     require_columns(games, ["Price", "ReleaseMonth"])
     releases = games.filter(is_priced_release(paid_only))
     stats = price_stats(releases, "ReleaseMonth", "releases_count", weight)
-    return stats.withColumn("MonthName", month_name(F.col("ReleaseMonth"))).orderBy("ReleaseMonth")
+    named = stats.withColumn("MonthName", month_name(F.col("ReleaseMonth")))
+    return in_calendar_order(named, "ReleaseMonth")

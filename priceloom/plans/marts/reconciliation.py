@@ -9,7 +9,8 @@ from priceloom.errors import ImbalanceError
 from priceloom.functions.dates import season_of
 from priceloom.functions.predicates import has_valid_price, is_paid, is_well_reviewed
 from priceloom.functions.text import normalize
-from priceloom.operators.tables import aggregate, union_all, with_summary
+from priceloom.operators.joins import join_metrics
+from priceloom.operators.tables import aggregate, union_all
 from priceloom.plans.catalogue.cleaning import conform
 from priceloom.plans.marts import builders
 from priceloom.plans.marts.builders import Mart, MartSettings, PublishedMart
@@ -69,11 +70,10 @@ def _ledger(
         marts[mart].describe().selectExpr(f"'{family}' AS family", "games AS published_games")
         for family, (mart, _, _) in families.items()
     )
-    ledger = with_summary(excluded.join(counted, "family"), "export", _cleaning_losses(raw))
+    losses = _cleaning_losses(raw).withColumn("family", F.explode(F.lit(list(families))))
+    ledger = join_metrics(losses, ["family"], excluded.select("family", "excluded.*"), counted)
     accounted = "blank_names + duplicates + price_excluded + other_excluded + published_games"
-    return ledger.select("family", "export.*", "excluded.*", "published_games").withColumn(
-        "balanced", F.expr(f"raw_rows = {accounted}")
-    )
+    return ledger.selectExpr("*", f"raw_rows = {accounted} AS balanced")
 
 
 def _exclusions(price_rule: Column, other_rule: Column) -> Column:

@@ -1,22 +1,12 @@
 """Near-identical titles, which exact deduplication leaves in the clean table."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from priceloom.functions.predicates import has_known_publisher
 from priceloom.operators.similarity import similar_pairs
 
-# Three code points from every position, except from the middle of a surrogate pair.
-_TRIGRAM = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(...))"
-
-
-def trigrams(name: Column) -> Column:
-    """The different runs of three code points in the whole lower-cased name."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(name), F.lit(_TRIGRAM), 1))
-
 
 def near_duplicates(games: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Pairs of one publisher's games whose names share ``threshold`` of their trigrams or more."""
-    titled = games.filter(has_known_publisher()).filter("length(lower(Name)) >= 3")
-    pairs = similar_pairs(titled, "Publisher", "Name", trigrams, threshold)
+    pairs = similar_pairs(games.filter(has_known_publisher()), "Publisher", "Name", threshold)
     return pairs.toDF("name_a", "name_b", "Publisher", "similarity")

@@ -5,6 +5,7 @@ batch, and a batch that is replayed after a failure is recognised by its number
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,18 +14,30 @@ from priceloom.errors import MissingTableError
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 
-COMPACT_EVERY = 16
+COMPACT_AFTER = 16
 
 _BATCH = "batch="
 _SNAPSHOT = "_through="
 
 
+class _Parts(NamedTuple):
+    """The number of the latest snapshot, -1 if there is none, and those of the batches after it."""
+
+    snapshot: int
+    batches: list[int]
+
+    def folders(self) -> list[str]:
+        snapshots = [f"{_SNAPSHOT}{self.snapshot}"] if self.snapshot >= 0 else []
+        return snapshots + [f"{_BATCH}{number}" for number in self.batches]
+
+
 class BatchedTable:
     """An append-only table of batches or, given ``merge``, a table with one row per key.
 
     ``merge`` folds rows of the table's columns into one per key, and must give the same result
-    when applied in stages. It is applied on reading. Every ``compact_every`` batches its result
-    is stored as a snapshot, after which readers skip the folders before it.
+    when applied in stages. It is applied on reading. Once ``compact_after`` batches or more
+    outweigh the last snapshot, its result is stored as a new one, and readers skip all folders
+    before that. A table has one writer at a time.
     """
 
     def __init__(
@@ -32,60 +45,69 @@ class BatchedTable:
         spark: SparkSession,
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        compact_every: int = COMPACT_EVERY,
+        compact_after: int = COMPACT_AFTER,
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.merge = merge
-        self.compact_every = compact_every
+        self.compact_after = compact_after
+        # The writer knows these without listing the folder again for every batch.
+        self._written: _Parts | None = None
         self._schema: StructType | None = None
 
     def has(self, batch_no: int) -> bool:
         """Whether that batch is already part of the table."""
-        snapshot, batches = self._live()
+        snapshot, batches = self._parts()
         return batch_no <= snapshot or batch_no in batches
 
     def is_started(self) -> bool:
         """Whether any batch is stored."""
-        return self._live() != (-1, [])
+        return bool(self._parts().folders())
 
     def add(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already. Batches are numbered upward from 0."""
-        snapshot, batches = self._live()
-        if batch_no <= snapshot or batch_no in batches:
+        if self.has(batch_no):
             return
-        self._store(f"{_BATCH}{batch_no}", rows)
-        batches = sorted([*batches, batch_no])
-        # A snapshot stands for every number up to its own, so it must not jump a missing batch.
-        gapless = batches[-1] - snapshot == len(batches)
-        if self.merge and gapless and len(batches) >= self.compact_every:
-            self._store(f"{_SNAPSHOT}{batches[-1]}", self.read())
+        snapshot, batches = self._parts()
+        self._store(f"{_BATCH}{batch_no}", rows, _Parts(snapshot, sorted([*batches, batch_no])))
+        if self.merge and self._is_due_for_snapshot():
+            last = self._parts().batches[-1]
+            self._store(f"{_SNAPSHOT}{last}", self.read(), _Parts(last, []))
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
         """The table's rows or, given ``keys``, only those that match one on all its columns."""
-        snapshot, batches = self._live()
-        names = [f"{_BATCH}{number}" for number in batches]
-        if snapshot >= 0:
-            names.append(f"{_SNAPSHOT}{snapshot}")
-        if not names:
+        parts = self._parts()
+        if not parts.folders():
             raise MissingTableError(f"There is no table at {self.folder.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*((self.folder / name).path for name in names))
+        rows = reader.parquet(*((self.folder / name).path for name in parts.folders()))
         if keys is not None:
             rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows) if self.merge and batches else rows
+        return self.merge(rows) if self.merge and parts.batches else rows
 
-    def _live(self) -> tuple[int, list[int]]:
-        """The number of the latest snapshot, -1 if none, and those of the batches after it."""
+    def _parts(self) -> _Parts:
+        if self._written:
+            return self._written
         names = self.folder.names()
 
         def numbers(prefix: str) -> list[int]:
             return [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
 
         snapshot = max(numbers(_SNAPSHOT), default=-1)
-        return snapshot, sorted(number for number in numbers(_BATCH) if number > snapshot)
+        return _Parts(snapshot, sorted(number for number in numbers(_BATCH) if number > snapshot))
 
-    def _store(self, name: str, rows: DataFrame) -> None:
+    def _is_due_for_snapshot(self) -> bool:
+        parts = self._parts()
+        count = len(parts.batches)
+        # A snapshot stands for every number up to its own, so it must not jump a missing batch.
+        if count < self.compact_after or parts.batches[-1] - parts.snapshot != count:
+            return False
+        # Waiting until the batches are as large as the table keeps the cost per row constant.
+        first, last = (self.folder / parts.folders()[end] for end in (0, -1))
+        return parts.snapshot < 0 or count * last.size() >= first.size()
+
+    def _store(self, name: str, rows: DataFrame, parts_afterwards: _Parts) -> None:
+        self._written = None
         with Draft(self.folder / name, rows.write.parquet) as draft:
             draft.folder.move_to(draft.target)
-        self._schema = rows.schema
+        self._written, self._schema = parts_afterwards, rows.schema

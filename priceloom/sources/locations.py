@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -12,6 +13,11 @@ from pyspark.sql import SparkSession
 from priceloom.errors import MoveDeniedError
 
 
+def escape_glob(text: str) -> str:
+    """A Hadoop glob pattern that matches exactly ``text``."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", text)
+
+
 @dataclass(frozen=True)
 class Location:
     """A file or folder, handled through Hadoop so that it means the same to every executor."""
@@ -49,7 +55,8 @@ class Location:
 
     def contains(self, pattern: str) -> bool:
         """Whether a name in this folder matches a glob pattern."""
-        return bool(self.file_system.globStatus((self / pattern).hadoop_path))
+        wanted = Location(self.spark, escape_glob(self.path)) / pattern
+        return bool(self.file_system.globStatus(wanted.hadoop_path))
 
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""

@@ -14,7 +14,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from priceloom.errors import MoveDeniedError
-from priceloom.sources.locations import Location
+from priceloom.sources.locations import Location, escape_glob
 
 REPLACED_FOLDER = "_replaced"
 STAMP_FORMAT = "%Y%m%d_%H%M%S"
@@ -64,7 +64,7 @@ class Draft:
 
 def replace(target: Location, new_version: Location | None) -> None:
     """Set the current ``target`` aside, if any, and move ``new_version``, if any, into place."""
-    if any(name.startswith(_hold_prefix(target)) for name in target.parent.names()):
+    if target.parent.contains(f"{escape_glob(_hold_prefix(target))}*"):
         raise MoveDeniedError(f"{target.path} is held by a reader")
     archived = None
     if target.exists():

@@ -18,6 +18,7 @@ from priceloom.schema import UPDATES_SCHEMA
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import publish_csv, read_csv
 from priceloom.streaming.job import StreamJob, cached
+from priceloom.streaming.repeats import drop_repeats
 from priceloom.streaming.winners import advance
 
 
@@ -32,7 +33,7 @@ class CleanUpdates(StreamJob):
         self.quarantine = BatchedTable(spark, f"{output_dir}/rejected_updates")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates(["update_id"]).withColumn("reason", rejection_reason())
+        return drop_repeats(arrivals, ["update_id"]).withColumn("reason", rejection_reason())
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as updates:
@@ -64,7 +65,7 @@ class LatestListings(StreamJob):
         reading = [*UPDATE_ORDER, "delisted", "Name", "Price", "TotalReviews"]
         updates = clean_updates(placeable(arrivals)).select("app_id", *reading)
         return aggregate(
-            updates.dropDuplicates(["update_id"]),
+            drop_repeats(updates, ["update_id"]),
             ["app_id"],
             "count(*) AS updates",
             f"max(struct({', '.join(reading)})) AS latest",

@@ -13,6 +13,7 @@ from priceloom.schema import UPDATES_SCHEMA
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.workspace import materialize
 from priceloom.streaming.job import StreamJob, cached
+from priceloom.streaming.repeats import drop_repeats
 
 _DAY_AND_BAND = ["observed_day", "PriceBand"]
 
@@ -50,8 +51,9 @@ class DailyPriceStats(StreamJob):
         )
         # A listing's first sighting in a day and band is passed on as a row of its own, without a
         # price. Counting those makes the exact number of listings add up across batches.
-        sightings = readings.filter("NOT late").select(*_DAY_AND_BAND, "app_id", "late").distinct()
-        return readings.dropDuplicates(["update_id"]).unionByName(sightings, True)
+        sightings = readings.filter("NOT late").select(*_DAY_AND_BAND, "app_id", "late")
+        first_sightings = drop_repeats(sightings, [*_DAY_AND_BAND, "app_id"])
+        return drop_repeats(readings, ["update_id"]).unionByName(first_sightings, True)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         with cached(batch) as readings:
@@ -109,7 +111,7 @@ class PriceDropAlerts(StreamJob):
         self._small_catalogue = fits_broadcast(self._catalogue)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return price_readings(arrivals).drop("received_at").dropDuplicates(["update_id"])
+        return drop_repeats(price_readings(arrivals).drop("received_at"), ["update_id"])
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         if self._small_catalogue:

@@ -128,10 +128,10 @@ def _sort_key(row: tuple) -> tuple:
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan, as ``explain`` prints it."""
     with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -17,7 +17,6 @@ from priceloom.operators.runs import runs
 from priceloom.operators.similarity import similar_pairs
 from priceloom.operators.statistics import Measure, distribution, quantile, rounded_stats
 from priceloom.operators.tables import in_batches
-from priceloom.plans.matching.titles import trigrams
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, session_settings
 
 
@@ -132,7 +131,7 @@ def test_crowded_buckets_lose_no_similar_pair(spark):
     rows = [("Fir", name) for name in names] + [("Other", "Élan Vital")]
     table = frame(spark, "publisher string, name string", rows)
 
-    found = rows_of(similar_pairs(table, "publisher", "name", trigrams, 0.8, crowded=4, tile_size=16))
+    found = rows_of(similar_pairs(table, "publisher", "name", 0.8, crowded=4, tile_size=16))
     assert len(found) == len(set(found)) >= 0.99 * len(true_pairs)
     assert set(found) <= true_pairs
     assert {pair for pair in true_pairs if not pair[0].startswith("The")} <= set(found)

@@ -7,11 +7,12 @@ import pytest
 from priceloom.plans.catalogue.cleaning import read_games
 from priceloom.plans.changes.queries import catalog_diff
 from priceloom.plans.dashboard.requests import ROUTES
+from priceloom.plans.deliveries.ingestion import Intake, read_delivery
 from priceloom.plans.deliveries.queries import scan_raw_csv
 from priceloom.plans.marts import pricing
 from priceloom.plans.marts.builders import ALL_MARTS, MartSettings
 from priceloom.sources.tables import store_table
-from tests.helpers import plan_of
+from tests.helpers import plan_of, session_settings
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def shuffles(plan):
 def test_a_mart_from_raw_rows_reads_and_parses_only_what_it_uses(spark, small_data):
     plan = plan_of(pricing.by_month(read_games(spark, small_data)))
     assert "struct<row_id:bigint,game_name:string,release_date:string,price:string>" in plan
-    assert plan.count("Free to Play") == plan.count("yyyy/M/d") == 1
+    assert plan.count("Free to Play") == plan.count("d/M/yyyy") == 1
 
 
 def test_copies_of_a_name_are_dropped_before_the_only_shuffle(spark, small_data):
@@ -57,3 +58,12 @@ def test_limited_requests_do_not_sort_the_table(stored):
 
 def test_a_file_is_split_into_records_only_once(spark, small_data):
     assert plan_of(scan_raw_csv(spark, small_data)).count("regexp_extract_all(csv_text") == 1
+
+
+def test_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, small_data):
+    # The JVM only interprets a method above 8,000 bytes, which makes cleaning far slower.
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        delivered = Intake(read_delivery(spark, small_data)).games()
+        for games in (read_games(spark, small_data), delivered):
+            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(games, "codegen"))
+            assert 0 < max(map(int, sizes)) < 8000

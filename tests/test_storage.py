@@ -189,7 +189,7 @@ def test_late_updates_neither_overwrite_nor_revive(spark, tmp_path):
         fields = ("update_id", "app_id", "observed_at", "game_name", "delisted")
         return frame(spark, "listing_updates", [dict(zip(fields, row)) for row in rows])
 
-    catalogue = ListingCatalogue(spark, str(tmp_path), compact_every=2)
+    catalogue = ListingCatalogue(spark, str(tmp_path), compact_after=2)
     catalogue.load(clean_listings(export(spark, ("A", ""), ("B", ""), ("C", ""))))
     catalogue.merge(1, updates((10, 1, at(5), "A new", False), (11, 2, at(5), None, True)))
     late = updates((12, 1, at(1), "A old"), (13, 2, at(1), "B old"), (14, 4, at(1), "D"))
