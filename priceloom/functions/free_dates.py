@@ -88,7 +88,7 @@ def standard_spelling(words: Column) -> Column:
 
 
 def date_precision(words: Column) -> Column:
-    """Whether date words, or an accepted form, name a ``day``, ``month``, ``period`` or ``year``."""
+    """Whether date words or an accepted form name a ``day``, ``month``, ``period`` or ``year``."""
     parts = F.size(F.split(words, "[-/ ]"))
     return (
         F.when(words.rlike(_whole_words("|".join(PERIOD_WORDS.values()))), "period")

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,10 +22,9 @@ def with_summary(rows: DataFrame, name: str, summary: DataFrame) -> DataFrame:
     return rows.withColumn(name, summary.selectExpr("struct(*)").scalar())
 
 
-def in_batches(rows: DataFrame, position: str, batches: int) -> list[DataFrame]:
-    """All ``rows``, cut into consecutive batches of similar size by a never-null SQL number."""
+def batch_number(rows: DataFrame, position: str, batches: int) -> Column:
+    """Numbers from 0 that cut ``rows`` into batches of similar size, by a never-null SQL number."""
     fractions = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))
     ends = rows.selectExpr(f"percentile_approx({position}, array({fractions}), 100)").first()[0]
     cuts = (ends or [])[:-1]
-    batch_no = " + ".join(["0", *(f"int({position} > {cut})" for cut in cuts)])
-    return [rows.filter(f"{batch_no} = {number}") for number in range(batches)]
+    return F.expr(" + ".join(["0", *(f"int({position} > {cut})" for cut in cuts)]))

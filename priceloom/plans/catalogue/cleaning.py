@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.errors import ConflictingColumnsError
@@ -11,10 +11,9 @@ from priceloom.functions.audience import review_ratio, total_reviews
 from priceloom.functions.dates import parse_date, season_of
 from priceloom.functions.numbers import parse_count
 from priceloom.functions.prices import is_free, parse_price
-from priceloom.functions.text import is_blank, normalize, or_empty, or_unknown
+from priceloom.functions.text import is_blank, normalize, or_unknown
 from priceloom.operators.ranking import keep_first
 from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES, LISTING_FIELDS, require_columns
-from priceloom.sources.tables import read_export
 
 COLUMN_ALIASES = {**HEADER_ALIASES, **LISTING_FIELDS}
 
@@ -104,11 +103,6 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     return clean_records(records, ["row_id"], key="app_id")
 
 
-def read_games(spark: SparkSession, data_dir: str, export: str = "games_raw") -> DataFrame:
-    """An export of a data folder, cleaned on the fly. Only the columns in use are parsed."""
-    return clean_export(read_export(spark, data_dir, export))
-
-
 def differing_columns(one: Column, other: Column) -> Column:
     """The names of the compared columns in which two structs differ, joined by commas."""
     return F.concat_ws(

@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.genres import genre_bridge
-from priceloom.plans.catalogue.cleaning import read_games
-from priceloom.plans.catalogue.storage import build_clean_table, export_csv, load_clean_csv
+from priceloom.plans.catalogue.storage import (
+    build_clean_table,
+    export_csv,
+    load_clean_csv,
+    read_games,
+)
 from priceloom.schema import CLEAN_COLUMNS
 from priceloom.sources.tables import input_path
 from priceloom.sources.workspace import new_work_folder

@@ -8,11 +8,19 @@ from pyspark.sql import functions as F
 from priceloom.errors import MissingColumnsError
 from priceloom.functions.numbers import parse_number
 from priceloom.functions.text import or_empty, parse_flag
+from priceloom.operators.ranking import keep_first
 from priceloom.plans.catalogue.cleaning import clean_export, clean_listings
-from priceloom.schema import CLEAN_COLUMNS, CLEAN_TYPES, EXPORT_SCHEMA
+from priceloom.schema import CLEAN_COLUMNS, CLEAN_TYPES, EXPORT_SCHEMA, require_columns
+from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import draft_csv, file_position, read_csv_text
 from priceloom.sources.locations import Location
-from priceloom.sources.tables import read_for_parsing, read_table, store_table
+from priceloom.sources.tables import (
+    input_path,
+    read_export,
+    read_for_parsing,
+    read_table,
+    store_table,
+)
 
 CLEAN_TABLE = "games_clean"
 
@@ -30,6 +38,23 @@ def row_order(games: DataFrame) -> Sequence[str]:
     raise MissingColumnsError("The clean table lacks required columns: row_id")
 
 
+def first_per_name(games: DataFrame) -> DataFrame:
+    """Of clean rows that share a name, the first in file order."""
+    return keep_first(games, ["Name"], row_order(games))
+
+
+def read_games(spark: SparkSession, data_dir: str, export: str = "games_raw") -> DataFrame:
+    """An export of a data folder, cleaned on the fly. Only the columns in use are parsed.
+
+    A folder with a stored clean table in place of its first export gives that table instead.
+    """
+    if export == "games_raw" and not Location(spark, input_path(data_dir, export)).exists():
+        stored = Location(spark, data_dir) / CLEAN_TABLE
+        if stored.exists():
+            return load_clean_table(spark, stored.path)
+    return clean_export(read_export(spark, data_dir, export))
+
+
 def build_clean_table(
     spark: SparkSession,
     export_path: str,
@@ -42,6 +67,7 @@ def build_clean_table(
     With ``csv_path``, the table is also handed over as CSV. ``by_app_id`` keeps one row per
     listing instead of one per name.
     """
+    read_table(spark, export_path, required=["row_id", "app_id"] if by_app_id else ["row_id"])
     raw = read_for_parsing(spark, export_path, EXPORT_SCHEMA, "row_id")
     if by_app_id:
         games = clean_listings(raw).select("app_id", "row_id", *CLEAN_COLUMNS)
@@ -67,13 +93,15 @@ def export_csv(games: DataFrame, path: str) -> None:
 
 
 def load_clean_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
-    """The clean table at ``path``, be it Parquet or a CSV hand-off.
+    """The clean table at ``path``, be it Parquet, a CSV hand-off or the batches of a stream.
 
     Fails with an error that says so if it is missing, unreadable or lacks a ``required`` column.
     """
     location = Location(spark, path)
     if path.rstrip("/").endswith(".csv") or location.contains("*.csv"):
         return load_clean_csv(spark, path, required)
+    if BatchedTable.is_at(location):
+        return require_columns(BatchedTable(spark, path, first_per_name).read(), required)
     return read_table(spark, path, required)
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.ranking import keep_first
-from priceloom.plans.history.feed import UPDATE_ORDER, clean_updates, rejection_reason
+from priceloom.plans.catalogue.cleaning import clean_values, conform
+from priceloom.plans.history.feed import UPDATE_ORDER, rejection_reason
 from priceloom.schema import CLEAN_COLUMNS
 from priceloom.sources.batches import COMPACT_AFTER, BatchedTable
 
@@ -33,8 +34,9 @@ class ListingCatalogue:
 
     def merge(self, batch_no: int, updates: DataFrame) -> None:
         """Merge a batch of raw updates. Batches are numbered from 1; a replay changes nothing."""
-        accepted = clean_updates(updates.filter(F.isnull(rejection_reason())))
-        versions = accepted.select("app_id", *UPDATE_ORDER, "delisted", *CLEAN_COLUMNS)
+        accepted = updates.filter(F.isnull(rejection_reason())).fillna({"delisted": False})
+        version = ["app_id", *UPDATE_ORDER, "delisted"]
+        versions = clean_values(conform(accepted, version)).select(*version, *CLEAN_COLUMNS)
         self.table.add(batch_no, latest_per_listing(versions))
 
     def read(self) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_metrics
-from priceloom.operators.tables import aggregate, in_batches
-from priceloom.plans.catalogue.cleaning import clean_listings, read_games
-from priceloom.plans.catalogue.storage import CLEAN_TABLE
+from priceloom.operators.tables import aggregate, batch_number
+from priceloom.plans.catalogue.cleaning import clean_listings
+from priceloom.plans.catalogue.storage import CLEAN_TABLE, read_games
 from priceloom.plans.changes import comparison, reloads
 from priceloom.plans.changes.listings import ListingCatalogue
 from priceloom.plans.changes.totals import GenreTotals
@@ -90,7 +90,8 @@ def upsert_listing_updates(spark: SparkSession, data_dir: str, batches: int = 3)
     """Store the catalogue by listing id, merge the feed in batches by arrival, and return it."""
     catalogue = ListingCatalogue(spark, f"{new_work_folder(spark, 'upsert')}/listings")
     catalogue.load(clean_listings(read_export(spark, data_dir)))
-    arrivals = in_batches(read_updates(spark, data_dir), "unix_micros(received_at)", batches)
-    for batch_no, updates in enumerate(arrivals, start=1):
-        catalogue.merge(batch_no, updates)
+    updates = read_updates(spark, data_dir)
+    arrival = batch_number(updates, "unix_micros(received_at)", batches)
+    for number in range(batches):
+        catalogue.merge(number + 1, updates.filter(arrival == number))
     return catalogue.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.plans.catalogue.cleaning import read_games
+from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.dashboard import requests, saved
 from priceloom.sources.tables import read_input
 

@@ -15,7 +15,12 @@ from priceloom.functions.audience import parse_owner_range
 from priceloom.functions.prices import parse_price
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.ranking import keep_first
-from priceloom.plans.deliveries.shifts import accepted_fields, catalogue_fields, file_verdicts
+from priceloom.plans.deliveries.shifts import (
+    SHIFT_REPAIR,
+    accepted_fields,
+    catalogue_fields,
+    file_verdicts,
+)
 from priceloom.schema import CATALOGUE_COLUMNS
 from priceloom.sources.csv_files import CsvFiles
 from priceloom.sources.workspace import materialize
@@ -64,11 +69,13 @@ def realign(delivery: CsvFiles) -> DataFrame:
     records = accepted_fields(fields, file_verdicts(fields))
     placed = join_lookup(records, _shift_ends(records.filter("shifted")), ["file_id"], "left")
     moved = {column: f"{column}_at <= shift_end" for column in CATALOGUE_COLUMNS}
+    moved |= dict.fromkeys(SHIFT_REPAIR, "shifted")
+    sources = {column: f"left_of_{column}" for column in CATALOGUE_COLUMNS} | SHIFT_REPAIR
     names = ", ".join(f"IF({is_moved}, '{column}', NULL)" for column, is_moved in moved.items())
     return placed.selectExpr(
         "file_id",
         "record_no",
-        *(f"IF({is_moved}, left_of_{name}, {name}) AS {name}" for name, is_moved in moved.items()),
+        *(f"IF({moved[name]}, {sources[name]}, {name}) AS {name}" for name in CATALOGUE_COLUMNS),
         f"concat_ws(',', {names}) AS moved_columns",
     )
 

@@ -34,10 +34,12 @@ def catalogue_fields(delivery: CsvFiles, with_left_neighbours: bool = False) ->
     if with_left_neighbours:
         kept += positions.values()
         positions |= {f"left_of_{column}": f"{column}_at - 1" for column in CATALOGUE_COLUMNS}
-    quoted = delivery.records(with_layout).selectExpr(
-        *kept, *(f"coalesce(get(fields, {at}), '') AS {column}" for column, at in positions.items())
+    quoted = ", ".join(f"coalesce(get(fields, {at}), '')" for at in positions.values())
+    return (
+        delivery.records(with_layout)
+        .withColumn("texts", F.transform(F.expr(f"array({quoted})"), unquote))
+        .selectExpr(*kept, *(f"texts[{index}] AS {name}" for index, name in enumerate(positions)))
     )
-    return quoted.withColumns({column: unquote(F.col(column)) for column in positions})
 
 
 def file_verdicts(fields: DataFrame) -> DataFrame:

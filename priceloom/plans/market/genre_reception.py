@@ -38,7 +38,9 @@ def market_positioning(games: DataFrame, min_games: int = MIN_GAMES_PER_GENRE) -
         )
     )
     sizeable = groups.filter("Genre != ''").filter(has_enough_games(min_games))
-    return with_summary(sizeable, "market", groups.filter("Genre = ''")).selectExpr(
+    places = distribution(sizeable, [], "avg_total_reviews")
+    ranked = sizeable.join(places, "avg_total_reviews")
+    return with_summary(ranked, "market", groups.filter("Genre = ''")).selectExpr(
         "Genre",
         "games_count",
         "median_price",
@@ -46,7 +48,7 @@ def market_positioning(games: DataFrame, min_games: int = MIN_GAMES_PER_GENRE) -
         "try_divide(median_price, market.median_price) AS price_index",
         "try_divide(avg_total_reviews, market.avg_total_reviews) AS attention_index",
         "try_divide(approval, market.approval) AS approval_index",
-        "rank() OVER (ORDER BY avg_total_reviews DESC) AS attention_rank",
+        "int(1 + size - below - ties) AS attention_rank",
     )
 
 

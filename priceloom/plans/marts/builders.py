@@ -2,10 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,7 +12,7 @@ from priceloom.functions.predicates import MIN_GAMES_PER_GENRE, MIN_TOTAL_REVIEW
 from priceloom.operators.tables import union_all
 from priceloom.plans.catalogue.storage import load_clean_table
 from priceloom.plans.marts import pricing, reviews, segments
-from priceloom.sources.csv_tables import draft_csv, file_position, read_csv
+from priceloom.sources.csv_tables import draft_csvs, file_position, read_csv
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 
@@ -122,22 +120,10 @@ def publish_marts(
     Every plan is built first, so a missing column stops the run before anything is written. A
     failed write leaves all published versions as they were.
     """
-    spark = games.sparkSession
-    tables = [mart.build(games, settings) for mart in marts]
-    with ExitStack() as cleanup:
-        with ThreadPoolExecutor() as pool:
-            writes = [
-                pool.submit(
-                    inheritable_thread_target(spark)(draft_csv), rows, f"{marts_dir}/{mart.name}"
-                )
-                for mart, rows in zip(marts, tables)
-            ]
-        for write in writes:
-            if not write.exception():
-                cleanup.enter_context(write.result())
-        drafts = [write.result() for write in writes]
-
-        published = []
+    with ThreadPoolExecutor() as pool:
+        tables = list(pool.map(lambda mart: mart.build(games, settings), marts))
+    published = []
+    with draft_csvs(tables, [f"{marts_dir}/{mart.name}" for mart in marts]) as drafts:
         for mart, rows, draft in zip(marts, tables, drafts):
             if before_publishing:
                 before_publishing(draft)

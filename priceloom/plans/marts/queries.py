@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.tables import union_all
-from priceloom.plans.catalogue.cleaning import read_games
-from priceloom.plans.catalogue.storage import CLEAN_TABLE, build_clean_table
+from priceloom.plans.catalogue.storage import CLEAN_TABLE, build_clean_table, read_games
 from priceloom.plans.deliveries.ingestion import ingest, read_delivery
 from priceloom.plans.marts import builders
 from priceloom.plans.marts.builders import (

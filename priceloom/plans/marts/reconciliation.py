@@ -77,7 +77,7 @@ def _ledger(
 
 
 def _exclusions(price_rule: Column, other_rule: Column) -> Column:
-    priced, otherwise_fit = price_rule.eqNullSafe(True), other_rule.eqNullSafe(True)
+    priced, otherwise_fit = (F.coalesce(rule, F.lit(False)) for rule in (price_rule, other_rule))
     return F.struct(
         F.count_if(~priced).alias("price_excluded"),
         F.count_if(priced & ~otherwise_fit).alias("other_excluded"),

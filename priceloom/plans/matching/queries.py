@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.plans.catalogue.cleaning import read_games
+from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.dashboard.requests import reviews_by_publisher
 from priceloom.plans.matching.identities import identity_clusters
 from priceloom.plans.matching.publishers import by_real_publisher, resolve_labels

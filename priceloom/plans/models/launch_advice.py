@@ -88,7 +88,8 @@ def _sensitivities(genres: DataFrame, games: DataFrame, updates: DataFrame) -> D
     )
     pooled = "try_divide(sum(extra), sum(given_up)) AS measured"
     listed = aggregate(games, ["app_id"], "min(Genre) AS Genre").join(responses, "app_id")
-    measured = join_metrics(genres, ["Genre"], aggregate(listed, ["Genre"], pooled, "count(*) AS n"))
+    by_genre = aggregate(listed, ["Genre"], pooled, "count(*) AS n")
+    measured = join_metrics(genres, ["Genre"], by_genre)
     usual = "coalesce(market.measured, 1)"
     return with_summary(measured, "market", responses.selectExpr(pooled)).selectExpr(
         *genres.columns,

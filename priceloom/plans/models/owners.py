@@ -9,6 +9,7 @@ from priceloom.functions.text import UNKNOWN
 from priceloom.operators.ranking import keep_first, top_per_group
 from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import split_name
+from priceloom.schema import require_columns
 from priceloom.sources.workspace import materialize
 
 # Review volume is counted in half steps of its logarithm; the top level is 480 million reviews.
@@ -27,6 +28,7 @@ def predict_owner_ranges(games: DataFrame) -> DataFrame:
 
     Votes reach every band and level, fading with distance, so unseen ones get a prediction too.
     """
+    require_columns(games, ["row_id"])
     owners = F.col("owners")
     ranged = games.withColumn("owners", parse_owner_range(F.col("EstimatedOwners"))).withColumns(
         {

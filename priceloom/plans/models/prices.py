@@ -5,13 +5,19 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.audience import owner_midpoint, parse_owner_range
 from priceloom.functions.genres import known_genres
+from priceloom.operators.ranking import first_rows, largest_first
 from priceloom.operators.regression import fit_ridge, predict
+from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import labels, split_name, terms
+from priceloom.schema import require_columns
 from priceloom.sources.workspace import materialize
 
 # The prediction when there is not a single game to learn from.
 DEFAULT_PRICE = 9.99
 
+# The commonest genres get a term each, which keeps the model small whatever the data holds.
+GENRE_TERMS = 200
+
 _CATEGORIES = {"year": "ReleaseYear", "month": "ReleaseMonth", "owners": "floor(ln(owners))"}
 
 
@@ -21,25 +27,30 @@ def predict_prices(games: DataFrame) -> DataFrame:
     The model is a ridge regression of the log price on genres, release date, owners and review
     volume, plus an effect for each publisher that is shrunk the more, the fewer games it has.
     """
-    wanted = games.filter("Price > 0 OR Price IS NULL").withColumns(
+    wanted = require_columns(games, ["row_id"]).filter("Price > 0 OR Price IS NULL")
+    parsed = wanted.withColumns(
         {
             "known": known_genres(F.col("Genres")),
             "owners": parse_owner_range(F.col("EstimatedOwners")),
         }
     )
     categories = ", ".join(f"concat_ws(':', '{name}', {of})" for name, of in _CATEGORIES.items())
-    described = wanted.withColumn("owners", owner_midpoint(F.col("owners"))).selectExpr(
-        "Name",
-        split_name("Price > 0", otherwise="unpriced"),
-        "Price",
-        "Publisher",
-        terms(
-            {"log_reviews": "log1p(greatest(TotalReviews, 0))"},
-            f"{labels('genre', 'known')} || array({categories})",
-        ),
+    described = materialize(
+        parsed.withColumn("owners", owner_midpoint(F.col("owners"))).selectExpr(
+            "Name",
+            split_name("Price > 0", otherwise="unpriced"),
+            "Price",
+            "Publisher",
+            "log1p(greatest(TotalReviews, 0)) AS log_reviews",
+            f"{labels('genre', 'known')} AS genres",
+            f"array({categories}) AS categories",
+        )
     )
-    rows = materialize(described).selectExpr(
-        "*", "IF(split_name = 'train', ln(Price), NULL) AS target"
+    common = _common_genres(described.filter("split_name = 'train'"))
+    rows = described.withColumn("genres", F.filter("genres", lambda g: g.isin(common))).selectExpr(
+        "*",
+        terms({"log_reviews": "log_reviews"}, "genres || categories"),
+        "IF(split_name = 'train', ln(Price), NULL) AS target",
     )
     coefficients = fit_ridge(rows.dropna(subset="target"), group="Publisher")
     price = f"coalesce(exp(prediction), {DEFAULT_PRICE}D)"
@@ -49,3 +60,9 @@ def predict_prices(games: DataFrame) -> DataFrame:
         "Price",
         f"round(least(greatest({price}, 0.01D), 1e12), 2) AS predicted_price",
     )
+
+
+def _common_genres(training: DataFrame) -> list[str]:
+    tagged = training.selectExpr("explode(genres) AS genre")
+    sizes = aggregate(tagged, ["genre"], "count(*) AS games_count")
+    return [row.genre for row in first_rows(sizes, largest_first("genre"), GENRE_TERMS).collect()]

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.plans.catalogue.cleaning import clean_export, read_games
+from priceloom.plans.catalogue.cleaning import clean_export
+from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.history.feed import read_updates
 from priceloom.plans.models.effects import month_price_effects, review_ratio_effects
 from priceloom.plans.models.forecasts import forecast_year

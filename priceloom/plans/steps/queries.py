@@ -13,8 +13,13 @@ from priceloom.operators.joins import join_metrics
 from priceloom.operators.ranking import first_rows, largest_first
 from priceloom.operators.statistics import rounded_stats
 from priceloom.operators.tables import aggregate
-from priceloom.plans.catalogue.cleaning import clean_values, conform, named_only, read_games
-from priceloom.plans.catalogue.storage import CLEAN_TABLE, build_clean_table, load_clean_table
+from priceloom.plans.catalogue.cleaning import clean_values, conform, named_only
+from priceloom.plans.catalogue.storage import (
+    CLEAN_TABLE,
+    build_clean_table,
+    load_clean_table,
+    read_games,
+)
 from priceloom.plans.dashboard.requests import RANKING_LIMIT, SCATTER_LIMIT, scatter_points
 from priceloom.plans.deliveries.ingestion import Intake, read_delivery
 from priceloom.plans.deliveries.shifts import SHIFT_REPAIR, accepted_fields, repair_shift
@@ -198,8 +203,8 @@ def group_multi_measure(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_flag_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known genre: how many of its games count as free, and their unrounded percentage."""
-    tagged = by_known_genre(read_games(spark, data_dir))
-    genres = aggregate(tagged, ["Genre"], "count(*) AS games_count", "count_if(IsFree) AS free_games")
+    counts = ("count(*) AS games_count", "count_if(IsFree) AS free_games")
+    genres = aggregate(by_known_genre(read_games(spark, data_dir)), ["Genre"], *counts)
     return genres.withColumn("free_pct", numbers.percent(F.col("free_games"), F.col("games_count")))
 
 

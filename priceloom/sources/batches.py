@@ -55,6 +55,11 @@ class BatchedTable:
         self._written: _Parts | None = None
         self._schema: StructType | None = None
 
+    @staticmethod
+    def is_at(folder: Location) -> bool:
+        """Whether a folder holds a table of this kind."""
+        return folder.contains(f"{{{_BATCH},{_SNAPSHOT}}}*")
+
     def has(self, batch_no: int) -> bool:
         """Whether that batch is already part of the table."""
         snapshot, batches = self._parts()

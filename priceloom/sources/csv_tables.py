@@ -1,7 +1,10 @@
 """CSV tables for spreadsheet and dashboard tools: a header, and standard double quoting."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -34,6 +37,21 @@ def draft_csv(rows: DataFrame, path: str) -> Draft:
     return Draft(Location(rows.sparkSession, path), writer.csv)
 
 
+@contextmanager
+def draft_csvs(tables: Sequence[DataFrame], paths: Sequence[str]) -> Iterator[list[Draft]]:
+    """Write several drafts side by side. Those not published by the end are discarded."""
+    with ThreadPoolExecutor() as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(draft_csv), rows, path)
+            for rows, path in zip(tables, paths)
+        ]
+    with ExitStack() as cleanup:
+        for write in writes:
+            if not write.exception():
+                cleanup.enter_context(write.result())
+        yield [write.result() for write in writes]
+
+
 def publish_csv(rows: DataFrame, path: str) -> Location:
     """Publish ``rows`` at ``path``, or beside it if it cannot be replaced, and say where."""
     with draft_csv(rows, path) as draft:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.operators.ranking import keep_first
 from priceloom.operators.tables import aggregate
 from priceloom.plans.catalogue.cleaning import clean_values, conform, named_only
-from priceloom.plans.catalogue.storage import CLEAN_TABLE
+from priceloom.plans.catalogue.storage import CLEAN_TABLE, first_per_name
 from priceloom.plans.deliveries.ingestion import FILE_REPORT, Intake
-from priceloom.plans.deliveries.shifts import RECORD_ORDER
 from priceloom.plans.marts import pricing
 from priceloom.plans.marts.builders import PRICING_BY_MONTH
 from priceloom.schema import EXPORT_SCHEMA, FILES_SCHEMA
@@ -29,7 +27,7 @@ class ExportIngestion(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", _first_to_arrive)
+        self.table = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", first_per_name)
         self.file_report = BatchedTable(spark, f"{output_dir}/{FILE_REPORT}")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
@@ -41,10 +39,6 @@ class ExportIngestion(StreamJob):
         return self.table.read().drop("received_at")
 
 
-def _first_to_arrive(games: DataFrame) -> DataFrame:
-    return keep_first(games, ["Name"], RECORD_ORDER)
-
-
 class PricingMart(StreamJob):
     """Publishes the monthly pricing mart after every batch of raw catalogue rows.
 
@@ -56,7 +50,7 @@ class PricingMart(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/kept_games", _first_in_export)
+        self.table = BatchedTable(spark, f"{output_dir}/kept_games", first_per_name)
         self.price_counts = BatchedTable(spark, f"{output_dir}/price_counts", _add_up_counts)
         self.mart_path = f"{output_dir}/{PRICING_BY_MONTH.name}"
 
@@ -79,9 +73,5 @@ class PricingMart(StreamJob):
         return pricing.by_month(self.price_counts.read(), weight="games")
 
 
-def _first_in_export(games: DataFrame) -> DataFrame:
-    return keep_first(games, ["Name"], ["row_id"])
-
-
 def _add_up_counts(counts: DataFrame) -> DataFrame:
     return aggregate(counts, ["ReleaseMonth", "Price"], "sum(games) AS games").filter("games != 0")

@@ -6,8 +6,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from priceloom.operators.tables import in_batches
+from priceloom.operators.tables import batch_number
 from priceloom.sources.batches import BatchedTable
+from priceloom.sources.locations import Location
+from priceloom.sources.workspace import new_work_folder
 
 BYTES_PER_BATCH = 16 * 1024**3
 
@@ -104,15 +106,20 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def replay(
-    job: StreamJob, history: DataFrame, source_dir: str, arrival: str, deliveries: int = 3
-) -> DataFrame:
-    """Feed a stored table to a job through ``source_dir``, by ``arrival``, and return its result.
+def replay(job: StreamJob, history: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
+    """Feed a stored table to a new job in order of ``arrival``, and return the job's result.
 
     The job stops after each delivery and resumes from its checkpoint for the next, just as it
     would under a scheduler.
     """
-    for delivery in in_batches(history, arrival, deliveries):
-        delivery.write.mode("append").parquet(source_dir)
-        job.start(source_dir).awaitTermination()
+    folder = Location(job.spark, new_work_folder(job.spark, "replay"))
+    waiting, delivered = folder / "waiting", folder / "delivered"
+    numbered = history.withColumn("delivery", batch_number(history, arrival, deliveries))
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    if not waiting.contains("delivery=*"):
+        history.write.parquet((waiting / "delivery=0").path)
+    for number in range(deliveries):
+        if (delivery := waiting / f"delivery={number}").exists():
+            delivery.move_to(delivered / str(number))
+            job.start((delivered / "*").path).awaitTermination()
     return job.result()

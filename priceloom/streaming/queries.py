@@ -20,9 +20,8 @@ def _replayed(
     history: DataFrame,
     arrival: str = "unix_micros(received_at)",
 ) -> DataFrame:
-    folder = new_work_folder(history.sparkSession, "stream")
-    job = make_job(history.sparkSession, f"{folder}/output")
-    return replay(job, history, f"{folder}/arrivals", arrival)
+    spark = history.sparkSession
+    return replay(make_job(spark, new_work_folder(spark, "stream")), history, arrival)
 
 
 def stream_ingest_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,8 +30,8 @@ ODD_VALUES = {
     ],
     "estimated_owners": ["0 - 0", "n/a", "10000+", "2,000-10,000", "9 - 3", "007 - 1 0"],
     "price": [
-        *("Free", "Free to Play", "free", "$1,299.99", "19,99", "9.995", "9.997", "-1", "-0", "NaN"),
-        *("inf", "1e999", "2f", ".5", "5.", "+3", "1e1", "30", "4.99 USD", f"{NBSP}$ 2.675"),
+        *("Free", "Free to Play", "free", "$1,299.99", "19,99", "9.995", "9.997", "-1", "-0"),
+        *("NaN", "inf", "1e999", "2f", ".5", "5.", "+3", "1e1", "30", "4.99 USD", f"{NBSP}$ 2.675"),
     ],
     "genres": [",", "unknown, UNKNOWN", "Puzzle,,Puzzle", "puzzle", f" Tactics{NBSP}, Co  op"],
     "publisher": ["Unknown", "unknown", "Fir, Inc.", " Fir  Works", "Fïr Works"],
@@ -58,7 +58,8 @@ ODD_FILES = [
     "\n \r\n",
     "Name,Price",
     '"Name,Price\nnever closed,1\n',
-    '\n\nName,Price\r\n\r\n""\r\n" \n"\r\nShort\r\nLong,1,2\r\n,\r\n"Two\r\nLines",3\r\n"cut,4\nLost,5',
+    '\n\nName,Price\r\n\r\n""\r\n" \n"\r\nShort\r\nLong,1,2\r\n,\r\n'
+    '"Two\r\nLines",3\r\n"cut,4\nLost,5',
     'Name,Price\n5" Disk,1\n"Back\\",2\n"A ""B"", C",""""\nCarriage\rReturn,3\n"x"y,4\n',
     'Name\nlabel,label,Wide\nShort\n,,,Long\n"a""\n',
     "AppID,Name,Release date\n" + "Edge,2020,0 - 5\n" * 3 + "Edge,soon,0 - 5\n" * 2,
@@ -122,8 +123,13 @@ def _files(random: Random) -> list[dict]:
             texts.append(f"{header}\n{body.getvalue()}")
     texts += [texts[len(ODD_FILES)]] * 8
     return [
-        {"file_id": n, "file_name": "a.csv", "received_at": at(random.randrange(5)), "csv_text": text}
-        for n, text in enumerate(texts)
+        {
+            "file_id": file_id,
+            "file_name": "export.csv",
+            "received_at": at(random.randrange(5)),
+            "csv_text": text,
+        }
+        for file_id, text in enumerate(texts)
     ]
 
 

@@ -42,6 +42,8 @@ def test_from_a_csv_file_to_marts_and_answers(run, tmp_path):
     table = tmp_path / "out" / "games_clean"
     assert [game["Name"] for game in run("ask", table, "games")] == ["B", "A"]
     assert [game["Name"] for game in run("ask", table, "games", "--max-price", 0)] == ["A"]
+    run("query", "pricing_by_year", tmp_path / "out", "--csv", tmp_path / "years")
+    assert csv_lines(tmp_path / "years")[1:] == ["2020,2,1,50.0,4.0,4.0,"]
 
 
 def test_marts_can_be_built_from_the_csv_hand_off(run, data_dir, tmp_path):

@@ -9,10 +9,11 @@ import pytest
 
 from priceloom.errors import MissingTableError
 from priceloom.plans.deliveries.ingestion import ingest, open_delivery
+from priceloom.plans.deliveries.queries import realign_all_columns
 from priceloom.plans.deliveries.realignment import realign
 from priceloom.sources.csv_files import CsvFolder, CsvTexts
 from tests.awkward import BOM, ODD_FILES
-from tests.helpers import assert_same_rows, at, frame, rows_of, session_settings
+from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of, session_settings
 
 
 def delivered(spark, *texts):
@@ -92,9 +93,11 @@ def test_ingesting_a_folder_goes_by_arrival_and_reports_on_headers(spark, tmp_pa
         os.utime(tmp_path / name, (modified, modified))
 
     games = ingest(open_delivery(spark, str(tmp_path / "in")), str(tmp_path))
-    assert_same_rows(games.select("file_id", "Name", "Price"), [(3, "Alpha", 2.0), (1, "Beta", 3.0)])
+    kept = games.select("file_id", "Name", "Price")
+    assert_same_rows(kept, [(3, "Alpha", 2.0), (1, "Beta", 3.0)])
     assert "Rejected 1 files" in caplog.text
-    first, second, third = spark.read.parquet(str(tmp_path / "file_report")).sort("file_id").collect()
+    report = spark.read.parquet(str(tmp_path / "file_report"))
+    first, second, third = report.sort("file_id").collect()
     assert (second.rejected, second.conflicting_columns) == (True, ["Price"])
     assert "Genres" in first.missing_columns and "Genres" not in third.missing_columns
 
@@ -114,7 +117,8 @@ def test_realignment_finds_where_each_shift_ends(spark):
         f"{start},Price,{end},TagsNotes\n1,A,2020,0 - 5,2.99,Puzzle,Fir,9,4,cosy,none\n",
     ]
     records = sorted(rows_of(realign(delivered(spark, *files))))
-    assert {row[2:-1] for row in records} == {("A", "2020", "2.99", "0 - 5", "Puzzle", "Fir", "9", "4")}
+    original = ("A", "2020", "2.99", "0 - 5", "Puzzle", "Fir", "9", "4")
+    assert {row[2:-1] for row in records} == {original}
     assert [row[-1] for row in records] == [
         "",
         "Name,ReleaseDate,EstimatedOwners",
@@ -122,3 +126,14 @@ def test_realignment_finds_where_each_shift_ends(spark):
         "Name,ReleaseDate,Price,EstimatedOwners",
         "Name,ReleaseDate,Price,EstimatedOwners,Genres,Publisher,PositiveReviews,NegativeReviews",
     ]
+
+
+def test_realignment_changes_only_the_columns_that_it_reports(spark, awkward_data, as_if_large):
+    repaired = defined_rows("repair_and_conform_records", awkward_data)
+    by_record = {(record["file_id"], record["record_no"]): record for record in repaired}
+    realigned = realign_all_columns(spark, awkward_data).collect()
+    assert sorted(row[:2] for row in realigned) == sorted(by_record)
+    for row in realigned:
+        changed = {column for column, value in by_record[row[:2]].items() if row[column] != value}
+        assert not changed & {"Name", "ReleaseDate"}
+        assert changed <= set(row.moved_columns.split(","))

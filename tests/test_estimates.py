@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from priceloom.plans.catalogue.cleaning import read_games
+from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.market import estimates, queries
 from tests.helpers import defined_rows, rows_of
 
@@ -14,11 +14,11 @@ def is_rated(game):
     return game["Price"] is not None and game["Price"] >= 0 and game["well_reviewed"]
 
 
-def test_quantiles_are_within_half_a_percent_in_rank(spark, medium_data):
+def test_quantiles_are_within_half_a_percent_in_rank(spark, any_data):
     genres = defaultdict(list)
-    for game in filter(is_rated, defined_rows("genre_occurrences", medium_data)):
+    for game in filter(is_rated, defined_rows("genre_occurrences", any_data)):
         genres[game["Genre"]].append(game)
-    found = queries.approx_genre_quantiles(spark, medium_data).collect()
+    found = queries.approx_genre_quantiles(spark, any_data).collect()
     assert len(found) == 3 * len(genres)
     for row in found:
         values = np.array([game[row.measure_name] for game in genres[row.Genre]])
@@ -46,7 +46,9 @@ def test_publisher_counts_on_odd_rows(spark, awkward_data):
 
 def test_publisher_counts_beyond_the_exact_range_of_a_sketch(spark):
     games = spark.range(150_000).selectExpr(
-        "'Puzzle' AS Genres", "int(2000 + id div 50000) AS ReleaseYear", "string(id % 80000) AS Publisher"
+        "'Puzzle' AS Genres",
+        "int(2000 + id div 50000) AS ReleaseYear",
+        "string(id % 80000) AS Publisher",
     )
     found = sorted(rows_of(estimates.distinct_publishers(games)))
     assert [row[3] for row in found] == pytest.approx([50_000] * 3, rel=0.05)
@@ -54,7 +56,8 @@ def test_publisher_counts_beyond_the_exact_range_of_a_sketch(spark):
 
 
 def test_flooding_publishers_on_odd_rows(spark, awkward_data):
-    counts = Counter(row["Publisher"] for row in defined_rows("typed_rows", awkward_data, "games_raw"))
+    rows = defined_rows("typed_rows", awkward_data, "games_raw")
+    counts = Counter(row["Publisher"] for row in rows)
     expected = {(label, n, counts.total()) for label, n in counts.items() if n > 1}
     assert set(rows_of(queries.approx_top_publishers(spark, awkward_data))) == expected
 
@@ -68,17 +71,18 @@ def test_flooding_publishers_in_a_tail_longer_than_the_sketch(spark):
     assert estimated == pytest.approx({"Unknown": 30_000, "Just In": 600}, abs=0.0005 * total)
 
 
-def test_the_sample_is_fair_and_does_not_depend_on_storage(spark, medium_data):
-    rated = {game["Name"]: game for game in filter(is_rated, defined_rows("games", medium_data))}
-    sample = queries.sample_price_review_scatter(spark, medium_data).collect()
+def test_the_sample_is_fair_and_does_not_depend_on_storage(spark, any_data):
+    rated = {game["Name"]: game for game in filter(is_rated, defined_rows("games", any_data))}
+    sample = queries.sample_price_review_scatter(spark, any_data).collect()
     assert sum(row.weight for row in sample) == pytest.approx(len(rated))
     for band in {game["PriceBand"] for game in rated.values()}:
         everyone = [game for game in rated.values() if game["PriceBand"] == band]
         drawn = [rated[row.Name] for row in sample if row.PriceBand == band]
         assert len(drawn) == min(500, len(everyone))
         for measure in ("ReviewRatio", "row_id"):
-            whole, part = (np.sort([game[measure] for game in games]) for games in (everyone, drawn))
-            shares = [np.searchsorted(values, whole, "right") / len(values) for values in (whole, part)]
+            whole = np.sort([game[measure] for game in everyone])
+            part = np.sort([game[measure] for game in drawn])
+            shares = [values.searchsorted(whole, "right") / len(values) for values in (whole, part)]
             assert np.abs(shares[0] - shares[1]).max() <= 0.11
-    reshuffled = estimates.scatter_sample(read_games(spark, medium_data).repartition(7, "Price"))
+    reshuffled = estimates.scatter_sample(read_games(spark, any_data).repartition(7, "Price"))
     assert sorted(reshuffled.collect()) == sorted(sample)

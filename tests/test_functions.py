@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.functions import audience, dates, genres, numbers, prices, text
+from priceloom.plans.quality.queries import parse_free_form_dates
 from priceloom.plans.quality.readings import free_form_release_days
 from tests.awkward import NBSP, WIDE_SPACE, ZERO_WIDTH
-from tests.helpers import at, frame
+from tests.helpers import at, defined_rows, frame
 
 
 @pytest.fixture
@@ -44,9 +45,9 @@ def test_only_three_spellings_are_true(check):
 
 
 def test_numbers_are_stricter_than_a_cast(check):
-    junk = ["1,450", "NaN", "inf", "Infinity", "2f", "1d", "0x1p3", "1e999", "-1e999", ".", "1 2", "٣"]
+    junk = ["1,450", "NaN", "inf", "Infinity", "2f", "1d", "0x1p3", "1e999", "-1e999", "1 2", "٣"]
     readable = {"5.": 5.0, ".5": 0.5, "+1.2e+03": 1200.0, f"{NBSP}-7\t": -7.0}
-    check(numbers.parse_number, {**readable, **dict.fromkeys([*junk, "", None])})
+    check(numbers.parse_number, {**readable, **dict.fromkeys([*junk, ".", "", None])})
 
 
 def test_counts_are_cut_toward_zero(check):
@@ -100,7 +101,11 @@ def test_calendar_labels(check):
 
 
 def test_days_are_utc_in_any_session(check):
-    cases = {at(0): date(2025, 1, 1), at(-1e-9): date(2024, 12, 31), at(-30_000.5): date(1942, 11, 12)}
+    cases = {
+        at(0): date(2025, 1, 1),
+        at(-1e-9): date(2024, 12, 31),
+        at(-30_000.5): date(1942, 11, 12),
+    }
     check(dates.utc_day, cases, "timestamp")
 
 
@@ -162,3 +167,11 @@ def test_free_form_dates(spark):
     }
     raw = frame(spark, "row_id bigint, release_date string", list(enumerate(cases)))
     assert {row[1]: row[2:] for row in free_form_release_days(raw).collect()} == cases
+
+
+def test_free_form_reading_only_adds_to_the_accepted_forms(spark, awkward_data):
+    accepted = defined_rows("parse_mixed_date", awkward_data)
+    found = parse_free_form_dates(spark, awkward_data).collect()
+    assert {row.release_date for row in found if row.recovered} >= {"Sept 3, 2020"}
+    unchanged = {row.row_id: None if row.recovered else row.release_day for row in found}
+    assert unchanged == {row["row_id"]: row["release_day"] for row in accepted}

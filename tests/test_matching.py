@@ -6,11 +6,9 @@ from priceloom.plans.matching import queries
 from tests.helpers import defined_rows, rows_of, write_data_folder
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, request, data):
-    data_dir = request.getfixturevalue(data)
-    true_pairs = {tuple(pair.values()) for pair in defined_rows("similar_names", data_dir)}
-    found = rows_of(queries.near_duplicate_names(spark, data_dir))
+def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, any_data):
+    true_pairs = {tuple(pair.values()) for pair in defined_rows("similar_names", any_data)}
+    found = rows_of(queries.near_duplicate_names(spark, any_data))
     assert len(found) == len(set(found)) > 0
     assert set(found) <= true_pairs
     missed = true_pairs - set(found)
@@ -46,11 +44,12 @@ def labelled_data(tmp_path):
 
 def test_labels_resolve_to_their_publishers_commonest_spelling(spark, labelled_data):
     resolved = {}
-    for label, _, publisher, *_ in sorted(rows_of(queries.resolve_publishers(spark, labelled_data))):
-        resolved.setdefault(label, []).append(publisher)
+    for credit in sorted(queries.resolve_publishers(spark, labelled_data).collect()):
+        resolved.setdefault(credit.label, []).append(credit.Publisher)
     assert resolved == LABELS
 
 
 def test_a_ranking_counts_all_labels_of_a_publisher_together(spark, labelled_data):
     ranking = rows_of(queries.reviews_by_resolved_publisher(spark, labelled_data))
-    assert [row[:2] for row in ranking[:3]] == [("Fir Works", 7), ("Ash & Oak", 2), ("Elm Co., Ltd.", 2)]
+    largest = [row[:2] for row in ranking[:3]]
+    assert largest == [("Fir Works", 7), ("Ash & Oak", 2), ("Elm Co., Ltd.", 2)]

@@ -22,7 +22,8 @@ from tests.helpers import assert_same_rows, at, defined_rows, rows_of, write_dat
 def dense_ridge(design: pd.DataFrame, target: pd.Series) -> pd.Series:
     matrix = design.assign(intercept=1).astype(float)
     penalty = np.diag(matrix.columns != "intercept")
-    return pd.Series(np.linalg.solve(matrix.T @ matrix + penalty, matrix.T @ target), matrix.columns)
+    solution = np.linalg.solve(matrix.T @ matrix + penalty, matrix.T @ target)
+    return pd.Series(solution, matrix.columns)
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +63,7 @@ def test_review_effects_equal_the_dense_fit(spark, awkward_data):
         log_price=np.log1p(games.Price), is_free=games.Price == 0, intercept=1
     )
     coefficients = dense_ridge(design, games.ReviewRatio)
-    expected = [(term, int((design[term] != 0).sum()), value) for term, value in coefficients.items()]
+    expected = list(zip(design.columns, (design != 0).sum().tolist(), coefficients.tolist()))
     assert_same_rows(queries.review_ratio_drivers(spark, awkward_data), expected)
 
 
@@ -90,7 +91,9 @@ def test_predicted_genres_beat_the_commonest(spark, medium_data, truth):
     carried = {name: set(game["known_tokens"]) for name, game in truth.items()}
     assert sorted(name for name, _, _ in games) == sorted(truth)
     assert all((split == "unlabelled") == (not carried[name]) for name, split, _ in games)
-    training = Counter(genre for name, split, _ in games if split == "train" for genre in carried[name])
+    training = Counter(
+        genre for name, split, _ in games if split == "train" for genre in carried[name]
+    )
     assert {genre for _, _, genre in games} <= set(training)
     held_out = [(carried[name], genre) for name, split, genre in games if split == "test"]
     [(commonest, _)] = training.most_common(1)
@@ -108,8 +111,8 @@ PREDICTORS = [
 @pytest.mark.parametrize(("predict", "label", "altered", "prediction"), PREDICTORS)
 def test_held_out_labels_change_no_prediction(odd_games, predict, label, altered, prediction):
     tampered = odd_games.withColumn(label, F.expr(f"IF(row_id % 5 = 0, {altered}, {label})"))
-    before, after = (dict(rows_of(predict(g).select("Name", prediction))) for g in (odd_games, tampered))
-    assert before == after
+    before = dict(rows_of(predict(odd_games).select("Name", prediction)))
+    assert dict(rows_of(predict(tampered).select("Name", prediction))) == before
     assert None not in before.values()
 
 

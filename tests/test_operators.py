@@ -16,7 +16,7 @@ from priceloom.operators.running import OrderedGroups
 from priceloom.operators.runs import runs
 from priceloom.operators.similarity import similar_pairs
 from priceloom.operators.statistics import Measure, distribution, quantile, rounded_stats
-from priceloom.operators.tables import in_batches
+from priceloom.operators.tables import batch_number
 from tests.helpers import assert_same_rows, frame, plan_of, rows_of, session_settings
 
 
@@ -73,7 +73,7 @@ def test_quantiles_are_exact(spark, as_if_large):
         values = [value for _, value in members if value is not None]
         expected.append((key, *(np.quantile(values, fractions).tolist() if values else [None] * 5)))
     placed = distribution(frame(spark, "key int, position int, x double", rows), ["key"], "x")
-    result = placed.groupBy("key").agg(*(quantile("x", q).alias(f"q{q * 100:.0f}") for q in fractions))
+    result = placed.groupBy("key").agg(*(quantile("x", fraction) for fraction in fractions))
     assert_same_rows(result, expected)
 
 
@@ -112,7 +112,8 @@ def test_components_of_a_shuffled_chain_a_hub_and_odd_edges(spark):
     random = Random(7)
     chain = random.sample(range(-20, 20), 40)
     hub = list(range(100, 160))
-    edges = [*zip(chain, chain[1:]), *((130, node) for node in hub), (7_000, 7_000), *[(300, 2**62)] * 3]
+    odd = [(7_000, 7_000), (300, 2**62), (300, 2**62), (2**62, 300)]
+    edges = [*zip(chain, chain[1:]), *((130, node) for node in hub), *odd]
     expected = [(node, min(nodes)) for nodes in (chain, hub, [300, 2**62]) for node in nodes]
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         result = connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_chunk=8)
@@ -157,7 +158,8 @@ def test_ridge_with_group_effects_equals_the_dense_solution(spark, max_direct_te
 def test_batches_hold_every_row_once_in_order(spark):
     values = [5] * 30 + list(range(70))
     table = frame(spark, "value int", [(value,) for value in values])
-    batches = [sorted(row.value for row in part.collect()) for part in in_batches(table, "value", 3)]
+    numbered = rows_of(table.withColumn("batch", batch_number(table, "value", 3)))
+    batches = [sorted(value for value, batch in numbered if batch == n) for n in range(3)]
     assert all(batches)
     assert sum(batches, []) == sorted(values)
 

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from priceloom.plans.catalogue.cleaning import read_games
+from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.changes.queries import catalog_diff
 from priceloom.plans.dashboard.requests import ROUTES
 from priceloom.plans.deliveries.ingestion import Intake, read_delivery
@@ -17,7 +17,8 @@ from tests.helpers import plan_of, session_settings
 
 @pytest.fixture(scope="module")
 def stored(spark, small_data, tmp_path_factory):
-    return store_table(read_games(spark, small_data), str(tmp_path_factory.mktemp("plans") / "games"))
+    table = tmp_path_factory.mktemp("plans") / "games"
+    return store_table(read_games(spark, small_data), str(table))
 
 
 def shuffles(plan):

@@ -129,7 +129,7 @@ def test_the_hand_off_keeps_its_spellings_and_its_order(spark, as_if_large, tmp_
 
 
 def test_a_crashed_refresh_resumes_without_touching_finished_outputs(spark, tmp_path, monkeypatch):
-    publish = Draft.publish
+    games, publish = clean_export(export(spark, ("A", "2020"))), Draft.publish
 
     def crash_on_third_mart(draft):
         if draft.target.name == "q2_reviews_features":
@@ -139,7 +139,7 @@ def test_a_crashed_refresh_resumes_without_touching_finished_outputs(spark, tmp_
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
         patched.setattr(Draft, "publish", crash_on_third_mart)
         patched.setattr(Draft, "discard", lambda draft: None)
-        Refresh(spark, str(tmp_path), "night").run(lambda: clean_export(export(spark, ("A", "2020"))))
+        Refresh(spark, str(tmp_path), "night").run(lambda: games)
     finished = ["games_clean", "q1_pricing_by_month", "q1_pricing_by_season"]
     assert [name for name in names_in(tmp_path) if not name.startswith("_")] == finished
     before = [file_times(tmp_path / name) for name in finished]

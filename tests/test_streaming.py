@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from priceloom.operators.joins import BROADCAST_BYTES_SETTING
 from priceloom.plans.catalogue.cleaning import clean_listings
+from priceloom.plans.catalogue.storage import load_clean_table
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.tables import read_export
 from priceloom.streaming.catalogue import ExportIngestion, PricingMart
@@ -47,9 +48,10 @@ def run_with_crash(spark, awkward_data, tmp_path, monkeypatch):
     return run
 
 
-def test_export_ingestion(run_with_crash, awkward_data):
+def test_export_ingestion(spark, run_with_crash, awkward_data):
     job = run_with_crash(ExportIngestion, "export_files")
     assert_matches_definition(job.result(), "stream_ingest_exports", awkward_data)
+    assert load_clean_table(spark, job.table.folder.path).count() == job.result().count()
     files = defined_rows("export_intake_report", awkward_data)
     set_aside = {row.file_id for row in job.file_report.read().filter("rejected").collect()}
     assert set_aside == {file["file_id"] for file in files if file["status"] == "conflict"} != set()
