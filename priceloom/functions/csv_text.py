@@ -30,6 +30,11 @@ def is_blank_record(record: Column) -> Column:
     return record.rlike(rf'\A(?:"{SPACE}*+")?{SPACE}*+\z')
 
 
+def is_lone_quote(line: Column) -> Column:
+    """Whether the line is one quote and white space, as at both ends of a long blank record."""
+    return line.rlike(rf'\A{SPACE}*+"{SPACE}*+\z')
+
+
 def split_fields(record: Column) -> Column:
     """A record's fields, still in their quotes."""
     return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

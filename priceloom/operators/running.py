@@ -30,6 +30,7 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
     slices: int
+    is_gathered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -40,7 +41,11 @@ class OrderedGroups:
 
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
         """Go on with a filtered or extended version of the rows, in the same slices."""
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, is_gathered=False)
+
+    def then(self, result: DataFrame) -> OrderedGroups:
+        """Go on with a result of :meth:`running`, whose slices need no further shuffle."""
+        return replace(self, rows=result, is_gathered=True)
 
     def running(
         self,
@@ -56,7 +61,9 @@ class OrderedGroups:
         """
         sum_before, last_before, total = sum_before or {}, last_before or {}, total or {}
         piece = [*self.keys, "_slice"]
-        local = self.rows.repartitionById(self.slices, "_slice").selectExpr(
+        # Hashing the slice could put several slices of a hot key in one task.
+        rows = self.rows if self.is_gathered else self.rows.repartitionById(self.slices, "_slice")
+        local = rows.selectExpr(
             "*",
             f"struct({', '.join(piece)}) AS _piece",
             f"{_windows(piece, self.order, sum_before, last_before, total)} AS _local",

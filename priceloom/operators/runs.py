@@ -16,7 +16,7 @@ def runs(ordered: OrderedGroups, state: str, time: str, **aggregates: str) -> Da
     compared = ordered.running(last_before={"_previous": f"named_struct('state', {state})"})
     marked = compared.selectExpr("*", f"NOT {state} <=> _previous.state AS _changed")
     starts = f"int(_changed AND {state} IS NOT NULL)"
-    numbered = ordered.with_rows(marked).running(sum_before={"_earlier_runs": starts})
+    numbered = ordered.then(marked).running(sum_before={"_earlier_runs": starts})
 
     # A row plays up to two parts: a member of its own run, and the end of the run before it.
     own_run = f"IF({state} IS NOT NULL, _earlier_runs + {starts}, NULL)"

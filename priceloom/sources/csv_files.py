@@ -11,20 +11,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.functions.csv_text import (
-    ends_in_quotes,
-    is_blank_record,
-    split_fields,
-    split_records,
-    unquote,
-)
+from priceloom.functions.csv_text import split_fields, split_records, unquote
 from priceloom.functions.text import trim
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.tables import aggregate
-from priceloom.sources.csv_tables import file_position
+from priceloom.sources.csv_lines import assemble_records
 from priceloom.sources.tables import opening, store_table
-from priceloom.sources.workspace import materialize, new_work_folder
+from priceloom.sources.workspace import new_work_folder
 
 # A file up to this size is read by one task; a larger one is read in splits.
 WHOLE_FILE_BYTES = 64 * 1024**2
@@ -91,7 +85,7 @@ class CsvTexts(CsvFiles):
             per_file(self._split)
             .selectExpr("*", "posexplode_outer(_records) AS (_at, text)")
             .filter("_at > 0")
-            .selectExpr("* EXCEPT (_records, _at)", "bigint(_at) AS record_no")
+            .selectExpr("* EXCEPT (_records, _at, content_key)", "bigint(_at) AS record_no")
             .repartition("file_id", "record_no")
         )
 
@@ -119,7 +113,11 @@ class CsvFolder(CsvFiles):
 
     def files(self) -> DataFrame:
         small = self._small.files()
-        return small.unionByName(self._large_files()) if self._has_large_files else small
+        if not self._has_large_files:
+            return small
+        digest = "hex(bit_xor(xxhash64(record_no, text))) AS content_key"
+        digests = aggregate(self._large_records, ["file_name"], digest)
+        return small.unionByName(self._large_files().join(digests, "file_name", "left"))
 
     def record_texts(self, per_file: PerFile) -> DataFrame:
         small = self._small.record_texts(per_file)
@@ -145,15 +143,13 @@ class CsvFolder(CsvFiles):
 
     @cached_property
     def _large_records(self) -> DataFrame:
-        lines = self._reader().text(self._path, lineSep="\n").filter(self._is_large)
-        placed = lines.select("value", file_position().alias("position"))
-        return materialize(_assemble_records(placed.select("position.*", "value")))
+        lines = self._reader().text(self._path, lineSep="\n")
+        return assemble_records(lines.filter(self._is_large))
 
     def _large_files(self) -> DataFrame:
         heads = aggregate(
-            self._large_records,
+            self._large_records.filter("record_no <= 1"),
             ["file_name"],
-            "hex(bit_xor(xxhash64(record_no, text))) AS content_key",
             "max(text) FILTER (WHERE record_no = 0) AS _head",
             "max(text) FILTER (WHERE record_no = 1) AS _first",
         )
@@ -175,36 +171,3 @@ def _with_header(files: DataFrame, header: Column, first_record: Column) -> Data
         "coalesce(array_size(header), 0) AS width",
         "greatest(_first_width - array_size(header), 0) AS surplus",
     )
-
-
-def _assemble_records(lines: DataFrame) -> DataFrame:
-    """Join physical lines into records, numbered from 0, without any task reading a whole file.
-
-    Whether a line ends inside quotes may depend on whether it starts there. So each line either
-    keeps that state, flips it or sets it, and the state before a line follows from the last line
-    that set it and the number of flips since.
-    """
-    line = F.col("value")
-    classified = lines.withColumns(
-        {"opens": ends_in_quotes(line, False), "stays_open": ends_in_quotes(line, True)}
-    )
-    ordered = OrderedGroups.of(classified, ["file"], ["split", "row"])
-    flipped = ordered.running(sum_before={"flips": "int(opens AND NOT stays_open)"})
-    anchored = ordered.with_rows(flipped).running(
-        last_before={"anchor": "IF(opens = stays_open, int(opens) + flips, NULL)"}
-    )
-    marked = anchored.selectExpr(
-        "*", "NOT IF((coalesce(anchor, 0) + flips) % 2 = 1, stays_open, opens) AS is_last"
-    )
-    grouped = ordered.with_rows(marked).running(
-        sum_before={"record": "int(is_last)"}, total={"complete_records": "int(is_last)"}
-    )
-    joined = aggregate(
-        grouped.filter("record < complete_records"),
-        ["file", "record"],
-        r"array_join(sort_array(collect_list(struct(split, row, value))).value, '\n') AS text",
-    )
-    records = joined.withColumn("text", F.regexp_replace("text", r"\r\z", ""))
-    filled = OrderedGroups.of(records.filter(~is_blank_record(F.col("text"))), ["file"], ["record"])
-    numbered = filled.running(sum_before={"record_no": "1"})
-    return numbered.selectExpr("file AS file_name", "record_no", "text")

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from priceloom.operators.tables import batch_number
+from priceloom.session import session_settings
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.locations import Location
 from priceloom.sources.workspace import new_work_folder
 
 BYTES_PER_BATCH = 16 * 1024**3
 
+# Every partition has a state store to open and commit, so a replay takes one per this many bytes.
+BYTES_PER_PARTITION = 32 * 1024**2
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 # No update is ever too late, so state is never evicted and has to live on disk, not on the heap.
+# These apply where the session has not chosen otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,12 +57,17 @@ class StreamJob:
         return self.table.read()
 
     def start(
-        self, source_dir: str, interval: str | None = None, bytes_per_batch: int = BYTES_PER_BATCH
+        self,
+        source_dir: str,
+        interval: str | None = None,
+        bytes_per_batch: int = BYTES_PER_BATCH,
+        partitions: int | None = None,
     ) -> StreamingQuery:
         """Go on from wherever the last run stopped.
 
         With an ``interval`` such as ``"1 minute"``, the job keeps looking for new files. Without
-        one, it works off those that are there and stops.
+        one, it works off those that are there and stops. ``partitions`` overrides the session's
+        shuffle partitions; a job with state keeps the number of its first run for good.
         """
         reader = self.spark.readStream.schema(self.schema)
         arrivals = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
@@ -68,7 +79,10 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )
-        with _state_on_disk(self.spark):
+        settings = {name: self.spark.conf.get(name, own) for name, own in STATE_SETTINGS.items()}
+        if partitions:
+            settings[_PARTITIONS_SETTING] = str(partitions)
+        with session_settings(self.spark, settings):
             return writer.start()
 
     def _handle(self, batch: DataFrame, batch_no: int) -> None:
@@ -93,19 +107,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings that the session leaves open, while a query copies them."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def replay(job: StreamJob, history: DataFrame, arrival: str, deliveries: int = 3) -> DataFrame:
     """Feed a stored table to a new job in order of ``arrival``, and return the job's result.
 
@@ -118,8 +119,10 @@ def replay(job: StreamJob, history: DataFrame, arrival: str, deliveries: int = 3
     numbered.write.partitionBy("delivery").parquet(waiting.path)
     if not waiting.contains("delivery=*"):
         history.write.parquet((waiting / "delivery=0").path)
+    useful = max(waiting.size() // BYTES_PER_PARTITION, job.spark.sparkContext.defaultParallelism)
+    partitions = min(useful, int(job.spark.conf.get(_PARTITIONS_SETTING)))
     for number in range(deliveries):
         if (delivery := waiting / f"delivery={number}").exists():
             delivery.move_to(delivered / str(number))
-            job.start((delivered / "*").path).awaitTermination()
+            job.start((delivered / "*").path, partitions=partitions).awaitTermination()
     return job.result()

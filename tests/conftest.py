@@ -5,9 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from priceloom.session import build_session
+from priceloom.session import build_session, session_settings
 from tests.awkward import awkward_tables
-from tests.helpers import AS_IF_LARGE, session_settings, write_data_folder
+from tests.helpers import AS_IF_LARGE, write_data_folder
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -37,6 +37,7 @@ def spark() -> SparkSession:
             # The tests are many short jobs, which a small and quickly warmed JVM suits best.
             "spark.driver.memory": "3g",
             "spark.buffer.pageSize": "1m",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.driver.extraJavaOptions": (
                 "-XX:+UseParallelGC -Xmn300m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
             ),

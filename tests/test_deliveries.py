@@ -11,9 +11,10 @@ from priceloom.errors import MissingTableError
 from priceloom.plans.deliveries.ingestion import ingest, open_delivery
 from priceloom.plans.deliveries.queries import realign_all_columns
 from priceloom.plans.deliveries.realignment import realign
+from priceloom.session import session_settings
 from priceloom.sources.csv_files import CsvFolder, CsvTexts
 from tests.awkward import BOM, ODD_FILES
-from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of, session_settings
+from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of
 
 
 def delivered(spark, *texts):

@@ -17,7 +17,8 @@ from priceloom.operators.runs import runs
 from priceloom.operators.similarity import similar_pairs
 from priceloom.operators.statistics import Measure, distribution, quantile, rounded_stats
 from priceloom.operators.tables import batch_number
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of, session_settings
+from priceloom.session import session_settings
+from tests.helpers import assert_same_rows, frame, plan_of, rows_of
 
 
 def skewed_rows(count, value):

@@ -11,8 +11,9 @@ from priceloom.plans.deliveries.ingestion import Intake, read_delivery
 from priceloom.plans.deliveries.queries import scan_raw_csv
 from priceloom.plans.marts import pricing
 from priceloom.plans.marts.builders import ALL_MARTS, MartSettings
+from priceloom.session import session_settings
 from priceloom.sources.tables import store_table
-from tests.helpers import plan_of, session_settings
+from tests.helpers import plan_of
 
 
 @pytest.fixture(scope="module")

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from priceloom.operators.joins import BROADCAST_BYTES_SETTING
 from priceloom.plans.catalogue.cleaning import clean_listings
 from priceloom.plans.catalogue.storage import load_clean_table
+from priceloom.session import session_settings
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.tables import read_export
 from priceloom.streaming.catalogue import ExportIngestion, PricingMart
 from priceloom.streaming.job import STATE_SETTINGS
 from priceloom.streaming.listings import CleanUpdates, GenreFreeShare, LatestListings
 from priceloom.streaming.prices import DailyPriceStats, PriceDropAlerts
-from tests.helpers import assert_matches_definition, defined_rows, rows_of, session_settings
+from tests.helpers import assert_matches_definition, defined_rows, rows_of
 
 
 @pytest.fixture
