@@ -35,3 +35,7 @@ class ImbalanceError(PriceloomError):
 
 class NoSharedFolderError(PriceloomError):
     """A cluster session names no shared folder for intermediate results."""
+
+
+class LostCheckpointError(PriceloomError):
+    """A stream has stored output, but no checkpoint that tells which input it came from."""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 # Up to this rank, Spark by default cuts each group in every task before the shuffle.
 MAX_PLACES = 1000
+MAX_GATHERED_ROWS = 5_000_000
 
 
 class Limit(NamedTuple):
@@ -46,17 +47,40 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
-def first_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
-    """The first ``limit`` rows, in order. Tasks keep a heap each; nothing is fully sorted."""
+def first_rows(
+    rows: DataFrame, order: Sequence[str], limit: int, max_gathered: int = MAX_GATHERED_ROWS
+) -> DataFrame:
+    """The first ``limit`` rows by ascending ``order``, without sorting the table.
+
+    Spark gathers the first ``limit`` rows of every task in one place. Where there are too many
+    tasks for that, an extra pass first finds a position that no wanted row lies beyond.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if tasks * limit > max_gathered:
+        within_reach = F.struct(*order) <= _last_position_needed(rows, order, limit)
+        rows = rows.filter(F.coalesce(within_reach, F.lit(True)))
     return rows.orderBy(*order).limit(limit)
 
 
-def numbered_first_rows(
-    rows: DataFrame, order: Sequence[Column | str], limit: int, name: str
-) -> DataFrame:
-    """:func:`first_rows`, numbered from 1. Only the ``limit`` rows meet in one task."""
-    place = F.row_number().over(Window.orderBy(*order))
-    return first_rows(rows, order, limit).withColumn(name, place)
+def _last_position_needed(rows: DataFrame, order: Sequence[str], limit: int) -> Column:
+    """A position with ``limit`` rows or a few more up to it; null if the table is about that small.
+
+    The first rows of different hash buckets are different rows, so any ``limit`` of them will do.
+    """
+    bucket = F.pmod(F.xxhash64(*order), F.lit(2 * limit))
+    firsts = rows.groupBy(bucket).agg(F.min(F.struct(*order)).alias("position"))
+    earliest = firsts.orderBy("position").limit(limit)
+    return earliest.selectExpr(f"IF(count(*) = {limit}, max(position), NULL)").scalar()
+
+
+def largest_groups(groups: DataFrame, label: str, limit: int) -> DataFrame:
+    """The ``limit`` aggregated rows with the most games, largest first."""
+    return groups.orderBy(*largest_first(label)).limit(limit)
+
+
+def numbered(limited: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number from 1 the rows of a result that a limit has already cut down to one task."""
+    return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def in_calendar_order(periods: DataFrame, order: Column | str) -> DataFrame:

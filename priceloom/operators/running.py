@@ -61,8 +61,10 @@ class OrderedGroups:
         """
         sum_before, last_before, total = sum_before or {}, last_before or {}, total or {}
         piece = [*self.keys, "_slice"]
-        # Hashing the slice could put several slices of a hot key in one task.
-        rows = self.rows if self.is_gathered else self.rows.repartitionById(self.slices, "_slice")
+        rows = self.rows
+        if self.slices > 1 and not self.is_gathered:
+            # Left to hashing, several slices of a hot key could meet in one task.
+            rows = rows.repartitionById(self.slices, "_slice")
         local = rows.selectExpr(
             "*",
             f"struct({', '.join(piece)}) AS _piece",

@@ -3,8 +3,9 @@
 WITH texts AS MATERIALIZED (
     SELECT * EXCLUDE (price),
            price AS raw_price,
-           replace(replace(replace(replace(price, '$', ''), 'Free to Play', '0'), 'Free', '0'), ',', '')
-               AS bare_price,
+           replace(
+               replace(replace(replace(price, '$', ''), 'Free to Play', '0'), 'Free', '0'), ',', ''
+           ) AS bare_price,
            {{normalized bare_price}} AS tidy_price,
            {{normalized positive}} AS tidy_positive,
            {{normalized negative}} AS tidy_negative,
@@ -44,13 +45,15 @@ WITH texts AS MATERIALIZED (
            {{band_of Price}} AS PriceBand,
            CASE WHEN owner_bounds[1] <= owner_bounds[2] THEN owner_bounds[1] END AS owners_low,
            CASE WHEN owner_bounds[1] <= owner_bounds[2] THEN owner_bounds[2] END AS owners_high,
-           [trim(piece, ' ') FOR piece IN string_split(Genres, ',') IF trim(piece, ' ') != ''] AS tokens
+           [trim(piece, ' ') FOR piece IN string_split(Genres, ',') IF trim(piece, ' ') != '']
+               AS tokens
     FROM parsed
 )
 SELECT *,
        [token FOR token IN tokens IF lower(token) != 'unknown'] AS known_tokens,
        struct_pack(
            Name, ReleaseDate, Price, EstimatedOwners, Genres, Publisher, PositiveReviews,
-           NegativeReviews, IsFree, ReleaseYear, ReleaseMonth, ReleaseSeason, TotalReviews, ReviewRatio
+           NegativeReviews, IsFree, ReleaseYear, ReleaseMonth, ReleaseSeason, TotalReviews,
+           ReviewRatio
        ) AS clean
 FROM derived

@@ -1,6 +1,7 @@
 SELECT coalesce(was.Name, now.Name) AS Name,
-       CASE WHEN was.Name IS NULL THEN 'added' WHEN now.Name IS NULL THEN 'removed' ELSE 'changed' END
-           AS change_type,
+       CASE WHEN was.Name IS NULL THEN 'added'
+            WHEN now.Name IS NULL THEN 'removed'
+            ELSE 'changed' END AS change_type,
        CASE WHEN was.Name = now.Name THEN {{columns_that_differ was now}} END AS changed_columns,
        was.Price AS old_price,
        now.Price AS new_price

@@ -18,7 +18,7 @@ from priceloom.functions.predicates import (
 )
 from priceloom.functions.text import trim
 from priceloom.operators.genres import by_genre_token
-from priceloom.operators.ranking import Limit, first_rows, in_calendar_order, largest_first
+from priceloom.operators.ranking import Limit, first_rows, in_calendar_order, largest_groups
 from priceloom.operators.statistics import Measure, rounded_stats
 from priceloom.plans.catalogue.storage import row_order
 from priceloom.plans.marts.pricing import PRICE, price_stats
@@ -102,26 +102,26 @@ def free_vs_paid(games: DataFrame) -> DataFrame:
 def reviews_by_genre(games: DataFrame, top_n: int | None = None) -> DataFrame:
     """Mean and median review ratio of the genres with the most reviewed games."""
     require_columns(games, ["Genres", "ReviewRatio"])
-    return largest_groups(by_genre_token(games), "Genre", REVIEW_RATIO, top_n)
+    return _ranking(by_genre_token(games), "Genre", REVIEW_RATIO, top_n)
 
 
 def reviews_by_publisher(games: DataFrame, top_n: int | None = None) -> DataFrame:
     """Mean and median review ratio of the publishers with the most reviewed games."""
     require_columns(games, ["Publisher", "ReviewRatio"])
     published = games.withColumn("Publisher", trim(F.col("Publisher"))).filter("Publisher != ''")
-    return largest_groups(published, "Publisher", REVIEW_RATIO, top_n)
+    return _ranking(published, "Publisher", REVIEW_RATIO, top_n)
 
 
 def avg_price_by_genre(games: DataFrame, top_n: int | None = None) -> DataFrame:
     """Mean and median price of the genres with the most priced games."""
     require_columns(games, ["Genres", "Price"])
-    return largest_groups(by_genre_token(games), "Genre", PRICE, top_n)
+    return _ranking(by_genre_token(games), "Genre", PRICE, top_n)
 
 
-def largest_groups(rows: DataFrame, label: str, measure: Measure, top_n: int | None) -> DataFrame:
+def _ranking(rows: DataFrame, label: str, measure: Measure, top_n: int | None) -> DataFrame:
     """The groups with the most values of a measure, with its mean and median."""
     stats = rounded_stats(rows.dropna(subset=measure.column), [label], [measure])
-    largest = first_rows(stats, largest_first(label), RANKING_LIMIT.clamp(top_n))
+    largest = largest_groups(stats, label, RANKING_LIMIT.clamp(top_n))
     return largest.select(label, "games_count", f"avg_{measure.name}", f"median_{measure.name}")
 
 

@@ -11,7 +11,7 @@ from itertools import batched
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from priceloom.operators.ranking import Limit, largest_first, numbered_first_rows, top_per_group
+from priceloom.operators.ranking import Limit, first_rows, largest_first, numbered, top_per_group
 from priceloom.operators.tables import aggregate, union_all
 from priceloom.plans.catalogue.storage import row_order
 from priceloom.plans.dashboard.requests import (
@@ -38,13 +38,14 @@ logger = logging.getLogger(__name__)
 def answer_rankings(games: DataFrame, requests: DataFrame) -> DataFrame:
     """The top genres or publishers of every ranking request, numbered in ``result_no``."""
     games = materialize(games.select("Genres", "Publisher", "Price", "ReviewRatio"))
-    shown, longest = ("label", "games_count", "avg_value", "median_value"), RANKING_LIMIT.highest
-    rankings = union_all(
-        numbered_first_rows(
-            answer(games, longest).toDF(*shown), largest_first("label"), longest, "result_no"
-        ).withColumn("route", F.lit(route))
-        for route, answer in RANKING_ROUTES.items()
-    )
+    shown = ("label", "games_count", "avg_value", "median_value")
+
+    def longest_answer(route: str) -> DataFrame:
+        groups = RANKING_ROUTES[route](games, RANKING_LIMIT.highest).toDF(*shown)
+        placed = numbered(groups, largest_first("label"), "result_no")
+        return placed.withColumn("route", F.lit(route))
+
+    rankings = union_all(map(longest_answer, RANKING_ROUTES))
     wanted = _places(requests.filter(F.col("route").isin(*RANKING_ROUTES)), "top_n", RANKING_LIMIT)
     return wanted.join(rankings, ["route", "result_no"]).select("request_id", "result_no", *shown)
 
@@ -57,7 +58,8 @@ def answer_searches(games: DataFrame, requests: DataFrame) -> DataFrame:
     order = row_order(games)
     games = materialize(games.select(*order, *_SHOWN))
 
-    points = numbered_first_rows(scatter_points(games), order, SCATTER_LIMIT.highest, "result_no")
+    first_points = first_rows(scatter_points(games), order, SCATTER_LIMIT.highest)
+    points = numbered(first_points, order, "result_no")
     scatters = requests.filter(F.col("route") == SCATTER_ROUTE)
     answers = [_places(scatters, "row_limit", SCATTER_LIMIT).join(points, "result_no")]
 

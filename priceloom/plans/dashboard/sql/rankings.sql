@@ -1,7 +1,8 @@
 -- Every group of the three ranking routes, numbered from the largest.
 WITH stored AS MATERIALIZED {{games}},
 measured AS (
-    SELECT 'by-genre' AS route, unnest(tokens) AS label, ReviewRatio AS value, 1000 AS scale FROM stored
+    SELECT 'by-genre' AS route, unnest(tokens) AS label, ReviewRatio AS value, 1000 AS scale
+    FROM stored
     UNION ALL SELECT 'by-publisher', Publisher, ReviewRatio, 1000 FROM stored
     UNION ALL SELECT 'avg-price-by-genre', unnest(tokens), Price, 100 FROM stored
 )

@@ -14,9 +14,9 @@ from priceloom.plans.deliveries.shifts import (
     file_verdicts,
     repair_shift,
 )
-from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS
+from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS, FILES_SCHEMA
 from priceloom.sources.csv_files import CsvFiles, CsvFolder, CsvTexts
-from priceloom.sources.tables import read_input, read_table, store_table
+from priceloom.sources.tables import input_path, read_for_parsing, read_table, store_table
 from priceloom.sources.workspace import materialize
 
 FILE_REPORT = "file_report"
@@ -26,17 +26,21 @@ logger = logging.getLogger(__name__)
 
 def read_delivery(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The delivered files of a data folder."""
-    return CsvTexts(read_input(spark, data_dir, "export_files"))
+    return _file_texts(spark, input_path(data_dir, "export_files"))
 
 
 def open_delivery(spark: SparkSession, path: str) -> CsvFiles:
     """A table of file texts if ``path`` ends in ``.parquet``; else a CSV file or folder."""
     if path.rstrip("/").endswith(".parquet"):
-        required = ["file_id", "file_name", "received_at", "csv_text"]
-        return CsvTexts(read_table(spark, path, required).select(*required))
+        read_table(spark, path, required=["file_id", "received_at", "csv_text"])
+        return _file_texts(spark, path)
     return CsvFolder(spark, path)
 
 
+def _file_texts(spark: SparkSession, path: str) -> CsvFiles:
+    return CsvTexts(read_for_parsing(spark, path, FILES_SCHEMA, "file_id"))
+
+
 class Intake:
     """Delivered files, parsed once and judged one by one.
 

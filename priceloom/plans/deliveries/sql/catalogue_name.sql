@@ -6,6 +6,8 @@ CASE WHEN @1 = 'Name' THEN 'Name'
      WHEN @1 IN ('Price', 'price') THEN 'Price'
      WHEN @1 IN ('Genres', 'genres') THEN 'Genres'
      WHEN @1 IN ('Publisher', 'publisher') THEN 'Publisher'
-     WHEN @1 IN ('PositiveReviews', 'Positive', 'positive', 'Positive reviews') THEN 'PositiveReviews'
-     WHEN @1 IN ('NegativeReviews', 'Negative', 'negative', 'Negative reviews') THEN 'NegativeReviews'
+     WHEN @1 IN ('PositiveReviews', 'Positive', 'positive', 'Positive reviews')
+         THEN 'PositiveReviews'
+     WHEN @1 IN ('NegativeReviews', 'Negative', 'negative', 'Negative reviews')
+         THEN 'NegativeReviews'
 END

@@ -12,7 +12,8 @@ WITH syntax AS (
            ) AS texts
     FROM export_files, syntax
 ), listed AS (
-    SELECT file_id, received_at, field, generate_subscripts(texts, 1) AS place, unnest(texts) AS text
+    SELECT file_id, received_at, field, generate_subscripts(texts, 1) AS place,
+           unnest(texts) AS text
     FROM split
 ), parsed AS (
     SELECT file_id, received_at, place,

@@ -10,6 +10,7 @@ layouts AS (
 )
 SELECT file_id, received_at, record_no, header,
        len(header) + surplus - len(fields) AS missing_fields,
-       [coalesce(fields[surplus + place], '') FOR place IN range(1, len(header) + 1)] AS field_values
+       [coalesce(fields[surplus + place], '') FOR place IN range(1, len(header) + 1)]
+           AS field_values
 FROM all_records JOIN layouts USING (file_id)
 WHERE record_no > 0

@@ -5,7 +5,9 @@ WITH compared AS (
     FROM {{paid_readings}}
     WINDOW feed AS (PARTITION BY app_id ORDER BY observed_at, update_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY app_id ORDER BY observed_at, update_id) AS episode_no
+    SELECT *,
+           count(*) FILTER (opens) OVER (PARTITION BY app_id ORDER BY observed_at, update_id)
+               AS episode_no
     FROM compared WHERE Price < regular_price
 )
 SELECT app_id, episode_no,

@@ -9,7 +9,9 @@ WITH states AS MATERIALIZED (
 ), closing AS (
     SELECT month_start, state
     FROM calendar JOIN states ON observed_at < month_start + INTERVAL 1 MONTH
-    QUALIFY row_number() OVER (PARTITION BY month_start, app_id ORDER BY observed_at DESC, update_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY month_start, app_id ORDER BY observed_at DESC, update_id DESC
+    ) = 1
 )
 SELECT month_start,
        count(state) AS listed_games,

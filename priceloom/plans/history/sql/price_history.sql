@@ -8,7 +8,9 @@ WITH states AS (
     FROM states
     WINDOW feed AS (PARTITION BY app_id ORDER BY observed_at, update_id)
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed) OVER (PARTITION BY app_id ORDER BY observed_at, update_id) AS period_no
+    SELECT *,
+           count(*) FILTER (changed) OVER (PARTITION BY app_id ORDER BY observed_at, update_id)
+               AS period_no
     FROM compared WHERE state IS NOT NULL
 )
 SELECT app_id, period_no,

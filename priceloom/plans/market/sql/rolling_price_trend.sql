@@ -2,7 +2,8 @@ WITH releases AS MATERIALIZED (
     SELECT make_date(ReleaseYear, ReleaseMonth, 1) AS released, Price
     FROM {{games}} WHERE Price > 0 AND ReleaseYear IS NOT NULL
 ), calendar AS (
-    SELECT unnest(generate_series(min(released), max(released), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT unnest(generate_series(min(released), max(released), INTERVAL 1 MONTH))::DATE
+               AS month_start
     FROM releases
 )
 SELECT month_start,

@@ -6,7 +6,8 @@ SELECT Genre,
        round_even(avg(Price) FILTER (Price > 0) * 100, 0) / 100 AS avg_price_paid,
        round_even(median(Price) FILTER (Price > 0) * 100, 0) / 100 AS median_price_paid,
        nullif(count(*) FILTER (Price > 0), 0) AS paid_games,
-       round_even(count(*) FILTER (Price >= 30) / paid_games * 100 * 100, 0) / 100 AS pct_premium_paid
+       round_even(count(*) FILTER (Price >= 30) / paid_games * 100 * 100, 0) / 100
+           AS pct_premium_paid
 FROM {{genre_occurrences}}
 WHERE Price >= 0
 GROUP BY Genre

@@ -11,4 +11,9 @@ UNION ALL SELECT 'q2_genre_review_ratio', count(DISTINCT Genre), count(*)
 UNION ALL SELECT 'q3_market_segments', count(*), count(*) FROM @1 WHERE Price >= 0
 UNION ALL SELECT 'q3_free_vs_paid', 1, count(*) FROM @1 WHERE Price >= 0
 UNION ALL SELECT 'q3_genre_price_segments', count(DISTINCT Genre), count(*)
-          FROM (SELECT Genre FROM tagged WHERE Price >= 0 QUALIFY count(*) OVER (PARTITION BY Genre) >= 50)
+          FROM (
+              SELECT Genre
+              FROM tagged
+              WHERE Price >= 0
+              QUALIFY count(*) OVER (PARTITION BY Genre) >= 50
+          )

@@ -1,6 +1,8 @@
 WITH RECURSIVE sightings AS MATERIALIZED (
     SELECT DISTINCT app_id, {{normalized game_name}} AS Name
-    FROM (SELECT app_id, game_name FROM games_raw UNION ALL SELECT app_id, game_name FROM games_next)
+    FROM (
+        SELECT app_id, game_name FROM games_raw UNION ALL SELECT app_id, game_name FROM games_next
+    )
     WHERE app_id IS NOT NULL AND Name != ''
 ), links AS MATERIALIZED (
     SELECT DISTINCT a.app_id AS here, b.app_id AS there

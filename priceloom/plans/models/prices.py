@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.audience import owner_midpoint, parse_owner_range
 from priceloom.functions.genres import known_genres
-from priceloom.operators.ranking import first_rows, largest_first
+from priceloom.operators.ranking import largest_groups
 from priceloom.operators.regression import fit_ridge, predict
 from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import labels, split_name, terms
@@ -65,4 +65,4 @@ def predict_prices(games: DataFrame) -> DataFrame:
 def _common_genres(training: DataFrame) -> list[str]:
     tagged = training.selectExpr("explode(genres) AS genre")
     sizes = aggregate(tagged, ["genre"], "count(*) AS games_count")
-    return [row.genre for row in first_rows(sizes, largest_first("genre"), GENRE_TERMS).collect()]
+    return [row.genre for row in largest_groups(sizes, "genre", GENRE_TERMS).collect()]

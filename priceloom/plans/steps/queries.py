@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from priceloom.functions import dates, numbers, predicates, prices, text
 from priceloom.operators.genres import by_known_genre
 from priceloom.operators.joins import join_metrics
-from priceloom.operators.ranking import first_rows, largest_first
+from priceloom.operators.ranking import first_rows, in_calendar_order, largest_first, largest_groups
 from priceloom.operators.statistics import rounded_stats
 from priceloom.operators.tables import aggregate
 from priceloom.plans.catalogue.cleaning import clean_values, conform, named_only
@@ -230,13 +230,13 @@ def left_join_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sort_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of all dated games by release month, in calendar order."""
-    return _sizes(read_games(spark, data_dir), "ReleaseMonth").orderBy("ReleaseMonth")
+    return in_calendar_order(_sizes(read_games(spark, data_dir), "ReleaseMonth"), "ReleaseMonth")
 
 
 def sort_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of all dated games by release season, from Winter to Fall."""
     seasons = _sizes(read_games(spark, data_dir), "ReleaseSeason")
-    return seasons.orderBy(dates.season_rank(F.col("ReleaseSeason")))
+    return in_calendar_order(seasons, dates.season_rank(F.col("ReleaseSeason")))
 
 
 def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +246,8 @@ def sort_by_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_n_groups(spark: SparkSession, data_dir: str, top_n: int | None = None) -> DataFrame:
     """The 25 publishers with the most games, reviewed or not."""
-    return sort_by_count(spark, data_dir).limit(RANKING_LIMIT.clamp(top_n))
+    publishers = _sizes(read_games(spark, data_dir), "Publisher")
+    return largest_groups(publishers, "Publisher", RANKING_LIMIT.clamp(top_n))
 
 
 def first_n_rows(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:

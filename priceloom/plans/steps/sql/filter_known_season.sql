@@ -1 +1,3 @@
-SELECT Name, ReleaseSeason FROM {{games}} WHERE ReleaseSeason IN ('Winter', 'Spring', 'Summer', 'Fall')
+SELECT Name, ReleaseSeason
+FROM {{games}}
+WHERE ReleaseSeason IN ('Winter', 'Spring', 'Summer', 'Fall')

@@ -1,5 +1,6 @@
 SELECT 'q3_genre_price_segments' AS mart,
-       'Genre,games_count,free_games,free_pct,paid_pct,avg_price_paid,median_price_paid,paid_games,pct_premium_paid'
+       'Genre,games_count,free_games,free_pct,paid_pct,avg_price_paid,'
+           || 'median_price_paid,paid_games,pct_premium_paid'
            AS header,
        count(*) AS row_count,
        coalesce(sum(n), 0)::BIGINT AS games,

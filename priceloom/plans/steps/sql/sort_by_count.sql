@@ -1 +1,4 @@
-SELECT Publisher, count(*) AS games_count FROM {{games}} GROUP BY Publisher ORDER BY games_count DESC, Publisher
+SELECT Publisher, count(*) AS games_count
+FROM {{games}}
+GROUP BY Publisher
+ORDER BY games_count DESC, Publisher

@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.errors import MissingTableError
 from priceloom.functions.csv_text import split_fields, split_records, unquote
 from priceloom.functions.text import trim
 from priceloom.operators.joins import join_lookup
@@ -105,7 +106,9 @@ class CsvFolder(CsvFiles):
         with opening(spark, path):
             found = self._reader().format("binaryFile").load(path)
         self._listing = self._numbered(found)
-        self._has_large_files = not self._listing.filter("is_large").isEmpty()
+        count, self._has_large_files = self._listing.selectExpr("count(*)", "any(is_large)").first()
+        if not count:
+            raise MissingTableError(f"There are no CSV files at {path}")
         texts = found.filter(f"NOT {self._is_large}").selectExpr(
             "_metadata.file_path AS file_name", "string(content) AS csv_text"
         )

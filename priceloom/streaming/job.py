@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from priceloom.errors import LostCheckpointError
 from priceloom.operators.tables import batch_number
 from priceloom.session import session_settings
 from priceloom.sources.batches import BatchedTable
@@ -69,13 +70,17 @@ class StreamJob:
         one, it works off those that are there and stops. ``partitions`` overrides the session's
         shuffle partitions; a job with state keeps the number of its first run for good.
         """
+        checkpoint = Location(self.spark, self.output_dir) / "_checkpoint"
+        if not checkpoint.exists() and self.table.is_started():
+            # Batches would be numbered from 0 again, and be skipped as already stored.
+            raise LostCheckpointError(f"{checkpoint.path} is gone; start in a new output folder")
         reader = self.spark.readStream.schema(self.schema)
         arrivals = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.prepare(arrivals)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.output_dir}/_checkpoint")
+            .option("checkpointLocation", checkpoint.path)
             .trigger(**trigger)
             .foreachBatch(self._handle)
         )

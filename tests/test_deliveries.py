@@ -103,7 +103,9 @@ def test_ingesting_a_folder_goes_by_arrival_and_reports_on_headers(spark, tmp_pa
     assert "Genres" in first.missing_columns and "Genres" not in third.missing_columns
 
 
-def test_a_missing_folder_is_named(spark, tmp_path):
+def test_a_missing_or_empty_folder_is_no_empty_catalogue(spark, tmp_path):
+    with pytest.raises(MissingTableError, match="no CSV files"):
+        open_delivery(spark, str(tmp_path))
     with pytest.raises(MissingTableError, match="nowhere"):
         open_delivery(spark, str(tmp_path / "nowhere"))
 

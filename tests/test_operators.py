@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.components import connected_components
 from priceloom.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, salted_join
-from priceloom.operators.ranking import Limit
+from priceloom.operators.ranking import Limit, first_rows
 from priceloom.operators.regression import fit_ridge
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.runs import runs
@@ -165,6 +165,14 @@ def test_batches_hold_every_row_once_in_order(spark):
     assert sum(batches, []) == sorted(values)
 
 
+@pytest.mark.parametrize("limit", [1, 40, 280, 500])
+def test_first_rows_are_the_same_with_the_extra_pass_for_many_tasks(spark, limit):
+    rows = [(position % 3, position) for position in Random(1).sample(range(1000), 300)]
+    table = frame(spark, "file int, position int", rows)
+    first = first_rows(table, ["file", "position"], limit, max_gathered=0)
+    assert rows_of(first) == sorted(rows)[:limit]
+
+
 def test_limits_clamp_alike_for_one_request_and_for_a_table(spark):
     limit, wishes = Limit(default=25, lowest=5, highest=100), [None, -1, 0, 7, 10**6]
     table = frame(spark, "wish int", [(wish,) for wish in wishes])

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from priceloom.errors import LostCheckpointError
 from priceloom.operators.joins import BROADCAST_BYTES_SETTING
 from priceloom.plans.catalogue.cleaning import clean_listings
 from priceloom.plans.catalogue.storage import load_clean_table
@@ -16,6 +17,7 @@ from priceloom.streaming.catalogue import ExportIngestion, PricingMart
 from priceloom.streaming.job import STATE_SETTINGS
 from priceloom.streaming.listings import CleanUpdates, GenreFreeShare, LatestListings
 from priceloom.streaming.prices import DailyPriceStats, PriceDropAlerts
+from priceloom.streaming.repeats import drop_repeats
 from tests.helpers import assert_matches_definition, defined_rows, rows_of
 
 
@@ -104,3 +106,21 @@ def test_price_drop_alerts_with_a_catalogue_too_large_to_broadcast(
 def test_genre_free_share(run_with_crash, awkward_data):
     job = run_with_crash(GenreFreeShare, "listing_updates")
     assert_matches_definition(job.result(), "stream_genre_free_share", awkward_data)
+
+
+def test_a_flood_of_copies_does_not_reach_the_state_store(spark, tmp_path):
+    spark.range(30_000).selectExpr("least(id, 9) AS id").write.parquet(str(tmp_path / "source"))
+    stream = spark.readStream.schema("id bigint").parquet(str(tmp_path / "source"))
+    writer = drop_repeats(stream, ["id"]).writeStream.format("noop").trigger(availableNow=True)
+    query = writer.start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 10
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_output_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    job = CleanUpdates(spark, str(tmp_path))
+    job.table.add(0, spark.range(1))
+    with pytest.raises(LostCheckpointError):
+        job.start(str(tmp_path / "source"))
