@@ -4,7 +4,7 @@ import inspect
 import json
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ from priceloom.plans.deliveries.ingestion import ingest, open_delivery
 from priceloom.plans.marts.builders import ALL_MARTS, BUILDERS, MartSettings, build_marts, describe
 from priceloom.plans.marts.refresh import Refresh
 from priceloom.registry import all_queries
-from priceloom.schema import CLEAN_COLUMNS, UPDATES_SCHEMA
+from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS, HEADER_ALIASES, UPDATES_SCHEMA
 from priceloom.session import build_session
 from priceloom.sources.csv_tables import publish_csv
 from priceloom.sources.tables import read_for_parsing, read_table, store_table
@@ -63,8 +63,7 @@ def _clean(spark: SparkSession, args: Namespace) -> None:
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean a CSV file, a folder of them or a Parquet table of file texts into one table."""
-    games = ingest(open_delivery(spark, args.source), args.output_dir)
-    _print_size(store_table(games, f"{args.output_dir}/{CLEAN_TABLE}"))
+    _print_size(store_table(_ingested(spark, args), f"{args.output_dir}/{CLEAN_TABLE}"))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
@@ -76,7 +75,7 @@ def _marts(spark: SparkSession, args: Namespace) -> None:
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Go from delivered CSV files to the clean table and all marts."""
     refresh = Refresh(spark, args.output_dir, args.refresh_id, _settings(args))
-    _print_rows(refresh.run(lambda: ingest(open_delivery(spark, args.source), args.output_dir)))
+    _print_rows(refresh.run(lambda: _ingested(spark, args)))
 
 
 def _ask(spark: SparkSession, args: Namespace) -> None:
@@ -143,12 +142,12 @@ def _parser() -> ArgumentParser:
     clean.add_argument("--csv", metavar="PATH", help="also hand the table over as CSV")
     clean.add_argument("--by-app-id", action="store_true", help="keep one row per listing id")
 
-    command("ingest", _ingest, "source", "output_dir")
+    _with_aliases(command("ingest", _ingest, "source", "output_dir"))
 
     marts = _with_settings(command("marts", _marts, "table", "marts_dir"))
     marts.add_argument("--builder", choices=BUILDERS, help="publish only this family of marts")
 
-    refresh = _with_settings(command("refresh", _refresh, "source", "output_dir"))
+    refresh = _with_settings(_with_aliases(command("refresh", _refresh, "source", "output_dir")))
     refresh.add_argument("--refresh-id", help="give the same id again to resume a stopped refresh")
 
     _add_routes(command("ask", _ask, "table"))
@@ -199,6 +198,29 @@ def _add_streams(parser: ArgumentParser) -> None:
             job.add_argument("--listings", required=True, help="a clean table by listing id")
 
 
+def _with_aliases(parser: ArgumentParser) -> ArgumentParser:
+    def alias(text: str) -> tuple[str, str]:
+        header, _, column = text.rpartition("=")
+        if not header or column not in CATALOGUE_COLUMNS:
+            raise ArgumentTypeError(f"give HEADER= and one of {', '.join(CATALOGUE_COLUMNS)}")
+        return header, column
+
+    parser.add_argument(
+        "--alias",
+        type=alias,
+        action="append",
+        default=[],
+        metavar="HEADER=COLUMN",
+        help="accept a further header, such as Publishers=Publisher",
+    )
+    return parser
+
+
+def _ingested(spark: SparkSession, args: Namespace) -> DataFrame:
+    aliases = {**HEADER_ALIASES, **dict(args.alias)}
+    return ingest(open_delivery(spark, args.source), args.output_dir, aliases)
+
+
 def _with_settings(parser: ArgumentParser) -> ArgumentParser:
     defaults = MartSettings()
     parser.add_argument("--include-free", action="store_true", help="in the pricing marts")

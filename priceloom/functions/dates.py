@@ -1,5 +1,7 @@
 """Release dates and the calendar attributes derived from them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,14 +28,14 @@ DATE_FORMS = (
 )
 
 
-def parse_date(text: Column) -> Column:
-    """The day that normalised text spells in one of the accepted forms, else null.
+def parse_date(text: Column, forms: Iterable[tuple[str, str]] = DATE_FORMS) -> Column:
+    """The day that normalised text spells in one of the accepted ``forms``, else null.
 
     A missing day or month is 1. The shape is tested first so that each value is parsed once:
     trying one pattern after another costs a JVM exception for every miss.
     """
     day = F.when(text.isNull(), F.lit(None).cast("date"))
-    for shape, pattern in DATE_FORMS:
+    for shape, pattern in forms:
         day = day.when(text.rlike(rf"\A{shape}\z"), F.try_to_date(text, pattern))
     return day
 

@@ -71,6 +71,7 @@ class OrderedGroups:
             f"{_windows(piece, self.order, sum_before, last_before, total)} AS _local",
         )
         if self.slices == 1:
+            # Nothing is carried, so a null of the right type saves three stages.
             carried = local.selectExpr("*", "IF(false, _local, NULL) AS _carry")
         else:
             # Each cut between two slices splits at most one group, so there are fewer than two

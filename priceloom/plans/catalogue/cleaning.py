@@ -1,6 +1,6 @@
 """The cleaning rules: conform the columns, type the values, keep one row per game."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,13 @@ from priceloom.functions.numbers import parse_count
 from priceloom.functions.prices import is_free, parse_price
 from priceloom.functions.text import is_blank, normalize, or_unknown
 from priceloom.operators.ranking import keep_first
-from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES, LISTING_FIELDS, require_columns
+from priceloom.schema import (
+    CATALOGUE_COLUMNS,
+    HEADER_ALIASES,
+    LISTING_FIELDS,
+    Aliases,
+    require_columns,
+)
 
 COLUMN_ALIASES = {**HEADER_ALIASES, **LISTING_FIELDS}
 
@@ -22,7 +28,7 @@ COMPARED_COLUMNS = tuple(column for column in CATALOGUE_COLUMNS if column != "Na
 
 
 def conform(
-    raw: DataFrame, keep: Sequence[str] = (), aliases: Mapping[str, str] = COLUMN_ALIASES
+    raw: DataFrame, keep: Sequence[str] = (), aliases: Aliases = COLUMN_ALIASES
 ) -> DataFrame:
     """The ``keep`` columns and the eight catalogue columns, as text that is never null.
 

@@ -36,7 +36,7 @@ def pattern_fault(spark: SparkSession, pattern: str) -> str | None:
     try:
         getattr(spark._jvm, "java.util.regex.Pattern").compile(search_pattern(pattern))
     except IllegalArgumentException as error:
-        return str(error).splitlines()[0]
+        return str(error).splitlines()[0].partition(" near index")[0]
     return None
 
 

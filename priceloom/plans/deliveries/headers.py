@@ -1,8 +1,11 @@
 """What a file's header says about where its catalogue columns are."""
 
+import json
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES
+from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES, Aliases
 
 # A shift is only looked for in files with all three of these headers, spelled exactly so. Its
 # repair fills the owners header as well, which is created if the file lacks it.
@@ -10,24 +13,23 @@ ID_HEADER = "AppID"
 SHIFT_HEADERS = (ID_HEADER, "Name", "Release date")
 OWNERS_HEADER = "Estimated owners"
 
-_ALIASES = "map({})".format(", ".join(f"'{old}', '{new}'" for old, new in HEADER_ALIASES.items()))
 _CATALOGUE = f"array{CATALOGUE_COLUMNS}"
 
 
-def with_canonical_names(files: DataFrame) -> DataFrame:
+def with_canonical_names(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
     """Add ``names``: the header, with each known spelling replaced by its catalogue name."""
-    return files.selectExpr(
-        "*", f"transform(header, h -> coalesce(try_element_at({_ALIASES}, h), h)) AS names"
-    )
+    known = F.from_json(F.lit(json.dumps(dict(aliases))), "map<string, string>")
+    names = F.transform("header", lambda name: F.coalesce(F.try_element_at(known, name), name))
+    return files.withColumn("names", names)
 
 
-def with_layout(files: DataFrame) -> DataFrame:
+def with_layout(files: DataFrame, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
     """Add, once per file, all that its records need to know about the header.
 
     ``<column>_at`` is the zero-based field of a catalogue column or of the id, null if absent.
     """
     created = f"IF(array_contains(header, '{OWNERS_HEADER}'), array(), array('EstimatedOwners'))"
-    return with_canonical_names(files).selectExpr(
+    return with_canonical_names(files, aliases).selectExpr(
         "*",
         *(
             f"int(nullif(array_position(names, '{column}'), 0)) - 1 + surplus AS {column}_at"

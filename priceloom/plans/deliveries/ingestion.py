@@ -14,7 +14,7 @@ from priceloom.plans.deliveries.shifts import (
     file_verdicts,
     repair_shift,
 )
-from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS, FILES_SCHEMA
+from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS, FILES_SCHEMA, HEADER_ALIASES, Aliases
 from priceloom.sources.csv_files import CsvFiles, CsvFolder, CsvTexts
 from priceloom.sources.tables import input_path, read_for_parsing, read_table, store_table
 from priceloom.sources.workspace import materialize
@@ -49,9 +49,11 @@ class Intake:
     among them.
     """
 
-    def __init__(self, delivery: CsvFiles, report_path: str | None = None) -> None:
+    def __init__(
+        self, delivery: CsvFiles, report_path: str | None = None, aliases: Aliases = HEADER_ALIASES
+    ) -> None:
         self.delivery = delivery
-        self.fields = materialize(catalogue_fields(delivery))
+        self.fields = materialize(catalogue_fields(delivery, aliases))
         verdicts = file_verdicts(self.fields)
         self.verdicts = store_table(verdicts, report_path) if report_path else materialize(verdicts)
         if rejected := self.verdicts.filter("rejected").count():
@@ -98,6 +100,6 @@ def _with_originals(files: DataFrame) -> DataFrame:
     return join_lookup(keyed, resent, ["content_key"], "left", matches="sendings")
 
 
-def ingest(delivery: CsvFiles, output_dir: str) -> DataFrame:
+def ingest(delivery: CsvFiles, output_dir: str, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
     """The clean rows of a delivery. The verdicts on its files are stored in ``output_dir``."""
-    return Intake(delivery, f"{output_dir}/{FILE_REPORT}").games()
+    return Intake(delivery, f"{output_dir.rstrip('/')}/{FILE_REPORT}", aliases).games()

@@ -1,5 +1,7 @@
 """Finding and undoing the shift that puts names and dates one column left of their headers."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from priceloom.functions.text import normalize
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
 from priceloom.plans.deliveries.headers import ID_HEADER, with_layout
-from priceloom.schema import CATALOGUE_COLUMNS
+from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES, Aliases
 from priceloom.sources.csv_files import CsvFiles
 
 # A file is shifted if more than this share of its names are dates and of its ids hold a letter.
@@ -23,7 +25,9 @@ RECORD_ORDER = ("received_at", "file_id", "record_no")
 _FILE_FACTS = ("file_name", "testable", "missing_columns", "conflicts", "conflicts_if_shifted")
 
 
-def catalogue_fields(delivery: CsvFiles, with_left_neighbours: bool = False) -> DataFrame:
+def catalogue_fields(
+    delivery: CsvFiles, aliases: Aliases = HEADER_ALIASES, with_left_neighbours: bool = False
+) -> DataFrame:
     """Every data record, cut down to the texts under the id and catalogue headers.
 
     ``with_left_neighbours`` adds ``left_of_<column>``, the text one field further left, and keeps
@@ -36,7 +40,7 @@ def catalogue_fields(delivery: CsvFiles, with_left_neighbours: bool = False) ->
         positions |= {f"left_of_{column}": f"{column}_at - 1" for column in CATALOGUE_COLUMNS}
     quoted = ", ".join(f"coalesce(get(fields, {at}), '')" for at in positions.values())
     return (
-        delivery.records(with_layout)
+        delivery.records(lambda files: with_layout(files, aliases))
         .withColumn("texts", F.transform(F.expr(f"array({quoted})"), unquote))
         .selectExpr(*kept, *(f"texts[{index}] AS {name}" for index, name in enumerate(positions)))
     )
@@ -83,8 +87,8 @@ def accepted_fields(fields: DataFrame, verdicts: DataFrame) -> DataFrame:
     return marked.filter("rejected IS NOT TRUE").fillna({"shifted": False})
 
 
-def repair_shift(records: DataFrame) -> DataFrame:
+def repair_shift(records: DataFrame, moves: Mapping[str, str] = SHIFT_REPAIR) -> DataFrame:
     """Move the name, date and owners of ``shifted`` records back. Nothing else moves."""
     return records.withColumns(
-        {name: F.expr(f"IF(shifted, {found}, {name})") for name, found in SHIFT_REPAIR.items()}
+        {name: F.expr(f"IF(shifted, {found}, {name})") for name, found in moves.items()}
     )

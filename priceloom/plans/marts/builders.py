@@ -12,7 +12,7 @@ from priceloom.functions.predicates import MIN_GAMES_PER_GENRE, MIN_TOTAL_REVIEW
 from priceloom.operators.tables import union_all
 from priceloom.plans.catalogue.storage import load_clean_table
 from priceloom.plans.marts import pricing, reviews, segments
-from priceloom.sources.csv_tables import draft_csvs, file_position, read_csv
+from priceloom.sources.csv_tables import draft_csvs, file_position, read_csv, read_csv_text
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 
@@ -78,24 +78,22 @@ class PublishedMart:
         """The rows that a reader of the files finds."""
         return read_csv(self.location.spark, self.location.path, self.schema)
 
-    def describe(self) -> DataFrame:
-        """One row on the files: their header, rows, games counted and first label.
-
-        The reader checks each file's header against the schema, so the two cannot differ.
-        """
+    def contents(self) -> DataFrame:
+        """One row on the files' records: their number, the games counted and the first label."""
         label = self.mart.label_column or "string(NULL)"
-        return (
-            self.read()
-            .withColumn("position", file_position())
-            .selectExpr(
-                f"'{self.mart.name}' AS mart",
-                f"'{','.join(self.schema.names)}' AS header",
-                "count(*) AS row_count",
-                f"coalesce(sum({self.mart.games_column or 1}), 0) AS games",
-                f"min_by({label}, position) AS first_label",
-            )
+        placed = self.read().withColumn("position", file_position())
+        return placed.selectExpr(
+            "count(*) AS row_count",
+            f"coalesce(sum({self.mart.games_column or 1}), 0) AS games",
+            f"min_by({label}, position) AS first_label",
         )
 
+    def describe(self) -> DataFrame:
+        """The :meth:`contents`, after the mart's name and the header that its files have."""
+        header = ",".join(read_csv_text(self.location.spark, self.location.path).columns)
+        labels = F.lit(self.mart.name).alias("mart"), F.lit(header).alias("header")
+        return self.contents().select(*labels, "*")
+
 
 def build_marts(
     spark: SparkSession,

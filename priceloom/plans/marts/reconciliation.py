@@ -67,7 +67,7 @@ def _ledger(
         *(_exclusions(price, other).alias(family) for family, (_, price, other) in families.items())
     ).unpivot([], list(families), "family", "excluded")
     counted = union_all(
-        marts[mart].describe().selectExpr(f"'{family}' AS family", "games AS published_games")
+        marts[mart].contents().selectExpr(f"'{family}' AS family", "games AS published_games")
         for family, (mart, _, _) in families.items()
     )
     losses = _cleaning_losses(raw).withColumn("family", F.explode(F.lit(list(families))))

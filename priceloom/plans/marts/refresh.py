@@ -63,7 +63,7 @@ class Refresh:
         """
         games = self.store_clean_table(clean)
         outputs = {CLEAN_TABLE: games.selectExpr("count(*) AS row_count", "count(*) AS games")}
-        outputs.update({done.mart.name: done.describe() for done in self.publish(games)})
+        outputs.update({done.mart.name: done.contents() for done in self.publish(games)})
         return union_all(
             counts.select(
                 F.lit(name).alias("output_name"),

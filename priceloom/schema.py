@@ -1,6 +1,6 @@
 """The tables that the library reads and the clean table that it writes."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -47,7 +47,10 @@ HEADER_SPELLINGS = {
     "PositiveReviews": ("Positive", "positive", "Positive reviews"),
     "NegativeReviews": ("Negative", "negative", "Negative reviews"),
 }
-HEADER_ALIASES = {
+
+# From a header to the catalogue column that it stands for.
+Aliases = Mapping[str, str]
+HEADER_ALIASES: Aliases = {
     spelling: column for column, spellings in HEADER_SPELLINGS.items() for spelling in spellings
 }
 

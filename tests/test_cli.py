@@ -46,6 +46,14 @@ def test_from_a_csv_file_to_marts_and_answers(run, tmp_path):
     assert csv_lines(tmp_path / "years")[1:] == ["2020,2,1,50.0,4.0,4.0,"]
 
 
+def test_further_headers_can_be_accepted(run, tmp_path):
+    (tmp_path / "games.csv").write_text("Game's title,Publishers\nA,Fir\n")
+    aliases = ["--alias", "Game's title=Name", "--alias", "Publishers=Publisher"]
+    assert run("ingest", tmp_path / "games.csv", tmp_path / "out", *aliases) == {"rows": 1}
+    [game] = run("ask", tmp_path / "out" / "games_clean", "games")
+    assert (game["Name"], game["Publisher"]) == ("A", "Fir")
+
+
 def test_marts_can_be_built_from_the_csv_hand_off(run, data_dir, tmp_path):
     hand_off = tmp_path / "clean.csv"
     assert run("clean", data_dir / "games_raw.parquet", tmp_path / "clean", "--csv", hand_off) == {
