@@ -104,7 +104,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> None:
     catalogue = ListingCatalogue(spark, args.table)
     if args.listings:
         catalogue.load(_listings(spark, args.listings))
-    updates = read_for_parsing(spark, args.updates, UPDATES_SCHEMA, "update_id")
+    updates = read_for_parsing(spark, args.updates, UPDATES_SCHEMA)
     catalogue.merge(args.batch_no, updates)
     _print_size(catalogue.read())
 

@@ -68,7 +68,7 @@ def build_clean_table(
     listing instead of one per name.
     """
     read_table(spark, export_path, required=["row_id", "app_id"] if by_app_id else ["row_id"])
-    raw = read_for_parsing(spark, export_path, EXPORT_SCHEMA, "row_id")
+    raw = read_for_parsing(spark, export_path, EXPORT_SCHEMA)
     if by_app_id:
         games = clean_listings(raw).select("app_id", "row_id", *CLEAN_COLUMNS)
     else:

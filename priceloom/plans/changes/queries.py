@@ -87,11 +87,14 @@ def incremental_genre_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_listing_updates(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Store the catalogue by listing id, merge the feed in batches by arrival, and return it."""
+    """Store the catalogue by listing id, merge the feed in batches by arrival, and return it.
+
+    The first batch is replayed at the end, as a retry would, and changes nothing.
+    """
     catalogue = ListingCatalogue(spark, f"{new_work_folder(spark, 'upsert')}/listings")
     catalogue.load(clean_listings(read_export(spark, data_dir)))
     updates = read_updates(spark, data_dir)
     arrival = batch_number(updates, "unix_micros(received_at)", batches)
-    for number in range(batches):
+    for number in (*range(batches), 0):
         catalogue.merge(number + 1, updates.filter(arrival == number))
     return catalogue.read()

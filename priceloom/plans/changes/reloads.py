@@ -19,7 +19,7 @@ def checked_export(spark: SparkSession, export_path: str) -> DataFrame:
     Cleaning alone would read an absent field as blank, and so spoil a table that has it.
     """
     read_table(spark, export_path, required=["row_id", *LISTING_FIELDS])
-    games = clean_export(read_for_parsing(spark, export_path, EXPORT_SCHEMA, "row_id"))
+    games = clean_export(read_for_parsing(spark, export_path, EXPORT_SCHEMA))
     return games.select("row_id", *CLEAN_COLUMNS)
 
 

@@ -38,7 +38,7 @@ def open_delivery(spark: SparkSession, path: str) -> CsvFiles:
 
 
 def _file_texts(spark: SparkSession, path: str) -> CsvFiles:
-    return CsvTexts(read_for_parsing(spark, path, FILES_SCHEMA, "file_id"))
+    return CsvTexts(read_for_parsing(spark, path, FILES_SCHEMA))
 
 
 class Intake:

@@ -21,7 +21,7 @@ LATE_AFTER_HOURS = 72
 def read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update feed of a data folder, ready for parsing."""
     path = input_path(data_dir, "listing_updates")
-    return read_for_parsing(spark, path, UPDATES_SCHEMA, "update_id")
+    return read_for_parsing(spark, path, UPDATES_SCHEMA)
 
 
 def placeable(updates: DataFrame) -> DataFrame:

@@ -190,9 +190,9 @@ def having_min_games(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The price statistics of the pricing marts, for every publisher's priced games."""
+    """The price statistics of the pricing marts, for the priced games of each known genre."""
     priced = read_games(spark, data_dir).dropna(subset="Price")
-    return price_stats(priced, "Publisher", "games_count")
+    return price_stats(by_known_genre(priced), "Genre", "games_count")
 
 
 def group_multi_measure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-SELECT Publisher, count(*) AS games_count, unnest({{price_summary}})
-FROM {{games}}
+SELECT Genre, count(*) AS games_count, unnest({{price_summary}})
+FROM {{genre_occurrences}}
 WHERE Price IS NOT NULL
-GROUP BY Publisher
+GROUP BY Genre

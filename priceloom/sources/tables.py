@@ -39,22 +39,22 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_declared(spark, input_path(data_dir, table), TABLE_SCHEMAS[table])
 
 
-def read_for_parsing(spark: SparkSession, path: str, schema: str, id_column: str) -> DataFrame:
+def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A declared table whose text is about to be parsed, which costs far more than the scan.
 
-    A table with too few row groups to occupy every core is dealt out by ``id_column`` first.
-    Larger tables are parsed where they are read, without that shuffle.
+    A table with too few row groups to occupy every core is dealt out first, by position so that no
+    value can skew it. Larger tables are parsed where they are read, without that shuffle.
     """
     table = read_declared(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
     if MIN_SPREAD_BYTES <= Location(spark, path).size() < cores * ROW_GROUP_BYTES:
-        return table.repartition(cores, id_column)
+        return table.repartition(cores, "_metadata.file_name", "_metadata.row_index")
     return table
 
 
 def read_export(spark: SparkSession, data_dir: str, export: str = "games_raw") -> DataFrame:
     """A full catalogue export of a data folder, ready for parsing."""
-    return read_for_parsing(spark, input_path(data_dir, export), EXPORT_SCHEMA, "row_id")
+    return read_for_parsing(spark, input_path(data_dir, export), EXPORT_SCHEMA)
 
 
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:

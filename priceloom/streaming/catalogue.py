@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
 from priceloom.plans.catalogue.cleaning import clean_values, conform, named_only
 from priceloom.plans.catalogue.storage import CLEAN_TABLE, first_per_name
@@ -20,7 +21,8 @@ class ExportIngestion(StreamJob):
     """Keeps the clean table current as CSV files are delivered.
 
     A file that is processed later but was received earlier displaces stored rows. The verdict on
-    each file, a rejected one too, is added to the ``file_report`` table.
+    each file goes to the ``file_report`` table, and a rejected file is set aside whole in
+    ``rejected_files``, to be corrected and sent again.
     """
 
     schema = FILES_SCHEMA
@@ -29,9 +31,12 @@ class ExportIngestion(StreamJob):
         super().__init__(spark, output_dir)
         self.table = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", first_per_name)
         self.file_report = BatchedTable(spark, f"{output_dir}/{FILE_REPORT}")
+        self.rejected_files = BatchedTable(spark, f"{output_dir}/rejected_files")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         intake = Intake(CsvTexts(batch))
+        rejected = intake.verdicts.filter("rejected").select("file_id", "conflicting_columns")
+        self.rejected_files.add(batch_no, join_lookup(batch, rejected, ["file_id"]))
         self.file_report.add(batch_no, intake.verdicts)
         self.table.add(batch_no, intake.games())
 

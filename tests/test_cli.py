@@ -1,6 +1,7 @@
 """The command line, end to end."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -95,6 +96,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [line.split(": ")[0] for line in lines] == list(all_queries())
 
 
+def test_the_readme_names_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in all_queries() if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_table_is_an_error_message(spark, capsys, tmp_path):
     assert main(["ask", str(tmp_path / "nowhere"), "by-month"], spark) == 1
     assert "There is no table at" in capsys.readouterr().err

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.changes.queries import catalog_diff
@@ -12,6 +13,7 @@ from priceloom.plans.deliveries.queries import scan_raw_csv
 from priceloom.plans.marts import pricing
 from priceloom.plans.marts.builders import ALL_MARTS, MartSettings
 from priceloom.session import session_settings
+from priceloom.sources import tables
 from priceloom.sources.tables import store_table
 from tests.helpers import plan_of
 
@@ -69,3 +71,13 @@ def test_generated_cleaning_code_is_short_enough_for_the_jvm_to_compile(spark, s
         for games in (read_games(spark, small_data), delivered):
             sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(games, "codegen"))
             assert 0 < max(map(int, sizes)) < 8000
+
+
+def test_a_small_table_of_identical_rows_is_dealt_out_evenly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MIN_SPREAD_BYTES", 0)
+    path = str(tmp_path / "copies")
+    spark.range(4000, numPartitions=1).selectExpr("7 AS update_id").write.parquet(path)
+    copies = tables.read_for_parsing(spark, path, "update_id int")
+    assert copies.columns == ["update_id"]
+    shares = [row["count"] for row in copies.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 4000 and max(shares) < 1200

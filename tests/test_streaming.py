@@ -57,6 +57,7 @@ def test_export_ingestion(spark, run_with_crash, awkward_data):
     assert load_clean_table(spark, job.table.folder.path).count() == job.result().count()
     files = defined_rows("export_intake_report", awkward_data)
     set_aside = {row.file_id for row in job.file_report.read().filter("rejected").collect()}
+    assert set_aside == {row.file_id for row in job.rejected_files.read().collect() if row.csv_text}
     assert set_aside == {file["file_id"] for file in files if file["status"] == "conflict"} != set()
 
 
