@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize, materialize_as_table
 
 # How many edges a task holds in memory at once to shortcut the paths among them.
 EDGES_PER_CHUNK = 1_000_000
@@ -26,7 +26,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """
     links = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        links = materialize(links.filter("node != root").distinct())
+        links = materialize_as_table(links.filter("node != root").distinct())
         links = materialize(_shortcut(links, edges_per_chunk))
         if _is_all_stars(links):
             return links

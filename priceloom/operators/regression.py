@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize, materialize_as_table
 
 INTERCEPT = "intercept"
 
@@ -128,7 +128,7 @@ def _solve_iteratively(products: DataFrame, terms: DataFrame) -> DataFrame:
         )
         spread = join_lookup(products, state.selectExpr("term AS other", "direction"), ["other"])
         images = aggregate(spread, ["term"], "sum(product * direction) AS image")
-        state = materialize(state.join(images, "term"))
+        state = materialize_as_table(state.join(images, "term"))
         step = error / _total(state, "direction * image")
         state = state.selectExpr(
             "* EXCEPT (coefficient, residual, image)",

@@ -18,8 +18,8 @@ from priceloom.operators.joins import join_lookup
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.tables import aggregate
 from priceloom.sources.csv_lines import assemble_records
-from priceloom.sources.tables import opening, store_table
-from priceloom.sources.workspace import new_work_folder
+from priceloom.sources.tables import opening
+from priceloom.sources.workspace import materialize_as_table
 
 # A file up to this size is read by one task; a larger one is read in splits.
 WHOLE_FILE_BYTES = 64 * 1024**2
@@ -142,7 +142,7 @@ class CsvFolder(CsvFiles):
         )
         counted = OrderedGroups.of(listing, [], ["file_name"]).running(sum_before={"earlier": "1"})
         numbered = counted.selectExpr("earlier + 1 AS file_id", *listing.columns)
-        return store_table(numbered, f"{new_work_folder(self._spark, 'folder')}/listing")
+        return materialize_as_table(numbered)
 
     @cached_property
     def _large_records(self) -> DataFrame:

@@ -35,3 +35,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet files, so that Spark knows the true size.
+
+    A checkpoint keeps the estimated size of its plan. In a loop that joins a table with itself,
+    that estimate is squared in every pass, until planning stalls on the arithmetic alone.
+    """
+    path = new_work_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

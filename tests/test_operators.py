@@ -1,5 +1,6 @@
 """The distributed operators against brute force, with one key holding most of the rows."""
 
+import re
 from collections import defaultdict
 from itertools import combinations, groupby
 from random import Random
@@ -119,6 +120,8 @@ def test_components_of_a_shuffled_chain_a_hub_and_odd_edges(spark):
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
         result = connected_components(frame(spark, "a bigint, b bigint", edges), edges_per_chunk=8)
     assert_same_rows(result, [(node, root) for node, root in expected if node != root])
+    # Size estimates must not compound from pass to pass, or long chains stall in planning.
+    assert not re.search(r"sizeInBytes=[\d.]+E", plan_of(result, "cost"))
 
 
 def test_crowded_buckets_lose_no_similar_pair(spark):

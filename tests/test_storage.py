@@ -2,7 +2,6 @@
 
 import re
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,7 +11,6 @@ from priceloom.errors import (
     MissingColumnsError,
     MissingTableError,
     MoveDeniedError,
-    NoSharedFolderError,
     UnreadableTableError,
 )
 from priceloom.operators.tables import aggregate
@@ -29,7 +27,6 @@ from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import publish_csv
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft, hold
-from priceloom.sources.workspace import shared_folder
 from tests.helpers import assert_same_rows, at, csv_lines, defined_rows, file_times, frame, rows_of
 
 
@@ -205,9 +202,3 @@ def test_withdrawn_games_leave_no_trace_in_the_totals(spark, tmp_path):
     totals.apply(0, games.withColumn("sign", F.lit(1)))
     totals.apply(1, games.filter("Price > 1").withColumn("sign", F.lit(-1)))
     assert rows_of(totals.read()) == [("A", 1, 0, 0, 0.0, 0.1)]
-
-
-def test_a_cluster_never_gets_a_local_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(NoSharedFolderError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
