@@ -7,17 +7,17 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-import priceloom
+from priceloom import plans, streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
 
 def all_queries() -> dict[str, Query]:
-    """The public functions of all ``queries`` modules."""
-    modules = pkgutil.walk_packages(priceloom.__path__, "priceloom.")
+    """The public functions of the ``queries`` modules of all plans and streams."""
     return {
         name: function
-        for module in modules
+        for package in (plans, streaming)
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
         if module.name.endswith(".queries")
         for name, function in vars(import_module(module.name)).items()
         if inspect.isfunction(function) and function.__module__ == module.name and name[0] != "_"
