@@ -6,10 +6,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Up to this rank, Spark by default cuts each group in every task before the shuffle.
-MAX_PLACES = 1000
+from priceloom.session import session_settings, shuffle_partitions
+
 MAX_GATHERED_ROWS = 5_000_000
 
+# Up to the rank in this setting, Spark cuts each group in every task before the shuffle.
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 class Limit(NamedTuple):
     """How many rows a request gets: its own wish within bounds, or a default."""
@@ -34,12 +37,18 @@ def top_per_group(
     """The first ``places`` rows of each group, numbered from 1 in the column ``name``.
 
     Every task drops all but its own first rows of a group before the shuffle, so even a group
-    that holds most of the table sends only ``places`` rows per task.
+    that holds most of the table sends only ``places`` rows per task. For more places than Spark
+    cuts by itself, each group is first cut in salted pieces, to the same effect.
     """
-    if places > MAX_PLACES:
-        raise ValueError(f"At most {MAX_PLACES} places can be ranked per group, not {places}")
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(name, place).filter(F.col(name) <= places)
+
+    def cut(table: DataFrame, *group: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+        return table.withColumn(name, place).filter(F.col(name) <= places)
+
+    spark = rows.sparkSession
+    if places > 1 and places > int(spark.conf.get(_EARLY_CUT_SETTING)):
+        rows = cut(rows, *keys, F.pmod(F.xxhash64(*rows.columns), F.lit(shuffle_partitions(spark))))
+    return cut(rows, *keys)
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -55,13 +64,19 @@ def first_rows(
     Spark gathers the first ``limit`` rows of every task in one place. Where there are too many
     tasks for that, an extra pass first finds a position that no wanted row lies beyond.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if tasks * limit > max_gathered:
+    if _task_count(rows.select(*order)) * limit > max_gathered:
         within_reach = F.struct(*order) <= _last_position_needed(rows, order, limit)
         rows = rows.filter(F.coalesce(within_reach, F.lit(True)))
     return rows.orderBy(*order).limit(limit)
 
 
+def _task_count(rows: DataFrame) -> int:
+    """How many tasks compute ``rows``, be they file splits or shuffle partitions."""
+    # Adaptive execution would run every shuffle of the plan just to answer this.
+    with session_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return rows.rdd.getNumPartitions()
+
+
 def _last_position_needed(rows: DataFrame, order: Sequence[str], limit: int) -> Column:
     """A position with ``limit`` rows or a few more up to it; null if the table is about that small.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.components import connected_components
 from priceloom.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, salted_join
-from priceloom.operators.ranking import Limit, first_rows
+from priceloom.operators.ranking import Limit, first_rows, top_per_group
 from priceloom.operators.regression import fit_ridge
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.runs import runs
@@ -176,6 +176,22 @@ def test_first_rows_are_the_same_with_the_extra_pass_for_many_tasks(spark, limit
     assert rows_of(first) == sorted(rows)[:limit]
 
 
+def test_first_rows_of_many_file_splits_are_not_all_gathered(spark, tmp_path):
+    spark.range(400, numPartitions=40).write.parquet(str(tmp_path / "rows"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        first = first_rows(spark.read.parquet(str(tmp_path / "rows")), ["id"], 10, max_gathered=100)
+        assert "Subquery" in plan_of(first)
+        assert rows_of(first) == [(number,) for number in range(10)]
+
+
+def test_any_number_of_places_can_be_ranked(spark):
+    rows = spark.range(5000).selectExpr("id", "int(id % 50 = 0) AS key")
+    ranked = rows_of(top_per_group(rows, ["key"], [F.desc("id")], 2000, "place"))
+    by_rank = [[n for n in range(4999, -1, -1) if (n % 50 == 0) == key] for key in (0, 1)]
+    expected = [(n, key, at) for key in (0, 1) for at, n in enumerate(by_rank[key][:2000], 1)]
+    assert sorted(ranked) == sorted(expected)
+
+
 def test_limits_clamp_alike_for_one_request_and_for_a_table(spark):
     limit, wishes = Limit(default=25, lowest=5, highest=100), [None, -1, 0, 7, 10**6]
     table = frame(spark, "wish int", [(wish,) for wish in wishes])
