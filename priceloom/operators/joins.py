@@ -6,45 +6,44 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.sources.workspace import materialize
+from priceloom.session import shuffle_partitions
+from priceloom.sources.workspace import Measured, materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.priceloom.join.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024**2
 ROWS_PER_TASK_SETTING = "spark.priceloom.join.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 100_000
 
-# Only this many of the heaviest keys are salted, which bounds the table of hot keys. Any other key
-# holds at most 1/4096 of the rows and is joined as it is; no row is lost either way.
-MAX_HOT_KEYS = 4096
-MAX_SALTS = 4096
+# A salted join leaves no key, or piece of one, above the rows of a mean partition divided by this.
+PIECES_PER_PARTITION = 4
 
 # What a row costs in a hash table, beyond its values.
-_ROW_OVERHEAD_BYTES = 64
+_ROW_OVERHEAD_BYTES = 48
 
 
 def join_lookup(
     rows: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
     matches: str | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows``, whose keys may be hot, to a lookup of any size.
 
-    The lookup is computed once and measured. A small one is broadcast, so that ``rows`` are not
-    shuffled at all; a large one goes through :func:`salted_join`.
+    The lookup is stored and measured, unless it is already. A small one is broadcast, so that
+    ``rows`` are not shuffled at all; a large one goes through :func:`salted_join`.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how, matches)
+    stored = lookup if isinstance(lookup, Measured) else materialize_measured(lookup)
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored.table), list(keys), how)
+    return salted_join(rows, stored.table, keys, how, matches)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether every executor can hold a copy of it."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    size = f"coalesce(sum(octet_length(string(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)"
-    return table.selectExpr(size).first()[0] <= limit
+def fits_broadcast(stored: Measured) -> bool:
+    """Whether every executor can hold a copy of a table."""
+    settings = stored.table.sparkSession.conf
+    limit = int(settings.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return stored.size + _ROW_OVERHEAD_BYTES * stored.rows <= limit
 
 
 def salted_join(
@@ -68,11 +67,13 @@ def salted_join(
     else:
         sizes = lookup.selectExpr(*keys, f"{matches} AS _size")
     share = rows_per_task(rows.sparkSession)
+    # A key that is not among the heaviest n holds less than 1/n of the rows, and needs no salt.
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     hot_keys = F.broadcast(
         sizes.filter(f"_size > {share}")
         .orderBy(F.desc("_size"), *keys)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(*keys, f"least(ceil(_size / {share}), {MAX_SALTS}) AS _salts")
+        .limit(pieces)
+        .selectExpr(*keys, f"least(ceil(_size / {share}), {pieces}) AS _salts")
     )
     salted = rows.join(hot_keys, keys, "left").selectExpr(
         *columns, f"coalesce(pmod(xxhash64({', '.join(columns)}), _salts), 0) AS _salt"
@@ -84,7 +85,7 @@ def salted_join(
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """How many rows of one join key a task may get before the key counts as hot."""
+    """How many rows of one key a task may get before the key counts as hot."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 

@@ -9,11 +9,17 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from math import ceil
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from priceloom.sources.workspace import materialize
+from priceloom.operators.joins import rows_per_task
+from priceloom.session import shuffle_partitions
+from priceloom.sources.workspace import Measured, materialize_measured
 
 # The name of each new column, and the SQL expression that it is computed from.
 Values = Mapping[str, str]
@@ -21,23 +27,31 @@ Values = Mapping[str, str]
 EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+SAMPLES_PER_SLICE = 40
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """``rows`` cut into ``slices``. ``order`` is ascending, and unique within a group."""
+    """``rows`` cut into ``slices`` at ``cuts``. ``order`` is ascending, and unique in a group."""
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    slices: int
+    slices: int = 1
+    cuts: Column | None = None
     is_gathered: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slice ``rows``. The cuts come from a sample, so a checkpoint pins them down."""
-        ranges = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-        return cls(sliced, keys, order, max(sliced.rdd.getNumPartitions(), 1))
+        """Store and slice ``rows``. A row's slice follows from its values, so retries agree."""
+        stored, spark = materialize_measured(rows), rows.sparkSession
+        slices = min(ceil(stored.rows / rows_per_task(spark)), shuffle_partitions(spark))
+        if slices <= 1:
+            return cls(stored.table.withColumn("_slice", F.lit(0)), keys, order)
+        position = F.struct(*keys, *order)
+        cuts = _sampled_cuts(stored, position, slices)
+        sliced = stored.table.withColumn("_slice", count_below(cuts, position, slices))
+        return cls(sliced, keys, order, slices, cuts)
 
     def with_rows(self, rows: DataFrame) -> OrderedGroups:
         """Go on with a filtered or extended version of the rows, in the same slices."""
@@ -95,8 +109,13 @@ class OrderedGroups:
             for name, value in last_before.items()
         ]
         summarised = ({name: name for name in kind} for kind in (sum_before, last_before, total))
+        at_cut = F.lit(False)
+        for cut in (F.get(self.cuts, "_slice"), F.get(self.cuts, F.col("_slice") - 1)):
+            same_keys = (cut[key].eqNullSafe(F.col(key)) for key in self.keys)
+            at_cut |= reduce(and_, same_keys, F.lit(True))
         return (
-            self.rows.groupBy(*piece)
+            self.rows.filter(at_cut)
+            .groupBy(*piece)
             .agg(*map(F.expr, summaries))
             .selectExpr(
                 f"struct({', '.join(piece)}) AS _piece",
@@ -107,6 +126,27 @@ class OrderedGroups:
         )
 
 
+def count_below(ascending: Column, value: Column, most: int) -> Column:
+    """How many of at ``most`` sorted array items are below ``value``, by binary search."""
+    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(most.bit_length()))))
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(ascending, found + stride - 1) < value, found + stride).otherwise(found)
+
+    return F.aggregate(strides, F.lit(0), advance)
+
+
+def _sampled_cuts(stored: Measured, position: Column, slices: int) -> Column:
+    """A constant array of the positions that cut a sample into even slices."""
+    share = min(SAMPLES_PER_SLICE * slices / stored.rows, 1.0)
+    sample = stored.table.select(position.alias("position")).sample(share, seed=0)
+    picks = f"transform(sequence(1, {slices - 1}), i -> get(seen, int(i / {slices} * size(seen))))"
+    in_order = sample.selectExpr("sort_array(collect_list(position)) AS seen")
+    # As JSON, they become one literal in one call. Any rounding on the way only moves a cut.
+    [text] = in_order.selectExpr(f"to_json(array_compact({picks}))").first()
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(sample.schema[0].dataType)))
+
+
 def window_spec(keys: Sequence[str], order: Sequence[str]) -> str:
     """The SQL text that partitions a window by ``keys``, if any, and sorts it by ``order``."""
     partitioning = f"PARTITION BY {', '.join(keys)} " if keys else ""

@@ -8,7 +8,7 @@ from priceloom.operators.genres import by_distinct_genre
 from priceloom.operators.joins import fits_broadcast, join_lookup, salted_join
 from priceloom.operators.statistics import distribution, quantile
 from priceloom.operators.tables import aggregate
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize, materialize_measured
 
 # A price must pass a limit by more than this, so that rounding errors flag nothing.
 TOLERANCE = 1e-6
@@ -71,8 +71,8 @@ def clipped_means(games: DataFrame, deviations: float = 3.0) -> DataFrame:
     prices = materialize(counts.selectExpr("*", "ln(Price) AS x"))
 
     first = _clipping_step(prices, ["Genre"], deviations)
-    genres = materialize(first.selectExpr("*", "kept_games AS games_count", "0 AS rounds"))
-    few_genres = fits_broadcast(genres)
+    start = materialize_measured(first.selectExpr("*", "kept_games AS games_count", "0 AS rounds"))
+    genres, few_genres = start.table, fits_broadcast(start)
     while not (unsettled := genres.filter("NOT settled")).isEmpty():
         bounds = unsettled.selectExpr("Genre", "low", "high", "games_count", "rounds + 1 AS rounds")
         if few_genres:

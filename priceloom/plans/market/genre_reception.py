@@ -16,7 +16,7 @@ from priceloom.operators.ranking import top_per_group
 from priceloom.operators.statistics import distribution, exact_stats
 from priceloom.operators.tables import aggregate, with_summary
 from priceloom.plans.marts.segments import banded
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize, materialize_as_table, materialize_measured
 
 
 def market_positioning(games: DataFrame, min_games: int = MIN_GAMES_PER_GENRE) -> DataFrame:
@@ -58,13 +58,22 @@ def price_review_correlation(games: DataFrame, min_games: int = MIN_GAMES_PER_GE
     rated = games.filter(is_rated()).selectExpr(
         "xxhash64(Name) AS game", "Genres", "Price", "ReviewRatio"
     )
-    points = by_distinct_genre(materialize(rated)).drop("Genres")
+    points = by_distinct_genre(materialize_as_table(rated)).drop("Genres")
+    # Both measures are ranked in one pass, and share one lookup.
+    measures = ["Price", "ReviewRatio"]
+    values = points.unpivot("Genre", measures, "measure", "value")
+    ranks = materialize_measured(
+        distribution(values, ["Genre", "measure"], "value").selectExpr(
+            "Genre", "measure", "value", "ties", "below + (ties + 1) / 2 AS rank"
+        )
+    )
     ranked = points
-    for measure in ("Price", "ReviewRatio"):
-        ranks = distribution(points, ["Genre"], measure).selectExpr(
-            "Genre", measure, "ties", f"below + (ties + 1) / 2 AS {measure}Rank"
+    for measure in measures:
+        own = ranks.table.filter(F.col("measure") == measure).selectExpr(
+            "Genre", f"value AS {measure}", "ties", f"rank AS {measure}Rank"
         )
-        ranked = join_lookup(ranked, ranks, ["Genre", measure], matches="ties").drop("ties")
+        lookup = ranks._replace(table=own)
+        ranked = join_lookup(ranked, lookup, ["Genre", measure], matches="ties").drop("ties")
     return aggregate(
         ranked,
         ["Genre"],

@@ -9,7 +9,7 @@ from priceloom.operators.genres import by_distinct_genre
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.tables import aggregate
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_as_table
 
 
 def dated_paid_games(games: DataFrame) -> DataFrame:
@@ -21,66 +21,54 @@ def dated_paid_games(games: DataFrame) -> DataFrame:
 def launch_windows(games: DataFrame, days: int = 14) -> DataFrame:
     """Each paid game against its rivals: the others of its genre released within ``days`` days.
 
-    No pair of games is formed. Rivals are counted from totals per day, and the cheaper ones from
-    running totals over prices.
+    No pair of games is formed: rivals are counted from running totals over prices.
     """
     if days < 1:
         raise ValueError("A launch window reaches at least one day to either side")
-    releases = materialize(dated_paid_games(games).select("Name", "Genres", "release_day", "Price"))
-    tagged = by_distinct_genre(releases).selectExpr(
-        "* EXCEPT (Genres)",
-        "unix_date(release_day) AS day",
-        f"floor(unix_date(release_day) / {days}) AS tile",
+    releases = dated_paid_games(games).select("Name", "Genres", "release_day", "Price")
+    tagged = by_distinct_genre(materialize_as_table(releases)).selectExpr(
+        "* EXCEPT (Genres)", "unix_date(release_day) AS day"
     )
-    cells = materialize(aggregate(tagged, ["Genre", "tile", "day", "Price"], "count(*) AS n"))
-
-    nearby, cheaper = _totals_around_day(cells, days), _cheaper_by_tile(cells, days)
-    counted = join_lookup(tagged, nearby, ["Genre", "day"], matches="day_games")
-    compared = join_lookup(counted, cheaper, ["Genre", "tile", "Price"], matches="tile_games")
-    return compared.selectExpr(
+    cell = ["Genre", "day", "Price"]
+    windows = _windows(aggregate(tagged, cell, "count(*) AS n"), days)
+    return join_lookup(tagged, windows, cell, matches="own").selectExpr(
         "Name",
         "Genre",
         "release_day",
         "Price",
-        "rivals",
-        "try_divide(window_dollars - Price, rivals) AS rival_avg_price",
-        f"cheaper[pmod(day, {days})] AS cheaper_rivals",
+        "games - 1 AS rivals",
+        "try_divide(dollars - Price, games - 1) AS rival_avg_price",
+        "cheaper AS cheaper_rivals",
     )
 
 
-def _totals_around_day(cells: DataFrame, days: int) -> DataFrame:
-    """Per genre and day: the rivals of a game released then, and all prices in its window."""
-    daily = aggregate(cells, ["Genre", "day"], "sum(n) AS day_games", "sum(n * Price) AS dollars")
-    around = f"PARTITION BY Genre ORDER BY day RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING"
-    return daily.selectExpr(
-        "Genre",
-        "day",
-        "day_games",
-        f"sum(day_games) OVER ({around}) - 1 AS rivals",
-        f"sum(dollars) OVER ({around}) AS window_dollars",
-    )
-
+def _windows(cells: DataFrame, days: int) -> DataFrame:
+    """Per genre, day and price: its ``own`` games, and the games and dollars in its window.
 
-def _cheaper_by_tile(cells: DataFrame, days: int) -> DataFrame:
-    """Per genre, tile of ``days`` days and price: the cheaper rivals on each day of the tile.
-
-    The window of any day reaches no further than the two neighbouring tiles, so each count is
-    copied three times rather than once for every day of a window.
+    Days are grouped in tiles. The window of any day reaches no further than the two neighbouring
+    tiles, so each count is copied three times rather than once for every day of a window.
     """
-    reaching = cells.withColumnRenamed("tile", "home").selectExpr(
-        "*", "explode(sequence(home - 1, home + 1)) AS tile"
-    )
+    home = f"floor(day / {days})"
+    reaching = cells.selectExpr("*", f"explode(sequence({home} - 1, {home} + 1)) AS tile")
+    distances = {offset: f"abs(tile * {days} + {offset} - day)" for offset in range(days)}
     in_reach = aggregate(
         reaching,
         ["Genre", "tile", "Price"],
-        "sum(IF(home = tile, n, 0)) AS tile_games",
-        *(
-            f"sum(IF(abs(tile * {days} + {day} - day) <= {days}, n, 0)) AS near_{day}"
-            for day in range(days)
-        ),
+        *(f"sum(IF({gap} = 0, n, 0)) AS own_{offset}" for offset, gap in distances.items()),
+        *(f"sum(IF({gap} <= {days}, n, 0)) AS near_{offset}" for offset, gap in distances.items()),
+    )
+    by_price = OrderedGroups.of(in_reach, ["Genre", "tile"], ["Price"]).running(
+        sum_before={f"cheaper_{offset}": f"near_{offset}" for offset in distances},
+        total={
+            f"{name}_{offset}": f"near_{offset} * {weight}"
+            for name, weight in (("games", "1"), ("dollars", "Price"))
+            for offset in distances
+        },
     )
-    running = {f"cheaper_{day}": f"near_{day}" for day in range(days)}
-    by_price = OrderedGroups.of(in_reach, ["Genre", "tile"], ["Price"]).running(sum_before=running)
-    return by_price.filter("tile_games > 0").selectExpr(
-        "Genre", "tile", "Price", "tile_games", f"array({', '.join(running)}) AS cheaper"
+    figures = ("own", "cheaper", "games", "dollars")
+    per_day = ", ".join(f"{name}_{offset}" for offset in distances for name in ("day", *figures))
+    return (
+        by_price.selectExpr("*", *(f"int(tile * {days} + {n}) AS day_{n}" for n in distances))
+        .selectExpr("Genre", "Price", f"stack({days}, {per_day}) AS (day, {', '.join(figures)})")
+        .filter("own > 0")
     )

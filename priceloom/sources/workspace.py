@@ -3,13 +3,30 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from priceloom.errors import NoSharedFolderError
+from priceloom.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# For each open ``scratch_space``, the work folders that were made within it.
+_scratch_spaces: list[list[str]] = []
+
+
+class Measured(NamedTuple):
+    """A stored ``table``, with its number of ``rows`` and the ``size`` of its values in bytes."""
+
+    table: DataFrame
+    rows: int
+    size: int
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets a temporary one if unset."""
@@ -28,7 +45,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/priceloom/{purpose}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/priceloom/{purpose}-{uuid.uuid4().hex}"
+    if _scratch_spaces:
+        _scratch_spaces[-1].append(path)
+    return path
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at its end, the work folders that a block made. Store or collect results within."""
+    made: list[str] = []
+    _scratch_spaces.append(made)
+    try:
+        yield
+    finally:
+        _scratch_spaces.pop()
+        for folder in (Location(spark, path) for path in made):
+            folder.file_system.delete(folder.hadoop_path, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,3 +79,26 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     path = new_work_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(rows: DataFrame) -> Measured:
+    """Like :func:`materialize_as_table`, and measure the rows while they are written."""
+    size = " + ".join(_bytes_of(f"`{field.name}`", field.dataType) for field in rows.schema)
+    totals = F.expr("count(*) AS rows"), F.expr(f"coalesce(sum({size}), 0) AS size")
+    observation = Observation()
+    return Measured(materialize_as_table(rows.observe(observation, *totals)), **observation.get)
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about how much memory a value takes."""
+    match kind:
+        case StructType():
+            content = " + ".join(_bytes_of(f"{value}.`{f.name}`", f.dataType) for f in kind)
+        case ArrayType():
+            item = _bytes_of("item", kind.elementType)
+            content = f"aggregate({value}, 0L, (total, item) -> total + {item})"
+        case StringType() | BinaryType() | MapType():
+            content = f"octet_length(string({value}))"
+        case _:
+            return "8L"
+    return f"8L + coalesce({content}, 0)"

@@ -11,7 +11,7 @@ from priceloom.operators.tables import aggregate
 from priceloom.plans.history.feed import is_late, placeable
 from priceloom.schema import UPDATES_SCHEMA
 from priceloom.sources.batches import BatchedTable
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_measured
 from priceloom.streaming.job import StreamJob, cached
 from priceloom.streaming.repeats import drop_repeats
 
@@ -107,8 +107,8 @@ class PriceDropAlerts(StreamJob):
         super().__init__(spark, output_dir)
         self.table = BatchedTable(spark, f"{output_dir}/price_drop_alerts", _amend_alerts)
         paid = catalogue.filter(is_paid()).selectExpr("app_id", "Name", "Price AS catalog_price")
-        self._catalogue = materialize(paid)
-        self._small_catalogue = fits_broadcast(self._catalogue)
+        stored = materialize_measured(paid)
+        self._catalogue, self._small_catalogue = stored.table, fits_broadcast(stored)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_repeats(price_readings(arrivals).drop("received_at"), ["update_id"])

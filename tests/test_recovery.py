@@ -11,7 +11,9 @@ from priceloom.plans.history.queries import discount_episodes
 from priceloom.sources.workspace import (
     CHECKPOINT_SETTING,
     materialize,
+    materialize_measured,
     new_work_folder,
+    scratch_space,
     shared_folder,
 )
 from tests.helpers import assert_matches_definition, file_times
@@ -26,6 +28,18 @@ def test_lineage_is_cut_by_files_in_the_checkpoint_folder(spark):
     assert file_times(written) and kept.count() == 10
 
 
+def test_a_scratch_space_removes_only_what_was_made_within_it(spark):
+    def stored_files():
+        stored = materialize_measured(spark.range(10).selectExpr("array(struct('ab', id))"))
+        assert (stored.rows, stored.size) == (10, 340)
+        return [Path(urlparse(file).path) for file in stored.table.inputFiles()]
+
+    earlier = stored_files()
+    with scratch_space(spark):
+        own = stored_files()
+    assert all(map(Path.exists, earlier)) and own and not any(map(Path.exists, own))
+
+
 def cluster_session(settings, folders_set):
     """A stand-in for a session on a cluster, which cannot be started here."""
     context = SimpleNamespace(
