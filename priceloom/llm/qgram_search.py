@@ -11,8 +11,6 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 from priceloom.llm.arrays import eight_bytes, offsets_of, ranges
 
@@ -42,11 +40,10 @@ class Occurrences(NamedTuple):
 
 def folding_table() -> np.ndarray:
     """For every code point, its lower case if it is a letter or digit, and else a space."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    points[0xD800:0xE000] = _SPACE
-    characters = pa.array(points.view("<U1"))
-    folded = pc.if_else(pc.utf8_is_alnum(characters), pc.utf8_lower(characters), " ")
-    return np.frombuffer("".join(folded.to_pylist()).encode("utf-32-le"), "<u4")
+    table = np.full(sys.maxunicode + 1, _SPACE, np.uint32)
+    letters = list(filter(str.isalnum, map(chr, range(len(table)))))
+    table[list(map(ord, letters))] = [ord(letter.lower()[0]) for letter in letters]
+    return table
 
 
 def fold(texts: Sequence[str], table: np.ndarray) -> Folded:

@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceloom.operators.running import count_below
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 
@@ -55,10 +56,10 @@ def shuffle_into_shards(
     exchanged = (
         dealt.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY draw) AS rank")
         .join(F.broadcast(_cut_table(rows.sparkSession, matrix)), "block")
-        .selectExpr(
+        .select(
             "payload",
-            f"{_cuts_below('rank', shards)} AS shard",
-            f"xxhash64('slot', {seed}L, block, rank) AS redraw",
+            count_below(F.col("cuts"), F.col("rank"), shards).alias("shard"),
+            F.xxhash64(F.lit("slot"), F.lit(seed), "block", "rank").alias("redraw"),
             "block",
             "rank",
         )
@@ -117,10 +118,3 @@ def _cut_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """Each ``block`` with its ``cuts``: the last rank that goes to each shard."""
     cuts = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<long>>")
     return spark.range(1).select(F.posexplode(cuts).alias("block", "cuts"))
-
-
-def _cuts_below(rank: str, shards: int) -> str:
-    """How many ``cuts`` are below ``rank``, by binary search."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(shards.bit_length())))
-    step = f"IF(get(cuts, found + stride - 1) < {rank}, found + stride, found)"
-    return f"aggregate(array({strides}), 0, (found, stride) -> {step})"
