@@ -51,7 +51,11 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag for each line; 0 for furniture and navigation."""
-    ratios = np.array([len(line.text) / max(line.tags, 1) * _is_text(line) for line in lines])
+    # A form or a box that wraps the whole page, other furniture included, is no furniture itself.
+    depths = {line.block.furniture for line in lines}
+    wrappers = min(depths) if len(depths) > 1 else 0
+    is_text = [line.block.furniture <= wrappers and not _is_navigation(line) for line in lines]
+    ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines]) * is_text
     in_article = np.array([line.block.article is not None for line in lines], bool)
     if ratios[in_article].any():
         ratios[~in_article] *= OUTSIDE_ARTICLE
@@ -74,12 +78,9 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1] if len(between) else ordered[0]
 
 
-def _is_text(line: Line) -> bool:
-    is_running = line.block.tag in HEADINGS or line.block.tag == "p"
-    is_navigation = line.linked > MAX_LINK_SHARE * len(line.text)
-    return not line.block.is_furniture and not (
-        is_navigation and not (is_running and line.block.article)
-    )
+def _is_navigation(line: Line) -> bool:
+    is_running_text = line.block.article and (line.block.tag in HEADINGS or line.block.tag == "p")
+    return line.linked > MAX_LINK_SHARE * len(line.text) and not is_running_text
 
 
 def _content_regions(lines: list[Line], dense_ratios: np.ndarray) -> np.ndarray:

@@ -40,7 +40,10 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An open element, with what it inherits. It holds the lines from ``first`` up to ``end``."""
+    """An element with what it inherits. It holds the lines from ``first`` up to ``end``.
+
+    ``furniture`` counts the menus, forms, notices and the like that it lies in.
+    """
 
     tag: str
     parent: Element | None = None
@@ -51,7 +54,7 @@ class Element:
     container: Element | None = None
     article: Element | None = None
     is_invisible: bool = False
-    is_furniture: bool = False
+    furniture: int = 0
     is_link: bool = False
 
 
@@ -146,16 +149,18 @@ def _child(parent: Element, tag: str, attributes: dict[str, str | None], first:
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
     is_block = tag in _BLOCKS
-    # The header of an article holds its title.
-    is_furniture = is_marked or tag in _FURNITURE and not (tag == "header" and parent.article)
+    # Within an article, a header holds its title, and further articles are readers' comments.
+    is_furniture = (tag in _FURNITURE) != bool(parent.article and tag in ("header", "article"))
+    # A table cell with blocks in it lays out the page.
+    around = parent.block if is_block and parent.block.tag == "td" else parent.container
 
     child = Element(tag, parent, attributes.get("class") or "", first)
     child.block = child if is_block else parent.block
-    child.container = child if is_block and tag not in PROSE else parent.container
+    child.container = child if is_block and tag not in PROSE else around
     child.article = parent.article or (child if tag == "article" else None)
     child.is_invisible = (
         parent.is_invisible or is_hidden or tag in _INVISIBLE or (is_marked and not is_block)
     )
-    child.is_furniture = is_furniture or (parent.is_furniture and tag != "main")
+    child.furniture = 0 if tag == "main" else parent.furniture + (is_marked or is_furniture)
     child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     return child
