@@ -55,7 +55,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
             "valid_from",
             "least(next_from, entry.expires_at) AS valid_to",
         )
-        .filter("coalesce(valid_from < valid_to, true)")
+        .filter("action != 'remove' AND coalesce(valid_from < valid_to, true)")
     )
 
 
