@@ -1,6 +1,7 @@
 """Quality scores from the votes of the nearest labelled documents in a latent semantic space."""
 
 from dataclasses import dataclass
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -57,10 +58,10 @@ def fit_neighbours(
     """
     known = labels.filter("quality IN (0, 1)").selectExpr("doc_id", "double(quality) AS label")
     weights, marks = labelled_sample(docs, known, max_examples)
-    rarity = 1 + np.log((len(weights) + 1) / (np.count_nonzero(weights, axis=0) + 1))
-    projection = rarity[:, None] * _leading_directions(weights * np.float32(rarity), dimensions)
-    examples = _unit_rows(np.float64(weights @ np.float32(projection)))
-    return NeighbourModel(projection, examples, marks, neighbours)
+    focus = _entropy_weights(weights)
+    projection = focus[:, None] * _leading_directions(weights * focus, dimensions)
+    examples = _unit_rows(np.float64(weights @ projection))
+    return NeighbourModel(np.float64(projection), examples, marks, neighbours)
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
@@ -79,6 +80,14 @@ def score_quality(docs: DataFrame, model: NeighbourModel) -> DataFrame:
     return docs.withColumn("score", per_text(score, "text", "double"))
 
 
+def _entropy_weights(weights: np.ndarray) -> np.ndarray:
+    """Near 0 for a term that is spread evenly over the examples, and 1 for one in a single one."""
+    shares = np.square(weights)
+    shares /= np.maximum(shares.sum(axis=0), 1e-30)
+    entropies = -np.einsum("dt,dt->t", shares, np.log(shares + 1e-30))
+    return 1 - entropies / log(len(weights) + 2)
+
+
 def _leading_directions(matrix: np.ndarray, count: int) -> np.ndarray:
     """The first right singular vectors, by randomised subspace iteration (Halko et al., 2011)."""
     basis = np.random.default_rng(0).standard_normal((TERMS, count + 10), np.float32)
