@@ -26,16 +26,18 @@ MATCHES_TYPE = "array<struct<item_id: long, start: long, end: long, edits: long>
 class MatchSettings:
     """A document is contaminated if it holds a ``window`` of an item within the ``error_rate``.
 
-    Lengths count characters after folding case and punctuation. An item shorter than a window is
-    one window; below ``min_length`` it would match by chance and is not searched. Executors hold
-    ``windows_per_block`` windows at a time, and every block is one pass over the documents.
+    Lengths count characters after folding case and punctuation. A window starts at every
+    ``stride``, so by default any 80 quoted characters, some 13 words, are found. An item shorter
+    than a window is one window; below ``min_length`` it would match by chance and is not searched.
+    Executors hold ``windows_per_block`` windows at a time, each block for one pass over the texts.
     """
 
-    window: int = 80
+    window: int = 64
+    stride: int = 16
     error_rate: float = 0.075
     q: int = 10
     min_length: int = 30
-    windows_per_block: int = 50_000
+    windows_per_block: int = 100_000
 
     def __post_init__(self) -> None:
         lengths = range(self.min_length, self.window + 1)
@@ -118,7 +120,7 @@ class _Block:
 
 
 def _blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[_Block]:
-    """Stream the benchmark into blocks of bounded size. Windows overlap by half their length."""
+    """Stream the benchmark into blocks of bounded size."""
     table, windows = folding_table(), []
     items = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(text) AS text")
     for item_id, text in items.filter("text IS NOT NULL").toLocalIterator():
@@ -126,7 +128,7 @@ def _blocks(benchmark: DataFrame, settings: MatchSettings) -> Iterator[_Block]:
         if len(characters) < settings.min_length:
             continue
         last = max(len(characters) - settings.window, 0)
-        for start in [*range(0, last, settings.window // 2), last]:
+        for start in [*range(0, last, settings.stride), last]:
             windows.append((item_id, characters[start : start + settings.window]))
             if len(windows) == settings.windows_per_block:
                 yield _Block(windows, table, settings)
