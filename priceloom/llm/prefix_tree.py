@@ -35,7 +35,9 @@ class Tile:
 
     def __init__(self, rows: pa.Table, threshold: Fraction) -> None:
         elements = rows["elements"].combine_chunks()
-        frequency, name, weight = (field.to_numpy() for field in elements.flatten().flatten())
+        frequency, name, weight = (
+            elements.flatten().field(part).to_numpy() for part in ("frequency", "element", "weight")
+        )
         self.threshold = threshold
         self.doc_ids, self.sizes = rows["doc_id"].to_numpy(), rows["size"].to_numpy()
         self.lengths = elements.value_lengths().to_numpy()
