@@ -21,3 +21,9 @@ def is_known_genre(token: Column) -> Column:
 def known_genres(genres: Column) -> Column:
     """A game's different known genres, in the order in which they are first listed."""
     return F.filter(F.array_distinct(genre_tokens(genres)), is_known_genre)
+
+
+def genres_or_unknown(genres: Column) -> Column:
+    """:func:`known_genres`, or just ``Unknown`` for a game without any."""
+    unknown = F.array(F.lit(UNKNOWN))
+    return F.coalesce(F.nullif(known_genres(genres), F.slice(unknown, 1, 0)), unknown)

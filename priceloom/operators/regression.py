@@ -7,15 +7,19 @@ sum of squared residuals plus the sum of squared coefficients, that of the inter
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
+from priceloom.session import shuffle_partitions
 from priceloom.sources.workspace import materialize, materialize_as_table
 
 INTERCEPT = "intercept"
 
 # Up to this many terms, the normal equations are fetched and solved directly.
-MAX_DIRECT_TERMS = 1000
+MAX_DIRECT_TERMS = 2500
+# The terms of a group are multiplied with each other in tiles of about this many.
+TERMS_PER_TILE = 256
 # The iterative solver stops once the residual has shrunk by this factor.
 TOLERANCE = 1e-11
 
@@ -68,19 +72,16 @@ def predict(rows: DataFrame, key: str, coefficients: DataFrame, group: str) -> D
 def _sums_of_products(rows: DataFrame, group: str | None) -> DataFrame:
     """The penalised normal equations: a ``product`` for each ``term`` and ``other`` term."""
     entries = f"map_entries(map_concat(terms, map('{INTERCEPT}', 1D, '{_TARGET}', target)))"
-    vectors = rows.selectExpr(f"{entries} AS entries", "1D AS weight")
+    vectors = rows.selectExpr(
+        f"{entries} AS entries", "entries AS others", "true AS is_square", "1D AS weight"
+    )
     if group:
         values = rows.selectExpr(group, f"inline({entries})")
-        corrections = aggregate(
-            aggregate(values, [group, "key"], "sum(value) AS value"),
-            [group],
-            "collect_list(struct(key, value)) AS entries",
-            f"-1 / (max(value) FILTER (WHERE key = '{INTERCEPT}') + 1) AS weight",
-        )
-        vectors = vectors.unionByName(corrections.drop(group))
+        sums = aggregate(values, [group, "key"], "sum(value) AS value")
+        vectors = vectors.unionByName(_group_corrections(sums, group))
 
     firsts = vectors.selectExpr("*", "posexplode(entries) AS (i, a)")
-    pairs = firsts.selectExpr("*", "posexplode(entries) AS (j, b)").filter("i <= j")
+    pairs = firsts.selectExpr("*", "posexplode(others) AS (j, b)").filter("i <= j OR NOT is_square")
     triangle = aggregate(
         pairs.selectExpr("a.key AS term", "b.key AS other", "a.value * b.value AS value", "weight"),
         ["term", "other"],
@@ -96,13 +97,35 @@ def _sums_of_products(rows: DataFrame, group: str | None) -> DataFrame:
     )
 
 
+def _group_corrections(sums: DataFrame, group: str) -> DataFrame:
+    """Each group's summed terms as pairs of tiles, so that no task multiplies them all."""
+    whole = aggregate(
+        sums,
+        [group],
+        "sort_array(collect_list(struct(key, value))) AS terms",
+        f"-1 / (max(value) FILTER (WHERE key = '{INTERCEPT}') + 1) AS weight",
+    )
+    first, second = (f"slice(terms, {n} * {TERMS_PER_TILE} + 1, {TERMS_PER_TILE})" for n in "ij")
+    return (
+        whole.selectExpr("*", f"explode(sequence(0, int((size(terms) - 1) / {TERMS_PER_TILE}))) j")
+        .selectExpr("*", "explode(sequence(0, j)) AS i")
+        .selectExpr(group, "i", "j", f"{first} AS entries", f"{second} AS others", "weight")
+        .repartition(shuffle_partitions(sums.sparkSession), group, "i", "j")
+        .selectExpr("entries", "others", "i = j AS is_square", "weight")
+    )
+
+
 def _solve_directly(products: DataFrame, counts: dict[str, int]) -> DataFrame:
     names = [*counts, _TARGET]
-    wanted = products.filter(products.term.isin(names) & products.other.isin(names))
-    place = {name: index for index, name in enumerate(names)}
+    places = products.sparkSession.createDataFrame(pa.table([names, range(len(names))], ["a", "b"]))
+    cells = (
+        products.join(F.broadcast(places.toDF("term", "row")), "term")
+        .join(F.broadcast(places.toDF("other", "column")), "other")
+        .selectExpr(f"int(row * {len(names)} + column) AS cell", "product")
+        .toArrow()
+    )
     matrix = np.zeros((len(names), len(names)))
-    for term, other, product, _ in wanted.collect():
-        matrix[place[term], place[other]] = product
+    matrix.flat[cells["cell"].to_numpy()] = cells["product"].to_numpy()
     solution = {
         "term": pa.array(counts, pa.string()),
         "games_count": pa.array(counts.values(), pa.int64()),

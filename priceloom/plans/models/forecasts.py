@@ -1,7 +1,5 @@
 """A year's paid releases and their median price, month by month, from trend and season."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,7 @@ from priceloom.sources.workspace import materialize
 
 # What a year's evidence on the trend is worth one year later.
 YEARLY_DECAY = 0.8
-# No trend is taken to more than double or halve a figure in a year.
-MAX_GROWTH = math.log(2)
-# A month's seasonal effects start from none, as if seen on this many games.
+# The trends and a month's seasonal effects start from none, as if seen on this many games.
 PRIOR_GAMES = 5
 
 
@@ -43,10 +39,9 @@ def forecast_year(games: DataFrame, year: int) -> DataFrame:
             f"{_line('log_games')} AS games",
             f"{_line('log_price')} AS price",
             "sum(games) AS all_games",
-            "max(x) + 1 AS next_x",
         )
     )
-    distance = "log_price - trend.price.level - trend.price.slope * (x - trend.next_x)"
+    distance = "log_price - trend.price.level - trend.price.slope * x"
     seasons = aggregate(
         with_summary(history, "trend", trends),
         ["ReleaseMonth"],
@@ -68,11 +63,9 @@ def forecast_year(games: DataFrame, year: int) -> DataFrame:
 
 
 def _line(y: str) -> str:
-    """The weighted least-squares line of ``y``: its ``slope``, and its ``level`` a year on."""
-    mean_x, mean_y, mean_xy, mean_xx = (
-        f"(sum(weight * {value}) / sum(weight))" for value in ("x", y, f"x * {y}", "x * x")
-    )
-    fitted = f"try_divide({mean_xy} - {mean_x} * {mean_y}, {mean_xx} - {mean_x} * {mean_x})"
-    known = f"IF(count(*) > 1, coalesce({fitted}, 0), 0)"
-    slope = f"least(greatest({known}, -{MAX_GROWTH}D), {MAX_GROWTH}D)"
-    return f"struct({slope} AS slope, {mean_y} + {slope} * (max(x) + 1 - {mean_x}) AS level)"
+    """The ridge line of ``y``: its ``slope``, and its ``level`` in the forecast year, at x = 0."""
+    mean_x, mean_y = (f"(sum(weight * {value}) / sum(weight))" for value in ("x", y))
+    covariation = f"(sum(weight * x * {y}) - sum(weight * x) * {mean_y})"
+    variation = f"(sum(weight * x * x) - sum(weight * x) * {mean_x})"
+    slope = f"({covariation} / ({variation} + {PRIOR_GAMES}))"
+    return f"struct({slope} AS slope, {mean_y} - {slope} * {mean_x} AS level)"

@@ -1,7 +1,9 @@
 """A genre for every game, from the words of its blurb, its publisher and its price band.
 
-This is naive Bayes with one yes-or-no question per genre, since a game may carry several. The
-model is a table of clues and the genres that they speak for, so it can be of any size.
+This is naive Bayes, in which a game may carry several genres. The model is a table with a sparse
+vector of evidence for each clue, so it can be of any size. A clue speaks equally against all genres
+that it was never seen with, so evidence is counted from that level, and none is lost by leaving
+those out.
 """
 
 from pyspark.sql import DataFrame
@@ -10,15 +12,12 @@ from pyspark.sql import functions as F
 from priceloom.functions.genres import known_genres
 from priceloom.functions.prices import price_band
 from priceloom.operators.joins import join_lookup
-from priceloom.operators.ranking import top_per_group
 from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import split_name
 from priceloom.sources.workspace import materialize
 
 # A clue's genre shares start from those of the market, as if seen on this many games.
 PRIOR_GAMES = 5
-# The model remembers the genres that each clue speaks for most strongly.
-GENRES_PER_CLUE = 3
 
 # Every game has this clue, and this genre, so one table of counts also holds all the totals.
 _ANY = "''"
@@ -46,16 +45,16 @@ def predict_genres(games: DataFrame) -> DataFrame:
     model = _evidence(rows.filter("split_name = 'train'"))
     # Single precision hides the order of summation, so that ties fall the same way in every run.
     scores = aggregate(
-        join_lookup(clues, model, ["clue"], "left"),
+        join_lookup(clues, model, ["clue"], "left").selectExpr("*", "inline_outer(vector)"),
         ["Name", "split_name", "genre"],
-        "float(max(prior) + sum(evidence)) AS log_odds",
+        "float(max(prior) + sum(evidence)) AS log_share",
     )
-    best = "max(struct(log_odds, genre)).genre AS predicted_genre"
+    best = "max(struct(log_share, genre)).genre AS predicted_genre"
     return aggregate(scores, ["Name", "split_name"], best)
 
 
 def _evidence(training: DataFrame) -> DataFrame:
-    """Per ``clue`` and ``genre``: the genre's ``prior`` log odds, and what the clue adds to it."""
+    """Per ``clue``, a ``vector`` of genres, their ``prior`` log share and what the clue adds."""
     sightings = training.selectExpr("known", "explode(clues) AS clue").selectExpr(
         "clue", f"explode(array_append(known, {_ANY})) AS genre"
     )
@@ -65,14 +64,13 @@ def _evidence(training: DataFrame) -> DataFrame:
         .filter(f"genre != {_ANY}")
     )
     market = counts.filter(f"clue = {_ANY}").selectExpr("genre", "together / (seen + 1) AS usual")
-    shares = join_lookup(counts, market, ["genre"]).selectExpr(
-        "*",
-        f"(together + {PRIOR_GAMES} * usual) / (seen + {PRIOR_GAMES}) AS share",
-        "ln(usual / (1 - usual)) AS prior",
+    weighed = join_lookup(counts.filter(f"clue != {_ANY}"), market, ["genre"]).selectExpr(
+        "clue", "genre", "usual", f"log1p(together / ({PRIOR_GAMES} * usual)) AS evidence"
     )
-    weighed = shares.selectExpr(
-        "*", f"IF(clue = {_ANY}, 0, ln(share / (1 - share)) - prior) AS evidence"
+    # Evidence is never negative, so of the genres without any only the commonest can win.
+    commonest = market.orderBy(F.desc("usual"), F.desc("genre")).limit(1)
+    return aggregate(
+        weighed.unionByName(commonest.selectExpr(f"{_ANY} AS clue", "*", "0D AS evidence")),
+        ["clue"],
+        "collect_list(struct(genre, ln(usual) AS prior, evidence)) AS vector",
     )
-    strongest_first = [F.expr("share * evidence").desc(), F.desc("share"), "genre"]
-    kept = top_per_group(weighed, ["clue"], strongest_first, GENRES_PER_CLUE, "place")
-    return kept.select("clue", "genre", "prior", "evidence")

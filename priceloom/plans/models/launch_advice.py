@@ -1,73 +1,119 @@
 """The price and release season that would have earned a game the most.
 
-Sales are not published, so new reviews stand in for them. Demand is taken to be a straight line
-around a game's price: cutting the price by a share ``d`` sells ``sensitivity * d`` more. Revenue
-then peaks at ``(1 + sensitivity) / (2 * sensitivity)`` times the price. These are associations in
-observed data, not the results of an experiment.
+A game is compared with those that share a genre and an order of magnitude of owners with it. Their
+median price anchors the advice, and their answer to discounts moves it up or down.
+
+New reviews stand in for sales. Demand is taken to be a straight line that never rises with the
+price: a cut by a share ``d`` sells ``sensitivity * d`` more. These are associations in observed
+data, not the results of an experiment.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.audience import owner_midpoint, parse_owner_range
-from priceloom.functions.genres import known_genres
+from priceloom.functions.dates import SEASONS
+from priceloom.functions.genres import genres_or_unknown
 from priceloom.functions.predicates import is_paid
-from priceloom.functions.text import UNKNOWN
 from priceloom.operators.joins import join_lookup, join_metrics
+from priceloom.operators.statistics import exact_stats
 from priceloom.operators.tables import aggregate, with_summary
 from priceloom.plans.history.discounts import review_intervals
-from priceloom.sources.workspace import materialize
-
-# Sales show how buyers answer lower prices only, so advice stays close above the current price.
-LOWEST_FACTOR = 0.5
-HIGHEST_FACTOR = 1.25
+from priceloom.plans.models.features import split_name
+from priceloom.sources.workspace import materialize_as_table
 
-# A genre's sensitivity starts from the market's as if measured on this many listings, and the
-# effect of a season from none as if seen on this many games.
+# A segment's figures start from its genre's, and those from the market's, as if measured on so
+# many listings. The effect of a season starts from none as if seen on so many games.
 PRIOR_LISTINGS = 20
 PRIOR_GAMES = 200
+# A line fits demand only near the prices seen, so a move by a share d is charged this times d^2.
+CAUTION = 2.0
+# The say of a game's own price, if it is near the anchor. It fades with the squared log distance,
+# so that a misread price counts for almost nothing.
+OWN_PRICE_WEIGHT = 0.7
+
+# The genre and tier under which a game also counts for the whole market, and for a whole genre.
+_ANY_GENRE, _ANY_TIER = "''", -9
+_SEGMENT = ["Genre", "tier"]
 
 
 def recommend(games: DataFrame, updates: DataFrame) -> DataFrame:
     """Advice for every paid game. ``games`` also has the ``app_id`` that ties it to ``updates``.
 
-    Evidence is pooled by a game's first known genre. ``revenue_factor`` is the expected revenue
-    under the advice, relative to the game's own; ``expected_revenue`` is null without owners.
+    ``revenue_factor`` compares the advice with launching at the ``reference_price`` in the game's
+    own season; ``expected_revenue`` is null without owners. Nothing is learned from the ``test``
+    games. Where a game had sales, ``observed_lift`` and ``predicted_lift`` tell by what share they
+    sped up its reviews, which :func:`score_advice` compares.
     """
-    described = games.filter(is_paid()).withColumns(
-        {
-            "Genre": F.coalesce(F.get(known_genres(F.col("Genres")), 0), F.lit(UNKNOWN)),
-            "owners": parse_owner_range(F.col("EstimatedOwners")),
-        }
+    paid = materialize_as_table(_described(games, updates))
+    tagged = paid.selectExpr("*", "explode(genres) AS Genre").drop("genres")
+    training = paid.filter("split_name = 'train'")
+    segments, market = _segments(training)
+    model = join_metrics(segments, ["Genre"], _season_effects(training))
+    pooled = aggregate(
+        join_lookup(tagged, model, ["Genre"], "left", matches="games"),
+        [column for column in tagged.columns if column != "Genre"],
+        "avg(coalesce(tiers[tier], whole).log_price) AS log_price",
+        "avg(coalesce(tiers[tier], whole).sensitivity) AS measured",
+        *(f"avg(coalesce({season}, 0)) AS {season}" for season in SEASONS),
+    )
+    seasons = ", ".join(
+        f"struct({season} AS effect, ReleaseSeason <=> '{season}' AS is_own, '{season}' AS name)"
+        for season in SEASONS
+    )
+    anchored = with_summary(pooled, "market", market).selectExpr(
+        "*",
+        "coalesce(exp(log_price), exp(market.log_price), Price) AS anchor",
+        "greatest(coalesce(measured, market.sensitivity, 1), 0) AS sensitivity",
+        f"array({seasons}) AS seasons",
     )
-    columns = ("Name", "app_id", "Genre", "Price", "ReleaseYear", "ReleaseSeason")
-    paid = materialize(described.select(*columns, owner_midpoint(F.col("owners")).alias("owners")))
-
-    sizes = aggregate(paid, ["Genre"], "count(*) AS games")
-    genres = join_metrics(_sensitivities(sizes, paid, updates), ["Genre"], _season_effects(paid))
-    peak = "IF(sensitivity > 0, (1 + sensitivity) / (2 * sensitivity), double('inf'))"
-    factor = f"least(greatest({peak}, {LOWEST_FACTOR}), {HIGHEST_FACTOR})"
-    advised = join_lookup(paid, genres, ["Genre"], matches="games").selectExpr(
+    distance = "(ln(Price) - ln(anchor))"
+    advised = anchored.selectExpr(
         "*",
-        f"greatest(round(Price * {factor}, 2), 0.01D) AS recommended_price",
-        f"{factor} * (1 + sensitivity * (1 - {factor})) AS from_price",
-        "exp(coalesce(best.effect - try_element_at(effects, ReleaseSeason), 0)) AS from_season",
+        f"anchor * exp({OWN_PRICE_WEIGHT}D * {distance} / (1 + power({distance}, 2))) AS reference",
+        f"1 + (1 - sensitivity) / (2 * (sensitivity + {CAUTION}D)) AS factor",
+        "array_max(seasons).effect - get(filter(seasons, s -> s.is_own), 0).effect AS season_gain",
     )
+    gain = "factor * (1 + sensitivity * (1 - factor)) * exp(coalesce(season_gain, 0))"
     return advised.selectExpr(
         "Name",
-        "Genre",
+        "split_name",
         "Price",
         "ReleaseSeason",
+        "reference AS reference_price",
         "sensitivity AS price_sensitivity",
-        "recommended_price",
-        "coalesce(best.ReleaseSeason, ReleaseSeason) AS recommended_season",
-        "from_price * from_season AS revenue_factor",
-        "from_price * from_season * Price * owners AS expected_revenue",
+        "greatest(round(reference * factor, 2), 0.01D) AS recommended_price",
+        "array_max(seasons).name AS recommended_season",
+        f"{gain} AS revenue_factor",
+        f"{gain} * reference * owners AS expected_revenue",
+        "observed_lift",
+        "sensitivity * depth AS predicted_lift",
     )
 
 
-def _sensitivities(genres: DataFrame, games: DataFrame, updates: DataFrame) -> DataFrame:
-    """Add each genre's ``sensitivity``. Without any sale to learn from, it is 1: keep the price."""
+def score_advice(advice: DataFrame) -> DataFrame:
+    """One row on the held-out listings: the error of the predicted lift, and of predicting none."""
+    return advice.filter("split_name = 'test' AND observed_lift IS NOT NULL").selectExpr(
+        "count(*) AS listings",
+        "avg(abs(observed_lift - predicted_lift)) AS error",
+        "avg(abs(observed_lift)) AS baseline_error",
+    )
+
+
+def _described(games: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each paid game with its genres, its ``tier`` of owners and its answer to discounts."""
+    paid = games.filter(is_paid()).withColumn("range", parse_owner_range(F.col("EstimatedOwners")))
+    described = paid.select(
+        *("Name", "app_id", "Price", "ReleaseYear", "ReleaseSeason"),
+        F.expr(split_name("true")),
+        genres_or_unknown(F.col("Genres")).alias("genres"),
+        owner_midpoint(F.col("range")).alias("owners"),
+    ).selectExpr("*", "coalesce(int(log10(owners)), -1) AS tier")
+    return join_lookup(described, _responses(updates), ["app_id"], "left").drop("app_id")
+
+
+def _responses(updates: DataFrame) -> DataFrame:
+    """Per listing: the ``extra`` reviews during its sales, and the price ``given_up`` for them."""
     listings = aggregate(
         review_intervals(updates),
         ["app_id"],
@@ -79,41 +125,74 @@ def _sensitivities(genres: DataFrame, games: DataFrame, updates: DataFrame) -> D
     ).filter("sale_time > 0 AND usual_time > 0 AND sale_gain + usual_gain > 0")
     # Each listing is compared with itself only, and the root keeps a hit from deciding alone.
     scale = "((sale_time + usual_time) * sqrt(sale_gain + usual_gain))"
-    responses = materialize(
-        listings.selectExpr(
-            "app_id",
-            f"(sale_gain * usual_time - usual_gain * sale_time) / {scale} AS extra",
-            f"usual_gain * depth_time / {scale} AS given_up",
+    return listings.selectExpr(
+        "app_id",
+        f"(sale_gain * usual_time - usual_gain * sale_time) / {scale} AS extra",
+        f"usual_gain * depth_time / {scale} AS given_up",
+        "depth_time / sale_time AS depth",
+        "try_divide(sale_gain * usual_time, usual_gain * sale_time) - 1 AS observed_lift",
+    )
+
+
+def _segments(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The log price and sensitivity of each genre as a ``whole`` and by ``tiers``; the market's."""
+    levels = training.selectExpr(
+        "*", f"explode(array_append(genres, {_ANY_GENRE})) AS Genre"
+    ).selectExpr(
+        *("Genre", "Price", "extra", "given_up", "int(extra IS NOT NULL) AS listings"),
+        f"explode(array(tier, {_ANY_TIER})) AS tier",
+    )
+    sums = dict.fromkeys(["extra", "given_up", "listings"], "sum")
+    measured = materialize_as_table(
+        exact_stats(levels, _SEGMENT, "price", "Price", sums).selectExpr(
+            *_SEGMENT,
+            "games_count",
+            "listings",
+            "ln(median_price) AS log_price",
+            "try_divide(extra, given_up) AS sensitivity",
         )
     )
-    pooled = "try_divide(sum(extra), sum(given_up)) AS measured"
-    listed = aggregate(games, ["app_id"], "min(Genre) AS Genre").join(responses, "app_id")
-    by_genre = aggregate(listed, ["Genre"], pooled, "count(*) AS n")
-    measured = join_metrics(genres, ["Genre"], by_genre)
-    usual = "coalesce(market.measured, 1)"
-    return with_summary(measured, "market", responses.selectExpr(pooled)).selectExpr(
-        *genres.columns,
-        f"{usual} + coalesce((measured - {usual}) * n / (n + {PRIOR_LISTINGS}), 0) AS sensitivity",
+    # Without any sale to learn from, the sensitivity is 1, at which no move pays.
+    market = measured.filter(f"Genre = {_ANY_GENRE} AND tier = {_ANY_TIER}").selectExpr(
+        "log_price", "coalesce(sensitivity, 1) AS sensitivity"
     )
+    genre = f"max(IF(tier = {_ANY_TIER}, {_shrunk('market')}, NULL)) OVER (PARTITION BY Genre)"
+    genres = aggregate(
+        with_summary(measured, "market", market).selectExpr("*", f"{genre} AS whole"),
+        ["Genre"],
+        "max(games_count) AS games",
+        "max(whole) AS whole",
+        f"map_from_entries(collect_list(struct(tier, {_shrunk('whole')}))) AS tiers",
+    )
+    return genres, market
 
 
-def _season_effects(games: DataFrame) -> DataFrame:
+def _shrunk(prior: str) -> str:
+    """A row's figures, drawn toward those of the struct ``prior`` where it has seen little."""
+    fields = (
+        f"{prior}.{name} + coalesce(({name} - {prior}.{name}) * {n} / ({n} + {PRIOR_LISTINGS}), 0)"
+        f" AS {name}"
+        for name, n in (("log_price", "games_count"), ("sensitivity", "listings"))
+    )
+    return f"struct({', '.join(fields)})"
+
+
+def _season_effects(training: DataFrame) -> DataFrame:
     """Per genre: how far each season's log owners lie above those of the same year's releases."""
+    dated = training.dropna(subset=["ReleaseSeason", "owners"])
     cells = aggregate(
-        games.dropna(subset=["ReleaseSeason", "owners"]),
+        dated.withColumn("Genre", F.explode("genres")),
         ["Genre", "ReleaseYear", "ReleaseSeason"],
         "count(*) AS n",
         "sum(ln(owners)) AS logs",
     )
     in_year = "OVER (PARTITION BY Genre, ReleaseYear)"
-    seasons = aggregate(
-        cells.selectExpr("*", f"logs - n * sum(logs) {in_year} / sum(n) {in_year} AS surplus"),
-        ["Genre", "ReleaseSeason"],
-        f"sum(surplus) / (sum(n) + {PRIOR_GAMES}) AS effect",
-    )
+    own = {season: f"FILTER (WHERE ReleaseSeason = '{season}')" for season in SEASONS}
     return aggregate(
-        seasons,
+        cells.selectExpr("*", f"logs - n * sum(logs) {in_year} / sum(n) {in_year} AS surplus"),
         ["Genre"],
-        "max(struct(effect, ReleaseSeason)) AS best",
-        "map_from_entries(collect_list(struct(ReleaseSeason, effect))) AS effects",
+        *(
+            f"round(sum(surplus) {only} / (sum(n) {only} + {PRIOR_GAMES}), 9) AS {season}"
+            for season, only in own.items()
+        ),
     )

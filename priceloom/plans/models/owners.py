@@ -6,19 +6,15 @@ from pyspark.sql import functions as F
 from priceloom.functions.audience import owner_range_label, parse_owner_range
 from priceloom.functions.prices import PRICE_BANDS, price_band
 from priceloom.functions.text import UNKNOWN
-from priceloom.operators.ranking import keep_first, top_per_group
+from priceloom.operators.ranking import keep_first
 from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import split_name
 from priceloom.schema import require_columns
 from priceloom.sources.workspace import materialize
 
-# Review volume is counted in half steps of its logarithm; the top level is 480 million reviews.
-TOP_LEVEL = 40
 # What a game's vote is worth one level away, and in another price band.
 LEVEL_DECAY = 0.1
 OTHER_BAND_WEIGHT = 0.02
-# The model remembers the commonest ranges of each band and level.
-RANGES_PER_CELL = 8
 
 _CELL = ["band", "level"]
 
@@ -26,6 +22,7 @@ _CELL = ["band", "level"]
 def predict_owner_ranges(games: DataFrame) -> DataFrame:
     """A ``predicted_range`` for every game: the one that training games most like it vote for.
 
+    Review volume is counted in levels, which are half steps of its logarithm.
     Votes reach every band and level, fading with distance, so unseen ones get a prediction too.
     """
     require_columns(games, ["row_id"])
@@ -42,21 +39,21 @@ def predict_owner_ranges(games: DataFrame) -> DataFrame:
             split_name("owner_range IS NOT NULL"),
             "owner_range",
             "band",
-            f"least(int(2 * log1p(greatest(TotalReviews, 0))), {TOP_LEVEL}) AS level",
+            "int(2 * log1p(greatest(TotalReviews, 0))) AS level",
         )
     )
-    # The model has one row per band and level: 205 at most.
-    model = F.broadcast(_elected_ranges(rows.filter("split_name = 'train'")))
+    [top_level] = rows.selectExpr("coalesce(max(level), 0)").first()
+    # The model has one row per band and level. A 64-bit count of reviews allows 440 at most.
+    model = F.broadcast(_elected_ranges(rows.filter("split_name = 'train'"), top_level))
     return rows.join(model, _CELL, "left").drop(*_CELL)
 
 
-def _elected_ranges(training: DataFrame) -> DataFrame:
+def _elected_ranges(training: DataFrame, top_level: int) -> DataFrame:
     counts = aggregate(training, [*_CELL, "owner_range"], "count(*) AS n")
-    common = top_per_group(counts, _CELL, [F.desc("n"), "owner_range"], RANGES_PER_CELL, "place")
     votes = (
-        common.selectExpr("owner_range", "n", "band AS own_band", "level AS own_level")
+        counts.selectExpr("owner_range", "n", "band AS own_band", "level AS own_level")
         .selectExpr("*", f"explode(array{(*PRICE_BANDS, UNKNOWN)}) AS band")
-        .selectExpr("*", f"explode(sequence(0, {TOP_LEVEL})) AS level")
+        .selectExpr("*", f"explode(sequence(0, {top_level})) AS level")
     )
     near = f"power({LEVEL_DECAY}, abs(level - own_level))"
     alike = f"IF(band = own_band, 1, {OTHER_BAND_WEIGHT})"

@@ -5,19 +5,14 @@ from pyspark.sql import functions as F
 
 from priceloom.functions.audience import owner_midpoint, parse_owner_range
 from priceloom.functions.genres import known_genres
-from priceloom.operators.ranking import largest_groups
 from priceloom.operators.regression import fit_ridge, predict
-from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import labels, split_name, terms
 from priceloom.schema import require_columns
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_as_table
 
 # The prediction when there is not a single game to learn from.
 DEFAULT_PRICE = 9.99
 
-# The commonest genres get a term each, which keeps the model small whatever the data holds.
-GENRE_TERMS = 200
-
 _CATEGORIES = {"year": "ReleaseYear", "month": "ReleaseMonth", "owners": "floor(ln(owners))"}
 
 
@@ -35,7 +30,7 @@ def predict_prices(games: DataFrame) -> DataFrame:
         }
     )
     categories = ", ".join(f"concat_ws(':', '{name}', {of})" for name, of in _CATEGORIES.items())
-    described = materialize(
+    described = materialize_as_table(
         parsed.withColumn("owners", owner_midpoint(F.col("owners"))).selectExpr(
             "Name",
             split_name("Price > 0", otherwise="unpriced"),
@@ -46,8 +41,7 @@ def predict_prices(games: DataFrame) -> DataFrame:
             f"array({categories}) AS categories",
         )
     )
-    common = _common_genres(described.filter("split_name = 'train'"))
-    rows = described.withColumn("genres", F.filter("genres", lambda g: g.isin(common))).selectExpr(
+    rows = described.selectExpr(
         "*",
         terms({"log_reviews": "log_reviews"}, "genres || categories"),
         "IF(split_name = 'train', ln(Price), NULL) AS target",
@@ -60,9 +54,3 @@ def predict_prices(games: DataFrame) -> DataFrame:
         "Price",
         f"round(least(greatest({price}, 0.01D), 1e12), 2) AS predicted_price",
     )
-
-
-def _common_genres(training: DataFrame) -> list[str]:
-    tagged = training.selectExpr("explode(genres) AS genre")
-    sizes = aggregate(tagged, ["genre"], "count(*) AS games_count")
-    return [row.genre for row in largest_groups(sizes, "genre", GENRE_TERMS).collect()]

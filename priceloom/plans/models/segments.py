@@ -1,5 +1,7 @@
 """Market segments found in the data, rather than fixed by price bands."""
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -14,6 +16,8 @@ from priceloom.sources.workspace import materialize
 CENTRE_TOLERANCE = 0.005
 MAX_ITERATIONS = 200
 
+logger = logging.getLogger(__name__)
+
 
 def market_segments(games: DataFrame, segments: int = 6, seed: int = 0) -> DataFrame:
     """A ``segment`` for every rated game, by k-means on log price, approval and log reviews."""
@@ -28,4 +32,6 @@ def market_segments(games: DataFrame, segments: int = 6, seed: int = 0) -> DataF
         k=segments, predictionCol="segment", tol=CENTRE_TOLERANCE, maxIter=MAX_ITERATIONS, seed=seed
     )
     model = Pipeline(stages=[standardise, cluster]).fit(points)
+    if (steps := model.stages[-1].summary.numIter) >= MAX_ITERATIONS:
+        logger.warning("The market segments were still moving after %d steps", steps)
     return model.transform(points).select(*shown, "segment")

@@ -8,15 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.plans.catalogue.cleaning import clean_export
-from priceloom.plans.models import queries
+from priceloom.plans.models import queries, segments
 from priceloom.plans.models.forecasts import forecast_year
 from priceloom.plans.models.genres import predict_genres
+from priceloom.plans.models.launch_advice import score_advice
 from priceloom.plans.models.owners import predict_owner_ranges
 from priceloom.plans.models.prices import predict_prices
 from priceloom.plans.models.segments import market_segments
 from priceloom.sources.tables import read_export
 from priceloom.sources.workspace import materialize
-from tests.helpers import assert_same_rows, at, defined_rows, rows_of, write_data_folder
+from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of, write_data_folder
 
 
 def dense_ridge(design: pd.DataFrame, target: pd.Series) -> pd.Series:
@@ -77,6 +78,44 @@ def test_predicted_prices_beat_the_median(spark, medium_data, truth):
     assert error <= 0.7 * np.log(usual / held_out.Price).abs().mean()
 
 
+def test_every_one_of_thousands_of_genres_informs_the_price(spark):
+    games = spark.range(24_000).selectExpr(
+        "id AS row_id",
+        "string(id) AS game_name",
+        "'Genre ' || id % 2001 AS genres",
+        "string(round(exp(id % 2001 / 500), 2)) AS price",
+        "IF(id % 3 = 1, 'Giant', string(id % 997)) AS publisher",
+    )
+    predicted = predict_prices(clean_export(games)).toPandas()
+    held_out = predicted[predicted.split_name == "test"]
+    error = np.log(held_out.predicted_price / held_out.Price).abs().mean()
+    assert error <= 0.2 * np.log(predicted.Price.median() / held_out.Price).abs().mean()
+
+
+def test_a_range_that_is_rare_in_each_cell_can_win_on_all_its_votes(spark):
+    # In the two neighbouring levels, ten other ranges have three games each and 1 - 2 has two.
+    voters = [(n, f"{n} - {100 + k}") for n in (1, 4) for k in range(10) for _ in range(3)]
+    rows = [
+        {"row_id": 5 * at + 1, "game_name": str(at), "positive": str(n), "estimated_owners": owners}
+        for at, (n, owners) in enumerate([(2, ""), *voters, *[(1, "1 - 2"), (4, "1 - 2")] * 2])
+    ]
+    predicted = predict_owner_ranges(clean_export(frame(spark, "games_raw", rows)))
+    assert predicted.filter("split_name = 'unlabelled'").first().predicted_range == "1 - 2"
+
+
+def test_weak_evidence_of_many_clues_adds_up(spark):
+    # Each word is seen most with four genres of its own, and less often with Shared.
+    words = ["elm", "fir", "oak", "yew", "ash", "box"]
+    sightings = [(word, f"{word}{k}") for word in words for k in range(4) for _ in range(3)]
+    sightings += [(word, "Shared") for word in words for _ in range(2)] + [(" ".join(words), "")]
+    rows = [
+        {"row_id": 5 * at + 1, "game_name": str(at), "about": about, "genres": genre}
+        for at, (about, genre) in enumerate(sightings + [("other", "Common")] * 100)
+    ]
+    predicted = predict_genres(clean_export(frame(spark, "games_raw", rows), keep=["about"]))
+    assert predicted.filter("split_name = 'unlabelled'").first().predicted_genre == "Shared"
+
+
 def test_predicted_owner_ranges_beat_the_commonest(spark, medium_data, truth):
     games = queries.predict_owner_range(spark, medium_data).toPandas()
     training, held_out = (games[games.split_name == split] for split in ("train", "test"))
@@ -143,6 +182,23 @@ def test_identical_games_form_one_segment(spark):
     assert [row.segment for row in market_segments(games).collect()] == [0] * 20
 
 
+def test_unsettled_segments_are_reported(odd_games, monkeypatch, caplog):
+    monkeypatch.setattr(segments, "MAX_ITERATIONS", 1)
+    market_segments(odd_games)
+    assert "still moving after 1 steps" in caplog.text
+
+
+def test_a_trend_is_carried_across_years_without_games(spark):
+    sizes = {year: round(50 * 1.3 ** (year - 2016)) * 12 for year in [*range(2016, 2022), 2024]}
+    dates = [f"{year}-{n % 12 + 1}-1" for year, size in sizes.items() for n in range(size)]
+    rows = [
+        {"row_id": n, "game_name": str(n), "release_date": day, "price": "5"}
+        for n, day in enumerate(dates)
+    ]
+    months = forecast_year(clean_export(frame(spark, "games_raw", rows)), 2024).toPandas()
+    assert (months.forecast_releases - months.releases_count).abs().sum() <= 0.05 * sizes[2024]
+
+
 def test_the_forecast_is_close_to_what_happened(spark, medium_data, truth):
     months = queries.forecast_monthly_releases(spark, medium_data).toPandas()
     actual = pd.DataFrame(truth.values()).query("ReleaseYear == 2024 and Price > 0")
@@ -176,13 +232,24 @@ def test_launch_advice_recovers_planted_responses(spark, tmp_path):
             reading = {"update_id": len(updates), "observed_at": at(day), "positive": str(reviews)}
             updates.append({**listing, **reading, "price": price})
     games.append({"row_id": -1, "game_name": "Nothing Known", "price": "5"})
+    for name, genres, price in [
+        ("Misread", "Puzzle", "19,99"),
+        ("Budget", "Puzzle", "10"),
+        ("Both", "Puzzle,Tactics", "20"),
+    ]:
+        games.append({"row_id": -len(games), "game_name": name, "genres": genres, "price": price})
     data_dir = write_data_folder(tmp_path, games_raw=games, listing_updates=updates)
 
-    advice = queries.recommend_launch_price(spark, data_dir).toPandas()
+    result = materialize(queries.recommend_launch_price(spark, data_dir))
+    advice = result.toPandas().set_index("Name")
     assert len(advice) == len(games)
     assert (advice.revenue_factor >= 1).all() and (advice.recommended_price > 0).all()
-    puzzle, tactics = (advice[advice.Genre == genre].iloc[0] for genre in ("Puzzle", "Tactics"))
+    puzzle, tactics = advice.loc["0"], advice.loc["1"]
     assert puzzle.price_sensitivity == pytest.approx(3, abs=0.1)
-    assert puzzle.recommended_price == pytest.approx(20 * 4 / 6, abs=0.15)
-    assert tactics.recommended_price == 25
+    assert puzzle.recommended_price == pytest.approx(16, abs=0.15)
+    assert tactics.recommended_price == pytest.approx(25, abs=0.15)
+    prices = advice.recommended_price
+    assert prices["Budget"] < prices["0"] < prices["Both"] < prices["1"] and prices["Misread"] < 20
+    [(listings, error, baseline_error)] = rows_of(score_advice(result))
+    assert listings == 160 and error < 0.1 * baseline_error
     assert (puzzle.recommended_season, tactics.recommended_season) == ("Fall", "Spring")
