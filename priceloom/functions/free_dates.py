@@ -1,8 +1,12 @@
-"""Rewriting dates as people spell them into a form that :func:`parse_date` reads."""
+"""Rewriting dates as people spell them into a form that :func:`parse_date` reads.
 
-from pyspark.sql import Column
+A date is the calendar day as it was written: times and zones are dropped, not converted.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from priceloom.functions.dates import parse_date
 from priceloom.functions.text import fold
 
 # The months in English, German, French, Spanish, Italian, Portuguese and Russian, once folded.
@@ -13,7 +17,7 @@ MONTH_WORDS = {
     "apr": "apr(?:ile?)?|avr(?:il)?|abr(?:il)?|апр(?:ел[ья])?",
     "may": "mayo?|maio?|mag(?:gio)?|ма[йя]",
     "jun": "jun(?:e|io?|ho)?|juin|giu(?:gno)?|июн[ья]?",
-    "jul": "jul(?:y|io?|ho)?|juil(?:let)?|lug(?:lio)?|июл[ья]?",
+    "jul": "jul(?:y|io?|ho)?|juil(?:let|l)?|lug(?:lio)?|июл[ья]?",
     "aug": "aug(?:ust)?|aout|ago(?:sto)?|авг(?:уста?)?",
     "sep": "sep(?:t|tember|ti?embre)?|set(?:tembre|embro)?|сен(?:т|тябр[ья])?",
     "oct": "o[ck]t(?:ober|[ou]bre)?|ott(?:obre)?|outubro|окт(?:ябр[ья])?",
@@ -21,38 +25,69 @@ MONTH_WORDS = {
     "dec": "de[cz](?:ember|embre|embro)?|dic(?:i?embre)?|дек(?:абр[ья])?",
 }
 
-# Parts of a year, by the month that they are dated to.
-PERIOD_WORDS = {
-    "jan": "q1|h1|1 quarter|first (?:quarter|half)|early",
-    "mar": "spring",
-    "apr": "q2|2 quarter|second quarter",
-    "may": "mid",
-    "jun": "summer",
-    "jul": "q3|h2|3 quarter|third quarter|second half",
-    "sep": "fall|autumn|late",
-    "oct": "q4|4 quarter|(?:fourth|last) quarter",
-    "dec": "winter|holidays?|end",
-}
+# Quarters and halves of a year, by their first month.
+PERIOD_WORDS = {"jan": "q1|h1", "apr": "q2", "jul": "q3|h2", "oct": "q4"}
+
+# Parts of a year that name no month. Such a date is known to the year only.
+VAGUE_WORDS = "early|mid|late|end|winter|spring|summer|fall|autumn|holidays?"
+
+ORDINAL_WORDS = (
+    "first second third fourth fifth sixth seventh eighth ninth tenth eleventh twelfth thirteenth "
+    "fourteenth fifteenth sixteenth seventeenth eighteenth nineteenth twentieth"
+).split()
+
+# The weekdays in English, German, French and Spanish, once folded.
+WEEKDAY_WORDS = (
+    r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
+    r"|(?:mon|diens|donners|frei|sams|sonn)tag|mittwoch|sonnabend"
+    r"|(?:lun|mar|mercre|jeu|vendre|same)di|dimanche"
+    r"|lunes|martes|miercoles|jueves|viernes|sabado|domingo"
+)
 
-_WEEKDAY = r"(?:mon|tues?|wed(?:nes)?|thu(?:rs?)?|fri|sat(?:ur)?|sun)(?:day)?"
-_ZONE = r"(?: ?(?:z|utc|gmt|[a-z]{1,3}[sde]t)\b)?(?: ?[+-]\d\d?(?::?\d\d)?\b)?"
-_TIME = rf"(?:t|\b)\d\d?:\d\d(?::\d\d(?:\.\d+)?)?(?: ?[ap]m\b)?{_ZONE}"
+_REGION = (
+    r"\b(?:africa|america|antarctica|arctic|asia|atlantic|australia|brazil|canada|chile|etc"
+    r"|europe|indian|mexico|pacific|us)/[\w/+-]+"
+)
+_OFFSET = r"[+-]\d\d?(?::?\d\d)?\b"
+_ABBREVIATION = rf"(?!(?:{'|'.join(MONTH_WORDS.values())})\b)[a-z]{{1,5}}\b"
+_HALF_DAY = r" ?[ap]\.?m\b"
+_CLOCK = rf"(?:t|\b)\d\d?(?::\d\d(?::\d\d(?:[.,]\d+)?)?(?:{_HALF_DAY})?|{_HALF_DAY})"
+_TIME = rf"(?:(?<=\d{{8}})t\d{{4,6}}(?:\.\d+)?|{_CLOCK})(?: ?{_ABBREVIATION})?(?: ?{_OFFSET})?"
+_FILLERS = "released?|coming|planned|on|in|at|of|the|del?|den|le"
 
 # Pairs of a pattern and its replacement, applied in order.
-_STRIP_DECORATION = (
+_DROP_TIMES = (
+    (rf"{_REGION}|\b(?:utc|gmt) ?{_OFFSET}", " "),
     (_TIME, " "),
+    (r"(?<=\d)z\z|(?<=\d)(?: ?\+| -)(?:0\d|1[0-4])(?:\d\d)?\z", " "),
+)
+_NUMBER_ORDINALS = (
     (r"(?<=\d)(?:st|nd|rd|th|er)\b", ""),
-    (rf"\b(?:{_WEEKDAY}|released?|coming|planned|on|in|at|of|the|del?)\b|(?<=[\d ])г\.?\z", " "),
+    *((rf"\b{word}\b", str(number)) for number, word in enumerate(ORDINAL_WORDS, start=1)),
+    (r"\bthirtieth\b", "30"),
+    (r"\blast(?= quarter)", "4"),
+    (r"\btwenty[- ](?=\d\b)", "2"),
+    (r"\bthirty[- ](?=\d\b)", "3"),
+)
+_SEPARATE_WORDS = (
+    (rf"\b(?:{WEEKDAY_WORDS}|{VAGUE_WORDS}|{_FILLERS})\b|(?<=[\d ])г\.?\z", " "),
     (r"\b(\d\d?)\. ?(\d\d?)\. ?(\d{4}|\d\d)\b", "$2/$1/$3"),
     (r"\b(\d{4})(\d\d)(\d\d)\b", "$1-$2-$3"),
+    (r"\b(\d) ?([qh])(?:uarter|alf)?(?![a-z])", "$2$1 "),
+    (r"(?<=\d)(?=[a-z])|(?<=[a-z]{3})(?=\d)", " "),
     (r"['’]([0-6]\d)\b", " 20$1"),
     (r"['’]([7-9]\d)\b", " 19$1"),
-    (r"[-/.,:()年月日년월일 ]+", " "),
+    (r"[-+/.,:()\[\]年月日년월일 ]+", " "),
     (r"\A | \z", ""),
+    (rf"\A(\S+ \S+ \d+) {_ABBREVIATION}\z", "$1"),
 )
 _REORDER = (
-    (r"\A(\w{1,3} \w{1,3}) ([0-6]\d)\z", "$1 20$2"),
-    (r"\A(\w{1,3} \w{1,3}) ([7-9]\d)\z", "$1 19$2"),
+    (r"\A(?!\d{4})(\S+ \S+|[qh]\d) ([0-6]\d)\z", "$1 20$2"),
+    (r"\A(?!\d{4})(\S+ \S+|[qh]\d) ([7-9]\d)\z", "$1 19$2"),
+    *(
+        (rf"(?<![^ ])(?:{spellings})(?![^ ])", month)
+        for month, spellings in (*MONTH_WORDS.items(), *PERIOD_WORDS.items())
+    ),
     (r"\A([a-z]{3}) (\d\d?) (\d{4})\z", "$2 $1 $3"),
     (r"\A(\d{4}) ([a-z]{3}) (\d\d?)\z", "$3 $2 $1"),
     (r"\A(\d{4}) ([a-z]{3})\z", "$2 $1"),
@@ -62,37 +97,40 @@ _REORDER = (
 )
 
 
-def _rewrite(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:
-    for pattern, replacement in rules:
-        text = F.regexp_replace(text, pattern, replacement)
-    return text
-
-
-def _whole_words(words: str) -> str:
-    return rf"(?<![^ ])(?:{words})(?![^ ])"
+def with_free_form_day(rows: DataFrame, text: str) -> DataFrame:
+    """Add ``release_day``, ``date_precision`` and ``recovered`` from a normalised text column.
 
-
-def date_words(text: Column) -> Column:
-    """Normalised text reduced to the words of its date: no weekday, time, zone or punctuation."""
-    return _rewrite(fold(text), _STRIP_DECORATION)
-
-
-def standard_spelling(words: Column) -> Column:
-    """:func:`date_words` in an accepted form. Two-digit years lie from 1970 to 2069."""
-    months = tuple(
-        (_whole_words(spellings), month)
-        for table in (MONTH_WORDS, PERIOD_WORDS)
-        for month, spellings in table.items()
-    )
-    return _rewrite(words, months + _REORDER)
-
-
-def date_precision(words: Column) -> Column:
-    """Whether date words or an accepted form name a ``day``, ``month``, ``period`` or ``year``."""
-    parts = F.size(F.split(words, "[-/ ]"))
-    return (
-        F.when(words.rlike(_whole_words("|".join(PERIOD_WORDS.values()))), "period")
+    ``recovered`` marks the days that the accepted forms do not find. The precision tells whether
+    the text named a ``day``, a ``month``, a ``period`` such as a quarter, or a ``year``; the day is
+    then its first. Two-digit years lie from 1970 to 2069. Only texts that are not dates already,
+    and have a digit, pay for the rewriting.
+    """
+    is_pending = F.isnull("release_day") & F.col(text).rlike(r"\d")
+    parts = F.size(F.split(F.coalesce("_words", text), "[-/ ]"))
+    precision = (
+        F.when(F.col("_words").rlike(r"\b[qh]\d\b"), "period")
         .when(parts == 1, "year")
         .when(parts == 2, "month")
         .otherwise("day")
     )
+    to_words = _DROP_TIMES + _NUMBER_ORDINALS + _SEPARATE_WORDS
+    return (
+        rows.withColumn("release_day", parse_date(F.col(text)))
+        .withColumn("_words", _rewrite(F.when(is_pending, fold(F.col(text))), to_words))
+        .withColumn("_respelled", _rewrite(F.col("_words"), _REORDER))
+        .withColumn("release_day", F.coalesce("release_day", parse_date(F.col("_respelled"))))
+        .withColumn("date_precision", F.when(F.isnotnull("release_day"), precision))
+        .withColumn("recovered", F.expr("release_day IS NOT NULL AND _words IS NOT NULL"))
+        .drop("_words", "_respelled")
+    )
+
+
+def _rewrite(text: Column, rules: tuple[tuple[str, str], ...]) -> Column:
+    def rewritten(value: Column) -> Column:
+        for pattern, replacement in rules:
+            value = F.regexp_replace(value, pattern, replacement)
+        return value
+
+    # Inside a lambda, the long chain stays out of the generated code, which the JVM would
+    # otherwise find too large to compile.
+    return F.transform(F.array(text), rewritten)[0]

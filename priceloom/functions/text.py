@@ -38,7 +38,8 @@ def fold(text: Column) -> Column:
     latin = filter(str.islower, map(chr, range(0xC0, 0x250)))
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in latin}
     accented = {letter: base for letter, base in bases.items() if base != letter}
-    return F.translate(F.lower(text), "".join(accented), "".join(accented.values()))
+    plain = F.translate(F.lower(text), "".join(accented), "".join(accented.values()))
+    return F.regexp_replace(plain, r"(?<=[a-z])\p{M}+", "")
 
 
 def is_blank(text: Column) -> Column:

@@ -1,7 +1,7 @@
 """From publisher labels to real publishers.
 
-Labels merge when they differ only in case, accents, punctuation or legal form. Names that are
-merely close stay apart: studios are named too much alike for one letter to be taken for a typo.
+Labels merge when they differ only in case, accents, spaces, punctuation or legal form. Names that
+are merely close stay apart: studios are named too much alike for one letter to be taken for a typo.
 """
 
 from collections.abc import Iterable
@@ -14,43 +14,58 @@ from priceloom.operators.joins import join_lookup
 from priceloom.operators.ranking import keep_first
 from priceloom.operators.tables import aggregate, union_all
 from priceloom.plans.catalogue.cleaning import conform
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_as_table
 
 # Legal forms of companies, in lower case and without their dots.
 LEGAL_FORMS = (
-    "ab ag bv co company corp corporation gmbh inc incorporated kg kk limited llc llp ltd ltda oy "
-    "plc pte pty sa sarl sas sl spa srl sro"
+    "ab ag bv corp corporation gmbh inc incorporated kg kk llc llp ltd ltda oy plc pte pty sa sarl "
+    "sas sl srl sro"
 ).split()
+# These are also words. They only count after a comma, with a dot, or beside another legal form.
+WORD_LIKE_FORMS = ["co", "company", "limited", "spa"]
 
-_DOTTED_FORM = "(?:{})".format("|".join(r"\.?".join(form) for form in LEGAL_FORMS))
-# A separator between co-publishers: one that is followed by more than legal forms.
-_SEPARATOR = rf"(?i)(?:[,;|]| / )(?!(?: ?{_DOTTED_FORM}\b\.*)+ ?(?:[,;|/]|\z))"
-_TRAILING_FORMS = rf"(?: (?:and )?(?:{'|'.join(LEGAL_FORMS)}))+\z"
+
+def _dotted(forms: Iterable[str]) -> str:
+    return r"(?:{})\b".format("|".join(r"\.?".join(form) for form in forms))
+
+
+_ANY_FORM = _dotted(LEGAL_FORMS + WORD_LIKE_FORMS)
+_GAP = r"[^\p{L}\p{M}\p{N}]"
+_MARKED_FORM = rf"(?:(?<=,)|(?<=, )|(?=\w\.|co\.)|(?=co\w* {_ANY_FORM})){_ANY_FORM}"
+_TRAILING_FORMS = (
+    rf"(?<={_GAP})(?:and +)?(?:{_dotted(LEGAL_FORMS)}|{_MARKED_FORM})"
+    rf"(?:{_GAP}++(?:and +)?{_ANY_FORM})*+{_GAP}*\z"
+)
+
+# These always separate co-publishers. A bare slash or a comma may also lie within one name, so
+# those are tried from the finest split to the coarsest. None cuts off a mere legal form.
+_SURE_SEPARATOR = r"[;|]| / "
+_NO_FORM_FOLLOWS = rf"(?i)(?!(?:[ (]*+{_ANY_FORM}[.)®]*+)++ ?(?:[,/]|\z))"
+_DOUBTFUL_SEPARATORS = (f"[,/]{_NO_FORM_FOLLOWS}", f"/{_NO_FORM_FOLLOWS}")
 
 
 def publisher_key(name: Column) -> Column:
     """What all spellings of one publisher have in common. A name without letters is its own key."""
-    spelled_out = F.regexp_replace(F.replace(fold(name), F.lit("&"), F.lit(" and ")), "[.'’]", "")
-    words = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{M}\p{N}]+", " "))
-    return F.coalesce(F.nullif(F.regexp_replace(words, _TRAILING_FORMS, ""), F.lit("")), name)
+    bare = F.regexp_replace(F.replace(fold(name), F.lit("&"), F.lit(" and ")), _TRAILING_FORMS, "")
+    return F.coalesce(F.nullif(F.regexp_replace(bare, f"{_GAP}+", ""), F.lit("")), name)
 
 
 def resolve_labels(exports: Iterable[DataFrame]) -> DataFrame:
     """One row for each ``label`` and real ``Publisher`` that it names, ``credit_no`` counting them.
 
-    A publisher goes by its commonest spelling. ``label_rows`` and ``publisher_rows`` count the raw
-    rows of the label, and of all labels that name the publisher.
+    A label is only cut at a comma or bare slash if all its parts also occur alone. A publisher goes
+    by its commonest spelling. ``label_rows`` and ``publisher_rows`` count the raw rows of the
+    label, and of all labels that name the publisher.
     """
     rows = union_all(conform(raw) for raw in exports)
     labels = rows.groupBy(normalize(F.col("Publisher")).alias("label")).count()
-    pieces = labels.select("*", F.posexplode(F.split("label", _SEPARATOR)).alias("place", "piece"))
-    named = pieces.selectExpr("label", "count AS label_rows", "place", "trim(piece) AS spelling")
-    keyed = named.filter(f"lower(spelling) NOT IN ('', '{UNKNOWN.lower()}')").withColumn(
-        "key", publisher_key(F.col("spelling"))
-    )
-    credits = materialize(
-        keep_first(keyed, ["label", "key"], ["place"]).selectExpr(
-            "*", "row_number() OVER (PARTITION BY label ORDER BY place) AS credit_no"
+    credits = materialize_as_table(
+        keep_first(_credits(labels), ["label", "key"], ["place"]).selectExpr(
+            "label",
+            "spelling",
+            "key",
+            "count AS label_rows",
+            "row_number() OVER (PARTITION BY label ORDER BY place) AS credit_no",
         )
     )
     publishers = aggregate(
@@ -65,6 +80,31 @@ def resolve_labels(exports: Iterable[DataFrame]) -> DataFrame:
     )
 
 
+def _credits(labels: DataFrame) -> DataFrame:
+    """The ``spelling``, ``key`` and ``place`` of each publisher in a label."""
+    cut = labels.select("*", F.posexplode(F.split("label", _SURE_SEPARATOR)).alias("piece", "text"))
+    pieces = materialize_as_table(_named(cut))
+    ways = [F.split("spelling", separator) for separator in _DOUBTFUL_SEPARATORS]
+    splits = pieces.select("*", F.posexplode(F.array_distinct(F.array(*ways, F.array("spelling")))))
+    parts = _named(splits.selectExpr("*", "posexplode(col) AS (part, text)").drop("col"))
+    alone = pieces.groupBy("key").agg(F.count("*").alias("times_alone"))
+    in_piece = "PARTITION BY label, piece"
+    return (
+        join_lookup(parts, alone, ["key"], "left")
+        .selectExpr("*", f"every(times_alone IS NOT NULL) OVER ({in_piece}, pos) AS is_known")
+        .selectExpr("*", f"min(IF(is_known, pos, NULL)) OVER ({in_piece}) AS finest")
+        .filter("pos = finest")
+        .selectExpr("label", "count", "spelling", "key", "struct(piece, part) AS place")
+    )
+
+
+def _named(cut: DataFrame) -> DataFrame:
+    """The rows whose ``text`` names a publisher, with its ``spelling`` and ``key`` instead."""
+    spelled = cut.withColumn("spelling", F.trim("text")).drop("text")
+    named = spelled.filter(~F.col("spelling").rlike(rf"(?i)\A(?:[ ,/]|{UNKNOWN})*+\z"))
+    return named.withColumn("key", publisher_key(F.col("spelling")))
+
+
 def by_real_publisher(games: DataFrame, resolved: DataFrame) -> DataFrame:
     """One row per game and real publisher, in place of its label, for any ranking by publisher."""
     labelled = games.withColumnRenamed("Publisher", "label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.dates import month_name, parse_date, season_of
-from priceloom.functions.free_dates import date_precision, date_words, standard_spelling
+from priceloom.functions.free_dates import with_free_form_day
 from priceloom.functions.prices import is_free, parse_price, price_band
 from priceloom.functions.text import normalize, parse_flag
 from priceloom.operators.tables import aggregate
@@ -40,26 +40,9 @@ def release_days(raw: DataFrame) -> DataFrame:
 
 
 def free_form_release_days(raw: DataFrame) -> DataFrame:
-    """Every row's release day, also from spellings that cleaning does not accept.
-
-    ``recovered`` marks the days that only this reading finds. ``date_precision`` tells whether the
-    text named a day, a month, a period such as a quarter, or a year; the day is then its first.
-    Only the rows that are not dates already pay for the rewriting.
-    """
-    precision = date_precision(F.coalesce("words", "text"))
-    return (
-        _with_standard_day(raw)
-        .withColumn("words", date_words(F.expr("IF(release_day IS NULL, text, NULL)")))
-        .withColumn("respelled", standard_spelling(F.col("words")))
-        .withColumn("release_day", F.coalesce("release_day", parse_date(F.col("respelled"))))
-        .select(
-            "row_id",
-            "release_date",
-            "release_day",
-            F.when(F.isnotnull("release_day"), precision).alias("date_precision"),
-            F.expr("release_day IS NOT NULL AND words IS NOT NULL AS recovered"),
-        )
-    )
+    """Every row's release day, also from spellings that cleaning does not accept by default."""
+    texts = raw.select("row_id", "release_date", normalize(F.col("release_date")).alias("text"))
+    return with_free_form_day(texts, "text").drop("text")
 
 
 def free_flag_spellings(updates: DataFrame) -> DataFrame:

@@ -133,6 +133,16 @@ def test_exact_rounding_agrees_with_python_on_percentages(check):
 
 def test_free_form_dates(spark):
     day = (date(2020, 3, 4), "day", True)
+    zoned = [
+        *("March 4, 2020 UTC", "March 4, 2020 (PST)", "March 4, 2020 10:00 MSK", "2020-03-04Z"),
+        *("2020-03-04 10:00 Europe/Berlin", "20200304T101500Z", "4 Mar 2020 GMT+5:30"),
+        *("2020-03-04 23:00 America/Port-au-Prince", "Wed Mar 4 08:30:00 AEST 2020"),
+    ]
+    others = [
+        *("March fourth, 2020", "Mittwoch, 4. März 2020", "Mar 4 2020 9pm", "04Mar2020"),
+        *("2020 Mar 4", "2020.03.04", "03-04-2020", "Mar. 4, 2020", "mercredi 4 mars 2020"),
+    ]
+    quarters = ["2021Q3", "3Q 2021", "3Q21", "Q3 21", "third quarter of 2021"]
     cases = {
         "Mar 4, 2020": (date(2020, 3, 4), "day", False),
         "Mar 2020": (date(2020, 3, 1), "month", False),
@@ -159,7 +169,12 @@ def test_free_form_dates(spark):
         "Q3 2021": (date(2021, 7, 1), "period", True),
         "2021-Q2": (date(2021, 4, 1), "period", True),
         "4th quarter of 2021": (date(2021, 10, 1), "period", True),
-        "Late 2026": (date(2026, 9, 1), "period", True),
+        "Late 2026": (date(2026, 1, 1), "year", True),
+        "March thirty-first, 2020": (date(2020, 3, 31), "day", True),
+        "2020-03-14Z": (date(2020, 3, 14), "day", True),
+        **dict.fromkeys(zoned + others, day),
+        **dict.fromkeys(quarters, (date(2021, 7, 1), "period", True)),
+        **dict.fromkeys(["next Tuesday", "March 14th", "Q5 2021", "2/29/23"], (None, None, False)),
         **dict.fromkeys(
             ["Coming soon", "Feb 30th, 2019", "0000-00-00", "9999-12-31", "March 4", "", None],
             (None, None, False),

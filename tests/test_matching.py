@@ -26,6 +26,18 @@ LABELS = {
     "Elm Co., Ltd.,Fir Works, L.L.C.": ["Elm Co., Ltd.", "Fir Works"],
     "Fir Works / fir works; Ash & Oak": ["Fir Works", "Ash & Oak"],
     "Ash and Oak,Co Op Makers,unknown": ["Ash & Oak", "Co Op Makers"],
+    "Co Op Makers": ["Co Op Makers"],
+    "Day": ["Day"],
+    "Day Spa": ["Day Spa"],
+    "Day S.p.A.": ["Day"],
+    "Day Spa, Inc.": ["Day Spa"],
+    "Day Zinc": ["Day Zinc"],
+    "Smith, Jones & Sons": ["Smith, Jones & Sons"],
+    "Smith, Jones & Sons/Day": ["Smith, Jones & Sons", "Day"],
+    "Elm Games": ["Elm Games"],
+    "Fir Works/Elm Games": ["Fir Works", "Elm Games"],
+    "FirWorks": ["Fir Works"],
+    "Fi\N{COMBINING ACUTE ACCENT}r Works, Inc. (LLC)®": ["Fir Works"],
     "Inc.": ["Inc."],
     "???": ["???"],
     "!!!": ["!!!"],
@@ -52,4 +64,4 @@ def test_labels_resolve_to_their_publishers_commonest_spelling(spark, labelled_d
 def test_a_ranking_counts_all_labels_of_a_publisher_together(spark, labelled_data):
     ranking = rows_of(queries.reviews_by_resolved_publisher(spark, labelled_data))
     largest = [row[:2] for row in ranking[:3]]
-    assert largest == [("Fir Works", 7), ("Ash & Oak", 2), ("Elm Co., Ltd.", 2)]
+    assert largest == [("Fir Works", 10), ("Day", 3), ("Ash & Oak", 2)]
