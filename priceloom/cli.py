@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.errors import PriceloomError
-from priceloom.plans.catalogue.storage import CLEAN_TABLE, build_clean_table, load_clean_table
+from priceloom.plans.catalogue.storage import (
+    CLEAN_TABLE,
+    build_clean_table,
+    load_clean_table,
+    store_games,
+)
 from priceloom.plans.changes import reloads
 from priceloom.plans.changes.listings import ListingCatalogue
 from priceloom.plans.dashboard.requests import ROUTES
-from priceloom.plans.deliveries.ingestion import ingest, open_delivery
+from priceloom.plans.deliveries.ingestion import Reading, ingest, open_delivery
 from priceloom.plans.marts.builders import ALL_MARTS, BUILDERS, MartSettings, build_marts, describe
 from priceloom.plans.marts.refresh import Refresh
 from priceloom.registry import all_queries
@@ -22,6 +27,7 @@ from priceloom.schema import CATALOGUE_COLUMNS, CLEAN_COLUMNS, HEADER_ALIASES, U
 from priceloom.session import build_session
 from priceloom.sources.csv_tables import publish_csv
 from priceloom.sources.tables import read_for_parsing, read_table, store_table
+from priceloom.sources.workspace import scratch_space
 from priceloom.streaming.catalogue import ExportIngestion, PricingMart
 from priceloom.streaming.listings import CleanUpdates, GenreFreeShare, LatestListings
 from priceloom.streaming.prices import DailyPriceStats, PriceDropAlerts
@@ -48,8 +54,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("priceloom").setLevel(logging.INFO)
+    spark = spark or build_session()
     try:
-        args.run(spark or build_session(), args)
+        with scratch_space(spark):
+            args.run(spark, args)
     except PriceloomError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -58,12 +66,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _clean(spark: SparkSession, args: Namespace) -> None:
     """Clean a raw Parquet export into the stored clean table."""
-    _print_size(build_clean_table(spark, args.export, args.table, args.csv, args.by_app_id))
+    options = args.csv, args.by_app_id, args.free_form_dates
+    _print_size(build_clean_table(spark, args.export, args.table, *options))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean a CSV file, a folder of them or a Parquet table of file texts into one table."""
-    _print_size(store_table(_ingested(spark, args), f"{args.output_dir}/{CLEAN_TABLE}"))
+    _print_size(store_games(_ingested(spark, args), f"{args.output_dir}/{CLEAN_TABLE}"))
 
 
 def _marts(spark: SparkSession, args: Namespace) -> None:
@@ -138,16 +147,16 @@ def _parser() -> ArgumentParser:
             added.add_argument(path)
         return added
 
-    clean = command("clean", _clean, "export", "table")
+    clean = _with_free_form_dates(command("clean", _clean, "export", "table"))
     clean.add_argument("--csv", metavar="PATH", help="also hand the table over as CSV")
     clean.add_argument("--by-app-id", action="store_true", help="keep one row per listing id")
 
-    _with_aliases(command("ingest", _ingest, "source", "output_dir"))
+    _with_reading(command("ingest", _ingest, "source", "output_dir"))
 
     marts = _with_settings(command("marts", _marts, "table", "marts_dir"))
     marts.add_argument("--builder", choices=BUILDERS, help="publish only this family of marts")
 
-    refresh = _with_settings(_with_aliases(command("refresh", _refresh, "source", "output_dir")))
+    refresh = _with_settings(_with_reading(command("refresh", _refresh, "source", "output_dir")))
     refresh.add_argument("--refresh-id", help="give the same id again to resume a stopped refresh")
 
     _add_routes(command("ask", _ask, "table"))
@@ -198,7 +207,7 @@ def _add_streams(parser: ArgumentParser) -> None:
             job.add_argument("--listings", required=True, help="a clean table by listing id")
 
 
-def _with_aliases(parser: ArgumentParser) -> ArgumentParser:
+def _with_reading(parser: ArgumentParser) -> ArgumentParser:
     def alias(text: str) -> tuple[str, str]:
         header, _, column = text.rpartition("=")
         if not header or column not in CATALOGUE_COLUMNS:
@@ -213,12 +222,20 @@ def _with_aliases(parser: ArgumentParser) -> ArgumentParser:
         metavar="HEADER=COLUMN",
         help="accept a further header, such as Publishers=Publisher",
     )
+    parser.add_argument("--realign", action="store_true", help="restore all shifted columns")
+    parser.add_argument("--typed-in", metavar="PATH", help="a raw export that follows the files")
+    return _with_free_form_dates(parser)
+
+
+def _with_free_form_dates(parser: ArgumentParser) -> ArgumentParser:
+    parser.add_argument("--free-form-dates", action="store_true", help="read dates in any spelling")
     return parser
 
 
 def _ingested(spark: SparkSession, args: Namespace) -> DataFrame:
-    aliases = {**HEADER_ALIASES, **dict(args.alias)}
-    return ingest(open_delivery(spark, args.source), args.output_dir, aliases)
+    reading = Reading({**HEADER_ALIASES, **dict(args.alias)}, args.realign, args.free_form_dates)
+    typed_in = read_table(spark, args.typed_in, ["row_id"]) if args.typed_in else None
+    return ingest(open_delivery(spark, args.source), args.output_dir, reading, typed_in)
 
 
 def _with_settings(parser: ArgumentParser) -> ArgumentParser:

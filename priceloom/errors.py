@@ -29,8 +29,20 @@ class MoveDeniedError(PriceloomError, PermissionError):
     """A folder could not be moved, because it is held or the file system refused."""
 
 
+class NoGamesError(PriceloomError):
+    """An export or delivery has no clean game, and would replace good outputs with empty ones."""
+
+
+class ReusedBatchError(PriceloomError):
+    """A batch comes under a number that other rows were stored with."""
+
+
+class BrokenKeyError(PriceloomError):
+    """A key of the dashboard model does not lead to exactly one member."""
+
+
 class ImbalanceError(PriceloomError):
-    """Published marts do not add up to the export they were built from."""
+    """Marts do not add up to the rows they were built from."""
 
 
 class NoSharedFolderError(PriceloomError):

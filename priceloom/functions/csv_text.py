@@ -25,6 +25,13 @@ def split_records(text: Column) -> Column:
     return F.filter(records, lambda record: ~is_blank_record(record))
 
 
+def first_record(text: Column) -> Column:
+    """The first of :func:`split_records`, found without going through the rest of the file."""
+    blank_lines = rf'(?:(?:"{SPACE}*+")?[{SPACE}&&[^\n]]*+(?:\n|\z))*+'
+    pattern = rf"\A{_BYTE_ORDER_MARK}?+{blank_lines}({_FIELDS})(?:\r?\n|\z)"
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def is_blank_record(record: Column) -> Column:
     """Whether the record is a single blank field."""
     return record.rlike(rf'\A(?:"{SPACE}*+")?{SPACE}*+\z')

@@ -22,6 +22,14 @@ def with_summary(rows: DataFrame, name: str, summary: DataFrame) -> DataFrame:
     return rows.withColumn(name, summary.selectExpr("struct(*)").scalar())
 
 
+def have_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Compare two tables by a fingerprint of their rows in any order, without a shuffle."""
+    row = F.to_json(F.struct(*one.columns), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    digest = F.xxhash64(row).cast("decimal(28)")
+    signed = one.select(digest.alias("digest")).union(other.select(-digest))
+    return not signed.agg(F.sum("digest")).first()[0]
+
+
 def batch_number(rows: DataFrame, position: str, batches: int) -> Column:
     """Numbers from 0 that cut ``rows`` into batches of similar size, by a never-null SQL number."""
     fractions = ", ".join(f"{number / batches}D" for number in range(1, batches + 1))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from priceloom.errors import ConflictingColumnsError
 from priceloom.functions.audience import review_ratio, total_reviews
 from priceloom.functions.dates import parse_date, season_of
+from priceloom.functions.free_dates import with_free_form_day
 from priceloom.functions.numbers import parse_count
 from priceloom.functions.prices import is_free, parse_price
 from priceloom.functions.text import is_blank, normalize, or_unknown
@@ -84,6 +85,21 @@ def _cleaning_rules() -> tuple[dict[str, Column], ...]:
     return typed, dated, derived
 
 
+def with_recovered_dates(games: DataFrame) -> DataFrame:
+    """Read the calendar columns of clean rows from free-form dates too, marked ``date_recovered``.
+
+    A recovered date that names only a year, like ``Late 2026``, gives no month or season.
+    """
+    month = F.expr("IF(recovered AND date_precision = 'year', NULL, month(release_day))")
+    calendar = {
+        "ReleaseYear": F.year("release_day"),
+        "ReleaseMonth": month,
+        "ReleaseSeason": season_of(month),
+    }
+    dated = with_free_form_day(games, "ReleaseDate").withColumns(calendar)
+    return dated.select(*games.columns, F.col("recovered").alias("date_recovered"))
+
+
 def named_only(records: DataFrame) -> DataFrame:
     """Drop the records whose name is blank."""
     return records.filter(~is_blank(F.col("Name")))

@@ -5,22 +5,17 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.errors import MissingColumnsError
+from priceloom.errors import MissingColumnsError, NoGamesError
 from priceloom.functions.numbers import parse_number
 from priceloom.functions.text import or_empty, parse_flag
 from priceloom.operators.ranking import keep_first
-from priceloom.plans.catalogue.cleaning import clean_export, clean_listings
+from priceloom.plans.catalogue.cleaning import clean_export, clean_listings, with_recovered_dates
 from priceloom.schema import CLEAN_COLUMNS, CLEAN_TYPES, EXPORT_SCHEMA, require_columns
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import draft_csv, file_position, read_csv_text
 from priceloom.sources.locations import Location
-from priceloom.sources.tables import (
-    input_path,
-    read_export,
-    read_for_parsing,
-    read_table,
-    store_table,
-)
+from priceloom.sources.publishing import Draft, readable
+from priceloom.sources.tables import input_path, read_export, read_for_parsing, read_table
 
 CLEAN_TABLE = "games_clean"
 
@@ -49,7 +44,7 @@ def read_games(spark: SparkSession, data_dir: str, export: str = "games_raw") ->
     A folder with a stored clean table in place of its first export gives that table instead.
     """
     if export == "games_raw" and not Location(spark, input_path(data_dir, export)).exists():
-        stored = Location(spark, data_dir) / CLEAN_TABLE
+        stored = readable(Location(spark, data_dir) / CLEAN_TABLE)
         if stored.exists():
             return load_clean_table(spark, stored.path)
     return clean_export(read_export(spark, data_dir, export))
@@ -61,11 +56,12 @@ def build_clean_table(
     table_path: str,
     csv_path: str | None = None,
     by_app_id: bool = False,
+    free_form_dates: bool = False,
 ) -> DataFrame:
     """Clean the export at ``export_path``, replace the table at ``table_path`` and return it.
 
     With ``csv_path``, the table is also handed over as CSV. ``by_app_id`` keeps one row per
-    listing instead of one per name.
+    listing instead of one per name, and ``free_form_dates`` reads dates in any spelling.
     """
     read_table(spark, export_path, required=["row_id", "app_id"] if by_app_id else ["row_id"])
     raw = read_for_parsing(spark, export_path, EXPORT_SCHEMA)
@@ -73,12 +69,26 @@ def build_clean_table(
         games = clean_listings(raw).select("app_id", "row_id", *CLEAN_COLUMNS)
     else:
         games = clean_export(raw).select("row_id", *CLEAN_COLUMNS)
-    stored = store_table(games, table_path)
+    stored = store_games(with_recovered_dates(games) if free_form_dates else games, table_path)
     if csv_path:
         export_csv(stored, csv_path)
     return stored
 
 
+def store_games(
+    games: DataFrame, path: str, before_publishing: Callable[[Draft], None] | None = None
+) -> DataFrame:
+    """Replace the clean table at ``path`` and read it back, but never replace it with nothing."""
+    reader = games.sparkSession.read.schema(games.schema)
+    with Draft(Location(games.sparkSession, path), games.write.parquet) as draft:
+        if readable(draft.target).exists() and reader.parquet(f"{draft.folder.path}/*").isEmpty():
+            raise NoGamesError(f"The input has no clean game, so {path} stays as it is")
+        if before_publishing:
+            before_publishing(draft)
+        draft.publish()
+    return reader.parquet(path)
+
+
 def export_csv(games: DataFrame, path: str) -> None:
     """Replace the CSV hand-off at ``path``: the 14 clean columns in file order.
 
@@ -97,11 +107,12 @@ def load_clean_table(spark: SparkSession, path: str, required: Iterable[str] = (
 
     Fails with an error that says so if it is missing, unreadable or lacks a ``required`` column.
     """
-    location = Location(spark, path)
+    location = readable(Location(spark, path))
     if path.rstrip("/").endswith(".csv") or location.contains("*.csv"):
         return load_clean_csv(spark, path, required)
     if BatchedTable.is_at(location):
-        return require_columns(BatchedTable(spark, path, first_per_name).read(), required)
+        batches = BatchedTable(spark, path, first_per_name, key="Name")
+        return require_columns(batches.read(), required)
     return read_table(spark, path, required)
 
 

@@ -23,7 +23,7 @@ class ListingCatalogue:
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER) -> None:
-        self.table = BatchedTable(spark, path, latest_per_listing, compact_after)
+        self.table = BatchedTable(spark, path, latest_per_listing, compact_after, key="app_id")
 
     def load(self, listings: DataFrame) -> None:
         """Start from a full export that was cleaned by listing id."""
@@ -33,7 +33,10 @@ class ListingCatalogue:
         )
 
     def merge(self, batch_no: int, updates: DataFrame) -> None:
-        """Merge a batch of raw updates. Batches are numbered from 1; a replay changes nothing."""
+        """Merge a batch of raw updates, numbered from 1.
+
+        A replay changes nothing, and other updates under a used number are an error.
+        """
         accepted = updates.filter(F.isnull(rejection_reason())).fillna({"delisted": False})
         version = ["app_id", *UPDATE_ORDER, "delisted"]
         versions = clean_values(conform(accepted, version)).select(*version, *CLEAN_COLUMNS)

@@ -6,7 +6,7 @@ from priceloom.functions.predicates import has_valid_price
 from priceloom.functions.prices import PREMIUM_FROM
 from priceloom.operators.genres import by_known_genre
 from priceloom.operators.tables import aggregate
-from priceloom.sources.batches import COMPACT_AFTER, BatchedTable
+from priceloom.sources.batches import BatchedTable
 
 _SUMS = ("games_count", "free_games", "premium_games", "price_sum")
 
@@ -14,8 +14,8 @@ _SUMS = ("games_count", "free_games", "premium_games", "price_sum")
 class GenreTotals:
     """A stored table of totals, changed by numbered change sets that each count once."""
 
-    def __init__(self, spark: SparkSession, path: str, compact_after: int = COMPACT_AFTER) -> None:
-        self.table = BatchedTable(spark, path, _add_up, compact_after)
+    def __init__(self, spark: SparkSession, path: str, **table_options: object) -> None:
+        self.table = BatchedTable(spark, path, _add_up, **table_options)
 
     def apply(self, change_set_no: int, changes: DataFrame) -> None:
         """Count in the games with ``sign`` +1, and take out those with -1.

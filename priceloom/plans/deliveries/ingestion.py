@@ -1,12 +1,14 @@
 """From delivered CSV files to one clean table, with an account of every file."""
 
 import logging
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.joins import join_lookup, join_metrics
 from priceloom.operators.tables import aggregate
-from priceloom.plans.catalogue.cleaning import clean_records
+from priceloom.plans.catalogue.cleaning import clean_records, conform, with_recovered_dates
+from priceloom.plans.deliveries.realignment import realign
 from priceloom.plans.deliveries.shifts import (
     RECORD_ORDER,
     accepted_fields,
@@ -24,6 +26,19 @@ FILE_REPORT = "file_report"
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Reading:
+    """How deliveries are read: their accepted headers, and two repairs beyond the default ones.
+
+    ``realign`` restores every column of a shifted file, and lists them in ``moved_columns``.
+    ``free_form_dates`` reads dates in any spelling, and marks them in ``date_recovered``.
+    """
+
+    aliases: Aliases = field(default_factory=lambda: HEADER_ALIASES)
+    realign: bool = False
+    free_form_dates: bool = False
+
+
 def read_delivery(spark: SparkSession, data_dir: str) -> CsvFiles:
     """The delivered files of a data folder."""
     return _file_texts(spark, input_path(data_dir, "export_files"))
@@ -50,10 +65,10 @@ class Intake:
     """
 
     def __init__(
-        self, delivery: CsvFiles, report_path: str | None = None, aliases: Aliases = HEADER_ALIASES
+        self, delivery: CsvFiles, report_path: str | None = None, reading: Reading = Reading()
     ) -> None:
-        self.delivery = delivery
-        self.fields = materialize(catalogue_fields(delivery, aliases))
+        self.delivery, self.reading = delivery, reading
+        self.fields = materialize(catalogue_fields(delivery, reading.aliases, reading.realign))
         verdicts = file_verdicts(self.fields)
         self.verdicts = store_table(verdicts, report_path) if report_path else materialize(verdicts)
         if rejected := self.verdicts.filter("rejected").count():
@@ -62,16 +77,31 @@ class Intake:
 
     def records(self) -> DataFrame:
         """The accepted records, repaired and in the eight catalogue columns, still as raw text."""
-        repaired = repair_shift(accepted_fields(self.fields, self.verdicts))
-        return repaired.select(*RECORD_ORDER, *CATALOGUE_COLUMNS)
-
-    def games(self) -> DataFrame:
-        """The clean table: per name, the first record by arrival, file and place in the file."""
-        return clean_records(self.records(), RECORD_ORDER).select(*RECORD_ORDER, *CLEAN_COLUMNS)
+        accepted = accepted_fields(self.fields, self.verdicts)
+        if self.reading.realign:
+            return realign(accepted)
+        return repair_shift(accepted).select(*RECORD_ORDER, *CATALOGUE_COLUMNS)
+
+    def games(self, typed_in: DataFrame | None = None) -> DataFrame:
+        """The clean table: per name, the first record by arrival, file and place in the file.
+
+        The rows of the raw export ``typed_in`` count as one more file, which arrives after all.
+        """
+        records = self.records()
+        if typed_in is not None:
+            last_file = conform(typed_in, ["row_id"]).selectExpr(
+                "timestamp'9999-01-01 00:00:00Z' AS received_at",
+                "row_id AS record_no",
+                *CATALOGUE_COLUMNS,
+            )
+            records = records.unionByName(last_file, allowMissingColumns=True)
+        notes = ["moved_columns"] if self.reading.realign else []
+        games = clean_records(records, RECORD_ORDER).select(*RECORD_ORDER, *CLEAN_COLUMNS, *notes)
+        return with_recovered_dates(games) if self.reading.free_form_dates else games
 
     def report(self) -> DataFrame:
         """One row for every file: its status, its records, the games it gave, and its original."""
-        files = self.delivery.files().select("file_id", "received_at", "content_key")
+        files = self.delivery.content_keys()
         kept = aggregate(self.games(), ["file_id"], "count(*) AS games_kept")
         counts = ("records_read", "records_padded", "records_skipped", "games_kept")
         return join_metrics(_with_originals(files), ["file_id"], self.verdicts, kept).selectExpr(
@@ -100,6 +130,11 @@ def _with_originals(files: DataFrame) -> DataFrame:
     return join_lookup(keyed, resent, ["content_key"], "left", matches="sendings")
 
 
-def ingest(delivery: CsvFiles, output_dir: str, aliases: Aliases = HEADER_ALIASES) -> DataFrame:
+def ingest(
+    delivery: CsvFiles,
+    output_dir: str,
+    reading: Reading = Reading(),
+    typed_in: DataFrame | None = None,
+) -> DataFrame:
     """The clean rows of a delivery. The verdicts on its files are stored in ``output_dir``."""
-    return Intake(delivery, f"{output_dir.rstrip('/')}/{FILE_REPORT}", aliases).games()
+    return Intake(delivery, f"{output_dir.rstrip('/')}/{FILE_REPORT}", reading).games(typed_in)

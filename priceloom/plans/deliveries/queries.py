@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.operators.joins import join_metrics
-from priceloom.plans.catalogue.storage import CLEAN_TABLE
+from priceloom.plans.catalogue.storage import CLEAN_TABLE, store_games
 from priceloom.plans.deliveries.headers import header_map
-from priceloom.plans.deliveries.ingestion import FILE_REPORT, Intake, ingest, read_delivery
-from priceloom.plans.deliveries.realignment import realign
+from priceloom.plans.deliveries.ingestion import FILE_REPORT, Intake, Reading, ingest, read_delivery
 from priceloom.plans.deliveries.shifts import catalogue_fields, file_verdicts
-from priceloom.sources.tables import store_table
 from priceloom.sources.workspace import new_work_folder
 
 
@@ -43,14 +41,15 @@ def repair_and_conform_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def realign_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records with every displaced column restored, prices included."""
-    return realign(read_delivery(spark, data_dir))
+    intake = Intake(read_delivery(spark, data_dir), reading=Reading(realign=True))
+    return intake.records().drop("received_at")
 
 
 def ingest_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one clean table from all files, keeping each name's first record to arrive."""
     folder = new_work_folder(spark, "ingest")
     games = ingest(read_delivery(spark, data_dir), folder)
-    return store_table(games, f"{folder}/{CLEAN_TABLE}").drop("received_at")
+    return store_games(games, f"{folder}/{CLEAN_TABLE}").drop("received_at")
 
 
 def export_intake_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,8 @@ from priceloom.functions.audience import parse_owner_range
 from priceloom.functions.prices import parse_price
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.ranking import keep_first
-from priceloom.plans.deliveries.shifts import (
-    SHIFT_REPAIR,
-    accepted_fields,
-    catalogue_fields,
-    file_verdicts,
-)
+from priceloom.plans.deliveries.shifts import RECORD_ORDER, SHIFT_REPAIR
 from priceloom.schema import CATALOGUE_COLUMNS
-from priceloom.sources.csv_files import CsvFiles
-from priceloom.sources.workspace import materialize
 
 
 def _is_whole_number(text: Column) -> Column:
@@ -60,21 +53,18 @@ COLUMN_FITS: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def realign(delivery: CsvFiles) -> DataFrame:
-    """The accepted records in the eight catalogue columns, with every shift fully undone.
+def realign(records: DataFrame) -> DataFrame:
+    """Accepted records with their left neighbours, in the catalogue columns and fully restored.
 
     ``moved_columns`` names the columns that were restored; it is empty for a sound file.
     """
-    fields = materialize(catalogue_fields(delivery, with_left_neighbours=True))
-    records = accepted_fields(fields, file_verdicts(fields))
     placed = join_lookup(records, _shift_ends(records.filter("shifted")), ["file_id"], "left")
     moved = {column: f"{column}_at <= shift_end" for column in CATALOGUE_COLUMNS}
     moved |= dict.fromkeys(SHIFT_REPAIR, "shifted")
     sources = {column: f"left_of_{column}" for column in CATALOGUE_COLUMNS} | SHIFT_REPAIR
     names = ", ".join(f"IF({is_moved}, '{column}', NULL)" for column, is_moved in moved.items())
     return placed.selectExpr(
-        "file_id",
-        "record_no",
+        *RECORD_ORDER,
         *(f"IF({moved[name]}, {sources[name]}, {name}) AS {name}" for name in CATALOGUE_COLUMNS),
         f"concat_ws(',', {names}) AS moved_columns",
     )

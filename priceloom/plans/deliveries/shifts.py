@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from priceloom.functions.csv_text import unquote
 from priceloom.functions.dates import parse_date
 from priceloom.functions.text import normalize
-from priceloom.operators.joins import join_lookup
+from priceloom.operators.joins import join_lookup, rows_per_task
 from priceloom.operators.tables import aggregate
 from priceloom.plans.deliveries.headers import ID_HEADER, with_layout
 from priceloom.schema import CATALOGUE_COLUMNS, HEADER_ALIASES, Aliases
@@ -79,7 +79,9 @@ def file_verdicts(fields: DataFrame) -> DataFrame:
 
 def accepted_fields(fields: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The readable records of the files that are not rejected, marked ``shifted`` or not."""
-    unusual = verdicts.filter("shifted OR rejected").select(
+    # Large sound files are listed too, so that the join knows to spread their records.
+    is_large = f"records_read > {rows_per_task(fields.sparkSession)}"
+    unusual = verdicts.filter(f"shifted OR rejected OR {is_large}").select(
         "file_id", "shifted", "rejected", "records_read"
     )
     readable = fields.filter("missing_fields >= 0")

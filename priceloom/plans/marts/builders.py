@@ -3,16 +3,24 @@
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from priceloom.errors import NoGamesError
 from priceloom.functions.predicates import MIN_GAMES_PER_GENRE, MIN_TOTAL_REVIEWS
 from priceloom.operators.tables import union_all
 from priceloom.plans.catalogue.storage import load_clean_table
 from priceloom.plans.marts import pricing, reviews, segments
-from priceloom.sources.csv_tables import draft_csvs, file_position, read_csv, read_csv_text
+from priceloom.sources.csv_tables import (
+    draft_csv,
+    file_position,
+    read_csv,
+    read_csv_text,
+    side_by_side,
+)
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 
@@ -41,6 +49,19 @@ class Mart:
         options = {self.setting: getattr(settings, self.setting)} if self.setting else {}
         return self.query(games, **options)
 
+    @property
+    def is_file(self) -> bool:
+        """Whether it is one CSV file. Marts that grow with the data are folders of parts."""
+        return self in FIXED_SIZE_MARTS
+
+    def location(self, marts_dir: Location) -> Location:
+        """Where readers find the mart."""
+        return marts_dir / (f"{self.name}.csv" if self.is_file else self.name)
+
+    def draft(self, rows: DataFrame, marts_dir: Location) -> Draft:
+        """Write the mart's next version, without publishing it."""
+        return draft_csv(rows, self.location(marts_dir).path, self.is_file)
+
 
 PRICING_BY_SEASON = Mart(
     "q1_pricing_by_season", pricing.by_season, "paid_only", "ReleaseSeason", "releases_count"
@@ -64,6 +85,7 @@ BUILDERS = {
     "segments": (MARKET_SEGMENTS, FREE_VS_PAID, GENRE_SEGMENTS),
 }
 ALL_MARTS = tuple(mart for marts in BUILDERS.values() for mart in marts)
+FIXED_SIZE_MARTS = (PRICING_BY_SEASON, PRICING_BY_MONTH, FREE_VS_PAID)
 
 
 @dataclass(frozen=True)
@@ -89,10 +111,10 @@ class PublishedMart:
         )
 
     def describe(self) -> DataFrame:
-        """The :meth:`contents`, after the mart's name and the header that its files have."""
+        """The :meth:`contents`, the mart's name, its header and what it was published as."""
         header = ",".join(read_csv_text(self.location.spark, self.location.path).columns)
         labels = F.lit(self.mart.name).alias("mart"), F.lit(header).alias("header")
-        return self.contents().select(*labels, "*")
+        return self.contents().select(*labels, "*", F.lit(self.location.name).alias("published_as"))
 
 
 def build_marts(
@@ -120,8 +142,9 @@ def publish_marts(
     """
     with ThreadPoolExecutor() as pool:
         tables = list(pool.map(lambda mart: mart.build(games, settings), marts))
-    published = []
-    with draft_csvs(tables, [f"{marts_dir}/{mart.name}" for mart in marts]) as drafts:
+    folder, published = Location(games.sparkSession, marts_dir), []
+    jobs = [partial(mart.draft, rows, folder) for mart, rows in zip(marts, tables)]
+    with side_by_side(games.sparkSession, jobs) as drafts:
         for mart, rows, draft in zip(marts, tables, drafts):
             if before_publishing:
                 before_publishing(draft)
@@ -129,6 +152,29 @@ def publish_marts(
     return published
 
 
+def publish_dashboard(games: DataFrame, marts_dir: str) -> list[PublishedMart]:
+    """Replace the three files that dashboards open by name, unless there is no game to show."""
+    if games.isEmpty():
+        raise NoGamesError(f"The export has no clean game, so {marts_dir} stays as it is")
+    return publish_marts(games, marts_dir, FIXED_SIZE_MARTS)
+
+
+def dashboard_lines(published: Sequence[PublishedMart]) -> list[tuple]:
+    """The key figures of the 17 lines, at most, that readers find in the dashboard files now."""
+    return [
+        (
+            output.location.name,
+            line_no,
+            line.get(output.mart.label_column, "all"),
+            line[output.mart.games_column],
+            line.get("median_price"),
+            line.get("free_pct"),
+        )
+        for output in published
+        for line_no, line in enumerate(output.read().toArrow().to_pylist(), start=1)
+    ]
+
+
 def describe(published: Sequence[PublishedMart]) -> DataFrame:
     """One row per mart on what its readers find."""
     return union_all(mart.describe() for mart in published)

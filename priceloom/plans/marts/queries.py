@@ -1,26 +1,36 @@
 """Publishing the marts of a data folder. Each query returns what it reads back from the files."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.operators.tables import union_all
+from priceloom.errors import NoGamesError
+from priceloom.operators.joins import join_metrics
+from priceloom.operators.tables import aggregate, union_all
 from priceloom.plans.catalogue.storage import CLEAN_TABLE, build_clean_table, read_games
-from priceloom.plans.deliveries.ingestion import ingest, read_delivery
-from priceloom.plans.marts import builders
+from priceloom.plans.deliveries.ingestion import Reading, ingest, read_delivery
+from priceloom.plans.marts import builders, pricing
 from priceloom.plans.marts.builders import (
     BUILDERS,
+    FIXED_SIZE_MARTS,
     Mart,
     MartSettings,
     build_marts,
+    dashboard_lines,
     describe,
     periods_of,
+    publish_dashboard,
     publish_marts,
 )
 from priceloom.plans.marts.reconciliation import reconcile
 from priceloom.plans.marts.refresh import Refresh
+from priceloom.sources.locations import Location
 from priceloom.sources.publishing import hold
 from priceloom.sources.tables import input_path, read_export
-from priceloom.sources.workspace import new_work_folder
+from priceloom.sources.workspace import materialize_as_table, new_work_folder
+
+logger = logging.getLogger(__name__)
 
 
 def _published(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
@@ -86,20 +96,60 @@ def build_pricing_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_review_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the review builder, and describe its two marts."""
     table, folder = _stored_clean_table(spark, data_dir)
-    return describe(build_marts(spark, table, folder, BUILDERS["reviews"]))
+    return describe(build_marts(spark, table, folder, BUILDERS["reviews"])).drop("published_as")
 
 
 def build_segment_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the price segment builder, and describe its three marts."""
     table, folder = _stored_clean_table(spark, data_dir)
-    return describe(build_marts(spark, table, folder, BUILDERS["segments"]))
+    return describe(build_marts(spark, table, folder, BUILDERS["segments"])).drop("published_as")
 
 
 def refresh_all_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the delivered CSV files to the clean table and all seven marts in one run."""
     folder = new_work_folder(spark, "refresh")
     outputs = Refresh(spark, folder).run(lambda: ingest(read_delivery(spark, data_dir), folder))
-    return outputs.drop("published_by_run")
+    return outputs.drop("published_by_run", "published_as")
+
+
+def refresh_with_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all marts from files and typed rows with both repairs, and count their effect."""
+    folder = new_work_folder(spark, "refresh")
+    refresh, reading = Refresh(spark, folder), Reading(realign=True, free_form_dates=True)
+    delivery, typed_in = read_delivery(spark, data_dir), read_export(spark, data_dir, "games_typed")
+    games = refresh.store_clean_table(lambda: ingest(delivery, folder, reading, typed_in))
+    published = {output.mart: output for output in refresh.publish(games)}
+    repairs = aggregate(
+        games.filter(pricing.is_priced_release()),
+        ["ReleaseMonth"],
+        "count_if(date_recovered) AS recovered_dates",
+        "count_if(moved_columns != '') AS realigned_games",
+    )
+    return join_metrics(published[builders.PRICING_BY_MONTH].read(), ["ReleaseMonth"], repairs)
+
+
+def publish_dashboard_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A drill: what dashboards read after a finished, a stopped, an empty and a finished run."""
+    folder, files, lines = Location(spark, new_work_folder(spark, "dashboard")), [], []
+    used = ("Price", "IsFree", "ReleaseMonth", "ReleaseSeason")
+    first = materialize_as_table(read_games(spark, data_dir).select(*used))
+    later = materialize_as_table(read_games(spark, data_dir, "games_next").select(*used))
+    runs = [(first, True), (later, False), (later.limit(0), True), (later, True)]
+    for run_no, (games, finishes) in enumerate(runs, start=1):
+        if finishes:
+            try:
+                files = publish_dashboard(games, folder.path)
+            except NoGamesError as refusal:
+                logger.info("Run %d was refused. %s", run_no, refusal)
+        else:
+            for mart in FIXED_SIZE_MARTS:
+                mart.draft(mart.build(games, MartSettings()), folder)
+        lines += [(run_no, *line) for line in dashboard_lines(files)]
+    return spark.createDataFrame(
+        lines,
+        "run_no int, file_name string, line_no int, period string, games bigint, "
+        "median_price double, free_pct double",
+    )
 
 
 def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +164,7 @@ def resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     stopped.publish(games, BUILDERS["pricing"])
     stopped.draft(games, builders.REVIEW_FEATURES)
 
-    return Refresh(spark, folder, refresh_id="drill").run(clean)
+    return Refresh(spark, folder, refresh_id="drill").run(clean).drop("published_as")
 
 
 def sink_mart_fallback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """A whole refresh: the clean table, then every mart, in a way that can be resumed.
 
-Each output carries a receipt that names the refresh and the run that published it. The receipt is
-written into the draft, so it appears with the data in one rename: an output is either finished
-and recorded, or neither.
+Each output carries a receipt that names the refresh and the run that published it. A folder's receipt
+is written into its draft, so it appears with the data in one rename. A file's receipt lies beside
+it and quotes its content, so it only holds once the file is in place. Either way an output is
+finished and recorded, or neither.
 """
 
 import json
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.operators.tables import union_all
-from priceloom.plans.catalogue.storage import CLEAN_TABLE
+from priceloom.plans.catalogue.storage import CLEAN_TABLE, store_games
 from priceloom.plans.marts.builders import (
     ALL_MARTS,
     Mart,
@@ -23,9 +24,8 @@ from priceloom.plans.marts.builders import (
     PublishedMart,
     publish_marts,
 )
-from priceloom.sources.csv_tables import draft_csv
 from priceloom.sources.locations import Location
-from priceloom.sources.publishing import Draft
+from priceloom.sources.publishing import Draft, publish_text
 from priceloom.sources.tables import read_table
 
 RECEIPT = "_receipt.json"
@@ -60,33 +60,34 @@ class Refresh:
         """Finish every output, and return one row on each as it reads back.
 
         ``clean`` gives the clean rows. It is only called if they are not stored yet.
+        ``published_as`` is a timestamped name where a mart could not be replaced.
         """
         games = self.store_clean_table(clean)
-        outputs = {CLEAN_TABLE: games.selectExpr("count(*) AS row_count", "count(*) AS games")}
-        outputs.update({done.mart.name: done.contents() for done in self.publish(games)})
+        size = games.selectExpr("count(*) AS row_count", "count(*) AS games")
+        outputs = [(CLEAN_TABLE, CLEAN_TABLE, size)]
+        outputs += [(m.mart.name, m.location.name, m.contents()) for m in self.publish(games)]
         return union_all(
             counts.select(
                 F.lit(name).alias("output_name"),
                 F.lit(self._finished.get(name, self.run_no)).alias("published_by_run"),
                 "row_count",
                 "games",
+                F.lit(published_as).alias("published_as"),
             )
-            for name, counts in outputs.items()
+            for name, published_as, counts in outputs
         )
 
     def store_clean_table(self, clean: Callable[[], DataFrame]) -> DataFrame:
         """The one stored version of the clean table that all marts of this refresh are built on."""
         target = self.folder / CLEAN_TABLE
         if CLEAN_TABLE not in self._finished:
-            with Draft(target, clean().write.parquet) as draft:
-                self._sign(draft)
-                draft.publish()
+            return store_games(clean(), target.path, self._sign)
         return read_table(self.spark, target.path)
 
     def publish(self, games: DataFrame, marts: Sequence[Mart] = ALL_MARTS) -> list[PublishedMart]:
         """Publish those of ``marts`` that no earlier run finished, and return all of them."""
         earlier = [
-            PublishedMart(mart, self.folder / mart.name, mart.build(games, self.settings).schema)
+            PublishedMart(mart, mart.location(self.folder), mart.build(games, self.settings).schema)
             for mart in marts
             if mart.name in self._finished
         ]
@@ -95,21 +96,42 @@ class Refresh:
 
     def draft(self, games: DataFrame, mart: Mart) -> Draft:
         """Write one mart completely, and leave it to the caller to publish it."""
-        draft = draft_csv(mart.build(games, self.settings), (self.folder / mart.name).path)
+        draft = mart.draft(mart.build(games, self.settings), self.folder)
         self._sign(draft)
         return draft
 
     def _sign(self, draft: Draft) -> None:
         receipt = {"refresh": self._identity, "run": self.run_no}
-        (draft.folder / RECEIPT).write_text(json.dumps(receipt))
+        if _is_file(draft.target):
+            receipt["content"] = draft.version.read_text()
+            publish_text(_receipt_of(draft.target), json.dumps(receipt))
+        else:
+            (draft.folder / RECEIPT).write_text(json.dumps(receipt))
 
     def _finished_outputs(self) -> dict[str, int]:
         """The outputs that earlier runs of this refresh published, with the number of the run."""
         finished = {}
-        for name in (CLEAN_TABLE, *(mart.name for mart in ALL_MARTS)):
-            file = self.folder / name / RECEIPT
-            receipt = json.loads(file.read_text()) if file.exists() else {}
+        marts = {mart.name: mart.location(self.folder) for mart in ALL_MARTS}
+        for name, output in {CLEAN_TABLE: self.folder / CLEAN_TABLE, **marts}.items():
+            receipt = _valid_receipt(output)
             if receipt.get("refresh") == self._identity:
                 finished[name] = receipt["run"]
         # Marts only count as finished while the table that they were built on is still there.
         return finished if CLEAN_TABLE in finished else {}
+
+
+def _is_file(output: Location) -> bool:
+    return output.path.endswith(".csv")
+
+
+def _receipt_of(output: Location) -> Location:
+    return output.parent / f"_{output.name}{RECEIPT}" if _is_file(output) else output / RECEIPT
+
+
+def _valid_receipt(output: Location) -> dict:
+    """The receipt for what is published at ``output`` now; empty if there is none."""
+    try:
+        receipt = json.loads(_receipt_of(output).read_text())
+        return {} if _is_file(output) and receipt["content"] != output.read_text() else receipt
+    except FileNotFoundError:
+        return {}

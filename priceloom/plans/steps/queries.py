@@ -260,4 +260,5 @@ def sink_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader finds after the genre segment mart is replaced with that of the next export."""
     folder, marts = new_work_folder(spark, "marts"), [GENRE_SEGMENTS]
     publish_marts(read_games(spark, data_dir), folder, marts)
-    return describe(publish_marts(read_games(spark, data_dir, "games_next"), folder, marts))
+    replaced = publish_marts(read_games(spark, data_dir, "games_next"), folder, marts)
+    return describe(replaced).drop("published_as")

@@ -66,9 +66,12 @@ REQUESTS_SCHEMA = (
     "request_id bigint, route string, max_price double, name_contains string, "
     "row_limit int, top_n int"
 )
+SALES_SCHEMA = "report_id bigint, app_id bigint, sale_day date, price_cents bigint, units bigint"
 TABLE_SCHEMAS = {
     "games_raw": EXPORT_SCHEMA,
     "games_next": EXPORT_SCHEMA,
+    "games_typed": EXPORT_SCHEMA,
+    "daily_sales": SALES_SCHEMA,
     "export_files": FILES_SCHEMA,
     "listing_updates": UPDATES_SCHEMA,
     "saved_requests": REQUESTS_SCHEMA,

@@ -1,18 +1,23 @@
 """Parquet tables that grow by one folder per numbered batch.
 
 A batch appears by a single rename and is never rewritten. Storing one costs only as much as the
-batch, and a batch that is replayed after a failure is recognised by its number and skipped.
+batch, and a batch that is replayed after a failure is recognised and skipped.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from priceloom.errors import MissingTableError
+from priceloom.errors import MissingTableError, ReusedBatchError
+from priceloom.operators.joins import fits_broadcast
+from priceloom.operators.tables import have_same_rows
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
+from priceloom.sources.sorted_tables import rows_with_keys, sorted_writer
+from priceloom.sources.workspace import materialize_measured
 
 COMPACT_AFTER = 16
 
@@ -38,6 +43,12 @@ class BatchedTable:
     when applied in stages. It is applied on reading. Once ``compact_after`` batches or more
     outweigh the last snapshot, its result is stored as a new one, and readers skip all folders
     before that. A table has one writer at a time.
+
+    With a ``key``, every batch must be merged in itself. It is stored in key order, so that a few
+    keys can be looked up, and reading only merges the keys that later batches touch.
+
+    A known batch number must come with the same rows again, unless ``numbers_are_trusted``, as
+    they are where a stream's checkpoint hands them out.
     """
 
     def __init__(
@@ -46,11 +57,15 @@ class BatchedTable:
         path: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
         compact_after: int = COMPACT_AFTER,
+        key: str | None = None,
+        numbers_are_trusted: bool = False,
     ) -> None:
         self.spark = spark
         self.folder = Location(spark, path)
         self.merge = merge
         self.compact_after = compact_after
+        self.key = key
+        self.numbers_are_trusted = numbers_are_trusted
         # The writer knows these without listing the folder again for every batch.
         self._written: _Parts | None = None
         self._schema: StructType | None = None
@@ -72,6 +87,8 @@ class BatchedTable:
     def add(self, batch_no: int, rows: DataFrame) -> None:
         """Store a batch, unless it is stored already. Batches are numbered upward from 0."""
         if self.has(batch_no):
+            if not self.numbers_are_trusted:
+                self._check_replay(batch_no, rows)
             return
         snapshot, batches = self._parts()
         self._store(f"{_BATCH}{batch_no}", rows, _Parts(snapshot, sorted([*batches, batch_no])))
@@ -79,16 +96,41 @@ class BatchedTable:
             last = self._parts().batches[-1]
             self._store(f"{_SNAPSHOT}{last}", self.read(), _Parts(last, []))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The table's rows or, given ``keys``, only those that match one on all its columns."""
+    def read(self) -> DataFrame:
+        """The table's rows."""
         parts = self._parts()
-        if not parts.folders():
+        rows = self._read(parts.folders())
+        if not self.merge or not parts.batches:
+            return rows
+        if not self.key:
+            return self.merge(rows)
+        base, *later = parts.folders()
+        if not later:
+            return rows
+        settled, recent = self._read([base]), self._read(later)
+        touched = materialize_measured(recent.select(self.key).distinct())
+        if not fits_broadcast(touched):
+            return self.merge(rows)
+        keys = F.broadcast(touched.table)
+        merged = self.merge(recent.unionByName(settled.join(keys, self.key, "semi")))
+        return merged.unionByName(settled.join(keys, self.key, "anti"))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The table's rows for the keys that occur in ``wanted``."""
+        return self.merge(rows_with_keys(self._read(self._parts().folders()), wanted, self.key))
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             raise MissingTableError(f"There is no table at {self.folder.path}")
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        rows = reader.parquet(*((self.folder / name).path for name in parts.folders()))
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi")
-        return self.merge(rows) if self.merge and parts.batches else rows
+        return reader.parquet(*((self.folder / name).path for name in folders))
+
+    def _check_replay(self, batch_no: int, rows: DataFrame) -> None:
+        name = f"{_BATCH}{batch_no}"
+        if not (self.folder / name).exists() or not have_same_rows(rows, self._read([name])):
+            raise ReusedBatchError(
+                f"Batch {batch_no} of {self.folder.path} is taken; give new rows a new number"
+            )
 
     def _parts(self) -> _Parts:
         if self._written:
@@ -113,6 +155,7 @@ class BatchedTable:
 
     def _store(self, name: str, rows: DataFrame, parts_afterwards: _Parts) -> None:
         self._written = None
-        with Draft(self.folder / name, rows.write.parquet) as draft:
+        writer = sorted_writer(rows, self.key) if self.key else rows.write
+        with Draft(self.folder / name, writer.parquet) as draft:
             draft.folder.move_to(draft.target)
         self._written, self._schema = parts_afterwards, rows.schema

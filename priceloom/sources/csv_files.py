@@ -12,17 +12,20 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from priceloom.errors import MissingTableError
-from priceloom.functions.csv_text import split_fields, split_records, unquote
+from priceloom.functions.csv_text import first_record, split_fields, split_records, unquote
 from priceloom.functions.text import trim
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.tables import aggregate
 from priceloom.sources.csv_lines import assemble_records
+from priceloom.sources.csv_tables import file_position
 from priceloom.sources.tables import opening
 from priceloom.sources.workspace import materialize_as_table
 
 # A file up to this size is read by one task; a larger one is read in splits.
 WHOLE_FILE_BYTES = 64 * 1024**2
+# A file up to this size is also parsed by that task; a larger one's records are dealt out first.
+PARSE_IN_PLACE_BYTES = 4 * 1024**2
 
 # Adds columns to a table with one row per file, typically from its ``header``.
 PerFile = Callable[[DataFrame], DataFrame]
@@ -33,11 +36,11 @@ class CsvFiles(ABC):
 
     @abstractmethod
     def files(self) -> DataFrame:
-        """One row per file.
+        """Each ``file_id``, ``file_name``, ``received_at`` and trimmed ``header``, if any."""
 
-        It has ``file_id``, ``file_name``, ``received_at``, a ``content_key`` that equal files
-        share, the trimmed ``header`` (null without one), its ``width``, and the ``surplus``.
-        """
+    @abstractmethod
+    def content_keys(self) -> DataFrame:
+        """Each ``file_id``, ``received_at``, and a ``content_key`` that only equal texts share."""
 
     @abstractmethod
     def record_texts(self, per_file: PerFile) -> DataFrame:
@@ -70,25 +73,23 @@ class CsvFiles(ABC):
 class CsvTexts(CsvFiles):
     """Files held whole in a table: ``file_id``, ``file_name``, ``received_at``, ``csv_text``."""
 
-    def __init__(self, table: DataFrame) -> None:
-        split = table.withColumns(
-            {"content_key": F.sha2("csv_text", 256), "_records": split_records(F.col("csv_text"))}
-        ).drop("csv_text")
-        self._split = _with_header(split, F.get("_records", 0), F.get("_records", 1))
+    def __init__(self, table: DataFrame, in_place_bytes: int = PARSE_IN_PLACE_BYTES) -> None:
+        self._table = table
+        self._is_oversized = F.octet_length("csv_text") > in_place_bytes
 
     def files(self) -> DataFrame:
-        return self._split.drop("_records")
+        header = _header_fields(first_record(F.col("csv_text")))
+        return self._table.withColumn("header", header).drop("csv_text")
+
+    def content_keys(self) -> DataFrame:
+        return self._table.selectExpr("file_id", "received_at", "sha2(csv_text, 256) content_key")
 
     def record_texts(self, per_file: PerFile) -> DataFrame:
-        # Only finding the record ends is left to the task that holds a file. The records are then
-        # dealt out, so that a very large file is parsed by many tasks.
-        return (
-            per_file(self._split)
-            .selectExpr("*", "posexplode_outer(_records) AS (_at, text)")
-            .filter("_at > 0")
-            .selectExpr("* EXCEPT (_records, _at, content_key)", "bigint(_at) AS record_no")
-            .repartition("file_id", "record_no")
-        )
+        oversized = self._table.filter(self._is_oversized)
+        if oversized.isEmpty():
+            return _records_of(self._table, per_file)
+        dealt_out = _records_of(oversized, per_file).repartition("file_id", "record_no")
+        return _records_of(self._table.filter(~self._is_oversized), per_file).unionByName(dealt_out)
 
 
 class CsvFolder(CsvFiles):
@@ -118,9 +119,20 @@ class CsvFolder(CsvFiles):
         small = self._small.files()
         if not self._has_large_files:
             return small
-        digest = "hex(bit_xor(xxhash64(record_no, text))) AS content_key"
-        digests = aggregate(self._large_records, ["file_name"], digest)
-        return small.unionByName(self._large_files().join(digests, "file_name", "left"))
+        return small.unionByName(self._large_files().select(*small.columns))
+
+    def content_keys(self) -> DataFrame:
+        # One digest serves files of every size: that of the numbered lines. The size tells what
+        # lines cannot, namely whether there is a byte-order mark or a last line break.
+        lines = self._reader().text(self._path, lineSep="\n").withColumn("at", file_position())
+        hashed = lines.selectExpr("at.*", "_metadata.file_size size", "unhex(md5(value)) line")
+        numbered = OrderedGroups.of(hashed, ["file"], ["split", "row"]).running({"line_no": "1"})
+        halves = (f"hex(bit_xor(xxhash64({half}, line_no, line)))" for half in (0, 1))
+        digest = f"concat_ws('-', max(size), {', '.join(halves)}) AS content_key"
+        digests = aggregate(numbered, ["file"], digest).withColumnRenamed("file", "file_name")
+        return self._listing.join(digests, "file_name", "left").select(
+            "file_id", "received_at", "content_key"
+        )
 
     def record_texts(self, per_file: PerFile) -> DataFrame:
         small = self._small.record_texts(per_file)
@@ -161,11 +173,25 @@ class CsvFolder(CsvFiles):
         return described.drop("_head", "_first", "is_large")
 
 
-def _with_header(files: DataFrame, header: Column, first_record: Column) -> DataFrame:
+def _records_of(files: DataFrame, per_file: PerFile) -> DataFrame:
+    split = files.withColumn("_records", split_records(F.col("csv_text"))).drop("csv_text")
+    return (
+        per_file(_with_header(split, F.get("_records", 0), F.get("_records", 1)))
+        .selectExpr("*", "posexplode_outer(_records) AS (_at, text)")
+        .filter("_at > 0")
+        .selectExpr("* EXCEPT (_records, _at)", "bigint(_at) AS record_no")
+    )
+
+
+def _header_fields(header: Column) -> Column:
+    return F.transform(split_fields(header), lambda field: trim(unquote(field)))
+
+
+def _with_header(files: DataFrame, header: Column, first_data: Column) -> DataFrame:
     counted = files.withColumns(
         {
-            "header": F.transform(split_fields(header), lambda field: trim(unquote(field))),
-            "_first_width": F.array_size(split_fields(first_record)),
+            "header": _header_fields(header),
+            "_first_width": F.array_size(split_fields(first_data)),
         }
     )
     # Neither number may be nullable, or Spark infers a null check that splits each file again.

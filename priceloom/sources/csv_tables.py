@@ -1,6 +1,6 @@
 """CSV tables for spreadsheet and dashboard tools: a header, and standard double quoting."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 
@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from priceloom.schema import require_columns
 from priceloom.sources.locations import Location
-from priceloom.sources.publishing import Draft
+from priceloom.sources.publishing import Draft, FileDraft
 from priceloom.sources.tables import opening
 
 _DIALECT = {
@@ -22,29 +22,28 @@ _DIALECT = {
 }
 
 
-def draft_csv(rows: DataFrame, path: str) -> Draft:
+def draft_csv(rows: DataFrame, path: str, one_file: bool = False) -> Draft:
     """Write ``rows`` as the next version of the CSV table at ``path``, without publishing it.
 
     Sorted rows stay sorted through the part files, taken in name order. Each part has the header.
-    Flags are spelled ``True`` and ``False``.
+    Flags are spelled ``True`` and ``False``. ``one_file`` is for results of a fixed, small size,
+    and makes ``path`` a file instead of a folder.
     """
     flags = {
         name: F.expr(f"CASE `{name}` WHEN true THEN 'True' WHEN false THEN 'False' END")
         for name, data_type in rows.dtypes
         if data_type == "boolean"
     }
-    writer = rows.withColumns(flags).write.options(**_DIALECT, emptyValue="")
-    return Draft(Location(rows.sparkSession, path), writer.csv)
+    spelled = rows.withColumns(flags)
+    writer = (spelled.coalesce(1) if one_file else spelled).write.options(**_DIALECT, emptyValue="")
+    return (FileDraft if one_file else Draft)(Location(rows.sparkSession, path), writer.csv)
 
 
 @contextmanager
-def draft_csvs(tables: Sequence[DataFrame], paths: Sequence[str]) -> Iterator[list[Draft]]:
-    """Write several drafts side by side. Those not published by the end are discarded."""
+def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Draft]]) -> Iterator[list[Draft]]:
+    """Write several drafts at once. Those not published by the end are discarded."""
     with ThreadPoolExecutor() as pool:
-        writes = [
-            pool.submit(inheritable_thread_target(rows.sparkSession)(draft_csv), rows, path)
-            for rows, path in zip(tables, paths)
-        ]
+        writes = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     with ExitStack() as cleanup:
         for write in writes:
             if not write.exception():
@@ -52,16 +51,16 @@ def draft_csvs(tables: Sequence[DataFrame], paths: Sequence[str]) -> Iterator[li
         yield [write.result() for write in writes]
 
 
-def publish_csv(rows: DataFrame, path: str) -> Location:
+def publish_csv(rows: DataFrame, path: str, one_file: bool = False) -> Location:
     """Publish ``rows`` at ``path``, or beside it if it cannot be replaced, and say where."""
-    with draft_csv(rows, path) as draft:
+    with draft_csv(rows, path, one_file) as draft:
         return draft.publish_or_keep()
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A published CSV table, typed. Reading fails on another header or on a damaged record."""
-    with opening(spark, path):
-        return spark.read.csv(path, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
+    with opening(spark, path) as source:
+        return spark.read.csv(source, schema, enforceSchema=False, mode="FAILFAST", **_DIALECT)
 
 
 def read_csv_text(
@@ -71,8 +70,8 @@ def read_csv_text(
 
     ``multi_line`` allows line breaks inside quotes, at the price of one task per file.
     """
-    with opening(spark, path):
-        table = spark.read.csv(path, enforceSchema=False, multiLine=multi_line, **_DIALECT)
+    with opening(spark, path) as source:
+        table = spark.read.csv(source, enforceSchema=False, multiLine=multi_line, **_DIALECT)
     table = table.toDF(*(header.strip() for header in table.columns))
     return require_columns(table, required, f"The table at {path}")
 

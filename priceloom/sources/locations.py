@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import re
 from dataclasses import dataclass, field
 from functools import cached_property
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -31,7 +32,7 @@ class Location:
     @cached_property
     def hadoop_path(self) -> JavaObject:
         """The JVM's handle on this path."""
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._hadoop("Path")(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
@@ -46,8 +47,7 @@ class Location:
     @cached_property
     def parent(self) -> Location:
         """The folder that holds this path."""
-        absolute = self.file_system.makeQualified(self.hadoop_path)
-        return Location(self.spark, absolute.getParent().toString())
+        return Location(self.spark, self._absolute().getParent().toString())
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -82,6 +82,30 @@ class Location:
         if not moved:
             raise refusal
 
+    def move_over(self, target: Location) -> None:
+        """Rename this file to ``target`` in one step, whether or not a file is there."""
+        source, destination = self._absolute(), target._absolute()
+        try:
+            if source.toUri().getScheme() == "file":
+                # Hadoop's local file system would delete the target first.
+                os.replace(source.toUri().getPath(), destination.toUri().getPath())
+                return
+            rename = self._hadoop("Options$Rename")
+            options = self.spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            settings = self.file_system.getConf()
+            context = self._hadoop("FileContext").getFileContext(source.toUri(), settings)
+            context.rename(source, destination, options)
+        except (OSError, Py4JJavaError) as error:
+            raise MoveDeniedError(f"The file system refused to replace {target.path}") from error
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this small file to ``target``, which must be free."""
+        try:
+            target.write_text(self.read_text())
+        except (OSError, Py4JJavaError) as error:
+            raise MoveDeniedError(f"The file system refused to copy {self.path}") from error
+
     def write_text(self, text: str) -> None:
         """Create a small file, failing if it is already there."""
         stream = self.file_system.create(self.hadoop_path, False)
@@ -92,8 +116,28 @@ class Location:
 
     def read_text(self) -> str:
         """The content of a small file."""
-        stream = self.file_system.open(self.hadoop_path)
+        try:
+            stream = self.file_system.open(self.hadoop_path)
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getSimpleName() == "FileNotFoundException":
+                raise FileNotFoundError(self.path) from error
+            raise
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def last_bytes(self, count: int) -> bytes:
+        """The end of a file."""
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            stream.seek(max(self.size() - count, 0))
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def _absolute(self) -> JavaObject:
+        return self.file_system.makeQualified(self.hadoop_path)
+
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

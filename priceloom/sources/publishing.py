@@ -1,7 +1,9 @@
-"""Making an output visible only once it is complete.
+"""Making an output visible only once it is complete, and never leaving its readers without one.
 
-A new version is written beside its target under a hidden name and then renamed into place. The
-version it replaces is moved to ``_replaced/`` and never deleted, so a bad run can be rolled back.
+A new version is written beside its target under a hidden name. A file then takes the place of the
+old one in one atomic rename. File systems cannot do that for folders, so while a folder is swapped,
+a note beside it points readers to the old version (:func:`readable`). Either way the replaced
+version is kept in ``_replaced/``, so a bad run can be rolled back.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
+from pathlib import PurePosixPath
 
 from priceloom.errors import MoveDeniedError
 from priceloom.sources.locations import Location, escape_glob
@@ -23,12 +26,12 @@ logger = logging.getLogger(__name__)
 
 
 class Draft:
-    """A complete new version of ``target`` that readers cannot see yet."""
+    """A complete new ``version`` of the folder ``target`` that readers cannot see yet."""
 
     def __init__(self, target: Location, write: Callable[[str], None]) -> None:
         """Call ``write`` with a new hidden path, and leave nothing there if it fails."""
         self.target = target
-        self.folder = target.parent / f"_draft-{uuid.uuid4().hex}"
+        self.version = self.folder = target.parent / f"_draft-{uuid.uuid4().hex}"
         try:
             write(self.folder.path)
         except Exception:
@@ -42,12 +45,12 @@ class Draft:
         self.discard()
 
     def discard(self) -> None:
-        """Remove whatever is left of the hidden folder that this draft created."""
-        self.folder.file_system.delete(self.folder.hadoop_path, True)
+        """Remove whatever is left of the hidden version that this draft created."""
+        self.version.file_system.delete(self.version.hadoop_path, True)
 
     def publish(self) -> None:
         """Replace the target, or raise :class:`MoveDeniedError` and leave it as it was."""
-        replace(self.target, self.folder)
+        replace(self.target, self.version)
 
     def publish_or_keep(self) -> Location:
         """Replace the target or, if that is denied, stay beside it under a timestamped name."""
@@ -55,29 +58,75 @@ class Draft:
             self.publish()
             return self.target
         except MoveDeniedError as denial:
-            while (fallback := self.target.parent / f"{self.target.name}_{_stamp()}").exists():
+            name, folder = PurePosixPath(self.target.name), self.target.parent
+            while (fallback := folder / f"{name.stem}_{_stamp()}{name.suffix}").exists():
                 time.sleep(0.2)
-            self.folder.move_to(fallback)
+            self.version.move_to(fallback)
             logger.warning("%s. The new version was kept as %s", denial, fallback.name)
             return fallback
 
 
+class FileDraft(Draft):
+    """A draft of a single file: the one part that ``write`` puts in its folder.
+
+    It waits under a name that depends on the target alone. So the next run finds the draft of a
+    stopped one, and files it with the earlier versions. A target has one writer at a time.
+    """
+
+    def __init__(self, target: Location, write: Callable[[str], None]) -> None:
+        super().__init__(target, write)
+        waiting = target.parent / f".next.{target.name}"
+        with self:
+            if waiting.exists():
+                waiting.move_to(_archive(target, f"unpublished-{uuid.uuid4().hex}"))
+            [part] = (name for name in self.folder.names() if name.startswith("part-"))
+            (self.folder / part).move_over(waiting)
+        self.version = waiting
+
+    def publish(self) -> None:
+        _refuse_if_held(self.target)
+        if self.target.exists():
+            self.target.copy_to(_archive(self.target))
+        self.version.move_over(self.target)
+
+
+def publish_text(target: Location, text: str) -> None:
+    """Create or replace a small file in one step."""
+    with Draft(target, lambda path: Location(target.spark, f"{path}/0").write_text(text)) as draft:
+        (draft.folder / "0").move_over(target)
+
+
 def replace(target: Location, new_version: Location | None) -> None:
     """Set the current ``target`` aside, if any, and move ``new_version``, if any, into place."""
-    if target.parent.contains(f"{escape_glob(_hold_prefix(target))}*"):
-        raise MoveDeniedError(f"{target.path} is held by a reader")
-    archived = None
-    if target.exists():
-        version = f"{_stamp()}-{uuid.uuid4().hex[:8]}"
-        archived = target.parent / REPLACED_FOLDER / target.name / version
-        target.move_to(archived)
+    _refuse_if_held(target)
+    if not target.exists():
+        if new_version:
+            new_version.move_to(target)
+        return
+    archived, note = _archive(target), _note(target)
+    publish_text(note, archived.name)
     try:
+        target.move_to(archived)
         if new_version:
             new_version.move_to(target)
     except MoveDeniedError:
-        if archived:
+        if not target.exists():
             archived.move_to(target)
         raise
+    finally:
+        if target.exists() or not new_version:
+            note.file_system.delete(note.hadoop_path, False)
+
+
+def readable(target: Location) -> Location:
+    """Where to read ``target``: itself, or its old version during or after an unfinished swap."""
+    if target.exists():
+        return target
+    try:
+        stand_in = _archive(target, _note(target).read_text())
+    except FileNotFoundError:
+        return target
+    return stand_in if stand_in.exists() else target
 
 
 @contextmanager
@@ -91,6 +140,21 @@ def hold(target: Location) -> Iterator[None]:
         marker.file_system.delete(marker.hadoop_path, False)
 
 
+def _refuse_if_held(target: Location) -> None:
+    if target.parent.contains(f"{escape_glob(_hold_prefix(target))}*"):
+        raise MoveDeniedError(f"{target.path} is held by a reader")
+
+
+def _note(target: Location) -> Location:
+    return target.parent / f".replacing.{target.name}"
+
+
+def _archive(target: Location, version: str | None = None) -> Location:
+    """The place of an earlier version; by default, a new one."""
+    version = version or f"{_stamp()}-{uuid.uuid4().hex[:8]}"
+    return target.parent / REPLACED_FOLDER / target.name / version
+
+
 def _hold_prefix(target: Location) -> str:
     return f".hold.{target.name}."
 

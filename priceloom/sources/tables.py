@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import partial
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -10,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from priceloom.errors import MissingTableError, UnreadableTableError
 from priceloom.schema import EXPORT_SCHEMA, TABLE_SCHEMAS, require_columns
 from priceloom.sources.locations import Location
-from priceloom.sources.publishing import Draft
+from priceloom.sources.publishing import Draft, readable
 
 # Parquet is split by row group, so a table below a few row groups is scanned by a few tasks.
 ROW_GROUP_BYTES = 128 * 1024**2
@@ -19,12 +21,13 @@ MIN_SPREAD_BYTES = 1024**2
 
 
 @contextmanager
-def opening(spark: SparkSession, path: str) -> Iterator[None]:
-    """Turn a failure to open ``path`` into an error that names it and says what is wrong."""
-    if not Location(spark, path).exists():
+def opening(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give the place to read ``path`` from, and turn a failure into an error that names it."""
+    location = Location(spark, path)
+    if not location.exists() and not (location := readable(location)).exists():
         raise MissingTableError(f"There is no table at {path}")
     try:
-        yield
+        yield location.path
     except (PySparkException, Py4JJavaError) as error:
         raise UnreadableTableError(f"The table at {path} cannot be read") from error
 
@@ -47,7 +50,7 @@ def read_for_parsing(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """
     table = read_declared(spark, path, schema)
     cores = spark.sparkContext.defaultParallelism
-    if MIN_SPREAD_BYTES <= Location(spark, path).size() < cores * ROW_GROUP_BYTES:
+    if MIN_SPREAD_BYTES <= readable(Location(spark, path)).size() < cores * ROW_GROUP_BYTES:
         return table.repartition(cores, "_metadata.file_name", "_metadata.row_index")
     return table
 
@@ -59,14 +62,22 @@ def read_export(spark: SparkSession, data_dir: str, export: str = "games_raw") -
 
 def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table with exactly the declared columns: absent ones are null, others are dropped."""
-    with opening(spark, path):
-        return spark.read.schema(schema).parquet(path)
+    with opening(spark, path) as source:
+        table = spark.read.schema(schema).parquet(source)
+        # With a declared schema Spark opens no file yet, so look at the end of one.
+        if not all(map(partial(_is_parquet, spark), table.inputFiles()[:1])):
+            raise UnreadableTableError(f"The table at {path} cannot be read")
+    return table
+
+
+def _is_parquet(spark: SparkSession, uri: str) -> bool:
+    return Location(spark, unquote(uri)).last_bytes(4) in (b"PAR1", b"PARE")
 
 
 def read_table(spark: SparkSession, path: str, required: Iterable[str] = ()) -> DataFrame:
     """A table with the columns it was stored with, which must include ``required``."""
-    with opening(spark, path):
-        table = spark.read.parquet(path)
+    with opening(spark, path) as source:
+        table = spark.read.parquet(source)
     return require_columns(table, required, f"The table at {path}")
 
 

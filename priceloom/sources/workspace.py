@@ -5,6 +5,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -16,8 +17,8 @@ from priceloom.sources.locations import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# For each open ``scratch_space``, the work folders that were made within it.
-_scratch_spaces: list[list[str]] = []
+# The work folders that this thread has made within its innermost ``scratch_space``, if any.
+_scratch_folders: ContextVar[list[str]] = ContextVar("scratch_folders")
 
 
 class Measured(NamedTuple):
@@ -46,8 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
     path = f"{shared_folder(spark).rstrip('/')}/priceloom/{purpose}-{uuid.uuid4().hex}"
-    if _scratch_spaces:
-        _scratch_spaces[-1].append(path)
+    _scratch_folders.get([]).append(path)
     return path
 
 
@@ -55,11 +55,11 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 def scratch_space(spark: SparkSession) -> Iterator[None]:
     """Remove, at its end, the work folders that a block made. Store or collect results within."""
     made: list[str] = []
-    _scratch_spaces.append(made)
+    outer = _scratch_folders.set(made)
     try:
         yield
     finally:
-        _scratch_spaces.pop()
+        _scratch_folders.reset(outer)
         for folder in (Location(spark, path) for path in made):
             folder.file_system.delete(folder.hadoop_path, True)
 

@@ -10,9 +10,9 @@ from priceloom.plans.deliveries.ingestion import FILE_REPORT, Intake
 from priceloom.plans.marts import pricing
 from priceloom.plans.marts.builders import PRICING_BY_MONTH
 from priceloom.schema import EXPORT_SCHEMA, FILES_SCHEMA
-from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_files import CsvTexts
 from priceloom.sources.csv_tables import publish_csv, read_csv
+from priceloom.sources.locations import Location
 from priceloom.streaming.job import StreamJob
 from priceloom.streaming.winners import advance
 
@@ -29,9 +29,9 @@ class ExportIngestion(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/{CLEAN_TABLE}", first_per_name)
-        self.file_report = BatchedTable(spark, f"{output_dir}/{FILE_REPORT}")
-        self.rejected_files = BatchedTable(spark, f"{output_dir}/rejected_files")
+        self.table = self.output(CLEAN_TABLE, first_per_name, key="Name")
+        self.file_report = self.output(FILE_REPORT)
+        self.rejected_files = self.output("rejected_files")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         intake = Intake(CsvTexts(batch))
@@ -55,17 +55,17 @@ class PricingMart(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/kept_games", first_per_name)
-        self.price_counts = BatchedTable(spark, f"{output_dir}/price_counts", _add_up_counts)
-        self.mart_path = f"{output_dir}/{PRICING_BY_MONTH.name}"
+        self.table = self.output("kept_games", first_per_name, key="Name")
+        self.price_counts = self.output("price_counts", _add_up_counts)
+        self.mart_path = PRICING_BY_MONTH.location(Location(spark, output_dir)).path
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         cleaned = clean_values(named_only(conform(arrivals, ["row_id"])))
         return cleaned.select("Name", "row_id", "Price", "ReleaseMonth")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        advance(self.table, "Name", batch_no, batch, self._count)
-        publish_csv(self._mart(), self.mart_path)
+        advance(self.table, batch_no, batch, self._count)
+        publish_csv(self._mart(), self.mart_path, one_file=True)
 
     def result(self) -> DataFrame:
         return read_csv(self.spark, self.mart_path, self._mart().schema)

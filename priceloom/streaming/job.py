@@ -1,6 +1,6 @@
 """What all streaming jobs share: a folder of Parquet files in, numbered batches out."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from priceloom.operators.tables import batch_number
 from priceloom.session import session_settings
 from priceloom.sources.batches import BatchedTable
 from priceloom.sources.locations import Location
-from priceloom.sources.workspace import new_work_folder
+from priceloom.sources.workspace import new_work_folder, scratch_space
 
 BYTES_PER_BATCH = 16 * 1024**3
 
@@ -45,6 +45,16 @@ class StreamJob:
         self.spark = spark
         self.output_dir = output_dir
 
+    def output(
+        self,
+        name: str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        key: str | None = None,
+    ) -> BatchedTable:
+        """One of the job's tables."""
+        path = f"{self.output_dir}/{name}"
+        return BatchedTable(self.spark, path, merge, key=key, numbers_are_trusted=True)
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, including any state that it keeps."""
         return arrivals
@@ -94,7 +104,8 @@ class StreamJob:
         if self.table.has(batch_no):
             # Its rows are not needed again, but state is only committed by computing them.
             _compute(batch)
-        self.store(batch, batch_no)
+        with scratch_space(self.spark):
+            self.store(batch, batch_no)
 
 
 def _compute(rows: DataFrame) -> None:

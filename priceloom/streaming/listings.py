@@ -15,7 +15,6 @@ from priceloom.plans.history.feed import (
     rejection_reason,
 )
 from priceloom.schema import UPDATES_SCHEMA
-from priceloom.sources.batches import BatchedTable
 from priceloom.sources.csv_tables import publish_csv, read_csv
 from priceloom.streaming.job import StreamJob, cached
 from priceloom.streaming.repeats import drop_repeats
@@ -29,8 +28,8 @@ class CleanUpdates(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/accepted_updates")
-        self.quarantine = BatchedTable(spark, f"{output_dir}/rejected_updates")
+        self.table = self.output("accepted_updates")
+        self.quarantine = self.output("rejected_updates")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_repeats(arrivals, ["update_id"]).withColumn("reason", rejection_reason())
@@ -59,7 +58,7 @@ class LatestListings(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/latest_listings", _newest_version)
+        self.table = self.output("latest_listings", _newest_version)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         reading = [*UPDATE_ORDER, "delisted", "Name", "Price", "TotalReviews"]
@@ -98,7 +97,7 @@ class GenreFreeShare(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/counted_listings", latest_per_listing)
+        self.table = self.output("counted_listings", latest_per_listing, key="app_id")
         self.totals = GenreTotals(spark, f"{output_dir}/genre_totals")
         self.mart_path = f"{output_dir}/genre_free_share"
 
@@ -106,7 +105,7 @@ class GenreFreeShare(StreamJob):
         return clean_updates(placeable(arrivals)).select("app_id", *UPDATE_ORDER, "Price", "Genres")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        advance(self.table, "app_id", batch_no, batch, self.totals.apply)
+        advance(self.table, batch_no, batch, self.totals.apply)
         publish_csv(self.totals.read(), self.mart_path)
 
     def result(self) -> DataFrame:

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from priceloom.functions.dates import utc_day
 from priceloom.functions.predicates import is_paid
 from priceloom.functions.prices import parse_price, price_band
-from priceloom.operators.joins import fits_broadcast, salted_join
+from priceloom.operators.joins import fits_broadcast, join_lookup
 from priceloom.operators.tables import aggregate
 from priceloom.plans.history.feed import is_late, placeable
 from priceloom.schema import UPDATES_SCHEMA
-from priceloom.sources.batches import BatchedTable
-from priceloom.sources.workspace import materialize_measured
+from priceloom.sources.sorted_tables import rows_with_keys, sorted_writer
+from priceloom.sources.workspace import materialize_measured, new_work_folder
 from priceloom.streaming.job import StreamJob, cached
 from priceloom.streaming.repeats import drop_repeats
 
@@ -42,8 +42,8 @@ class DailyPriceStats(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/daily_price_stats", _add_up_days)
-        self.set_aside = BatchedTable(spark, f"{output_dir}/late_readings")
+        self.table = self.output("daily_price_stats", _add_up_days)
+        self.set_aside = self.output("late_readings")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         readings = price_readings(arrivals).withColumns(
@@ -105,10 +105,14 @@ class PriceDropAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str, catalogue: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self.table = BatchedTable(spark, f"{output_dir}/price_drop_alerts", _amend_alerts)
+        self.table = self.output("price_drop_alerts", _amend_alerts)
         paid = catalogue.filter(is_paid()).selectExpr("app_id", "Name", "Price AS catalog_price")
         stored = materialize_measured(paid)
         self._catalogue, self._small_catalogue = stored.table, fits_broadcast(stored)
+        if not self._small_catalogue:
+            path = new_work_folder(spark, "catalogue")
+            sorted_writer(stored.table, "app_id").parquet(path)
+            self._catalogue = spark.read.schema(paid.schema).parquet(path)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return drop_repeats(price_readings(arrivals).drop("received_at"), ["update_id"])
@@ -118,7 +122,8 @@ class PriceDropAlerts(StreamJob):
             self._alert(batch.join(F.broadcast(self._catalogue), "app_id"), batch_no)
         else:
             with cached(batch) as readings:
-                self._alert(salted_join(readings, self._catalogue, ["app_id"]), batch_no)
+                listed = rows_with_keys(self._catalogue, readings, "app_id")
+                self._alert(join_lookup(readings, listed, ["app_id"]), batch_no)
 
     def _alert(self, compared: DataFrame, batch_no: int) -> None:
         drops = compared.filter("price <= catalog_price / 2").selectExpr(

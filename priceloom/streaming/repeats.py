@@ -1,24 +1,25 @@
 """Passing each row of a stream on once, however late and however often it comes again."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def drop_repeats(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row with each key. The state store remembers the keys, and nothing else.
 
     On a stream, ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all
-    go to one task. Each Arrow batch therefore sheds its own repeats first.
+    go to one task. Each Arrow batch of keys therefore sheds its own repeats first.
     """
     keys = list(keys)
 
-    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table([*batch.select(keys), np.arange(len(batch))], [*keys, "row"])
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    def is_first(*columns: pa.Array) -> pa.Array:
+        rows = np.arange(len(columns[0]))
+        groups = pa.table([*columns, rows], [*keys, "row"]).group_by(keys, use_threads=False)
+        return pa.array(np.isin(rows, groups.aggregate([("row", "min")])["row_min"]))
 
-    return stream.mapInArrow(shed_repeats, stream.schema).dropDuplicates(keys)
+    first_in_batch = F.arrow_udf(is_first, "boolean").asNondeterministic()
+    return stream.filter(first_in_batch(*keys)).dropDuplicates(keys)

@@ -10,7 +10,6 @@ from priceloom.streaming.job import cached
 
 def advance(
     winners: BatchedTable,
-    key: str,
     batch_no: int,
     batch: DataFrame,
     count: Callable[[int, DataFrame], None],
@@ -24,7 +23,7 @@ def advance(
         return
     with cached(winners.merge(batch)) as candidates:
         if winners.is_started():
-            earlier = winners.read(candidates.select(key))
+            earlier = winners.look_up(candidates)
             current = winners.merge(candidates.unionByName(earlier))
         else:
             earlier, current = candidates.limit(0), candidates

@@ -31,6 +31,7 @@ _ARROW_TYPES = {
     "double": pa.float64(),
     "string": pa.string(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "VARCHAR[]": "array<string>"}
@@ -79,35 +80,32 @@ def rows_of(result: DataFrame) -> list[tuple]:
 
 
 def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
+    """A rounded mean may go either way with the order of summation, but only right on a half."""
+    definition = sql_definition(name)
+    nudged = {definition.replace("_even(avg(", f"_even({by} + avg(") for by in (-1e-7, 1e-7)}
     with duck(data_dir) as connection:
-        expected = connection.sql(sql_definition(name))
+        expected = connection.sql(definition)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result, *(connection.sql(text).fetchall() for text in nudged))
 
 
-def assert_same_rows(result: DataFrame, expected: Sequence[tuple]) -> None:
-    """The same rows in any order, up to the last bits of doubles."""
-    actual = rows_of(result)
-    assert len(actual) == len(expected)
-    columns = result.columns
-    slack = [_slack(name, [row[index] for row in expected]) for index, name in enumerate(columns)]
-    for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
-        assert all(map(_close, got, wanted, slack)), f"{columns}: {got} != {wanted}"
-
+def assert_same_rows(result: DataFrame, *accepted: Sequence[tuple]) -> None:
+    """The same rows in any order, up to the last bits of doubles.
 
-def _slack(column: str, values: Sequence[object]) -> float:
-    """A rounded mean that lies on a half may go either way, with the order of summation."""
-    if column.startswith("avg_"):
-        for places in (2, 3):
-            if all(value is None or round(value, places) == value for value in values):
-                return 1.01 * 10**-places
-    return 1e-9
+    Given several ``accepted`` versions of the rows, each value may be that of any of them.
+    """
+    actual = rows_of(result)
+    assert len(actual) == len(accepted[0])
+    for got, *wanted in zip(*(sorted(rows, key=_sort_key) for rows in (actual, *accepted))):
+        for value, *choices in zip(got, *wanted, strict=True):
+            is_accepted = any(_close(value, choice) for choice in choices)
+            assert is_accepted, f"{result.columns}: {got} != {wanted[0]}"
 
 
-def _close(got: object, wanted: object, slack: float) -> bool:
+def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=slack)
+        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return got == wanted
 
 
@@ -130,12 +128,14 @@ def defined_rows(name: str, data_dir: str, *arguments: str) -> list[dict]:
         return [dict(zip(relation.columns, row)) for row in relation.fetchall()]
 
 
-def csv_lines(folder: Path) -> list[str]:
-    """The lines of a published CSV table, with the header only once."""
-    parts = [part.read_text().splitlines() for part in sorted(folder.glob("part-*"))]
+def csv_lines(table: Path) -> list[str]:
+    """The lines of a published CSV file or folder, with the header only once."""
+    files = [table] if table.is_file() else sorted(table.glob("part-*"))
+    parts = [part.read_text().splitlines() for part in files]
     return parts[0][:1] + [line for part in parts for line in part[1:]]
 
 
 def file_times(folder: Path) -> dict[Path, int]:
-    """When each file below a folder was written, to tell whether any was touched."""
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
+    """When each file at or below a path was written, to tell whether any was touched."""
+    files = [folder, *folder.rglob("*")]
+    return {file: file.stat().st_mtime_ns for file in files if file.is_file()}

@@ -1,13 +1,16 @@
 """The command line, end to end."""
 
 import json
+import re
 from pathlib import Path
 
 import pytest
 
 from priceloom.cli import main
 from priceloom.registry import all_queries
-from tests.helpers import at, csv_lines, write_data_folder
+from priceloom.sources.locations import Location
+from priceloom.sources.publishing import hold
+from tests.helpers import at, csv_lines, file_times, write_data_folder
 
 
 @pytest.fixture
@@ -55,6 +58,47 @@ def test_further_headers_can_be_accepted(run, tmp_path):
     assert (game["Name"], game["Publisher"]) == ("A", "Fir")
 
 
+def test_the_optional_repairs_reach_the_marts(run, tmp_path):
+    # The header lost a comma, so that each price lies under the header before its own.
+    (tmp_path / "games.csv").write_text(
+        "AppID,Name,Release date,Estimated owners,Price,DiscountAdd-ons\n"
+        "1,A,Mar 2020,0 - 5,2.99,70,3\n2,B,Mar 2020,0 - 5,2.99,70,3\n"
+        "3,C,Oct 21 2008,0 - 5,4.99,50,1\n"
+    )
+
+    def prices_by_month(*options):
+        run("ingest", tmp_path / "games.csv", tmp_path / "out", *options)
+        months = run("ask", tmp_path / "out" / "games_clean", "by-month")
+        return {month["ReleaseMonth"]: month["max_price"] for month in months}
+
+    assert prices_by_month() == {3: 70}
+    assert prices_by_month("--free-form-dates") == {3: 70, 10: 50}
+    run("refresh", tmp_path / "games.csv", tmp_path / "out", "--free-form-dates", "--realign")
+    assert csv_lines(tmp_path / "out" / "q1_pricing_by_month.csv")[1:] == [
+        "3,2,2.99,2.99,2.99,2.99,Mar",
+        "10,1,4.99,4.99,4.99,4.99,Oct",
+    ]
+
+
+def test_a_delivery_without_games_replaces_nothing(spark, run, capsys, data_dir, tmp_path):
+    run("clean", data_dir / "games_raw.parquet", tmp_path / "out" / "games_clean")
+    before = file_times(tmp_path / "out" / "games_clean")
+    (tmp_path / "games.csv").write_text("Name,Price,price\nA,1,2\n")
+    for command in ("ingest", "refresh"):
+        assert main([command, str(tmp_path / "games.csv"), str(tmp_path / "out")], spark) == 1
+        assert "no clean game" in capsys.readouterr().err
+    assert file_times(tmp_path / "out" / "games_clean") == before
+    assert not list((tmp_path / "out").glob("q*"))
+
+
+def test_the_output_names_a_fallback(spark, run, data_dir, tmp_path):
+    run("clean", data_dir / "games_raw.parquet", tmp_path / "clean")
+    with hold(Location(spark, str(tmp_path / "q1_pricing_by_month.csv"))):
+        by_season, by_month = run("marts", tmp_path / "clean", tmp_path, "--builder", "pricing")
+    assert by_season["published_as"] == "q1_pricing_by_season.csv"
+    assert re.fullmatch(r"q1_pricing_by_month_\d{8}_\d{6}\.csv", by_month["published_as"])
+
+
 def test_marts_can_be_built_from_the_csv_hand_off(run, data_dir, tmp_path):
     hand_off = tmp_path / "clean.csv"
     assert run("clean", data_dir / "games_raw.parquet", tmp_path / "clean", "--csv", hand_off) == {
@@ -62,7 +106,7 @@ def test_marts_can_be_built_from_the_csv_hand_off(run, data_dir, tmp_path):
     }
     described = run("marts", hand_off, tmp_path, "--builder", "segments")
     assert [mart["first_label"] for mart in described] == ["A", None, None]
-    assert csv_lines(tmp_path / "q3_free_vs_paid")[1] == "1,1,0,100.0,0.0"
+    assert csv_lines(tmp_path / "q3_free_vs_paid.csv")[1] == "1,1,0,100.0,0.0"
     assert csv_lines(tmp_path / "q3_genre_price_segments") == [described[2]["header"]]
 
 

@@ -6,15 +6,15 @@ import os
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom.errors import MissingTableError
-from priceloom.plans.deliveries.ingestion import ingest, open_delivery
+from priceloom.plans.deliveries.ingestion import Intake, Reading, ingest, open_delivery
 from priceloom.plans.deliveries.queries import realign_all_columns
-from priceloom.plans.deliveries.realignment import realign
 from priceloom.session import session_settings
 from priceloom.sources.csv_files import CsvFolder, CsvTexts
 from tests.awkward import BOM, ODD_FILES
-from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of
+from tests.helpers import assert_same_rows, at, defined_rows, frame, plan_of, rows_of
 
 
 def delivered(spark, *texts):
@@ -82,6 +82,34 @@ def test_a_folder_reads_like_a_table_of_its_texts(spark, tmp_path, whole_file_by
         assert folder.files().count() == len(texts)
 
 
+def test_only_equal_texts_are_copies_whatever_their_size(spark, tmp_path):
+    text = "Name,Price\nAlpha,1\nBeta,22\n"
+    near_copies = [text[:-1], text + "\n", BOM + text, text.replace("\n", "\r\n"), text + '"cut']
+    for number, content in enumerate([text, text, "Name,Price\nBeta,22\nAlpha,1\n", *near_copies]):
+        (tmp_path / f"{number} export.csv").write_bytes(content.encode())
+    whole, in_splits = (
+        [row[2] for row in sorted(rows_of(CsvFolder(spark, str(tmp_path), size).content_keys()))]
+        for size in (10**6, 10)
+    )
+    assert whole == in_splits and whole[0] == whole[1] and len(set(whole)) == len(whole) - 1
+
+
+def test_only_the_records_of_oversized_files_are_shuffled_before_parsing(spark):
+    files = [(1, "a.csv", at(1), "a\n1\n"), (2, "b.csv", at(2), "a\n" + "2\n" * 50)]
+    table = frame(spark, "export_files", files)
+    in_place = CsvTexts(table).field_values()
+    dealt_out = CsvTexts(table, in_place_bytes=20).field_values()
+    assert "Exchange" not in plan_of(in_place) and "Exchange" in plan_of(dealt_out)
+    assert_same_rows(dealt_out, rows_of(in_place))
+
+
+def test_a_large_sound_file_is_spread_over_tasks(spark, as_if_large):
+    sound = "Name,Price\n" + "".join(f"Game {number},5\n" for number in range(400))
+    records = Intake(delivered(spark, sound, "Name,Price,price\nA,1,1\n")).records()
+    shares = [count for _, count in records.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 400 and max(shares) < 250
+
+
 def test_ingesting_a_folder_goes_by_arrival_and_reports_on_headers(spark, tmp_path, caplog):
     files = {
         "in/a.csv": (300, "Name,Price\nAlpha,3\nBeta,3\n"),
@@ -119,7 +147,8 @@ def test_realignment_finds_where_each_shift_ends(spark):
         f"{start},Price,DiscountAdd-ons,{end}\n1,A,2020,0 - 5,2.99,70,3,Puzzle,Fir,9,4\n",
         f"{start},Price,{end},TagsNotes\n1,A,2020,0 - 5,2.99,Puzzle,Fir,9,4,cosy,none\n",
     ]
-    records = sorted(rows_of(realign(delivered(spark, *files))))
+    intake = Intake(delivered(spark, *files), reading=Reading(realign=True))
+    records = sorted(rows_of(intake.records().drop("received_at")))
     original = ("A", "2020", "2.99", "0 - 5", "Puzzle", "Fir", "9", "4")
     assert {row[2:-1] for row in records} == {original}
     assert [row[-1] for row in records] == [

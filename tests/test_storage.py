@@ -1,6 +1,8 @@
 """Publishing, loading and changing stored tables, also when things go wrong."""
 
 import re
+import uuid
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -11,22 +13,30 @@ from priceloom.errors import (
     MissingColumnsError,
     MissingTableError,
     MoveDeniedError,
+    NoGamesError,
+    ReusedBatchError,
     UnreadableTableError,
 )
 from priceloom.operators.tables import aggregate
 from priceloom.plans.catalogue.cleaning import clean_export, clean_listings
-from priceloom.plans.catalogue.storage import export_csv, load_clean_table
+from priceloom.plans.catalogue.storage import (
+    export_csv,
+    first_per_name,
+    load_clean_table,
+    read_games,
+)
 from priceloom.plans.changes import reloads
 from priceloom.plans.changes.listings import ListingCatalogue
 from priceloom.plans.changes.totals import GenreTotals
 from priceloom.plans.dashboard.requests import search
-from priceloom.plans.marts.builders import ALL_MARTS, MartSettings
+from priceloom.plans.marts.builders import ALL_MARTS, MartSettings, publish_dashboard
 from priceloom.plans.marts.queries import sink_mart_fallback
 from priceloom.plans.marts.refresh import Refresh
 from priceloom.sources.batches import BatchedTable
-from priceloom.sources.csv_tables import publish_csv
+from priceloom.sources.csv_tables import draft_csv, publish_csv, read_csv
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft, hold
+from priceloom.streaming.winners import advance
 from tests.helpers import assert_same_rows, at, csv_lines, defined_rows, file_times, frame, rows_of
 
 
@@ -89,11 +99,49 @@ def test_the_old_version_returns_if_the_new_one_cannot_be_moved_in(spark, tmp_pa
     assert csv_lines(tmp_path / fallback.name) == ["version", "2"]
 
 
+@pytest.mark.parametrize("one_file", [True, False], ids=["file", "folder"])
+@pytest.mark.parametrize("mishap", [None, MoveDeniedError, KeyboardInterrupt])
+def test_a_mart_is_readable_at_every_step(spark, tmp_path, monkeypatch, one_file, mishap):
+    path, seen = str(tmp_path / "mart.csv"), []
+    publish_csv(version(spark, 1), path, one_file)
+
+    def look():
+        seen.extend(row.version for row in read_csv(spark, path, "version int").collect())
+        assert not one_file or Path(path).read_text() == f"version\n{seen[-1]}\n"
+
+    def watched(move):
+        def look_and_move(source, target):
+            look()
+            if mishap and target.path == path and "_replaced" not in source.path:
+                raise mishap("made up for the test")
+            move(source, target)
+
+        return look_and_move
+
+    with monkeypatch.context() as patched, suppress(KeyboardInterrupt):
+        patched.setattr(Location, "move_to", watched(Location.move_to))
+        patched.setattr(Location, "move_over", watched(Location.move_over))
+        publish_csv(version(spark, 2), path, one_file)
+    look()
+    assert len(seen) > 2 and seen == [1] * (len(seen) - 1) + [1 if mishap else 2]
+    publish_csv(version(spark, 3), path, one_file)
+    assert csv_lines(Path(path)) == ["version", "3"]
+
+
+def test_a_finished_run_leaves_no_waiting_file_of_a_stopped_one(spark, tmp_path):
+    path = str(tmp_path / "mart.csv")
+    draft_csv(version(spark, 1), path, one_file=True)
+    with pytest.raises(NoGamesError):
+        publish_dashboard(clean_export(export(spark)), str(tmp_path))
+    publish_csv(version(spark, 2), path, one_file=True)
+    assert names_in(tmp_path) == ["_replaced", "mart.csv"]
+
+
 def test_fallback_query_lists_both_versions(spark, small_data):
     result = sink_mart_fallback(spark, small_data)
     names = dict(rows_of(result.select("place", "published_name")))
-    assert names["target"] == "q1_pricing_by_season"
-    assert re.fullmatch(r"q1_pricing_by_season_\d{8}_\d{6}", names["fallback"])
+    assert names["target"] == "q1_pricing_by_season.csv"
+    assert re.fullmatch(r"q1_pricing_by_season_\d{8}_\d{6}\.csv", names["fallback"])
     expected = [
         (place, *row.values())
         for place, table in (("target", "games_raw"), ("fallback", "games_next"))
@@ -109,6 +157,9 @@ def test_loading_says_what_is_wrong(spark, tmp_path):
     (tmp_path / "broken.parquet").write_text("this is no Parquet file")
     with pytest.raises(UnreadableTableError, match="broken"):
         load_clean_table(spark, str(tmp_path / "broken.parquet"))
+    (tmp_path / "games_raw.parquet").write_text("nor is this")
+    with pytest.raises(UnreadableTableError, match="games_raw"):
+        read_games(spark, str(tmp_path))
     (tmp_path / "partial.csv").write_text(" Name ,IsFree\nNA, YES\n")
     with pytest.raises(MissingColumnsError, match="Genres, Price"):
         load_clean_table(spark, str(tmp_path / "partial.csv"), ["Name", "Price", "Genres"])
@@ -137,13 +188,13 @@ def test_a_crashed_refresh_resumes_without_touching_finished_outputs(spark, tmp_
         patched.setattr(Draft, "publish", crash_on_third_mart)
         patched.setattr(Draft, "discard", lambda draft: None)
         Refresh(spark, str(tmp_path), "night").run(lambda: games)
-    finished = ["games_clean", "q1_pricing_by_month", "q1_pricing_by_season"]
-    assert [name for name in names_in(tmp_path) if not name.startswith("_")] == finished
+    finished = ["games_clean", "q1_pricing_by_month.csv", "q1_pricing_by_season.csv"]
+    assert [name for name in names_in(tmp_path) if name[0] not in "_."] == finished
     before = [file_times(tmp_path / name) for name in finished]
 
     outputs = Refresh(spark, str(tmp_path), "night").run(lambda: pytest.fail("cleaned again"))
     runs = dict(rows_of(outputs.select("output_name", "published_by_run")))
-    assert runs == {**{mart.name: 2 for mart in ALL_MARTS}, **dict.fromkeys(finished, 1)}
+    assert runs == {mart.name: 2 for mart in ALL_MARTS} | {Path(name).stem: 1 for name in finished}
     assert [file_times(tmp_path / name) for name in finished] == before
 
     assert Refresh(spark, str(tmp_path), "night").run_no == 3
@@ -181,6 +232,37 @@ def test_a_batch_counts_once_before_and_after_compaction(spark, tmp_path):
     assert read_from == {"_through=2", "batch=3"}
 
 
+def rows_scanned_and_shuffled(spark, action):
+    """The rows that all stages of ``action`` read from files, and wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = [store.lastStageAttempt(stage) for stage in {n for job in jobs for n in job.stageIds}]
+    return sum(s.inputRecords() for s in stages), sum(s.shuffleWriteRecords() for s in stages)
+
+
+def test_a_small_batch_neither_scans_nor_shuffles_the_stored_table(spark, tmp_path):
+    def games(names, row_id):
+        return names.selectExpr("'It\\'s ' || id AS Name", f"{row_id}L AS row_id")
+
+    table, changes = BatchedTable(spark, str(tmp_path), first_per_name, key="Name"), []
+    table.add(0, games(spark.range(600_000), 5))
+    batch = games(spark.range(0, 600_000, 50_000), 1)
+    scanned, shuffled = rows_scanned_and_shuffled(
+        spark, lambda: advance(table, 1, batch, lambda _, rows: changes.extend(rows_of(rows)))
+    )
+    assert sorted(change[1:] for change in changes) == [(1, 1)] * 12 + [(5, -1)] * 12
+    assert scanned < 30_000 and shuffled < 200
+
+    totals = table.read().selectExpr("count(*)", "sum(row_id)")
+    assert rows_scanned_and_shuffled(spark, totals.collect)[1] < 200
+    assert rows_of(totals) == [(600_000, 5 * 600_000 - 4 * 12)]
+
+
 def test_late_updates_neither_overwrite_nor_revive(spark, tmp_path):
     def updates(*rows):
         fields = ("update_id", "app_id", "observed_at", "game_name", "delisted")
@@ -192,6 +274,9 @@ def test_late_updates_neither_overwrite_nor_revive(spark, tmp_path):
     late = updates((12, 1, at(1), "A old"), (13, 2, at(1), "B old"), (14, 4, at(1), "D"))
     catalogue.merge(2, late)
     catalogue.merge(3, late)
+    catalogue.merge(2, late.repartition(3))
+    with pytest.raises(ReusedBatchError, match="Batch 1"):
+        catalogue.merge(1, late)
     live = catalogue.read().select("app_id", "update_id", "Name", "Price")
     assert_same_rows(live, [(1, 10, "A new", None), (3, None, "C", 5.0), (4, 14, "D", None)])
 
