@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.plans.catalogue.storage import read_games
 from priceloom.plans.dashboard import requests, saved
+from priceloom.plans.dashboard.star_schema import StarSchema
 from priceloom.sources.tables import read_input
+from priceloom.sources.workspace import new_work_folder
 
 
 def search_games(
@@ -65,3 +67,11 @@ def answer_saved_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top genres or publishers of every saved ranking request, at its own length."""
     saved_requests = read_input(spark, data_dir, "saved_requests")
     return saved.answer_rankings(read_games(spark, data_dir), saved_requests)
+
+
+def load_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both exports into a star schema with stable keys, and sum up every member."""
+    model = StarSchema(spark, new_work_folder(spark, "model"))
+    for load_no, export in enumerate(("games_raw", "games_next"), start=1):
+        model.load(load_no, read_games(spark, data_dir, export))
+    return model.figures()

@@ -7,6 +7,7 @@ updates belong to one listing.
 import csv
 import io
 import math
+from datetime import date, timedelta
 from random import Random
 
 from tests.helpers import at
@@ -79,6 +80,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "export_files": _files(random),
         "listing_updates": _updates(random),
         "saved_requests": _requests(random),
+        "daily_sales": _sales(random, [row["app_id"] for row in first[:30] + later[:15]]),
     }
 
 
@@ -169,3 +171,17 @@ def _requests(random: Random) -> list[dict]:
         }
         for request_id, route in enumerate(["games"] * 36 + routes * 3)
     ]
+
+
+def _sales(random: Random, app_ids: list) -> list[dict]:
+    days = [date(2025, 1, 20) + timedelta(days) for days in range(45)]
+    return [
+        {
+            "report_id": report_id,
+            "app_id": _often(random, app_ids[0], random.choice([*app_ids, None, -1])),
+            "sale_day": random.choice([None, *days]),
+            "price_cents": random.choice([None, -1, 0, 1, 499, 499, 999, 999, 999, 10**9]),
+            "units": random.choice([None, -1, 0, 0, *range(1, 30), 10**6]),
+        }
+        for report_id in random.sample(range(5000), 1200)
+    ]
