@@ -1,6 +1,7 @@
 """NumPy views of Arrow texts, so that tasks work on whole batches instead of single words."""
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -75,6 +76,18 @@ def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def as_blocks(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The runs of ``values`` between ``offsets``, each as one binary value, not copied."""
+    bounds = (offsets * values.itemsize).astype(np.int32)
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def is_any(data: np.ndarray, wanted: bytes) -> np.ndarray:
+    """Which bytes are among a few ``wanted`` ones."""
+    return reduce(np.logical_or, (data == byte for byte in wanted))
+
+
 def in_range(data: np.ndarray, first: str, last: str) -> np.ndarray:
     """Which bytes are ASCII characters from ``first`` to ``last``."""
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

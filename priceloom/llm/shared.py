@@ -1,6 +1,5 @@
 """Broadcasting the library's own objects."""
 
-from functools import cached_property
 from typing import Any
 
 from pyspark import cloudpickle
@@ -11,9 +10,12 @@ class Shared:
     """A broadcast ``value`` that carries its class along, for executors without the package."""
 
     def __init__(self, spark: SparkSession, value: object) -> None:
-        self.pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+        self.broadcast = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
 
-    @cached_property
+    @property
     def value(self) -> Any:
-        """The object, unpacked once per task."""
-        return cloudpickle.loads(self.pickled.value)
+        """The object. A Python worker unpacks it once, and keeps it from task to task."""
+        held = self.broadcast.value
+        if "unpacked" not in held:
+            held["unpacked"] = cloudpickle.loads(held["pickled"])
+        return held["unpacked"]

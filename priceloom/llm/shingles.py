@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.llm.arrays import (
+    as_blocks,
     as_bytes,
     find_words,
     hash_ranges,
@@ -163,11 +164,11 @@ def _deal(
     shingles, owners, targets = shingles[order], owners[order], targets[order]
 
     cuts, runs = _run_offsets(targets), _run_offsets(targets, owners)
-    per_run = partial(_packed, offsets=np.searchsorted(runs, cuts))
+    per_run = partial(as_blocks, offsets=np.searchsorted(runs, cuts))
     return pa.record_batch(
         {
             "bucket": targets[cuts[:-1]].astype(np.int32),
-            "shingles": _packed(shingles, cuts),
+            "shingles": as_blocks(shingles, cuts),
             "doc_ids": per_run(owners[runs[:-1]]),
             "counts": per_run(np.diff(runs).astype(np.int32)),
         }
@@ -215,11 +216,5 @@ def _run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def _packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    bounds = (offsets * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
-
-
 def _unpacked(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(b"".join(blocks.to_pylist()), dtype)

@@ -13,6 +13,7 @@ from priceloom.llm.arrays import (
     hash_ranges,
     hash_windows,
     in_range,
+    is_any,
     owners_of,
     per_text,
     scramble,
@@ -56,7 +57,7 @@ def _count(strings: pa.Array) -> pa.StructArray:
     return as_struct(
         n_words=words.counts,
         word_chars=np.diff(word_bytes[words.offsets]) - bytes_where(data & 0xC0 == 0x80),
-        n_symbols=bytes_where(np.any([data == symbol for symbol in SYMBOLS], axis=0)),
+        n_symbols=bytes_where(is_any(data, SYMBOLS)),
         n_dup_lines=lines - distinct_lines,
         n_repeat_words=_count_repeated_words(texts, words),
         n_lines=lines,

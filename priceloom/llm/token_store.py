@@ -36,6 +36,7 @@ class OrcLayout:
         """The options of Spark's ORC writer."""
         return {
             "compression": "zstd",
+            "orc.compression.zstd.level": "1",
             # Version 0.12 has the second kind of run-length encoding, with bit packing.
             "orc.write.format": "0.12",
             "orc.stripe.size": str(self.stripe_bytes),

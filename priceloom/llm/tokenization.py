@@ -2,25 +2,38 @@
 
 import json
 import os
-from collections.abc import Iterator
+import re
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from priceloom.llm.arrays import as_bytes, in_range, offsets_of, slices
+from priceloom.llm.arrays import (
+    as_blocks,
+    as_bytes,
+    hash_ranges,
+    in_range,
+    is_any,
+    offsets_of,
+    slices,
+)
+from priceloom.llm.shared import Shared
 from priceloom.sources.locations import Location
 
-# The text within which equal words are encoded only once.
-BLOCK_BYTES = 24 << 20
-BLOCK_ROWS = 100_000
+BLOCK_BYTES = 2 << 20
+BLOCK_ROWS = 10_000
+# A worker remembers the ids of up to this many words, in 130 MB at most, and then starts afresh.
+REMEMBERED_WORDS = 2_000_000
+
 _WORDS_PER_LINE = 256
 _TEXTS_PER_CALL = 64
 # The last byte but one of every white space character outside ASCII.
-_SPACE_LEADS = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
+_SPACE_LEADS = b"\x80\x81\x9a\xa0\xc2"
 
 
 def default_tokenizer() -> str:
@@ -30,32 +43,40 @@ def default_tokenizer() -> str:
 
 def token_ids(spark: SparkSession, text: str, tokenizer_path: str) -> Column:
     """The ids of the whole text without added special tokens; none for a null or empty one."""
-    definition = spark.sparkContext.broadcast(Location(spark, tokenizer_path).read_text())
+    encoder = Shared(spark, Encoder(Location(spark, tokenizer_path).read_text()))
 
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(definition.value)
-        for texts in batches:
-            blocks = slices(texts, BLOCK_BYTES, BLOCK_ROWS)
-            yield pa.concat_arrays([encoder.encode(texts[rows]) for rows in blocks])
+    def encode(texts: pa.Array) -> pa.Array:
+        blocks = slices(texts, BLOCK_BYTES, BLOCK_ROWS)
+        return pa.concat_arrays([encoder.value.encode(texts[rows]) for rows in blocks])
 
     return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 class Encoder:
-    """Gives exactly the tokenizer's ids, but asks it about each distinct word only once.
+    """Gives exactly the tokenizer's ids, but only asks it about words that it has not seen.
 
-    A plain byte-level tokenizer never merges across the start of white space, so texts can be cut
-    there. Any other kind of tokenizer gets the whole texts.
+    A plain byte-level tokenizer never merges across the start of white space, nor a letter with
+    punctuation, so texts can be cut there. Any other kind of tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
         self.token_bytes = _token_bytes(json.loads(definition))
 
+    @cached_property
+    def memory(self) -> "WordMemory":
+        """The words that this worker has encoded."""
+        return WordMemory(REMEMBERED_WORDS)
+
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """The tokenizer, set to encode whole texts on the one core that Spark gives a task."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self.token_bytes is None:
@@ -65,17 +86,25 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = _strings(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(cuts.searchsorted(offsets)), ids.values)
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        packed, bounds = as_bytes(self._packed_ids(words.dictionary).take(words.indices))
+        starts = bounds[cuts.searchsorted(offsets)] // 4
+        return pa.ListArray.from_arrays(starts.astype(np.int32), packed.view(np.int32))
+
+    def _packed_ids(self, words: pa.Array) -> pa.BinaryArray:
+        """The ids of each of several different words, four bytes to an id."""
+        is_known, recalled = self.memory.recall(words)
+        unseen = words.filter(~is_known)
+        encoded = self._encode_words(unseen)
+        self.memory.store(unseen, encoded)
+        return pc.replace_with_mask(recalled, ~is_known, encoded)
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
         """Encode many words as one line where that is safe, and cut the ids by their bytes."""
         data, offsets = as_bytes(words)
         is_break = ~_safe_cuts(data)[offsets]
         is_break[::_WORDS_PER_LINE] = True
-        ids = self._encode_whole(_strings(data, offsets[is_break])).values
-        token_offsets = offsets_of(self.token_bytes[ids.to_numpy()])
-        return pa.ListArray.from_arrays(token_offsets.searchsorted(offsets).astype(np.int32), ids)
+        ids = self._encode_whole(_strings(data, offsets[is_break])).values.to_numpy()
+        return as_blocks(ids, offsets_of(self.token_bytes[ids]).searchsorted(offsets))
 
     def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
         encodings = chain.from_iterable(
@@ -85,6 +114,46 @@ class Encoder:
         return pa.array([np.array(each.ids, np.int32) for each in encodings], pa.list_(pa.int32()))
 
 
+class WordMemory:
+    """A cache of fixed size from words to binary values, asked about many words at once.
+
+    A word's hash names one slot, which points to the last entry stored there. Entries are compared
+    byte for byte, so a collision is only a miss.
+    """
+
+    def __init__(self, capacity: int) -> None:
+        self.slots = np.zeros(4 * capacity, np.int32)
+        self.contents = np.zeros(14 * capacity, np.uint8), np.zeros(26 * capacity, np.uint8)
+        self.offsets = np.zeros((2, capacity + 2), np.int32)
+        # Entry 0 is the empty word, which every unused slot points to.
+        self.entries = 1
+
+    def recall(self, words: pa.Array) -> tuple[np.ndarray, pa.BinaryArray]:
+        """Which ``words`` are known, and a value for each that is right if so."""
+        entries = self.slots[self._slots_of(words)]
+        stored_words, values = (
+            pa.Array.from_buffers(pa.binary(), self.entries, [None, *map(pa.py_buffer, parts)])
+            for parts in zip(self.offsets, self.contents)
+        )
+        is_known = pc.equal(stored_words.take(entries), words.cast(pa.binary()))
+        return is_known.to_numpy(zero_copy_only=False), values.take(entries)
+
+    def store(self, words: pa.Array, values: pa.BinaryArray) -> None:
+        """Add entries or, if they do not fit, forget everything."""
+        first, end = self.entries, self.entries + len(words)
+        for column, offsets, content in zip((words, values), self.offsets, self.contents):
+            (data, bounds), used = as_bytes(column), int(offsets[first])
+            if end >= len(offsets) or used + len(data) > len(content):
+                self.slots[:], self.entries = 0, 1
+                return
+            content[used : used + len(data)], offsets[first : end + 1] = data, used + bounds
+        self.slots[self._slots_of(words)], self.entries = np.arange(first, end), end
+
+    def _slots_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = as_bytes(words)
+        return hash_ranges(data, offsets[:-1], offsets[1:]) % len(self.slots)
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is plain byte-level BPE."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
@@ -97,7 +166,7 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(token["content"].split() == [token["content"]] for token in added)
+        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
     )
     if not is_plain:
         return None
@@ -107,12 +176,12 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For every position and the end: whether a space or line break follows a visible character."""
+    """For every position and the end: whether no token can span it."""
+    before_last, last, here = data[:-2], data[1:-1], data[2:]
+    is_visible = in_range(last, "!", "~") | ((last > 0x7F) & ~is_any(before_last, _SPACE_LEADS))
     is_cut = np.zeros(len(data) + 1, bool)
-    gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[gaps - 1]
-    is_visible = in_range(last, "!", "~") | ((last > 0x7F) & ~np.isin(data[gaps - 2], _SPACE_LEADS))
-    is_cut[gaps[is_visible]] = True
+    is_cut[2:-1] = is_visible & is_any(here, b" \n")
+    is_cut[2:-1] |= in_range(last, "a", "z") & is_any(here, b".,")
     return is_cut
 
 
