@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from priceloom.operators.running import count_below
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
+from priceloom.sources.workspace import materialize_as_table
 
 ROWS_PER_BLOCK = 250_000
 MIN_BLOCKS = 1024
@@ -32,9 +33,10 @@ def shuffle_into_shards(
     Shards differ by at most one row, and the lower ones are the larger. All randomness comes from
     ``seed`` and hashes of ``key``, so retried tasks and any partitioning give the same result.
 
-    Null and repeated keys are placed like any other row, but rows with one key start in one block
-    and are interchangeable. With fewer rows than shards, the last shards stay empty. Existing
-    columns ``shard`` and ``slot`` are replaced, and all others are carried along.
+    Null and repeated keys are placed like any other row; rows with one key are interchangeable. If
+    so many share a key that they would flood a block, the rows are first stored with serial
+    numbers, which then serve as the key. With fewer rows than shards, the last shards stay empty.
+    Existing columns ``shard`` and ``slot`` are replaced, and all others are carried along.
     """
     if not 0 < shards <= MAX_CELLS:
         raise ValueError(f"The number of shards must be from 1 to {MAX_CELLS}, not {shards}")
@@ -43,15 +45,13 @@ def shuffle_into_shards(
     blocks, pieces = min(wanted, MAX_CELLS // shards), ceil(min(wanted, MAX_CELLS) / shards)
 
     payload = [f"`{name.replace('`', '``')}`" for name in rows.drop("shard", "slot").columns]
-    dealt = rows.select(
-        F.struct(*payload).alias("payload"),
-        F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), key), F.lit(blocks)).alias("block"),
-        F.struct(F.xxhash64(F.lit("rank"), F.lit(seed), key), key).alias("draw"),
-    )
-    sizes = dict(dealt.groupBy("block").count().collect())
+    keyed = rows.select(F.struct(*payload).alias("payload"), F.col(key).alias("key"))
+    dealt, sizes = _dealt_to_blocks(keyed, blocks, seed)
+    if max(sizes) > 2 * max(total / blocks, ROWS_PER_BLOCK):
+        numbered = materialize_as_table(keyed.withColumn("key", F.monotonically_increasing_id()))
+        dealt, sizes = _dealt_to_blocks(numbered, blocks, seed)
     quotas = [total // shards + (shard < total % shards) for shard in range(shards)]
-    rng = np.random.default_rng(seed % 2**64)
-    matrix = communication_matrix([sizes.get(block, 0) for block in range(blocks)], quotas, rng)
+    matrix = communication_matrix(sizes, quotas, np.random.default_rng(seed % 2**64))
 
     exchanged = (
         dealt.selectExpr("*", "row_number() OVER (PARTITION BY block ORDER BY draw) AS rank")
@@ -114,6 +114,17 @@ def hypergeometric(marked: int, others: int, draws: int, rng: np.random.Generato
     return lowest + int(cumulative.searchsorted(rng.random() * cumulative[-1]))
 
 
+def _dealt_to_blocks(keyed: DataFrame, blocks: int, seed: int) -> tuple[DataFrame, list[int]]:
+    """Each row's ``block`` and its random ``draw`` there, and the size of every block."""
+    dealt = keyed.select(
+        "payload",
+        F.pmod(F.xxhash64(F.lit("block"), F.lit(seed), "key"), F.lit(blocks)).alias("block"),
+        F.struct(F.xxhash64(F.lit("rank"), F.lit(seed), "key"), "key").alias("draw"),
+    )
+    sizes = dict(dealt.groupBy("block").count().collect())
+    return dealt, [sizes.get(block, 0) for block in range(blocks)]
+
+
 def _cut_table(spark: SparkSession, matrix: np.ndarray) -> DataFrame:
     """Each ``block`` with its ``cuts``: the last rank that goes to each shard."""
     cuts = F.from_json(F.lit(json.dumps(matrix.cumsum(axis=1).tolist())), "array<array<long>>")

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from priceloom.llm import sharding
 from priceloom.llm.queries import document_shards
 from priceloom.llm.sharding import (
     communication_matrix,
@@ -60,6 +61,24 @@ def test_every_row_is_placed_once_with_its_columns(spark, rows):
     assert Counter(row[:-2] for row in placed) == Counter(rows_of(docs.drop("shard", "slot")))
 
 
+def test_a_key_with_a_third_of_the_rows_floods_no_block(spark, monkeypatch):
+    block_sizes = []
+
+    def watched_matrix(sizes, *rest):
+        block_sizes.extend(sizes)
+        return communication_matrix(sizes, *rest)
+
+    monkeypatch.setattr(sharding, "ROWS_PER_BLOCK", 50)
+    monkeypatch.setattr(sharding, "communication_matrix", watched_matrix)
+    sharded = shuffle_into_shards(spark.range(3000).selectExpr("id", "least(id, 2000) doc_id"), 3)
+    placed = sorted(sharded.collect())
+    assert max(block_sizes) < 50 and len({row[2:] for row in placed}) == len(placed) == 3000
+
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(sharded.collect()) == placed
+
+
 def test_the_query_needs_no_python_and_no_single_task(spark, small_data):
     shards = document_shards(spark, small_data)
     assert not re.search("Python|Arrow|RDD|SinglePartition", plan_of(shards))
