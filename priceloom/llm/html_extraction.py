@@ -84,17 +84,21 @@ def _is_navigation(line: Line) -> bool:
 
 
 def _content_regions(lines: list[Line], dense_ratios: np.ndarray) -> np.ndarray:
-    """The lines of the element with the most dense text, and of its like with any."""
+    """The lines of the element with the most dense text, and of siblings that continue it."""
     votes: Counter[Element] = Counter()
     for number in np.flatnonzero(dense_ratios):
         line = lines[number]
         votes[_region(line.block)] += dense_ratios[number] * max(line.tags, 1)
     main = max(votes, key=votes.get)
 
+    def continues_main(region: Element) -> bool:
+        is_alike = (region.parent, region.tag, region.names) == (main.parent, main.tag, main.names)
+        is_part = region.names or region.tag == "section" or main.end - main.first == 1
+        return is_alike and (is_part or 2 * votes[region] >= votes[main])
+
+    parts = list(filter(continues_main, votes))
     is_content = np.zeros(len(lines), bool)
-    for region in votes:
-        if (region.parent, region.tag, region.names) == (main.parent, main.tag, main.names):
-            is_content[region.first : region.end] = True
+    is_content[parts[0].first : parts[-1].end] = True
     if not main.article:
         _trim_edges(lines, is_content, dense_ratios > 0, main)
     return is_content

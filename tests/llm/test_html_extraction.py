@@ -28,6 +28,11 @@ PAGES = {
         f"<div><ul>{LINKS}</ul></div><div><b>Buy</b> <i>now</i></div><div>{STORY}</div>"
         "<div><span>Ann</span> <span>Nice!</span></div><div>Imprint</div>"
     ),
+    "unnamed notice": f"<div><p>{OTHER[:150]}</p></div><div>{STORY}</div>",
+    "article in parts": (
+        f'<h1>Title</h1><div class="text"><p>{LONG}<p>Short.</div><div class="promo">Buy</div>'
+        f'<div class="text"><p>{OTHER}<p>The end.</div><div>Imprint</div>'
+    ),
     "flat body": f"<body><div>Welcome</div><ul>{LINKS}</ul>{STORY}<div>Imprint</div></body>",
     "layout table": (
         f"<table><tr><td>Welcome<tr><td><ul>{LINKS}</ul>Weather: fine<td>{STORY}<tr><td>Imprint"
