@@ -1,4 +1,8 @@
-"""The stages of corpus preparation. Each takes a session, documents and their data folder."""
+"""The stages of corpus preparation. Each takes a session, documents and their data folder.
+
+All but the last return whole rows of their input, whatever further columns these have. No rows in
+give no rows out. Nulls, ties and repeated rows are treated as the stage's operator describes.
+"""
 
 from collections.abc import Callable, Sequence
 
@@ -14,7 +18,7 @@ from priceloom.llm.token_store import token_index, write_token_store
 from priceloom.llm.tokenization import default_tokenizer
 from priceloom.sources.locations import Location
 from priceloom.sources.tables import read_table, store_table
-from priceloom.sources.workspace import new_work_folder
+from priceloom.sources.workspace import new_work_folder, scratch_space
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -45,9 +49,11 @@ def mix_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mix_documents(docs, corpus_domains(spark, docs, data_dir), SINGLE_EPOCH_MIX)
 
 
-def store_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Write every row's token ids to a new store in the shared folder, and return its index."""
-    path = new_work_folder(spark, "tokens")
+def store_tokens(
+    spark: SparkSession, docs: DataFrame, data_dir: str, path: str | None = None
+) -> DataFrame:
+    """Write every row's token ids at ``path``, or to a new shared folder, and return the index."""
+    path = path or new_work_folder(spark, "tokens")
     return token_index(write_token_store(docs, path, default_tokenizer()))
 
 
@@ -61,22 +67,18 @@ def corpus_domains(spark: SparkSession, docs: DataFrame, data_dir: str) -> Domai
 
 
 def run_stages(
-    spark: SparkSession,
-    stages: Sequence[tuple[str, Stage]],
-    data_dir: str,
-    work_dir: str | None = None,
+    spark: SparkSession, stages: Sequence[tuple[str, Stage]], data_dir: str, work_dir: str
 ) -> DataFrame:
     """Apply ``stages`` to the documents in turn, storing each result as Parquet in ``work_dir``.
 
     A result only appears once it is complete. So a run with the ``work_dir`` of a failed one
-    resumes after its last finished stage. By default, each run gets a new shared folder.
+    resumes after its last finished stage.
     """
-    folder = Location(spark, work_dir or new_work_folder(spark, "corpus"))
     docs = read_corpus(spark, data_dir, "documents")
     for number, (name, stage) in enumerate(stages, start=1):
-        result = folder / f"{number}_{name}"
-        if result.exists():
-            docs = read_table(spark, result.path)
-        else:
-            docs = store_table(stage(spark, docs, data_dir), result.path)
+        result = Location(spark, work_dir) / f"{number}_{name}"
+        if not result.exists():
+            with scratch_space(spark):
+                store_table(stage(spark, docs, data_dir), result.path)
+        docs = read_table(spark, result.path)
     return docs
