@@ -1,8 +1,14 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode."""
 
+import json
+from argparse import ArgumentParser
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from priceloom.llm import stages
+from priceloom.session import build_session
+from priceloom.sources.workspace import new_work_folder
 
 STAGES = [
     ("quality_rules", stages.keep_good_documents),
@@ -16,6 +22,25 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
     """Prepare the documents of the data folder ``sf_dir``, and return the index of their tokens.
 
-    Every stage's result is stored in ``work_dir``. Name the same one again to resume a failed run.
+    ``work_dir`` gets every stage's result, and the token files in ``tokens``. Name the same one
+    again to resume a failed run. By default it is a new folder in the session's shared one.
     """
-    return stages.run_stages(spark, STAGES, sf_dir, work_dir)
+    work_dir = work_dir or new_work_folder(spark, "corpus")
+    *filters, (name, store_tokens) = STAGES
+    last = name, partial(store_tokens, path=f"{work_dir}/tokens")
+    return stages.run_stages(spark, [*filters, last], sf_dir, work_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the size of its result."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="a folder with documents, labels and benchmark")
+    parser.add_argument("work_dir", help="where each stage's result and the token files go")
+    args = parser.parse_args()
+    index = run(build_session(), args.data_dir, args.work_dir)
+    totals = index.selectExpr("count(*) AS documents", "coalesce(sum(n_tokens), 0) AS tokens")
+    print(json.dumps(totals.first().asDict()))
+
+
+if __name__ == "__main__":
+    main()
