@@ -1,7 +1,7 @@
 """A whole refresh: the clean table, then every mart, in a way that can be resumed.
 
-Each output carries a receipt that names the refresh and the run that published it. A folder's receipt
-is written into its draft, so it appears with the data in one rename. A file's receipt lies beside
+Each output carries a receipt that names the refresh and the run that published it. A folder's
+receipt is written into its draft, so it appears with the data in one rename. A file's lies beside
 it and quotes its content, so it only holds once the file is in place. Either way an output is
 finished and recorded, or neither.
 """

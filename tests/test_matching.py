@@ -1,9 +1,13 @@
 """Matching titles against brute force, and publishers against cases worked out by hand."""
 
+from functools import partial
+
 import pytest
 
-from priceloom.plans.matching import queries
-from tests.helpers import defined_rows, rows_of, write_data_folder
+from priceloom.operators.components import connected_components
+from priceloom.plans.matching import identities, queries
+from priceloom.session import session_settings
+from tests.helpers import assert_matches_definition, defined_rows, rows_of, write_data_folder
 
 
 def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, any_data):
@@ -16,6 +20,16 @@ def test_near_duplicates_are_true_pairs_and_nearly_all_of_them(spark, any_data):
     assert all(similarity < 1 for *_, similarity in missed)
 
 
+def test_a_chain_of_relistings_is_traced_without_fitting_one_task(spark, tmp_path, monkeypatch):
+    rows = [{"row_id": n, "app_id": n // 2, "game_name": str((n + 1) // 2)} for n in range(16)]
+    data_dir = write_data_folder(tmp_path, games_raw=rows[::2], games_next=rows[1::2])
+    in_small_chunks = partial(connected_components, edges_per_chunk=3)
+    monkeypatch.setattr(identities, "connected_components", in_small_chunks)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        clusters = queries.game_identity_clusters(spark, data_dir)
+    assert_matches_definition(clusters, "game_identity_clusters", data_dir)
+
+
 LABELS = {
     "Fir Works": ["Fir Works"],
     "FIR WORKS.": ["Fir Works"],
