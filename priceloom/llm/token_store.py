@@ -13,16 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.llm.tokenization import token_ids
+from priceloom.llm.tokenization import BLOCK_BYTES, token_ids
 from priceloom.operators.running import OrderedGroups
+from priceloom.session import session_settings
 from priceloom.sources.locations import Location
 from priceloom.sources.publishing import Draft
 from priceloom.sources.tables import opening
-from priceloom.sources.workspace import materialize_as_table
 
 STORE_SCHEMA = "doc_id long, ids array<int>"
 END_ID = 2
 
+# A row holds thousands of ids, so Spark's usual batches would take tens of megabytes each.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES - (64 << 10)),
+    "spark.sql.orc.columnarReaderBatchSize": "50",
+    "spark.sql.orc.columnarWriterBatchSize": "50",
+}
+
 
 @dataclass(frozen=True)
 class OrcLayout:
@@ -37,7 +44,7 @@ class OrcLayout:
         return {
             "compression": "zstd",
             "orc.compression.zstd.level": "1",
-            # Version 0.12 has the second kind of run-length encoding, with bit packing.
+            # This version has bit-packed run-length encoding; the older one has no Bloom filters.
             "orc.write.format": "0.12",
             "orc.stripe.size": str(self.stripe_bytes),
             "orc.rows.between.memory.checks": "1000",
@@ -65,9 +72,9 @@ def write_token_store(
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     # Sorting first keeps the tokenizer out of the pass that samples the ranges.
     in_order = texts.repartitionByRange(*order).sortWithinPartitions(*order)
-    ids = F.concat(token_ids(spark, "text", tokenizer_path), F.array(F.lit(end_id)))
+    ids = token_ids(spark, "text", tokenizer_path, end_id)
     writer = in_order.select("doc_id", ids.alias("ids")).write.options(**layout.options())
-    with Draft(Location(spark, path), writer.orc) as draft:
+    with session_settings(spark, _SMALL_BATCHES), Draft(Location(spark, path), writer.orc) as draft:
         draft.publish()
     return read_token_store(spark, path)
 
@@ -98,7 +105,7 @@ def token_index(stored: DataFrame) -> DataFrame:
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
     ).withColumn("place", F.monotonically_increasing_id())
-    file_order = ["doc_id", "file", "split", "place"]
-    stream = OrderedGroups.of(materialize_as_table(digests), [], file_order)
+    with session_settings(stored.sparkSession, _SMALL_BATCHES):
+        stream = OrderedGroups.of(digests, [], ["doc_id", "file", "split", "place"])
     positions = stream.running(sum_before={"start": "n_tokens"})
     return positions.select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -41,13 +41,16 @@ def default_tokenizer() -> str:
     return f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/byte_bpe_50k.json"
 
 
-def token_ids(spark: SparkSession, text: str, tokenizer_path: str) -> Column:
-    """The ids of the whole text without added special tokens; none for a null or empty one."""
+def token_ids(spark: SparkSession, text: str, tokenizer_path: str, end_id: int) -> Column:
+    """The ids of the whole text, if any, and then ``end_id``. No other special id is added."""
     encoder = Shared(spark, Encoder(Location(spark, tokenizer_path).read_text()))
 
     def encode(texts: pa.Array) -> pa.Array:
         blocks = slices(texts, BLOCK_BYTES, BLOCK_ROWS)
-        return pa.concat_arrays([encoder.value.encode(texts[rows]) for rows in blocks])
+        lists = pa.concat_arrays([encoder.value.encode(texts[rows]) for rows in blocks])
+        offsets = lists.offsets.to_numpy()
+        ended = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+        return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
     return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
