@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.ranking import keep_first
+from priceloom.session import session_settings
 from priceloom.sources.tables import input_path, read_table
+from priceloom.sources.workspace import materialize_as_table
 
 CORPUS_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -25,6 +27,15 @@ def text_hash() -> Column:
     return F.xxhash64("text").alias("text_hash")
 
 
+def computed(rows: DataFrame) -> DataFrame:
+    """Store what Python derives from texts, sending it the texts in small batches.
+
+    Spark's usual batches take up to 64 MB, several times over, outside the executor's heap.
+    """
+    with session_settings(rows.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}):
+        return materialize_as_table(rows)
+
+
 def with_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as its ``copies`` in ``verdicts``, and else once.
 

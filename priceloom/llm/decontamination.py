@@ -13,11 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.llm.arrays import as_struct, offsets_of, per_text
-from priceloom.llm.corpus import text_hash, without_documents
+from priceloom.llm.corpus import computed, text_hash, without_documents
 from priceloom.llm.qgram_search import PatternIndex, fold, folding_table
 from priceloom.llm.shared import Shared
 from priceloom.operators.tables import aggregate, union_all
-from priceloom.sources.workspace import materialize_as_table
 
 MATCHES_TYPE = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 
@@ -80,7 +79,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs`` without a benchmark passage, with all their columns."""
     verdicts = find_contamination(docs, benchmark, settings)
-    return without_documents(docs, verdicts.filter("contaminated"))
+    return without_documents(docs, computed(verdicts.filter("contaminated")))
 
 
 class _Block:
@@ -146,8 +145,7 @@ def _matches(docs: DataFrame, block: _Block) -> Column:
 def _merge_passes(docs: DataFrame, matches: list[Column]) -> DataFrame:
     """Search one block after the other, and put each document's matches together again."""
     passes = union_all(
-        materialize_as_table(docs.select("doc_id", text_hash(), found.alias("matches")))
-        for found in matches
+        computed(docs.select("doc_id", text_hash(), found.alias("matches"))) for found in matches
     )
     merged = aggregate(
         passes,

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.corpus import without_documents, without_repeats
+from priceloom.llm.corpus import computed, without_documents, without_repeats
 from priceloom.llm.prefix_tree import all_links, spanning_links
 from priceloom.llm.shingles import MIN_FREQUENCY, describe_sets, shared_elements
 from priceloom.operators.components import connected_components
@@ -132,7 +132,7 @@ def _prepare(docs: DataFrame, settings: JoinSettings) -> tuple[DataFrame, DataFr
     )
     part, whole = settings.exact_threshold.as_integer_ratio()
     linkable = sets.join(sizes, "doc_id").filter(f"{whole} * shared >= {part} * size")
-    return members, materialize_as_table(linkable)
+    return members, computed(linkable)
 
 
 def _classes(described: DataFrame) -> DataFrame:

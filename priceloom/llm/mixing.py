@@ -19,9 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.corpus import text_hash, with_copies
+from priceloom.llm.corpus import computed, text_hash, with_copies
 from priceloom.llm.domains import DomainModel, membership
-from priceloom.sources.workspace import materialize_as_table
 
 logger = logging.getLogger(__name__)
 
@@ -83,14 +82,15 @@ def mixing_rates(
     classified = docs.select("doc_id", text_hash(), member, given.alias("given")).selectExpr(
         "doc_id", "text_hash", "coalesce(given, member.n_words) AS n_tokens", "member.posteriors"
     )
-    classified = materialize_as_table(classified)
+    classified = computed(classified)
     weights = np.array([recipe.weights.get(domain, 0.0) for domain in model.domains])
     descent = fit_rates(classified, weights, recipe)
 
     def rates(posteriors: pa.Array) -> pa.Array:
         return pa.array(descent.rates(_matrix(posteriors)).round(9))
 
-    rate = F.arrow_udf(rates, "double")("posteriors") * F.sign("n_tokens")
+    # Marked nondeterministic, or a filter on the rate would start a second worker in every task.
+    rate = F.arrow_udf(rates, "double").asNondeterministic()("posteriors") * F.sign("n_tokens")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text_hash"), 24) / 2**40
     names = F.array(*map(F.lit, model.domains)).cast("array<string>")
     likeliest = F.expr("int(array_position(posteriors, array_max(posteriors))) - 1")

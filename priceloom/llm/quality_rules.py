@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.llm.corpus import text_hash
+from priceloom.llm.corpus import computed, text_hash
 from priceloom.llm.text_statistics import COUNTS, text_counts
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
@@ -88,7 +88,7 @@ def screen_documents(
     """
     group = F.struct(F.col(stratum).cast("string").alias("name")).alias("stratum")
     counted = docs.select("doc_id", text_hash(), group, text_counts("text").alias("counts"))
-    measured = materialize_as_table(counted.select("doc_id", "text_hash", "stratum", "counts.*"))
+    measured = computed(counted.select("doc_id", "text_hash", "stratum", "counts.*"))
     scored = measured.selectExpr(
         "*",
         f"{BASE_FAILURE} AS base_failed",

@@ -27,14 +27,13 @@ from priceloom.llm.arrays import (
     scramble,
     slices,
 )
-from priceloom.llm.corpus import text_hash
+from priceloom.llm.corpus import computed, text_hash
 from priceloom.llm.shared import Shared
-from priceloom.sources.workspace import materialize_as_table
 
 # A task sorts this many shingles at once.
 SHINGLES_PER_BUCKET = 1_500_000
 # The text whose shingles are counted, or dealt out to the buckets, together.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 5 << 20
 BLOCK_ROWS = 10_000
 
 # A shingle in a large share of all documents would flood its bucket. Such shingles show up as
@@ -96,7 +95,7 @@ def describe_sets(docs: DataFrame, width: int, min_frequency: int) -> tuple[Data
 
     texts = docs.select(F.col("doc_id").cast("long"), text_hash(), _text())
     schema = "doc_id long, text_hash long, digest binary, size long, shingle long"
-    described = materialize_as_table(texts.mapInArrow(describe, schema))
+    described = computed(texts.mapInArrow(describe, schema))
     frequent = (
         described.filter("shingle IS NOT NULL")
         .groupBy("shingle")
