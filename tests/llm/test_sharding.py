@@ -16,7 +16,7 @@ from priceloom.llm.sharding import (
     shuffle_into_shards,
     write_shards,
 )
-from tests.helpers import assert_same_rows, plan_of, rows_of
+from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import documents, odd_rows
 
 
