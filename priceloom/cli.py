@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceloom.errors import PriceloomError
+from priceloom.errors import NoGamesError, PriceloomError
 from priceloom.plans.catalogue.storage import (
     CLEAN_TABLE,
     build_clean_table,
@@ -19,7 +19,7 @@ from priceloom.plans.catalogue.storage import (
 from priceloom.plans.changes import reloads
 from priceloom.plans.changes.listings import ListingCatalogue
 from priceloom.plans.dashboard.requests import ROUTES
-from priceloom.plans.deliveries.ingestion import Reading, ingest, open_delivery
+from priceloom.plans.deliveries.ingestion import FILE_REPORT, Reading, ingest, open_delivery
 from priceloom.plans.marts.builders import ALL_MARTS, BUILDERS, MartSettings, build_marts, describe
 from priceloom.plans.marts.refresh import Refresh
 from priceloom.registry import all_queries
@@ -235,7 +235,11 @@ def _with_free_form_dates(parser: ArgumentParser) -> ArgumentParser:
 def _ingested(spark: SparkSession, args: Namespace) -> DataFrame:
     reading = Reading({**HEADER_ALIASES, **dict(args.alias)}, args.realign, args.free_form_dates)
     typed_in = read_table(spark, args.typed_in, ["row_id"]) if args.typed_in else None
-    return ingest(open_delivery(spark, args.source), args.output_dir, reading, typed_in)
+    games = ingest(open_delivery(spark, args.source), args.output_dir, reading, typed_in)
+    report = f"{args.output_dir}/{FILE_REPORT}"
+    if read_table(spark, report).filter("NOT rejected").isEmpty():
+        raise NoGamesError(f"Every delivered file is empty or was rejected; see {report}")
+    return games
 
 
 def _with_settings(parser: ArgumentParser) -> ArgumentParser:

@@ -83,10 +83,14 @@ def test_the_optional_repairs_reach_the_marts(run, tmp_path):
 def test_a_delivery_without_games_replaces_nothing(spark, run, capsys, data_dir, tmp_path):
     run("clean", data_dir / "games_raw.parquet", tmp_path / "out" / "games_clean")
     before = file_times(tmp_path / "out" / "games_clean")
-    (tmp_path / "games.csv").write_text("Name,Price,price\nA,1,2\n")
-    for command in ("ingest", "refresh"):
+    for command, text, message in (
+        ("ingest", "Name,Price,price\nA,1,2\n", "was rejected"),
+        ("ingest", "Name,Price\n,1\n", "no clean game"),
+        ("refresh", "Name,Price\n,1\n", "no clean game"),
+    ):
+        (tmp_path / "games.csv").write_text(text)
         assert main([command, str(tmp_path / "games.csv"), str(tmp_path / "out")], spark) == 1
-        assert "no clean game" in capsys.readouterr().err
+        assert message in capsys.readouterr().err
     assert file_times(tmp_path / "out" / "games_clean") == before
     assert not list((tmp_path / "out").glob("q*"))
 

@@ -35,13 +35,13 @@ RAW_ROWS = [
 ]
 
 PUBLISHED = {
-    "q1_pricing_by_season": [
+    "q1_pricing_by_season.csv": [
         "ReleaseSeason,releases_count,avg_price,median_price,min_price,max_price",
         "Winter,2,9.99,9.99,9.98,10.0",
         "Spring,1,1299.99,1299.99,1299.99,1299.99",
         "Fall,1,19.99,19.99,19.99,19.99",
     ],
-    "q1_pricing_by_month": [
+    "q1_pricing_by_month.csv": [
         "ReleaseMonth,releases_count,avg_price,median_price,min_price,max_price,MonthName",
         "2,1,10.0,10.0,10.0,10.0,Feb",
         "3,1,1299.99,1299.99,1299.99,1299.99,Mar",
@@ -70,7 +70,10 @@ PUBLISHED = {
         'NA,10.0,False,"unknown, RPG",Mid ($10-$29.99)',
         "Epsilon,1299.99,False,RPG,Premium ($30+)",
     ],
-    "q3_free_vs_paid": ["total_games,free_games,paid_games,free_pct,paid_pct", "6,1,5,16.67,83.33"],
+    "q3_free_vs_paid.csv": [
+        "total_games,free_games,paid_games,free_pct,paid_pct",
+        "6,1,5,16.67,83.33",
+    ],
     "q3_genre_price_segments": [
         "Genre,games_count,free_games,free_pct,paid_pct,avg_price_paid,median_price_paid,"
         "paid_games,pct_premium_paid",

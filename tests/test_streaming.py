@@ -64,7 +64,7 @@ def test_export_ingestion(spark, run_with_crash, awkward_data):
 def test_pricing_mart(run_with_crash, awkward_data, tmp_path):
     job = run_with_crash(PricingMart, "games_raw")
     assert_matches_definition(job.result(), "stream_pricing_mart", awkward_data)
-    assert len(list(tmp_path.glob("output/_replaced/q1_pricing_by_month.csv/*"))) == 1
+    assert len(list(tmp_path.glob("output/_replaced/q1_pricing_by_month.csv/[0-9]*"))) == 1
 
 
 def test_clean_updates(spark, run_with_crash, awkward_data):
