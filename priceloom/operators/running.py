@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from math import ceil
+from math import ceil, inf
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -42,10 +42,17 @@ class OrderedGroups:
     is_gathered: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Store and slice ``rows``. A row's slice follows from its values, so retries agree."""
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_rows: float = inf
+    ) -> OrderedGroups:
+        """Store and slice ``rows``. A row's slice follows from its values, so retries agree.
+
+        A slice has about ``slice_rows`` rows, or those of a task if they are fewer, as long as that
+        gives no more slices than shuffle partitions.
+        """
         stored, spark = materialize_measured(rows), rows.sparkSession
-        slices = min(ceil(stored.rows / rows_per_task(spark)), shuffle_partitions(spark))
+        wanted = ceil(stored.rows / min(slice_rows, rows_per_task(spark)))
+        slices = min(wanted, shuffle_partitions(spark))
         if slices <= 1:
             return cls(stored.table.withColumn("_slice", F.lit(0)), keys, order)
         position = F.struct(*keys, *order)
