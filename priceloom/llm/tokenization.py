@@ -4,7 +4,7 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from priceloom.llm.arrays import (
     as_blocks,
@@ -31,7 +32,12 @@ BLOCK_ROWS = 10_000
 REMEMBERED_WORDS = 2_000_000
 
 _WORDS_PER_LINE = 256
-_TEXTS_PER_CALL = 64
+_TEXTS_PER_CALL = 8
+_PUNCTUATION = ".,:;!?)#$%&*"
+_SPACE_AND_LETTERS = "^ [A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-ҁ]+$"
+# Byte-level models write a visible Latin-1 byte as itself, and number the others from U+0100.
+_IS_VISIBLE = np.array([chr(byte).isprintable() and byte != ord(" ") for byte in range(256)])
+_SYMBOLS = np.where(_IS_VISIBLE, np.arange(256), 255 + np.cumsum(~_IS_VISIBLE)).astype("<u2")
 # The last byte but one of every white space character outside ASCII.
 _SPACE_LEADS = b"\x80\x81\x9a\xa0\xc2"
 
@@ -83,7 +89,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         if self.token_bytes is None:
-            return self._encode_whole(texts)
+            return _ids_of(self.tokenizer, texts.to_pylist())
         data, offsets = as_bytes(texts)
         is_cut = _safe_cuts(data)
         is_cut[offsets] = True
@@ -96,26 +102,35 @@ class Encoder:
     def _packed_ids(self, words: pa.Array) -> pa.BinaryArray:
         """The ids of each of several different words, four bytes to an id."""
         is_known, recalled = self.memory.recall(words)
-        unseen = words.filter(~is_known)
-        encoded = self._encode_words(unseen)
-        self.memory.store(unseen, encoded)
-        return pc.replace_with_mask(recalled, ~is_known, encoded)
-
-    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
-        """Encode many words as one line where that is safe, and cut the ids by their bytes."""
+        unseen = np.flatnonzero(~is_known)
+        is_bare = np.asarray(pc.match_substring_regex(words.take(unseen), _SPACE_AND_LETTERS))
+        bare, others = unseen[is_bare], unseen[~is_bare]
+        encoded = [
+            self._encode_words(words.take(bare), are_bare=True),
+            self._encode_words(words.take(others), are_bare=False),
+        ]
+        unseen, sources = np.append(bare, others), np.arange(len(words))
+        self.memory.store(words.take(unseen), pa.concat_arrays(encoded))
+        sources[unseen] = len(words) + np.arange(len(unseen))
+        return pa.concat_arrays([recalled, *encoded]).take(sources)
+
+    def _encode_words(self, words: pa.Array, are_bare: bool) -> pa.BinaryArray:
+        """Encode many words as one line where that is safe, and cut the ids by their bytes.
+
+        Bare words, which the tokenizer would not split any further, go straight to its model.
+        """
         data, offsets = as_bytes(words)
         is_break = ~_safe_cuts(data)[offsets]
         is_break[::_WORDS_PER_LINE] = True
-        ids = self._encode_whole(_strings(data, offsets[is_break])).values.to_numpy()
+        if are_bare:
+            spelled = _SYMBOLS.take(data).tobytes().decode("utf-16-le")
+            lines = [spelled[start:end] for start, end in pairwise(offsets[is_break].tolist())]
+        else:
+            lines = _strings(data, offsets[is_break]).to_pylist()
+        tokenizer = Tokenizer(self.tokenizer.model) if are_bare else self.tokenizer
+        ids = _ids_of(tokenizer, lines).values.to_numpy()
         return as_blocks(ids, offsets_of(self.token_bytes[ids]).searchsorted(offsets))
 
-    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
-        encodings = chain.from_iterable(
-            self.tokenizer.encode_batch_fast(texts[rows].to_pylist(), add_special_tokens=False)
-            for rows in slices(texts, rows=_TEXTS_PER_CALL)
-        )
-        return pa.array([np.array(each.ids, np.int32) for each in encodings], pa.list_(pa.int32()))
-
 
 class WordMemory:
     """A cache of fixed size from words to binary values, asked about many words at once.
@@ -157,10 +172,19 @@ class WordMemory:
         return hash_ranges(data, offsets[:-1], offsets[1:]) % len(self.slots)
 
 
+def _ids_of(tokenizer: Tokenizer, texts: list[str]) -> pa.ListArray:
+    encodings = chain.from_iterable(
+        tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        for some in batched(texts, _TEXTS_PER_CALL)
+    )
+    return pa.array([np.array(each.ids, np.int32) for each in encodings], pa.list_(pa.int32()))
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is plain byte-level BPE."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     added = definition["added_tokens"]
+    with_inner_space = (token for token in model["vocab"] if chr(_SYMBOLS[ord(" ")]) in token[1:])
     is_plain = (
         not definition["normalizer"]
         and (splitter.get("type"), model["type"]) == ("ByteLevel", "BPE")
@@ -169,7 +193,8 @@ def _token_bytes(definition: dict) -> np.ndarray | None:
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+        and not any(re.search(rf"[\s{_PUNCTUATION}]", token["content"]) for token in added)
+        and all(ByteLevel().decode([token]).isspace() for token in with_inner_space)
     )
     if not is_plain:
         return None
@@ -184,7 +209,9 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     is_visible = in_range(last, "!", "~") | ((last > 0x7F) & ~is_any(before_last, _SPACE_LEADS))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[2:-1] = is_visible & is_any(here, b" \n")
-    is_cut[2:-1] |= in_range(last, "a", "z") & is_any(here, b".,")
+    is_accented = (before_last == 0xC3) & ~is_any(last, "×÷".encode())
+    is_letter = in_range(last | 32, "a", "z") | is_accented
+    is_cut[2:-1] |= is_letter & is_any(here, _PUNCTUATION.encode())
     return is_cut
 
 

@@ -22,7 +22,7 @@ from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpora import documents, odd_rows
 
 PIECES = [" ", " ", "\n", "\t", "\xa0", "　", "\x85", "\x1c", "a", "the", "'s", "'", "1", "é"]
-PIECES += ["à", "日", ".", ",", "<|endoftext|>", "\N{GRINNING FACE}"]
+PIECES += ["à", "×", "я", " B", "!", "日", ".", ",", "<|endoftext|>", "\N{GRINNING FACE}"]
 
 
 def definition(name):
@@ -34,6 +34,7 @@ def test_encoding_each_word_once_changes_no_id(name, monkeypatch):
     # So small a memory has many collisions, and fills up again and again.
     monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 60)
     encoder, tokenizer = Encoder(definition(name)), Tokenizer.from_str(definition(name))
+    assert (encoder.token_bytes is not None) == name.startswith("byte")
 
     @settings(max_examples=400, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1))
