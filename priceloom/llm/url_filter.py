@@ -19,6 +19,8 @@ from priceloom.sources.workspace import materialize_as_table
 
 # Of several entries for one target at one instant, the one that comes last here holds.
 ACTIONS = ("remove", "allow", "block")
+# Hosts differ so much in size that even a small crawl is worth slicing.
+EVENTS_PER_SLICE = 1000
 
 _SCHEME = r"(?:(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//)?"
 _URL = rf"^\s*{_SCHEME}(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
@@ -119,7 +121,7 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     timed = probes.withColumn("moment", F.col("visit.moment"))
     events = timed.unionByName(starts, allowMissingColumns=True)
     # Nulls sort first: an open start precedes every moment, and a start the visits of its moment.
-    timelines = OrderedGroups.of(events, ["target"], ["moment", "visit"])
+    timelines = OrderedGroups.of(events, ["target"], ["moment", "visit"], EVENTS_PER_SLICE)
     return timelines.running(last_before={"in_force": "started"}).filter(
         "visit IS NOT NULL AND in_force IS NOT NULL "
         "AND coalesce(moment < unix_micros(in_force.valid_to), true)"
