@@ -21,7 +21,8 @@ def dated_paid_games(games: DataFrame) -> DataFrame:
 def launch_windows(games: DataFrame, days: int = 14) -> DataFrame:
     """Each paid game against its rivals: the others of its genre released within ``days`` days.
 
-    No pair of games is formed: rivals are counted from running totals over prices.
+    No pair of games is formed. Rivals are counted from totals per day, and the cheaper ones from
+    running totals over prices.
     """
     if days < 1:
         raise ValueError("A launch window reaches at least one day to either side")
@@ -30,7 +31,8 @@ def launch_windows(games: DataFrame, days: int = 14) -> DataFrame:
         "* EXCEPT (Genres)", "unix_date(release_day) AS day"
     )
     cell = ["Genre", "day", "Price"]
-    windows = _windows(aggregate(tagged, cell, "count(*) AS n"), days)
+    cheaper = _cheaper_nearby(aggregate(tagged, cell, "count(*) AS n"), days)
+    windows = cheaper.join(_totals_around_day(tagged, days), ["Genre", "day"])
     return join_lookup(tagged, windows, cell, matches="own").selectExpr(
         "Name",
         "Genre",
@@ -42,8 +44,17 @@ def launch_windows(games: DataFrame, days: int = 14) -> DataFrame:
     )
 
 
-def _windows(cells: DataFrame, days: int) -> DataFrame:
-    """Per genre, day and price: its ``own`` games, and the games and dollars in its window.
+def _totals_around_day(tagged: DataFrame, days: int) -> DataFrame:
+    """Per genre and day: the ``games`` in its window, and their ``dollars``."""
+    daily = aggregate(tagged, ["Genre", "day"], "count(*) AS n", "sum(Price) AS prices")
+    around = f"PARTITION BY Genre ORDER BY day RANGE BETWEEN {days} PRECEDING AND {days} FOLLOWING"
+    return daily.selectExpr(
+        "Genre", "day", f"sum(n) OVER ({around}) games", f"sum(prices) OVER ({around}) dollars"
+    )
+
+
+def _cheaper_nearby(cells: DataFrame, days: int) -> DataFrame:
+    """Per genre, day and price: its ``own`` games, and the ``cheaper`` ones in its window.
 
     Days are grouped in tiles. The window of any day reaches no further than the two neighbouring
     tiles, so each count is copied three times rather than once for every day of a window.
@@ -57,18 +68,8 @@ def _windows(cells: DataFrame, days: int) -> DataFrame:
         *(f"sum(IF({gap} = 0, n, 0)) AS own_{offset}" for offset, gap in distances.items()),
         *(f"sum(IF({gap} <= {days}, n, 0)) AS near_{offset}" for offset, gap in distances.items()),
     )
-    by_price = OrderedGroups.of(in_reach, ["Genre", "tile"], ["Price"]).running(
-        sum_before={f"cheaper_{offset}": f"near_{offset}" for offset in distances},
-        total={
-            f"{name}_{offset}": f"near_{offset} * {weight}"
-            for name, weight in (("games", "1"), ("dollars", "Price"))
-            for offset in distances
-        },
-    )
-    figures = ("own", "cheaper", "games", "dollars")
-    per_day = ", ".join(f"{name}_{offset}" for offset in distances for name in ("day", *figures))
-    return (
-        by_price.selectExpr("*", *(f"int(tile * {days} + {n}) AS day_{n}" for n in distances))
-        .selectExpr("Genre", "Price", f"stack({days}, {per_day}) AS (day, {', '.join(figures)})")
-        .filter("own > 0")
-    )
+    running = {f"cheaper_{offset}": f"near_{offset}" for offset in distances}
+    by_price = OrderedGroups.of(in_reach, ["Genre", "tile"], ["Price"]).running(sum_before=running)
+    per_day = ", ".join(f"int(tile * {days} + {n}), own_{n}, cheaper_{n}" for n in distances)
+    stacked = f"stack({days}, {per_day}) AS (day, own, cheaper)"
+    return by_price.selectExpr("Genre", "Price", stacked).filter("own > 0")
