@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceloom.operators.joins import join_lookup
+from priceloom.llm.bloom import split_by_membership
+from priceloom.operators.joins import fits_broadcast, join_lookup, salted_join
 from priceloom.operators.ranking import keep_first
 from priceloom.session import session_settings
 from priceloom.sources.tables import input_path, read_table
-from priceloom.sources.workspace import materialize_as_table
+from priceloom.sources.workspace import materialize_as_table, materialize_measured
 
 CORPUS_COLUMNS = {
     "documents": ("doc_id", "text"),
@@ -40,7 +41,8 @@ def with_copies(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Each row of ``docs`` as many times as its ``copies`` in ``verdicts``, and else once.
 
     Verdicts go by ``doc_id`` and ``text_hash``. Only those that change something are looked up, so
-    the texts are not shuffled as long as these fit a broadcast.
+    no text is shuffled as long as these fit a broadcast. Beyond that, a Bloom filter lets nearly
+    all unchanged documents stay where they are.
     """
     marked = _marked(docs, verdicts.filter("copies != 1"))
     repeats = F.array_repeat(F.lit(0), F.coalesce("copies", F.lit(1)))
@@ -75,4 +77,9 @@ def _marked(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     marks = verdicts.groupBy(identity(F.col("text_hash"))).agg(
         F.max("copies").alias("copies"), F.count("*").alias("rows")
     )
-    return join_lookup(rows, marks, ["identity"], "left", matches="rows")
+    stored = materialize_measured(marks)
+    if fits_broadcast(stored):
+        return join_lookup(rows, stored, ["identity"], "left")
+    suspects, unmarked = split_by_membership(rows, stored, "identity")
+    joined = salted_join(suspects, stored.table, ["identity"], "left", matches="rows")
+    return joined.unionByName(unmarked, allowMissingColumns=True)
