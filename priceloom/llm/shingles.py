@@ -6,11 +6,11 @@ many documents quote, shrinks to a handful of elements.
 """
 
 from collections.abc import Iterator
-from functools import partial
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,7 +109,7 @@ def shared_elements(docs: DataFrame, width: int, total: int, frequent: DataFrame
     """``doc_id``, ``element``, its ``frequency`` and part of its ``weight``, if others have it too.
 
     ``docs`` have unique ids and about ``total`` shingles. Each shingle crosses the network once,
-    as eight bytes in a packed block.
+    as eight bytes in a packed block, beside the small gap from the id of the document before.
     """
     spark = docs.sparkSession
     buckets = max(ceil(total / SHINGLES_PER_BUCKET), spark.sparkContext.defaultParallelism)
@@ -118,15 +118,16 @@ def shared_elements(docs: DataFrame, width: int, total: int, frequent: DataFrame
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
-            sets = shingle_sets(block["text"], width)
-            yield _deal(block["doc_id"].to_numpy(), sets, buckets, hot.value)
+            doc_ids, sets = block["doc_id"].to_numpy(), shingle_sets(block["text"], width)
+            order = np.argsort(doc_ids)
+            yield _deal(doc_ids[order], [sets[row] for row in order], buckets, hot.value)
 
     def match(bucket: pa.Table) -> pa.Table:
         return _match(bucket, hot.value)
 
     return (
         docs.select(F.col("doc_id").cast("long"), _text())
-        .mapInArrow(deal, "bucket int, shingles binary, doc_ids binary, counts binary")
+        .mapInArrow(deal, "bucket int, shingles binary, first_id long, id_gaps binary")
         .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(match, "doc_id long, element long, frequency long, weight long")
@@ -152,7 +153,7 @@ class _HotShingles:
 def _deal(
     doc_ids: np.ndarray, sets: list[np.ndarray], buckets: int, hot: _HotShingles
 ) -> pa.RecordBatch:
-    """One row per bucket, with its shingles and the run lengths of their documents."""
+    """One row per bucket, with its shingles and the gaps between their ascending ``doc_ids``."""
     shingles = np.concatenate(sets)
     owners = doc_ids[owners_of(np.array(list(map(len, sets))))]
     routes = shingles.copy()
@@ -162,22 +163,21 @@ def _deal(
     order = np.argsort(targets, kind="stable")
     shingles, owners, targets = shingles[order], owners[order], targets[order]
 
-    cuts, runs = _run_offsets(targets), _run_offsets(targets, owners)
-    per_run = partial(as_blocks, offsets=np.searchsorted(runs, cuts))
+    cuts, gaps = _run_offsets(targets), np.diff(owners, prepend=0).view(np.uint64)
+    gaps[cuts[:-1]] = 0
     return pa.record_batch(
         {
             "bucket": targets[cuts[:-1]].astype(np.int32),
             "shingles": as_blocks(shingles, cuts),
-            "doc_ids": per_run(owners[runs[:-1]]),
-            "counts": per_run(np.diff(runs).astype(np.int32)),
+            "first_id": owners[cuts[:-1]],
+            "id_gaps": as_blocks(gaps.astype(np.min_scalar_type(gaps.max(initial=0))), cuts),
         }
     )
 
 
 def _match(bucket: pa.Table, hot: _HotShingles) -> pa.Table:
     """Name each shared shingle after the set of its documents, and count equal names."""
-    shingles = _unpacked(bucket["shingles"], np.uint64)
-    counts = _unpacked(bucket["counts"], np.int32)
+    shingles = np.frombuffer(b"".join(bucket["shingles"].to_pylist()), np.uint64)
     order = np.argsort(shingles)
     shingles = shingles[order]
     runs = _run_offsets(shingles)
@@ -185,7 +185,7 @@ def _match(bucket: pa.Table, hot: _HotShingles) -> pa.Table:
 
     is_shared = (lengths > 1) | (estimates > 0)
     places = order[np.repeat(is_shared, lengths)]
-    owners = np.repeat(_unpacked(bucket["doc_ids"], np.int64), counts)[places]
+    owners = _owners(bucket)[places]
     lengths, estimates = lengths[is_shared], estimates[is_shared]
     sums = np.cumulative_sum(scramble(~owners.view(np.uint64)), include_initial=True)
     names = np.diff(sums[offsets_of(lengths)])
@@ -208,12 +208,18 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from (batch[rows] for rows in slices(batch["text"], BLOCK_BYTES, BLOCK_ROWS))
 
 
-def _run_offsets(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of rows that are equal in all ``columns`` begins, and where the last ends."""
-    is_cut = np.ones(len(columns[0]) + 1, bool)
-    is_cut[1:-1] = np.any([values[1:] != values[:-1] for values in columns], axis=0)
+def _run_offsets(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last ends."""
+    is_cut = np.ones(len(values) + 1, bool)
+    is_cut[1:-1] = values[1:] != values[:-1]
     return np.flatnonzero(is_cut)
 
 
-def _unpacked(blocks: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(blocks.to_pylist()), dtype)
+def _owners(bucket: pa.Table) -> np.ndarray:
+    """The document of each shingle. Every block packs its gaps as narrowly as they allow."""
+    counts = pc.binary_length(bucket["shingles"]).to_numpy() // 8
+    distances = [
+        np.frombuffer(gaps, f"u{len(gaps) // count}").cumsum(dtype=np.uint64)
+        for gaps, count in zip(bucket["id_gaps"].to_pylist(), counts.tolist())
+    ]
+    return bucket["first_id"].to_numpy().repeat(counts) + np.concatenate(distances).view(np.int64)

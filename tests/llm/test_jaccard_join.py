@@ -104,5 +104,13 @@ def test_odd_rows_each_get_a_group(spark):
     assert_same_rows(groups.select("doc_id", "n_shingles", "component_id"), expected)
 
 
+def test_ids_may_lie_any_distance_apart(spark):
+    text = prose(Random(5), 100)
+    ids = [2**63 - 1, 7, -(2**63), 300, 2**40, 70_000, 8]
+    docs = documents(spark, [(n, f"{text} {n}") for n in ids]).repartition(2)
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert_same_rows(groups, [(n, min(ids)) for n in ids])
+
+
 def test_the_query_matches_its_definition(spark, small_data):
     assert_same_rows(duplicate_groups(spark, small_data), sql_rows(DUPLICATE_GROUPS, small_data))
