@@ -6,6 +6,7 @@ splits them into a dense and a sparse cluster. The dense lines then choose the c
 which are taken whole, so that an article keeps its headings and short paragraphs.
 """
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -16,11 +17,14 @@ from pyspark.sql import functions as F
 from priceloom.llm.arrays import per_text
 from priceloom.llm.html_lines import HEADINGS, PROSE, Element, Line, page_lines
 
-# On a page that declares an article, text outside it counts for this much.
+# On a page that declares an article or its main content, text outside counts for this much.
 OUTSIDE_ARTICLE = 0.1
 # A line with a larger share of its text in links is navigation, unless it is running text.
 MAX_LINK_SHARE = 0.8
 
+# Page layouts are often named after the furniture that they place beside the text.
+_LAYOUT_WORD = re.compile("side|widget|nav|menu", re.IGNORECASE)
+
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
     """``pages`` with the ``text`` of their ``html``: one line per block, in page order.
@@ -51,14 +55,14 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
 
 def tag_ratios(lines: list[Line]) -> np.ndarray:
     """Characters per tag for each line; 0 for furniture and navigation."""
-    # A form or a box that wraps the whole page, other furniture included, is no furniture itself.
-    depths = {line.block.furniture for line in lines}
-    wrappers = min(depths) if len(depths) > 1 else 0
-    is_text = [line.block.furniture <= wrappers and not _is_navigation(line) for line in lines]
+    text_boxes = {None, *_wrappers(lines)}
+    is_text = [line.block.furniture in text_boxes and not _is_navigation(line) for line in lines]
     ratios = np.array([len(line.text) / max(line.tags, 1) for line in lines]) * is_text
+    in_main = np.array([line.block.in_main for line in lines], bool)
     in_article = np.array([line.block.article is not None for line in lines], bool)
-    if ratios[in_article].any():
-        ratios[~in_article] *= OUTSIDE_ARTICLE
+    for is_declared in (in_main, in_article):
+        if ratios[is_declared].any():
+            ratios[~is_declared] *= OUTSIDE_ARTICLE
     return ratios
 
 
@@ -78,6 +82,27 @@ def cluster_threshold(values: np.ndarray) -> float:
     return ordered[between.argmax() + 1] if len(between) else ordered[0]
 
 
+def _wrappers(lines: list[Line]) -> list[Element]:
+    """The forms and named boxes that only look like furniture, since they hold the page's text.
+
+    One either wraps the whole page, other furniture included, or has the title that the page lacks
+    outside furniture, and more text than there is.
+    """
+    titled = {line.block.furniture for line in lines if line.block.tag == "h1"}
+    own_text = Counter(dict.fromkeys((line.block.furniture for line in lines), 0))
+    for line in lines:
+        if line.block.tag not in HEADINGS and not _is_navigation(line):
+            own_text[line.block.furniture] += len(line.text)
+
+    def is_wrapper(box: Element) -> bool:
+        if box.end - box.first == len(lines) and len(own_text) > 1:
+            return True
+        may_wrap = box.tag in ("form", "article") or bool(_LAYOUT_WORD.search(box.names))
+        return may_wrap and box in titled and None not in titled and own_text[box] > own_text[None]
+
+    return [box for box in own_text if box and is_wrapper(box)]
+
+
 def _is_navigation(line: Line) -> bool:
     is_running_text = line.block.article and (line.block.tag in HEADINGS or line.block.tag == "p")
     return line.linked > MAX_LINK_SHARE * len(line.text) and not is_running_text
@@ -92,9 +117,10 @@ def _content_regions(lines: list[Line], dense_ratios: np.ndarray) -> np.ndarray:
     main = max(votes, key=votes.get)
 
     def continues_main(region: Element) -> bool:
-        is_alike = (region.parent, region.tag, region.names) == (main.parent, main.tag, main.names)
+        is_sibling = (region.parent, region.tag) == (main.parent, main.tag)
+        is_alike = region.names == main.names or (region.tag == "section" and region.in_main)
         is_part = region.names or region.tag == "section" or main.end - main.first == 1
-        return is_alike and (is_part or 2 * votes[region] >= votes[main])
+        return is_sibling and is_alike and (is_part or 2 * votes[region] >= votes[main])
 
     parts = list(filter(continues_main, votes))
     is_content = np.zeros(len(lines), bool)

@@ -29,9 +29,18 @@ _IMPLIED_ENDS |= {tag: pair for pair in ({"dt", "dd"}, {"td", "th"}) for tag in
 _FURNITURE_WORD = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav(?:bar|igation)?|menu|breadcrumbs?"
     r"|side(?:bar)?|widget|complementary|masthead|footer|contentinfo|cookies?|consent|notice|alert"
-    r"|popup|modal|newsletter|subscribe|share|social|related|comments?|repl(?:y|ies)|pagination)"
-    r"(?![a-z])"
+    r"|popup|modal|newsletter|subscribe|share|social|related|comment(?:s|list)?|repl(?:y|ies)"
+    r"|respond|disqus|adsby\w+|(?:alert)?dialog|gdpr|pagination)(?![a-z])"
 )
+# A box that opens with such a heading is furniture, whatever its name.
+_FURNITURE_HEADING = re.compile(
+    r"(?:\d+ |readers?'? |user )?comments?(?: \(\d+\))?|\d+ (?:repl(?:y|ies)|responses?)"
+    r"|leave a (?:comment|reply)|related(?: articles| links| posts| stories)?|read (?:more|next)"
+    r"|you (?:may|might) also like|share this(?: \w+)?|advertisement|sponsored",
+    re.IGNORECASE,
+)
+_HEADER_WORD = re.compile(r"(?<![a-z])header(?![a-z])")
+_STORY_WORD = re.compile(r"(?<![a-z])(?:article|entry|post|story)(?![a-z])")
 _STATE_CLASS = re.compile(r"\b(?:has|with|no|is|tag|category)[-_]\S+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # The parser fails on unknown marked sections and on huge character numbers.
@@ -42,7 +51,8 @@ _HUGE_REFERENCE = re.compile(r"&#\d{100,};?")
 class Element:
     """An element with what it inherits. It holds the lines from ``first`` up to ``end``.
 
-    ``furniture`` counts the menus, forms, notices and the like that it lies in.
+    ``furniture`` is the innermost menu, form, notice or the like that it lies in. ``in_main`` says
+    that the page declares it main content, and ``in_story`` that it lies in a box named as a story.
     """
 
     tag: str
@@ -53,8 +63,10 @@ class Element:
     block: Element | None = None
     container: Element | None = None
     article: Element | None = None
+    furniture: Element | None = None
+    in_main: bool = False
+    in_story: bool = False
     is_invisible: bool = False
-    furniture: int = 0
     is_link: bool = False
 
 
@@ -132,35 +144,56 @@ class _LineReader(HTMLParser):
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
-            self.lines.append(Line(text, self.tags, self.linked, self.current.block))
+            block = self.current.block
+            if _opens_furniture(block, text, len(self.lines)):
+                block.furniture = block.container.furniture = block.container
+            self.lines.append(Line(text, self.tags, self.linked, block))
             self.tags = 0
         self.pieces, self.linked = [], 0
 
 
+def _opens_furniture(block: Element, text: str, number: int) -> bool:
+    box = block.container
+    is_opening = block.tag in HEADINGS and block.tag != "h1" and box.first == number
+    is_own_box = box.tag in ("div", "section")
+    return is_opening and is_own_box and bool(_FURNITURE_HEADING.fullmatch(text.rstrip(":")))
+
+
 def _child(parent: Element, tag: str, attributes: dict[str, str | None], first: int) -> Element:
-    names, is_marked, is_hidden = "", False, False
+    names, is_hidden = "", False
     if attributes and tag not in ("html", "body", "main"):
-        names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
-        names = _STATE_CLASS.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower())
-        is_marked = tag not in HEADINGS and bool(_FURNITURE_WORD.search(names))
+        # Classes within code name its syntax, such as comments.
+        if "code" not in (parent.tag, tag) and parent.block.tag != "pre":
+            names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role"))
+            names = _STATE_CLASS.sub("", re.sub("(?<=[a-z])(?=[A-Z])", "-", names).lower())
         is_hidden = (
             "hidden" in attributes
             or attributes.get("aria-hidden") == "true"
             or bool(_HIDDEN_STYLE.search(attributes.get("style") or ""))
         )
     is_block = tag in _BLOCKS
-    # Within an article, a header holds its title, and further articles are readers' comments.
-    is_furniture = (tag in _FURNITURE) != bool(parent.article and tag in ("header", "article"))
-    # A table cell with blocks in it lays out the page.
-    around = parent.block if is_block and parent.block.tag == "td" else parent.container
+    is_main = "main" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody"
+    is_marked = tag not in HEADINGS and bool(names and _FURNITURE_WORD.search(names))
 
     child = Element(tag, parent, attributes.get("class") or "", first)
     child.block = child if is_block else parent.block
+    # A table cell with blocks in it lays out the page.
+    around = parent.block if is_block and parent.block.tag == "td" else parent.container
     child.container = child if is_block and tag not in PROSE else around
     child.article = parent.article or (child if tag == "article" else None)
+    child.in_main = parent.in_main or is_main
+    child.in_story = parent.in_story or bool(names and _STORY_WORD.search(names))
     child.is_invisible = (
         parent.is_invisible or is_hidden or tag in _INVISIBLE or (is_marked and not is_block)
     )
-    child.furniture = 0 if tag == "main" else parent.furniture + (is_marked or is_furniture)
+    if not is_main:
+        child.furniture = child if is_marked or _is_furniture(child, names) else parent.furniture
     child.is_link = parent.is_link or (tag == "a" and "href" in attributes)
     return child
+
+
+def _is_furniture(box: Element, names: str) -> bool:
+    """Within the content a header holds its title, and further articles are readers' comments."""
+    if box.tag == "header" or (box.container is box and _HEADER_WORD.search(names)):
+        return not (box.article or box.in_main or box.in_story)
+    return box.tag in _FURNITURE or (box.tag == "article" and box.article is not box)

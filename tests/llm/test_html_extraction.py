@@ -14,7 +14,8 @@ from tests.helpers import assert_same_rows, frame
 
 LONG = " ".join(["Rivers carry silt down to the sea."] * 6)
 OTHER = " ".join(["Deltas grow where the current slows."] * 5)
-STORY = f"<h1>Title</h1><p>{LONG}</p><p>Short.</p><p>{OTHER}</p><p>The end.</p>"
+BODY = f"<p>{LONG}</p><p>Short.</p><p>{OTHER}</p><p>The end.</p>"
+STORY = f"<h1>Title</h1>{BODY}"
 TEXT = f"Title\n{LONG}\nShort.\n{OTHER}\nThe end."
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(6))
 
@@ -52,6 +53,51 @@ PAGES = {
         "<div><article><p>So do I.</p></article></div>"
     ),
     "page-wide form": f"<form><nav>{LINKS}</nav><div>{STORY}</div><footer>Imprint</footer></form>",
+    "link before a page-wide form": (
+        f'<a href="#text">Skip to content</a><form><nav>{LINKS}</nav><div>{STORY}</div></form>'
+    ),
+    "article named after its features": (
+        f'<div>Welcome</div><article class="post comments-open">{STORY}</article>'
+    ),
+    "layout named after its sidebar": (
+        f'<nav>{LINKS}</nav><div>Welcome</div><div class="layout sidebar-left">'
+        f"<article>{STORY}</article><aside>{OTHER}</aside></div>"
+    ),
+    "sidebar with a title": (
+        f'<div>{STORY}</div><div class="sidebar"><h1>About us</h1><p>{OTHER * 9}</p></div>'
+    ),
+    "header in the main content": (
+        f"<header>Site</header><main><header><h1>Title</h1></header>{BODY}</main>"
+    ),
+    "header in a post": (
+        f'<header><h1>Site</h1><nav>{LINKS}</nav></header><div class="post">'
+        f'<header><h1>Title</h1></header><div class="body">{BODY}</div></div>'
+    ),
+    "named site header": f'<body><div id="header"><p>{OTHER * 3}</p></div><div>{STORY}</div>',
+    "teasers as articles": (
+        f'<div class="content">{STORY}</div>'
+        '<div><article><h3><a href="/">Lakes</a></h3><p>Another story.</p></article></div>'
+    ),
+    "comments known by their heading": (
+        f"<div>{STORY}</div><div><h3>2 Comments</h3>"
+        f"<div><b>Ann</b><p>{OTHER * 3}</p></div><div><b>Bo</b><p>{OTHER}</p></div></div>"
+    ),
+    "links known by their heading": (
+        f"<article>{STORY}<div><h3>Read more:</h3><ul>{LINKS}</ul></div></article>"
+    ),
+    "embedded services": (
+        f'<article>{STORY}<div id="disqus_thread">{OTHER}</div><ol class="commentlist"><li>{OTHER}'
+        '</ol><div id="respond">Your turn</div><ins class="adsbyexample">Buy</ins></article>'
+    ),
+    "dialogs": (
+        f'<div role="dialog">{LONG * 3}</div><div class="gdpr">{LONG * 3}</div><div>{STORY}</div>'
+    ),
+    "declared body": f'<div><p>{LONG * 4}</p></div><div itemprop="articleBody">{STORY}</div>',
+    "declared main content": f"<div><p>{LONG * 4}</p></div><main>{STORY}</main>",
+    "sections of the main content": (
+        f'<nav>{LINKS}</nav><main><h1>Title</h1><section class="intro"><p>{LONG}<p>Short.</section>'
+        f'<section class="outlook"><p>{OTHER}<p>The end.</section></main>'
+    ),
 }
 
 
@@ -65,6 +111,12 @@ def test_references_and_white_space_are_resolved_within_blocks():
     assert main_text(page) == "A&B été <x>\ny\nz"
 
 
+def test_comments_in_code_and_headings_within_the_text_stay():
+    code = '<pre><code>x <span class="comment"># one</span></code></pre>'
+    page = f"<article>{STORY}<h2>Comments</h2>{code}</article>"
+    assert main_text(page) == f"{TEXT}\nComments\nx # one"
+
+
 SCRAPS = "<p> </p> <div> </div> <li> <td> <tr> <b> </b> <svg> </svg> <article> <form> <table>"
 
 
