@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import partial
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -65,7 +64,9 @@ def read_declared(spark: SparkSession, path: str, schema: str) -> DataFrame:
     with opening(spark, path) as source:
         table = spark.read.schema(schema).parquet(source)
         # With a declared schema Spark opens no file yet, so look at the end of one.
-        if not all(map(partial(_is_parquet, spark), table.inputFiles()[:1])):
+        # The list stays in the JVM: ``inputFiles()`` would fetch each name with a call of its own.
+        files = table._jdf.inputFiles()
+        if len(files) and not _is_parquet(spark, files[0]):
             raise UnreadableTableError(f"The table at {path} cannot be read")
     return table
 
