@@ -1,12 +1,19 @@
 """A genre for every game, from the words of its blurb, its publisher and its price band.
 
 This is naive Bayes, in which a game may carry several genres. The model is a table with a sparse
-vector of evidence for each clue, so it can be of any size. A clue speaks equally against all genres
-that it was never seen with, so evidence is counted from that level, and none is lost by leaving
-those out.
+vector of evidence for each clue, so it can have any number of clues. A clue speaks equally against
+all genres that it was never seen with, so evidence is counted from that level, and none is lost by
+leaving those out.
+
+Frequent clues are seen with nearly every genre, so their long vectors are sent once to each
+executor. All other clues reach their games by a join. A game's scores are added up within one task,
+and never take a row per genre.
 """
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceloom.functions.genres import known_genres
@@ -14,16 +21,20 @@ from priceloom.functions.prices import price_band
 from priceloom.operators.joins import join_lookup
 from priceloom.operators.tables import aggregate
 from priceloom.plans.models.features import split_name
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_as_table
 
 # A clue's genre shares start from those of the market, as if seen on this many games.
 PRIOR_GAMES = 5
+# The most pairs of a frequent clue and a genre that a worker holds, at eight bytes each.
+BROADCAST_CELLS = 1 << 21
+# A task scores this many pairs of a game and a genre at a time.
+SCORED_CELLS = 1 << 16
 
-# Every game has this clue, and this genre, so one table of counts also holds all the totals.
+# Every game has this clue, so one table of counts also holds the totals.
 _ANY = "''"
 
 
-def predict_genres(games: DataFrame) -> DataFrame:
+def predict_genres(games: DataFrame, broadcast_cells: int = BROADCAST_CELLS) -> DataFrame:
     """The likeliest ``predicted_genre`` of every game. ``games`` also has the ``about`` text."""
     described = games.withColumns(
         {
@@ -33,7 +44,7 @@ def predict_genres(games: DataFrame) -> DataFrame:
         }
     )
     others = f"array({_ANY}, 'publisher:' || Publisher, 'band:' || band)"
-    rows = materialize(
+    rows = materialize_as_table(
         described.selectExpr(
             "Name",
             split_name("size(known) > 0"),
@@ -41,36 +52,83 @@ def predict_genres(games: DataFrame) -> DataFrame:
             f"array_union(coalesce(words, array()), {others}) AS clues",
         )
     )
+    training = rows.filter("split_name = 'train'")
+    model = materialize_as_table(_counts(training))
+    market = model.filter(f"clue = {_ANY}").selectExpr("inline(vector)")
+    shares = market.selectExpr("genre", f"together / {training.count() + 1} AS usual")
+
+    telling = model.filter(f"clue != {_ANY}")
+    fitting = broadcast_cells // max(market.count(), 1)
+    ranked = telling.select("clue", "uses").orderBy(F.desc("uses"), "clue")
+    top = materialize_as_table(ranked.limit(fitting).select("clue"))
+    frequent, rare = (telling.join(F.broadcast(top), "clue", how) for how in ("semi", "anti"))
+
     clues = rows.selectExpr("Name", "split_name", "explode(clues) AS clue")
-    model = _evidence(rows.filter("split_name = 'train'"))
-    # Single precision hides the order of summation, so that ties fall the same way in every run.
-    scores = aggregate(
-        join_lookup(clues, model, ["clue"], "left").selectExpr("*", "inline_outer(vector)"),
-        ["Name", "split_name", "genre"],
-        "float(max(prior) + sum(evidence)) AS log_share",
+    joined = join_lookup(clues.join(F.broadcast(top), "clue", "anti"), rare.drop("uses"), ["clue"])
+    gathered = aggregate(
+        rows.unionByName(joined, allowMissingColumns=True),
+        ["Name", "split_name"],
+        "flatten(collect_list(clues)) AS clues",
+        "flatten(collect_list(vector)) AS vector",
     )
-    best = "max(struct(log_share, genre)).genre AS predicted_genre"
-    return aggregate(scores, ["Name", "split_name"], best)
+    best = _likeliest(shares, frequent).alias("predicted_genre")
+    return gathered.select("Name", "split_name", best)
 
 
-def _evidence(training: DataFrame) -> DataFrame:
-    """Per ``clue``, a ``vector`` of genres, their ``prior`` log share and what the clue adds."""
+def _counts(training: DataFrame) -> DataFrame:
+    """Per ``clue``, a ``vector`` of genres and how often it was seen ``together`` with each."""
     sightings = training.selectExpr("known", "explode(clues) AS clue").selectExpr(
-        "clue", f"explode(array_append(known, {_ANY})) AS genre"
+        "clue", "explode(known) AS genre"
     )
-    counts = materialize(
-        aggregate(sightings, ["clue", "genre"], "count(*) AS together")
-        .selectExpr("*", "max(together) OVER (PARTITION BY clue) AS seen")
-        .filter(f"genre != {_ANY}")
-    )
-    market = counts.filter(f"clue = {_ANY}").selectExpr("genre", "together / (seen + 1) AS usual")
-    weighed = join_lookup(counts.filter(f"clue != {_ANY}"), market, ["genre"]).selectExpr(
-        "clue", "genre", "usual", f"log1p(together / ({PRIOR_GAMES} * usual)) AS evidence"
-    )
-    # Evidence is never negative, so of the genres without any only the commonest can win.
-    commonest = market.orderBy(F.desc("usual"), F.desc("genre")).limit(1)
     return aggregate(
-        weighed.unionByName(commonest.selectExpr(f"{_ANY} AS clue", "*", "0D AS evidence")),
+        aggregate(sightings, ["clue", "genre"], "count(*) AS together"),
         ["clue"],
-        "collect_list(struct(genre, ln(usual) AS prior, evidence)) AS vector",
+        "sum(together) AS uses",
+        "collect_list(struct(genre, together)) AS vector",
     )
+
+
+def _likeliest(shares: DataFrame, frequent: DataFrame) -> Column:
+    """The best genre by those ``clues`` that are ``frequent``, and the ``vector`` of the others."""
+    # Of equally likely genres, the last by name wins.
+    market = shares.toArrow().sort_by([("genre", "descending")])
+    if not len(market):
+        return F.lit(None).cast("string")
+    genres, usual = market["genre"].combine_chunks(), market["usual"].to_numpy()
+    step = max(SCORED_CELLS // len(genres), 1)
+
+    def cells(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        entries = vectors.flatten()
+        row = np.repeat(np.arange(len(vectors)), vectors.value_lengths())
+        genre = pc.index_in(entries.field("genre"), genres).to_numpy()
+        together = entries.field("together").to_numpy()
+        return row, genre, np.log1p(together / (PRIOR_GAMES * usual[genre]))
+
+    held = frequent.toArrow()
+    # The last row stays zero, and stands for any other clue.
+    matrix = np.zeros((len(held) + 1, len(genres)))
+    row, genre, evidence = cells(held["vector"].combine_chunks())
+    matrix[row, genre] = evidence
+    shared = shares.sparkSession.sparkContext.broadcast((held["clue"].combine_chunks(), matrix))
+
+    @F.arrow_udf("string")
+    def likeliest(clues: pa.Array, vectors: pa.Array) -> pa.Array:
+        names, weights = shared.value
+        numbers = pc.index_in(clues.flatten(), names).fill_null(len(names)).to_numpy()
+        sizes = clues.value_lengths().to_numpy()
+        starts, best = np.cumsum(sizes) - sizes, np.zeros(len(sizes), np.int64)
+        game, genre, evidence = cells(vectors)
+        for first in range(0, len(sizes), step):
+            # With the longest first, the games that have an n-th clue are the leading ones.
+            order = first + np.argsort(-sizes[first : first + step])
+            scores = np.tile(np.log(usual), (len(order), 1))
+            counts = np.searchsorted(-sizes[order], -np.arange(sizes[order[0]]))
+            for nth, count in enumerate(counts):
+                scores[:count] += weights[numbers[starts[order[:count]] + nth]]
+            own = slice(*game.searchsorted([first, first + step]))
+            np.add.at(scores, (np.argsort(order)[game[own] - first], genre[own]), evidence[own])
+            # Single precision hides the order of summation, so ties fall the same way in every run.
+            best[order] = scores.astype(np.float32).argmax(axis=1)
+        return genres.take(best)
+
+    return likeliest("clues", "vector")

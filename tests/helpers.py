@@ -1,7 +1,8 @@
 """Comparing Spark results with DuckDB's, and building small input tables."""
 
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from io import StringIO
@@ -121,6 +122,21 @@ def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all stages of ``action`` wrote to a shuffle."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "measured")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def defined_rows(name: str, data_dir: str, *arguments: str) -> list[dict]:
     """The rows of a SQL definition, by column name."""
     with duck(data_dir) as connection:

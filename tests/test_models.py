@@ -17,7 +17,15 @@ from priceloom.plans.models.prices import predict_prices
 from priceloom.plans.models.segments import market_segments
 from priceloom.sources.tables import read_export
 from priceloom.sources.workspace import materialize
-from tests.helpers import assert_same_rows, at, defined_rows, frame, rows_of, write_data_folder
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    defined_rows,
+    frame,
+    rows_of,
+    rows_shuffled,
+    write_data_folder,
+)
 
 
 def dense_ridge(design: pd.DataFrame, target: pd.Series) -> pd.Series:
@@ -140,6 +148,31 @@ def test_predicted_genres_beat_the_commonest(spark, medium_data, truth):
     assert np.mean([genre in genres for genres, genre in held_out]) >= usual_hits + 0.2
 
 
+def games_of_many_genres(spark):
+    return spark.range(2020).selectExpr(
+        "id AS row_id",
+        "string(id) AS Name",
+        "'Genre ' || id % 101 AS Genres",
+        "'Studio ' || id % 101 AS Publisher",
+        "5D AS Price",
+        "left('play the game', id % 14) AS about",
+    )
+
+
+def test_scoring_shuffles_no_row_per_game_and_genre(spark):
+    games, found = games_of_many_genres(spark), []
+    shuffled = rows_shuffled(spark, lambda: found.extend(rows_of(predict_genres(games))))
+    assert {row[::2] for row in found} == {(str(n), f"Genre {n % 101}") for n in range(2020)}
+    assert shuffled < 5 * 2020
+
+
+@pytest.mark.parametrize("cells", [0, 60 * 101])
+def test_clues_beyond_the_broadcast_count_in_full(spark, as_if_large, cells):
+    predicted = predict_genres(games_of_many_genres(spark), broadcast_cells=cells)
+    expected = [(str(n), f"Genre {n % 101}") for n in range(2020)]
+    assert_same_rows(predicted.drop("split_name"), expected)
+
+
 PREDICTORS = [
     (predict_prices, "Price", "Price * 7", "predicted_price"),
     (predict_owner_ranges, "EstimatedOwners", "'1 - 2'", "predicted_range"),
