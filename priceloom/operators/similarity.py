@@ -1,20 +1,24 @@
 """Pairs of texts whose sets of trigrams are alike, without comparing all pairs of a group.
 
 MinHash banding proposes buckets of likely partners, and every proposed pair is checked exactly.
+A group that fits one task finds its buckets there, so that its texts are shuffled once instead of
+once per band. The bands of a larger group are spread over all tasks.
+
 A crowded bucket is not cut short. It is split by its members' rarest trigrams, which loses no
 similar pair, and whatever is still large after that is tiled over many tasks.
 """
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceloom.operators.joins import join_lookup
+from priceloom.operators.joins import join_lookup, rows_per_task
 from priceloom.operators.tables import aggregate
-from priceloom.sources.workspace import materialize
+from priceloom.sources.workspace import materialize_as_table, materialize_measured
 
 HASHES_PER_BAND = 8
 # The chance of missing a pair right at the threshold. It falls fast above, to 0 for equal sets.
@@ -25,6 +29,9 @@ TILE_SIZE = 1000
 
 # Three code points from every position, except from the middle of a surrogate pair.
 _TRIGRAM = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(...))"
+_TEXTS_AT_ONCE = 5000
+
+_Hasher = Callable[[pa.Array], np.ndarray]
 
 
 def trigrams(text: str) -> Column:
@@ -47,18 +54,17 @@ def similar_pairs(
     if not 0.7 <= threshold <= 1:
         raise ValueError("The similarity threshold must lie from 0.7 to 1")
     texts = rows.selectExpr(f"{group} AS scope", f"{text} AS text")
-    items = materialize(
-        texts.filter("length(lower(text)) >= 3").withColumns(
-            {
-                "item": F.monotonically_increasing_id(),
-                "bands": _band_hashes(F.lower("text"), _bands(threshold)),
-            }
-        )
-    )
-    banded = items.selectExpr("item", "xxhash64(scope) AS scope", "explode(bands) AS band")
-    shared = _shared_buckets(banded.selectExpr("item", "scope ^ band AS bucket"))
-    described = shared.join(items.drop("bands"), "item")
-    members = materialize(described.withColumn("length", F.size(trigrams("text"))))
+    usable = texts.filter("scope IS NOT NULL AND length(lower(text)) >= 3")
+    items = materialize_measured(usable.withColumn("item", F.monotonically_increasing_id()))
+    # A piece has this many texts on average, and so has room for one more whole group.
+    piece_rows = max(rows_per_task(rows.sparkSession) // 2, 1)
+    sizes = aggregate(items.table, ["scope"], "count(*) AS texts").filter(f"texts > {piece_rows}")
+    sized = join_lookup(items.table, sizes, ["scope"], "left", matches="texts")
+    small, large = (sized.filter(f"texts IS {kind}").drop("texts") for kind in ("NULL", "NOT NULL"))
+
+    hasher, pieces = _band_hasher(_bands(threshold)), items.rows // piece_rows + 1
+    shared = _buckets_in_place(small, hasher, pieces).unionByName(_spread_buckets(large, hasher))
+    members = materialize_as_table(shared.withColumn("length", F.size(trigrams("text"))))
 
     in_crowds = members.filter(f"members > {crowded}")
     if not in_crowds.isEmpty():
@@ -78,16 +84,14 @@ def _bands(threshold: float) -> int:
     return math.ceil(math.log(MISS_RATE, band_misses)) if band_misses else 1
 
 
-def _band_hashes(text: Column, bands: int) -> Column:
+def _band_hasher(bands: int) -> _Hasher:
     """One hash per band. Two texts agree on it with the eighth power of their similarity."""
     random = np.random.default_rng(0)
     shape = (bands, HASHES_PER_BAND)
     orderings = random.integers(2**32, size=shape, dtype=np.uint32) | 1
     mixers = random.integers(2**64, size=shape, dtype=np.uint64) | 1
 
-    @F.arrow_udf("array<bigint>")
-    def band_hashes(batch: pa.Array) -> pa.Array:
-        texts = batch.to_pylist()
+    def of_texts(texts: list[str]) -> np.ndarray:
         points = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32).astype(np.uint64)
         ends = np.cumsum([len(text) for text in texts])
         grams = points << 42 | np.roll(points, -1) << 21 | np.roll(points, -2)
@@ -100,10 +104,60 @@ def _band_hashes(text: Column, bands: int) -> Column:
         hashes = np.zeros((bands, len(texts)), dtype=np.uint64)
         for at in np.ndindex(shape):
             hashes[at[0]] += np.minimum.reduceat(values * orderings[at], starts) * mixers[at]
-        offsets = np.arange(len(texts) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, hashes.T.ravel().view(np.int64))
+        return hashes.view(np.int64)
+
+    def band_hashes(texts: pa.Array) -> np.ndarray:
+        starts = range(0, len(texts), _TEXTS_AT_ONCE)
+        return np.hstack([of_texts(texts.slice(at, _TEXTS_AT_ONCE).to_pylist()) for at in starts])
+
+    return band_hashes
+
+
+def _buckets_in_place(items: DataFrame, hasher: _Hasher, pieces: int) -> DataFrame:
+    """The items of each shared ``bucket``, for whole groups that are dealt into ``pieces``.
+
+    Similar texts meet in many bands. Of buckets with the very same ``members``, one is enough.
+    """
+
+    def shared(piece: pa.Table) -> pa.Table:
+        marks = np.random.default_rng(0).integers(2**64, size=len(piece), dtype=np.uint64)
+        found = []
+        for buckets in hasher(piece["lowered"]) ^ piece["scope_hash"].to_numpy():
+            order = np.argsort(buckets)
+            same = np.diff(buckets[order]) == 0
+            rows = order[np.append(same, False) | np.append(False, same)]
+            names, starts, sizes = np.unique(buckets[rows], return_index=True, return_counts=True)
+            found.append((rows, names, sizes, np.add.reduceat(marks[rows], starts)))
+        rows, names, sizes, digests = map(np.concatenate, zip(*found))
+        is_first = np.zeros(len(names), bool)
+        is_first[np.unique(digests, return_index=True)[1]] = True
+        kept = piece.select(["scope", "text", "item"]).take(rows[np.repeat(is_first, sizes)])
+        names, sizes = names[is_first], sizes[is_first]
+        placed = kept.append_column("bucket", pa.array(np.repeat(names, sizes)))
+        return placed.append_column("members", pa.array(np.repeat(sizes, sizes)))
+
+    result = items.selectExpr("*", "bigint(NULL) AS bucket", "bigint(NULL) AS members")
+    return (
+        items.selectExpr("*", f"int(pmod(xxhash64(scope), {pieces})) AS piece")
+        .repartitionById(pieces, "piece")
+        .selectExpr("*", "lower(text) AS lowered", "xxhash64(scope) AS scope_hash")
+        .groupBy("piece")
+        .applyInArrow(shared, result.schema)
+    )
+
+
+def _spread_buckets(items: DataFrame, hasher: _Hasher) -> DataFrame:
+    """The items of each shared ``bucket``, with its ``members``, for groups of any size."""
+
+    @F.arrow_udf("array<bigint>")
+    def band_hashes(texts: pa.Array) -> pa.Array:
+        hashes = hasher(texts)
+        offsets = np.arange(len(texts) + 1, dtype=np.int32) * len(hashes)
+        return pa.ListArray.from_arrays(offsets, hashes.T.ravel())
 
-    return band_hashes(text)
+    band = F.explode(band_hashes(F.lower("text"))).alias("band")
+    banded = items.select("item", F.xxhash64("scope").alias("scope"), "text").select("*", band)
+    return _shared_buckets(banded.selectExpr("item", "scope ^ band AS bucket")).join(items, "item")
 
 
 def _shared_buckets(entries: DataFrame) -> DataFrame:
@@ -128,7 +182,7 @@ def _split_by_rare_trigrams(members: DataFrame, threshold: float) -> DataFrame:
         "sort_array(collect_list(struct(uses, part))).part AS parts",
     )
     rarest = f"slice(parts, 1, length - int(ceil(length * {threshold})) + 1)"
-    return materialize(
+    return materialize_as_table(
         ranked.join(members, ["item", "bucket"]).selectExpr(
             "item", "scope", "text", "length", f"explode({rarest}) AS bucket"
         )

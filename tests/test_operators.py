@@ -10,7 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceloom.operators.components import connected_components
-from priceloom.operators.joins import BROADCAST_BYTES_SETTING, join_lookup, salted_join
+from priceloom.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    ROWS_PER_TASK_SETTING,
+    join_lookup,
+    salted_join,
+)
 from priceloom.operators.ranking import Limit, first_rows, top_per_group
 from priceloom.operators.regression import fit_ridge
 from priceloom.operators.running import OrderedGroups
@@ -19,7 +24,7 @@ from priceloom.operators.similarity import similar_pairs
 from priceloom.operators.statistics import Measure, distribution, quantile, rounded_stats
 from priceloom.operators.tables import batch_number
 from priceloom.session import session_settings
-from tests.helpers import assert_same_rows, frame, plan_of, rows_of
+from tests.helpers import AS_IF_LARGE, assert_same_rows, frame, plan_of, rows_of, rows_shuffled
 
 
 def skewed_rows(count, value):
@@ -142,6 +147,20 @@ def test_crowded_buckets_lose_no_similar_pair(spark):
     assert {pair for pair in true_pairs if not pair[0].startswith("The")} <= set(found)
 
 
+def test_groups_that_fit_a_task_are_not_shuffled_once_per_band(spark):
+    titles = spark.range(2000).selectExpr("string(id % 20) AS publisher", "md5(string(id)) AS name")
+    sequels = titles.filter("publisher = '7'").selectExpr("publisher", "name || '!'")
+    table, found = titles.union(sequels), []
+
+    def pairs():
+        return rows_of(similar_pairs(table, "publisher", "name", 0.8))
+
+    assert rows_shuffled(spark, lambda: found.extend(pairs())) < 2 * 2100
+    assert len(found) == 100 and all(b == f"{a}!" for a, b, *_ in found)
+    with session_settings(spark, {**AS_IF_LARGE, ROWS_PER_TASK_SETTING: "300"}):
+        assert sorted(pairs()) == sorted(found)
+
+
 @pytest.mark.parametrize("max_direct_terms", [100, 1], ids=["direct", "iterative"])
 def test_ridge_with_group_effects_equals_the_dense_solution(spark, max_direct_terms):
     random = Random(9)
