@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from priceloom.llm.memory import releasing
+
 # A task works on this much text at a time, which bounds its memory and suits the CPU's caches.
 SLICE_BYTES = 1 << 19
 SLICE_ROWS = 512
@@ -44,8 +46,10 @@ class Words(NamedTuple):
 def per_text(function: Callable[[pa.Array], pa.Array], text: Column | str, kind: str) -> Column:
     """``function``, of the SQL type ``kind``, applied to bounded slices; null text is empty."""
 
-    def by_slice(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
+    @releasing
+    def by_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([function(texts[rows]) for rows in slices(texts)])
 
     # Marked nondeterministic so that Spark does not compute it once more for a later filter.
     udf = F.arrow_udf(by_slice, kind).asNondeterministic()

@@ -28,6 +28,7 @@ from priceloom.llm.arrays import (
     slices,
 )
 from priceloom.llm.corpus import computed, text_hash
+from priceloom.llm.memory import release_memory, releasing
 from priceloom.llm.shared import Shared
 
 # A task sorts this many shingles at once.
@@ -79,6 +80,7 @@ def shingle_sets(strings: pa.Array, width: int) -> list[np.ndarray]:
 def describe_sets(docs: DataFrame, width: int, min_frequency: int) -> tuple[DataFrame, DataFrame]:
     """Each row's set as a ``digest`` and a ``size``, and the ``frequency`` of hot shingles."""
 
+    @releasing
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             sets = shingle_sets(block["text"], width)
@@ -116,6 +118,7 @@ def shared_elements(docs: DataFrame, width: int, total: int, frequent: DataFrame
     hottest = frequent.orderBy(F.desc("frequency"), "shingle").limit(MAX_FREQUENT_SHINGLES)
     hot = Shared(spark, _HotShingles(hottest.toArrow()))
 
+    @releasing
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _blocks(batches):
             doc_ids, sets = block["doc_id"].to_numpy(), shingle_sets(block["text"], width)
@@ -123,7 +126,9 @@ def shared_elements(docs: DataFrame, width: int, total: int, frequent: DataFrame
             yield _deal(doc_ids[order], [sets[row] for row in order], buckets, hot.value)
 
     def match(bucket: pa.Table) -> pa.Table:
-        return _match(bucket, hot.value)
+        matched = _match(bucket, hot.value)
+        release_memory()
+        return matched
 
     return (
         docs.select(F.col("doc_id").cast("long"), _text())

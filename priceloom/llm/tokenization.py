@@ -3,6 +3,7 @@
 import json
 import os
 import re
+from collections.abc import Iterator
 from functools import cached_property
 from itertools import batched, chain, pairwise
 
@@ -23,6 +24,7 @@ from priceloom.llm.arrays import (
     offsets_of,
     slices,
 )
+from priceloom.llm.memory import releasing
 from priceloom.llm.shared import Shared
 from priceloom.sources.locations import Location
 
@@ -58,7 +60,11 @@ def token_ids(spark: SparkSession, text: str, tokenizer_path: str, end_id: int)
         ended = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
         return pa.ListArray.from_arrays(offsets + np.arange(len(offsets), dtype=np.int32), ended)
 
-    return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
+    @releasing
+    def encode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(encode, batches)
+
+    return F.arrow_udf(encode_all, "array<int>")(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 class Encoder:
