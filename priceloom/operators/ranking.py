@@ -6,7 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceloom.operators.joins import join_lookup
+from priceloom.operators.tables import aggregate
 from priceloom.session import session_settings, shuffle_partitions
+from priceloom.sources.workspace import materialize_as_table
 
 MAX_GATHERED_ROWS = 5_000_000
 
@@ -98,6 +101,25 @@ def numbered(limited: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return limited.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+def with_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Rank a table of any size by one ascending column, from 1. Equal values share their rank.
+
+    One row of each value has ``is_first`` set. The rows are sorted in ranges and stored once, and
+    only the size of each range is gathered. Equal values meet in one task, so they should be few.
+    """
+    in_order = rows.repartitionByRange(column).sortWithinPartitions(column)
+    placed = in_order.selectExpr(
+        "*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _place"
+    )
+    first_place = F.min("_place").over(Window.partitionBy(column))
+    tied = placed.withColumn("_first", first_place).selectExpr("*", "_place = _first AS is_first")
+    stored = materialize_as_table(tied.drop("_place"))
+    ranges = aggregate(stored, ["_range"], "count(*) AS size", "min(_first) AS start")
+    shift = "sum(size) OVER (ORDER BY _range) - size - start AS _shift"
+    shifted = join_lookup(stored, ranges.selectExpr("_range", shift), ["_range"])
+    return shifted.select(*rows.columns, F.expr("_first + _shift + 1").alias(name), "is_first")
+
+
 def in_calendar_order(periods: DataFrame, order: Column | str) -> DataFrame:
     """Sort one row per month or season. So few rows need no sampled range partitioning."""
     return periods.repartition(1).sortWithinPartitions(order)

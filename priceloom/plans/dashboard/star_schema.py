@@ -4,6 +4,8 @@ Every table only grows, by one batch per load. A member's key holds the number o
 brought it and its place among that load's new members, so no later load can change or reuse it.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from priceloom.functions.predicates import has_valid_price
 from priceloom.functions.prices import price_band
 from priceloom.functions.text import or_unknown
 from priceloom.operators.joins import join_lookup
+from priceloom.operators.ranking import with_rank
 from priceloom.operators.running import OrderedGroups
 from priceloom.operators.tables import aggregate, union_all
 from priceloom.sources.batches import BatchedTable
@@ -21,6 +24,8 @@ from priceloom.sources.workspace import materialize_as_table
 # A game has one member of each of these, and reaches its genres through the bridge.
 FACT_DIMENSIONS = ("game", "publisher", "release_month", "price_band")
 DIMENSIONS = (*FACT_DIMENSIONS, "genre")
+# Many games share a member of these, whereas the game dimension is as long as a load.
+SHARED_DIMENSIONS = DIMENSIONS[1:]
 MEASURES = ("Price", "PositiveReviews", "NegativeReviews", "TotalReviews", "ReviewRatio")
 KEYS_PER_LOAD = 10**13
 
@@ -41,18 +46,17 @@ class StarSchema:
         The facts are stored last. So a stopped load shows nothing and can be run again, and
         repeating a finished one changes nothing.
         """
-        described = materialize_as_table(_described(games).withColumn("load_no", F.lit(load_no)))
-        new_members = materialize_as_table(self._new_members(load_no, described))
-        for name, table in self.dimensions.items():
-            table.add(load_no, new_members.filter(F.col("dimension") == name).drop("dimension"))
-
-        keyed = described
-        for name in FACT_DIMENSIONS:
-            keyed = self._with_key(keyed, name)
-        keyed = materialize_as_table(keyed)
+        keyed = self._add_games(load_no, _described(games).withColumn("load_no", F.lit(load_no)))
+        new_members = materialize_as_table(self._new_members(load_no, keyed))
+        for name in SHARED_DIMENSIONS:
+            members = new_members.filter(F.col("dimension") == name).drop("dimension")
+            self.dimensions[name].add(load_no, members)
+
         tagged = keyed.selectExpr("load_no", "game_key", "explode(genres) AS genre")
         self.bridge.add(load_no, self._with_key(tagged, "genre"))
-        self.facts.add(load_no, keyed.drop("genres"))
+        facts = reduce(self._with_key, FACT_DIMENSIONS[1:], keyed.drop("genres"))
+        # A mean's last digit follows the order of its sum, so each file has its games by name.
+        self.facts.add(load_no, facts.sortWithinPartitions("game").drop("game"))
         self.check_keys()
 
     def check_keys(self) -> None:
@@ -63,36 +67,68 @@ class StarSchema:
         entries = used.withColumn("members", F.lit(0)).unionByName(
             self._members().select(*_KEY, F.lit(1).alias("members"))
         )
+        if _is_one_to_one(entries):
+            return
         counts = aggregate(entries, _KEY, "sum(members) AS members")
         if broken := counts.filter("members != 1").first():
             raise BrokenKeyError("The {} key {} has {} members".format(*broken))
 
     def figures(self) -> DataFrame:
         """Games, reviews and the mean paid price per load and member, read through the keys."""
-        facts, carried = self.facts.read(), ["load_no", "Price", "TotalReviews"]
-        tagged = facts.join(self.bridge.read(), ["load_no", "game_key"])
+        facts = self.facts.read()
+        sources = {
+            # A game has one fact per load, so one shuffle serves both its sums and its join.
+            "game": facts.repartition("game_key"),
+            "genre": facts.join(self.bridge.read(), ["load_no", "game_key"]),
+        }
+        return union_all(self._figures_of(name, sources.get(name, facts)) for name in DIMENSIONS)
+
+    def _figures_of(self, name: str, facts: DataFrame) -> DataFrame:
         totals = aggregate(
-            _by_key(facts, FACT_DIMENSIONS, *carried).union(_by_key(tagged, ("genre",), *carried)),
-            ["load_no", *_KEY],
+            facts.withColumnRenamed(f"{name}_key", "member_key"),
+            ["load_no", "member_key"],
             "count(*) AS games_count",
             "try_sum(TotalReviews) AS total_reviews",
             "avg(Price) FILTER (WHERE Price > 0) AS avg_price_paid",
         )
-        named = totals.join(self._members().drop("first_load"), _KEY)
-        return named.select("load_no", "dimension", "member", *totals.columns[2:])
+        named = totals.join(self._members((name,)), "member_key")
+        return named.select("load_no", "dimension", "member", *totals.columns[1:])
 
-    def _members(self) -> DataFrame:
+    def _members(self, names: tuple[str, ...] = DIMENSIONS) -> DataFrame:
         return union_all(
-            table.read().withColumn("dimension", F.lit(name))
-            for name, table in self.dimensions.items()
-            if table.is_started()
+            self.dimensions[name].read().withColumn("dimension", F.lit(name))
+            for name in names
+            if self.dimensions[name].is_started()
         )
 
+    def _add_games(self, load_no: int, described: DataFrame) -> DataFrame:
+        """Store the new games as members, and give every row a ``game_key`` for its ``game``.
+
+        New games are numbered with their facts in hand, so their keys need no join back.
+        """
+        dimension = self.dimensions["game"]
+        if dimension.is_started():
+            others = dimension.read().filter(F.col("first_load") != load_no)
+            keys = others.selectExpr("member AS game", "member_key AS game_key")
+            # Every game has a member of its own, so this join has no hot key.
+            described = described.join(keys, "game", "left")
+        else:
+            described = described.withColumn("game_key", F.lit(None).cast("long"))
+        stored = materialize_as_table(described)
+        ranked = with_rank(stored.filter("game_key IS NULL"), "game", "place")
+        new = ranked.withColumn("game_key", F.col("place") + (load_no - 1) * KEYS_PER_LOAD)
+        members = new.filter("game IS NOT NULL AND is_first").select("game_key", "game", "load_no")
+        dimension.add(load_no, members.toDF("member_key", "member", "first_load"))
+        known = stored.filter("game_key IS NOT NULL")
+        keyed = known.union(new.select(*known.columns))
+        # A load that fits one task stays one file.
+        return keyed.coalesce(1) if stored.rdd.getNumPartitions() == 1 else keyed
+
     def _new_members(self, load_no: int, described: DataFrame) -> DataFrame:
-        single = described.unpivot([], list(FACT_DIMENSIONS), "dimension", "member")
+        single = described.unpivot([], list(FACT_DIMENSIONS[1:]), "dimension", "member")
         members = single.union(described.selectExpr("'genre'", "explode(genres)")).distinct()
-        if self.dimensions[DIMENSIONS[0]].is_started():
-            others = self._members().filter(F.col("first_load") != load_no)
+        if self.dimensions[SHARED_DIMENSIONS[0]].is_started():
+            others = self._members(SHARED_DIMENSIONS).filter(F.col("first_load") != load_no)
             members = members.join(others, members.columns, "anti")
         numbered = OrderedGroups.of(members, ["dimension"], ["member"]).running({"earlier": "1"})
         key = f"{(load_no - 1) * KEYS_PER_LOAD}L + earlier + 1 AS member_key"
@@ -100,9 +136,6 @@ class StarSchema:
 
     def _with_key(self, rows: DataFrame, name: str) -> DataFrame:
         keys = self.dimensions[name].read().selectExpr(f"member {name}", f"member_key {name}_key")
-        # Every game has a member of its own, so that join has no hot key.
-        if name == "game":
-            return rows.join(keys, name, "left").drop(name)
         return join_lookup(rows, keys, [name], "left").drop(name)
 
 
@@ -118,7 +151,24 @@ def _described(games: DataFrame) -> DataFrame:
     )
 
 
-def _by_key(rows: DataFrame, dimensions: tuple[str, ...], *carried: str) -> DataFrame:
+def _is_one_to_one(entries: DataFrame) -> bool:
+    """Whether each key has ``members`` 1 in exactly one entry, and 0 in all its others.
+
+    Keys are shuffled as the bits of blocks of 64. A block is sound if it has as many different
+    keys, and as many different keys with a member, as it has members.
+    """
+    bit = "shiftleft(1L, int(member_key & 63))"
+    blocks = aggregate(
+        entries.withColumn("block", F.shiftright("member_key", 6)),
+        ["dimension", "block"],
+        f"bit_count(bit_or({bit})) AS keys",
+        f"bit_count(bit_or({bit} * members)) AS named",
+        "sum(members) AS members",
+    )
+    return blocks.filter("NOT (keys <=> members AND named <=> members)").isEmpty()
+
+
+def _by_key(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
     """One row for each of a row's keys, with its ``dimension``."""
     pairs = ", ".join(f"'{name}', {name}_key" for name in dimensions)
-    return rows.selectExpr(*carried, f"stack({len(dimensions)}, {pairs}) AS ({', '.join(_KEY)})")
+    return rows.selectExpr(f"stack({len(dimensions)}, {pairs}) AS ({', '.join(_KEY)})")

@@ -1,12 +1,22 @@
 """The dashboard model and the refresh with repairs, on cases worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from priceloom.errors import BrokenKeyError
+from priceloom.operators.ranking import with_rank
 from priceloom.plans.catalogue.cleaning import clean_export
 from priceloom.plans.dashboard.star_schema import StarSchema
 from priceloom.plans.marts.queries import refresh_with_recovery
-from tests.helpers import assert_same_rows, at, file_times, frame, rows_of, write_data_folder
+from tests.helpers import (
+    assert_same_rows,
+    at,
+    file_times,
+    frame,
+    rows_of,
+    rows_shuffled,
+    write_data_folder,
+)
 
 
 def listings(*rows):
@@ -44,6 +54,27 @@ def test_keys_stay_stable_from_load_to_load(spark, tmp_path):
         model.check_keys()
 
 
+def test_a_load_shuffles_its_games_once_and_still_checks_every_key(spark, tmp_path):
+    one = clean_export(frame(spark, "games_raw", listings(("A", "4"))))
+    games = one.withColumn("Name", F.explode(F.expr("cast(sequence(1, 3000) AS array<string>)")))
+    model = StarSchema(spark, str(tmp_path))
+    assert rows_shuffled(spark, lambda: model.load(1, games)) < 1.5 * 3000
+    members = enumerate(sorted(map(str, range(1, 3001))), start=1)
+    assert_same_rows(model.dimensions["game"].read().drop("first_load"), list(members))
+
+    model.bridge.add(2, model.bridge.read().withColumn("game_key", F.col("game_key") + 1))
+    with pytest.raises(BrokenKeyError, match="game key 3001 has 0 members"):
+        model.check_keys()
+
+
+def test_ranks_run_on_across_ranges_and_equal_values_share_one(spark, as_if_large):
+    values = [n * n % 37 for n in range(50)]
+    ranked = with_rank(frame(spark, "value int", [(value,) for value in values]), "value", "rank")
+    values.sort()
+    expected = [(v, values.index(v) + 1, values.index(v) == n) for n, v in enumerate(values)]
+    assert_same_rows(ranked, expected)
+
+
 def test_a_refresh_with_repairs_counts_what_they_recovered(spark, tmp_path):
     shifted = (
         "AppID,Name,Release date,Estimated owners,Price,DiscountAdd-ons\n"
